@@ -1,77 +1,82 @@
-"""Reading hand-typed cells. Every parser gives null, never an error, for text it cannot read."""
+"""Reading hand-typed cells. Every parser gives null, never an error, for text it cannot read.
 
-from collections.abc import Mapping
+The parsers take and return Spark SQL expressions. They are applied to dozens of columns at once,
+and a nested ``Column`` costs a call into the JVM for each of its parts.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from lossrun.schema import MONEY
+from collections.abc import Iterable, Mapping
 
 # Cells that mean "no value" exactly as they are written.
 MISSING_TOKENS = ("", "N/A", "NA", "NULL", "null", "NaN", "nan", "None")
 # Cells that mean "no value" once their padding is gone.
 PLACEHOLDERS = ("", "nan", "None", "Unknown")
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-NUMERAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"\A[+-]?\d+\z"
+NUMERAL_PATTERN = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Accepted date spellings: yyyy-M-d, yyyy-MM-dd HH:mm:ss and M/d/yyyy. There is no year 0.
-_TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_YEAR_FIRST = (
-    r"\A(?!0000)[0-9]{4}-([0-9]{1,2}-[0-9]{1,2}|[0-9]{2}-[0-9]{2} " + _TIME_OF_DAY + r")\z"
-)
-_MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_YEAR_FIRST = r"\A(?!0000)\d{4}-(\d\d?-\d\d?|\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)\z"
+_MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+
+# With (?U), \s is every character that has Unicode's White_Space property.
+_PADDING = r"(?U)\A\s+|(?<!\s)\s++\z"
+
 
+def quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def missing_to_null(cell: Column) -> Column:
-    """The cell as it is, or null if it is one of the ``MISSING_TOKENS``."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
+def is_one_of(cell: str, texts: Iterable[str]) -> str:
+    """Whether the cell equals one of ``texts`` exactly."""
+    return f"{cell} IN ({', '.join(map(quoted, texts))})"
 
-def trim(cell: Column) -> Column:
-    """Strip all Unicode white space from both ends; Spark's own ``trim`` strips only spaces."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
 
+def missing_to_null(cell: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
+    """The cell as it is, or null if it is one of the ``tokens``."""
+    return f"if({is_one_of(cell, tokens)}, NULL, {cell})"
 
-def clean_text(cell: Column) -> Column:
-    """The trimmed cell, or null if it says nothing."""
-    text = trim(missing_to_null(cell))
-    return F.when(~text.isin(*PLACEHOLDERS), text)
 
+def trim(cell: str) -> str:
+    """Strip all Unicode white space from both ends; Spark's own ``trim`` strips only spaces.
 
-def strip_currency(cell: Column) -> Column:
+    Nearly all cells begin and end with a visible ASCII character, and skip the pattern.
+    """
+    first, last = cell, f"substring(binary({cell}), -1)"
+    is_bare = f"{first} >= '!' AND {first} < '~' AND {last} >= X'21' AND {last} < X'7F'"
+    return f"if({is_bare}, {cell}, regexp_replace({cell}, r'{_PADDING}', ''))"
+
+
+def strip_currency(cell: str) -> str:
     """Drop dollar signs and thousands separators, then the padding."""
-    return trim(F.replace(F.replace(cell, F.lit("$")), F.lit(",")))
+    return f"regexp_replace(replace(replace({cell}, '$'), ','), r'{_PADDING}', '')"
+
+
+def is_numeral(text: str) -> str:
+    """Whether the text is a decimal numeral. ``NaN``, ``inf`` and ``1d`` are not."""
+    return f"{text} RLIKE r'{NUMERAL_PATTERN}'"
 
 
-def parse_double(text: Column) -> Column:
-    """A decimal numeral as a finite double. ``NaN``, ``inf`` and ``1d`` are not numerals."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(NUMERAL_PATTERN) & (F.abs(number) < float("inf")), number)
+def parse_number(text: str, kind: str = "double") -> str:
+    """A numeral as a number of the given type."""
+    return f"if({is_numeral(text)}, try_cast({text} AS {kind}), NULL)"
 
 
-def parse_money(cell: Column) -> Column:
-    """A numeral, possibly written as currency, rounded half up to four places."""
-    text = strip_currency(cell)
-    return F.when(text.rlike(NUMERAL_PATTERN), text.try_cast(MONEY))
+def parse_currency(cell: str, kind: str = "decimal(18,4)") -> str:
+    """A numeral that may be padded or written as currency. Decimals are rounded half up."""
+    stripped = parse_number(strip_currency(cell), kind)
+    return f"if({is_numeral(cell)}, try_cast({cell} AS {kind}), {stripped})"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """A real calendar day in one of the accepted spellings; ``text`` must be trimmed."""
-    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
-        text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
-    )
-    return year_first.try_cast("date")
+    reordered = f"regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')"
+    return f"""try_cast(
+        CASE WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN {text}
+             WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN {reordered} END AS date)"""
 
 
-def recode(cell: Column, spellings: Mapping[str, tuple[str, ...]], default: str) -> Column:
+def recode(cell: str, spellings: Mapping[str, Iterable[str]], default: str) -> str:
     """The label that lists the cell among its spellings, else ``default``."""
-    matches = (F.when(cell.isin(*written), label) for label, written in spellings.items())
-    return F.coalesce(*matches, F.lit(default))
+    cases = (f"WHEN {is_one_of(cell, texts)} THEN {quoted(label)}" for label, texts in spellings.items())
+    return f"CASE {' '.join(cases)} ELSE {quoted(default)} END"

@@ -1,4 +1,4 @@
-"""Turning one row into several, so that one pass over the claims feeds many groupings."""
+"""Reshaping rows, so that one pass over the claims feeds many groupings."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -6,17 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.functions.arithmetic import as_column
 from lossrun.schema import ALL
 
 
 def melt(label: str, value: str, columns: Mapping[str, Column | str]) -> Column:
     """One row per entry of ``columns``, with its name in ``label`` and its content in ``value``."""
-    entries = (
-        F.struct(F.lit(name).alias(label), as_column(column).alias(value))
-        for name, column in columns.items()
-    )
-    return F.inline(F.array(*entries))
+    entries = (part for name, column in columns.items() for part in (F.lit(name), column))
+    return F.stack(F.lit(len(columns)), *entries).alias(label, value)
 
 
 def and_all(column: Column | str) -> Column:
@@ -24,6 +20,12 @@ def and_all(column: Column | str) -> Column:
     return F.explode(F.array(column, F.lit(ALL)))
 
 
+def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for SQL expressions."""
+    columns = {name: name for name in rows.columns} | dict(expressions)
+    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

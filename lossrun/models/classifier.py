@@ -63,7 +63,7 @@ def evaluate(labelled: DataFrame, **scores: Column) -> DataFrame:
     # A fraud case outranks the honest claims below its score, and half of those that tie with it.
     outranked = fraud * (F.col("honest_so_far") - honest / 2)
     return (
-        with_running_totals(levels, ["score_name"], ["score"], honest_so_far=honest)
+        with_running_totals(levels, "score_name", ["score"], honest_so_far=honest)
         .groupBy("score_name")
         .agg(
             claims.cast("long").alias("claims_assessed"),

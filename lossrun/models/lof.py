@@ -18,25 +18,22 @@ MAX_BROADCAST_POINTS = 2_000_000
 def outlier_factors(neighbours: DataFrame, point_count: int) -> DataFrame:
     """``(id, k_distance, lof)`` for a neighbour table, which is read several times."""
     strategy = "broadcast" if point_count <= MAX_BROADCAST_POINTS else "shuffle_hash"
-    k_distance = F.zeroifnull(F.try_element_at("neighbours", F.lit(-1))["distance"])
-    points = neighbours.withColumn("k_distance", k_distance)
-    edges = points.select("id", "k_distance", F.inline_outer("neighbours").alias("distance", "other"))
+    points = neighbours.selectExpr("*", "coalesce(try_element_at(neighbours, -1).distance, 0) k_distance")
 
-    def with_neighbours_value(values: DataFrame, name: str) -> DataFrame:
-        theirs = values.select(F.col("id").alias("other"), F.col(name).alias("theirs"))
-        return edges.join(theirs.hint(strategy), "other", "left")
+    def with_theirs(edges: DataFrame, values: DataFrame) -> DataFrame:
+        return edges.join(values.toDF("other", "theirs").hint(strategy), "other", "left")
 
-    reach = F.greatest("distance", "theirs")
+    edges = points.selectExpr("id", "inline(neighbours) AS (distance, other)")
     densities = (
-        with_neighbours_value(points, "k_distance")
+        with_theirs(edges, points.select("id", "k_distance"))
         .groupBy("id")
-        .agg((1 / (F.avg(reach) + DENSITY_GUARD)).alias("density"))
+        .agg(1 / (F.avg(F.greatest("distance", "theirs")) + DENSITY_GUARD))
     )
-    surroundings = (
-        with_neighbours_value(densities, "density")
+    # An extra edge from each point to itself fetches its own density in the same join.
+    edges = points.selectExpr("id", "k_distance", "explode(concat(neighbours.id, array(id))) AS other")
+    factor = "avg(theirs) FILTER (WHERE other != id) / max(theirs) FILTER (WHERE other = id)"
+    return (
+        with_theirs(edges, densities)
         .groupBy("id")
-        .agg(F.max("k_distance").alias("k_distance"), F.avg("theirs").alias("around"))
+        .agg(F.max("k_distance").alias("k_distance"), F.expr(f"coalesce({factor}, 1) AS lof"))
     )
-    factor = F.coalesce(F.col("around") / F.col("density"), F.lit(1.0))
-    compared = surroundings.join(densities.hint(strategy), "id", "left")
-    return compared.select("id", "k_distance", factor.alias("lof"))

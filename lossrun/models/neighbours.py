@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from lossrun.models.boxes import QUERIES_PER_PASS, BoxTree, distances
 from lossrun.models.cells import Cells
 from lossrun.models.points import as_matrix
-from lossrun.scale.joins import lookup
-from lossrun.scale.ordering import with_row_number
+from lossrun.scale.joins import lookup_small
 from lossrun.sources.scratch import materialize
 
 # A task prunes its candidate pairs whenever it holds this many.
@@ -30,7 +29,7 @@ MAX_CANDIDATES = 2_000_000
 
 @dataclass(frozen=True)
 class PointIndex:
-    """Stored ``(id, claim_id, point, copy)`` rows and their cells. Ids ascend with the claim id."""
+    """Stored ``(id, claim_id, point)`` rows and their cells. Ids ascend with the claim id."""
 
     points: DataFrame
     count: int
@@ -43,9 +42,14 @@ class PointIndex:
         Of equal points only the first ``k + 1`` can be anybody's neighbour, so the rest are left
         out of the search however many there are. ``spread`` gives them their twins' results.
         """
-        numbered = with_row_number(claims.select("claim_id", "point"), ["claim_id"], "id")
+        in_order = claims.select("claim_id", "point").orderBy("claim_id")
         copy = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
-        points = materialize(numbered.withColumn("copy", copy).where(F.col("copy") <= k + 1))
+        points = materialize(
+            in_order.withColumn("id", F.monotonically_increasing_id())
+            .withColumn("copy", copy)
+            .where(F.col("copy") <= k + 1)
+            .select("id", "claim_id", "point", (F.col("copy") > k).alias("is_last_copy"))
+        )
         count = points.count()
         return cls(points, count, Cells.fit(points, count, cell_points))
 
@@ -85,10 +89,13 @@ class PointIndex:
         return by_point.agg(F.slice(merged, 1, k).alias("neighbours"))
 
     def spread(self, results: DataFrame, claims: DataFrame) -> DataFrame:
-        """Add ``results``, which are keyed by ``id``, to all claims at the same point."""
-        first_copies = self.points.where("copy = 1").select("id", "point")
-        by_point = first_copies.join(results, "id").drop("id")
-        return lookup(claims, {"point": by_point}, spread_by="claim_id")
+        """Key ``results`` by ``claim_id`` instead of ``id``, with a row for each of the claims."""
+        columns = ["claim_id", *results.drop("id").columns]
+        crowded_point = F.expr("if(is_last_copy, point, NULL) AS point")
+        searched = materialize(self.points.join(results, "id", "left").select(*columns, crowded_point))
+        twins = searched.dropna(subset="point").withColumnRenamed("claim_id", "twin")
+        left_out = lookup_small(claims, "point", twins, spread_by="claim_id").where("claim_id > twin")
+        return searched.select(*columns).union(materialize(left_out.select(*columns)))
 
 
 def _answer_visits(visits: pa.Table, k: int) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lossrun.functions import risk
 from lossrun.functions.reshape import melt
-from lossrun.scale.quantiles import quantiles, value_counts
+from lossrun.scale.quantiles import interpolated, quantile_brackets
 
 # The share of claims that each model is to flag.
 CONTAMINATION = 0.12
@@ -65,9 +65,9 @@ def anomaly_thresholds(
     scored: DataFrame, contamination: float = CONTAMINATION, **scores: Column | str
 ) -> dict[str, float]:
     """For each score, the exact percentile that the strangest ``contamination`` of rows exceed."""
-    counts = value_counts(scored.select(melt("score", "value", scores)), ["score"])
-    limits = quantiles(counts, ["score"], {"threshold": round(1 - contamination, 6)})
-    return dict.fromkeys(scores, 0.0) | dict(limits.select("score", "threshold").collect())
+    values = scored.select(melt("score", "value", scores))
+    limits = quantile_brackets(values, ["score"], {"threshold": round(1 - contamination, 6)})
+    return dict.fromkeys(scores, 0.0) | dict(limits.select("score", interpolated()).collect())
 
 
 def _raw_features() -> list[Column]:

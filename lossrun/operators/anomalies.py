@@ -52,8 +52,7 @@ def local_outlier_factor(
     _, points = _as_points(claims)
     index = PointIndex.build(points, neighbours, cell_points)
     with cached(index.nearest(neighbours, reach=reach)) as nearest:
-        factors = index.spread(lof.outlier_factors(nearest, index.count), points)
-        scored = materialize(factors.select("claim_id", "k_distance", "lof"))
+        scored = index.spread(lof.outlier_factors(nearest, index.count), points)
     return _with_flags(scored, contamination, ml_lof="lof")
 
 
@@ -68,7 +67,7 @@ def dbscan_noise(
     index = PointIndex.build(points, min_points - 1, cell_points)
     nearest = materialize(index.nearest(min_points - 1, unless_within=radius))
     kinds = dbscan.point_kinds(dbscan.sparse_points(nearest, radius, min_points))
-    judged = index.spread(materialize(kinds), points).fillna({"point_kind": "core"})
+    judged = index.spread(kinds, points).fillna({"point_kind": "core"})
     return judged.select("claim_id", "point_kind", _is_noise().alias("ml_dbscan"))
 
 
@@ -82,7 +81,7 @@ def dbscan_clusters(
     _, points = _as_points(claims)
     index = PointIndex.build(points, min_points - 1, cell_points)
     clusters = dbscan.cluster_points(index, radius, min_points, cell_points)
-    labelled = materialize(index.spread(clusters, points).drop("point").fillna({"is_core": False}))
+    labelled = index.spread(clusters, points).fillna({"is_core": False})
     sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     sized = lookup(labelled, {"cluster_id": sizes}, spread_by="claim_id")
     return sized.select("claim_id", "is_core", "cluster_id", "cluster_size")
@@ -107,8 +106,7 @@ def with_model_flags(claims: DataFrame, contamination: float = CONTAMINATION) ->
         with cached(index.nearest(lof.NEIGHBOURS)) as nearest:
             kinds = dbscan.point_kinds(dbscan.sparse_points(nearest))
             verdicts = lof.outlier_factors(nearest, index.count).join(kinds, "id", "left")
-            judged = index.spread(verdicts, points)
-            scored = materialize(judged.select("claim_id", "lof", _is_noise().alias("ml_dbscan")))
+            scored = index.spread(verdicts.select("id", "lof", _is_noise().alias("ml_dbscan")), points)
         return _with_flags(scored, contamination, ml_lof="lof")
 
     flags = side_by_side(claims.sparkSession, {"shape": by_shape, "neighbours": by_neighbours})

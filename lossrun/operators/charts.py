@@ -12,8 +12,8 @@ from lossrun.functions.aggregates import fraud_count, status_count, total_count,
 from lossrun.functions.dates import month_label, month_number
 from lossrun.functions.reshape import melt
 from lossrun.scale.joins import lookup_small
-from lossrun.scale.quantiles import QUARTILES, fences, quantiles, value_counts
-from lossrun.sources.scratch import materialize
+from lossrun.scale.quantiles import QUARTILES, fences, quantiles
+from lossrun.sources.scratch import materialize, settle
 
 CATEGORY_DIMENSIONS = (
     "customer_gender",
@@ -145,7 +145,7 @@ def density_curves(
         ((F.max(value) - F.min(value)) / (points - 1)).alias("step"),
         (F.stddev_samp(value) * F.count("*") ** -0.2).alias("bandwidth"),
     )
-    grids = materialize(grids.where(step > 0))
+    grids = settle(grids.where(step > 0))
 
     first = F.greatest(F.floor((value - KERNEL_REACH * bandwidth - low) / step), F.lit(0))
     last = F.least(F.ceil((value + KERNEL_REACH * bandwidth - low) / step), F.lit(points - 1))
@@ -181,8 +181,8 @@ def box_stats(claims: DataFrame, segments: DataFrame) -> DataFrame:
     of_claim = F.array(*(observation(chart, *plot) for chart, plot in CLAIM_BOX_PLOTS.items()))
     of_customer = F.array(observation("age_by_segment", "customer_age", "customer_segment"))
     values = claims.select(F.inline(of_claim)).union(segments.select(F.inline(of_customer)))
-    counts = value_counts(values, ["box"])
-    boxes = materialize(quantiles(counts, ["box"], QUARTILES))
+    counts = materialize(values.groupBy("box", "value").agg(F.count("*").alias("weight")))
+    boxes = quantiles(counts, ["box"], QUARTILES)
 
     value = F.col("value")
     lower, upper = fences()

@@ -14,9 +14,9 @@ from lossrun.functions import parsing
 from lossrun.functions.aggregates import total_count
 from lossrun.functions.arithmetic import ratio_or_zero
 from lossrun.functions.dates import DEFAULT_AS_OF
-from lossrun.functions.reshape import melt, union_all, union_labelled
+from lossrun.functions.reshape import union_labelled, with_expressions
 from lossrun.scale.concurrency import side_by_side
-from lossrun.scale.quantiles import QUARTILES, fences, quantiles, value_counts
+from lossrun.scale.quantiles import QUARTILES, fences, quantiles
 from lossrun.schema import CLAIM_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS
 from lossrun.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def profile_columns(cells: DataFrame) -> DataFrame:
 
 def profile_duplicates(raw: DataFrame) -> DataFrame:
     """How many rows repeat an earlier row, claim id or customer id."""
-    cells = raw.select(*(parsing.missing_to_null(F.col(c)).alias(c) for c in CLAIM_COLUMNS))
+    cells = with_expressions(raw, {name: parsing.missing_to_null(name) for name in CLAIM_COLUMNS})
     identities = {
         "duplicate_rows": CLAIM_COLUMNS,
         "duplicate_claim_ids": ["claim_id"],
@@ -78,8 +78,8 @@ def profile_duplicates(raw: DataFrame) -> DataFrame:
 
 def profile_dates(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many dates are unreadable, in the wrong order or later than ``as_of``."""
-    days = raw.select(*(parsing.trim(F.col(name)).alias(name) for name in DATE_COLUMNS))
-    days = days.withColumns({name: parsing.parse_date(F.col(name)) for name in DATE_COLUMNS})
+    days = with_expressions(raw, {name: parsing.trim(name) for name in DATE_COLUMNS})
+    days = with_expressions(days, {name: parsing.parse_date(name) for name in DATE_COLUMNS})
     start, end, claim = map(F.col, DATE_COLUMNS)
     return days.agg(
         F.count_if(start.isNull()).alias("invalid_policy_start_count"),
@@ -95,7 +95,7 @@ def profile_number_text(cells: DataFrame) -> DataFrame:
     """How the numeric columns are spelled: as integers, fractions, currency or other text."""
     cell = F.col("cell")
     is_integer, is_numeral = cell.rlike(parsing.INTEGER_PATTERN), cell.rlike(parsing.NUMERAL_PATTERN)
-    is_negative = parsing.parse_double(parsing.strip_currency(cell)) < 0
+    is_negative = F.expr(parsing.parse_currency("cell", "double")) < 0
     return (
         cells.where(F.col("column_name").isin(*NUMBER_TEXT_COLUMNS))
         .groupBy("column_name")
@@ -131,10 +131,8 @@ def profile_categories(cells: DataFrame) -> DataFrame:
 
 def profile_outliers(cells: DataFrame) -> DataFrame:
     """The quartile fences of age and income, and how many values lie outside them."""
-    numbers = cells.where(F.col("column_name").isin(*OUTLIER_COLUMNS)).withColumn(
-        "value", parsing.parse_double(parsing.trim(F.col("cell")))
-    )
-    counts = value_counts(numbers, ["column_name"])
+    checked = cells.where(F.col("column_name").isin(*OUTLIER_COLUMNS))
+    counts = _numbers(checked, parsing.parse_number(parsing.trim("cell")))
     lower, upper = fences()
     per_column = quantiles(counts, ["column_name"], {"q1": 0.25, "q3": 0.75}).withColumns(
         {"lower_bound": lower, "upper_bound": upper}
@@ -155,14 +153,13 @@ def profile_statistics(cells: DataFrame) -> DataFrame:
     """
     varied = cells.groupBy("column_name").agg(F.count("cell").alias("spellings"))
     varied = varied.where(F.col("spellings") > FEW_VALUES)
-    without_hyphens = F.replace("cell", F.lit("-"))
-    text = F.when(F.col("signs_kept"), F.col("cell")).otherwise(without_hyphens)
-    numbers = (
-        cells.join(F.broadcast(varied), "column_name", "left_semi")
+    variants = (
+        cells.where("cell NOT RLIKE '[A-DF-Za-df-z]'")
+        .join(F.broadcast(varied), "column_name", "left_semi")
         .withColumn("signs_kept", F.explode(F.lit([True, False])))
-        .withColumn("value", parsing.parse_double(parsing.strip_currency(text)))
+        .withColumn("cell", F.expr("if(signs_kept, cell, replace(cell, '-'))"))
     )
-    return _describe(value_counts(numbers, ["column_name", "signs_kept"]))
+    return _describe(_numbers(variants, parsing.parse_currency("cell", "double")))
 
 
 def profile_claims(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -187,7 +184,7 @@ def profile_claims(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 def approximate_profile(raw: DataFrame) -> DataFrame:
     """Distinct counts and quartiles from sketches: one pass that shuffles no cells at all."""
     is_number = F.col("column_name").isin(*NUMBER_COLUMNS)
-    number = F.when(is_number, parsing.parse_money(F.col("cell"))).cast("double")
+    number = F.when(is_number, F.expr(parsing.parse_currency("cell"))).cast("double")
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg("cell", DISTINCT_SKETCH_BITS))
     quartiles = F.percentile_approx("number", list(QUARTILES.values()), QUANTILE_SKETCH_ACCURACY)
     return (
@@ -205,11 +202,17 @@ def approximate_profile(raw: DataFrame) -> DataFrame:
 def _cells(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell, plus a weightless one per column so that empty input lists them too."""
     cells = raw.select(*columns).unpivot([], None, "column_name", "cell")
-    cells = cells.withColumns({"cell": parsing.missing_to_null(F.col("cell")), "weight": F.lit(1)})
+    cells = with_expressions(cells, {"cell": parsing.missing_to_null("cell"), "weight": "1"})
     names = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))))
     return cells.union(names.select("*", F.lit(None), F.lit(0)))
 
 
+def _numbers(cells: DataFrame, parsed: str) -> DataFrame:
+    """The cells that the ``parsed`` expression reads as a finite number, stored as ``value``."""
+    numbers = cells.withColumn("value", F.expr(parsed)).drop("cell")
+    return materialize(numbers).where("abs(value) < double('infinity')")
+
+
 def _rows_where(condition: Column) -> Column:
     return total_count(F.when(condition, F.col("weight")))
 

@@ -1,5 +1,6 @@
 """Customer segments from recency, frequency and monetary value (RFM), and reports about them."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from lossrun.functions.arithmetic import ratio
 from lossrun.functions.reshape import and_all, melt
 from lossrun.operators.members import CUSTOMER_ATTRIBUTES, current_policies, on_first_claim
 from lossrun.scale.joins import lookup
-from lossrun.scale.quantiles import quantile_brackets, value_counts
+from lossrun.scale.quantiles import quantile_brackets
 from lossrun.schema import MONEY_TOTAL
 from lossrun.sources.scratch import materialize
 
@@ -51,9 +52,10 @@ def exact_quintile_edges(customers: DataFrame) -> QuintileEdges:
     A customer lies above an interpolated percentile exactly when they lie above the value just
     below it, so that value serves as the edge and no rounding can move anyone across.
     """
-    counts = value_counts(_scored_measures(customers), ["measure"])
-    edges = F.array(*(f"{name}.low" for name in QUINTILES))
-    return dict(quantile_brackets(counts, ["measure"], QUINTILES).select("measure", edges).collect())
+    edges = defaultdict(list)
+    for edge in quantile_brackets(_scored_measures(customers), ["measure"], QUINTILES).collect():
+        edges[edge.measure].append(edge.low)
+    return edges
 
 
 def approximate_quintile_edges(customers: DataFrame) -> QuintileEdges:

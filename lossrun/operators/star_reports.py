@@ -104,7 +104,7 @@ def customer_running_claims(star: Star) -> DataFrame:
     """Each customer's claims numbered in time order, with the amount claimed so far."""
     running = with_running_totals(
         star.fact,
-        [CUSTOMER.key],
+        CUSTOMER.key,
         ["claim_date_key", "claim_id"],
         claimed=F.zeroifnull("claim_amount"),
         claim_sequence_number=F.lit(1),

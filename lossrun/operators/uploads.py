@@ -123,10 +123,10 @@ def conform_claims(rows: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
     Fields without a default stay null for cleaning to repair; no personal data is made up.
     """
-    claim_date = parsing.parse_date(parsing.trim(F.col("claim_date")))
+    claim_date = F.expr(parsing.parse_date(parsing.trim("claim_date")))
     filled = {
         "claim_date": F.coalesce(claim_date, F.lit(as_of)).cast("string"),
-        "fraud_flag": F.coalesce(parsing.missing_to_null(F.col("fraud_flag")), F.lit("0")),
+        "fraud_flag": F.coalesce(F.expr(parsing.missing_to_null("fraud_flag")), F.lit("0")),
     }
     for field, default in ABSENT_DEFAULTS.items():
         filled[field] = _unless_absent(field, F.lit(default))
@@ -138,8 +138,8 @@ def conform_claims(rows: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
 def _last_position(headers: str, wanted: str) -> Column:
     """The zero-based position of the last header that equals ``wanted``, or null."""
-    from_end = F.array_position(F.reverse(headers), wanted)
-    return F.when(from_end > 0, F.size(headers) - from_end).cast("int")
+    from_end = f"array_position(reverse({headers}), {parsing.quoted(wanted)})"
+    return F.expr(f"int(size({headers}) - nullif({from_end}, 0))")
 
 
 def _unless_absent(field: str, default: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lossrun.scale.sampling import bounded_sample
 from lossrun.session import shuffle_partitions
+from lossrun.sources.scratch import as_constant
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 SLICES_PER_PARTITION = 2
@@ -25,7 +26,7 @@ def lookup(
     spread_by: Column | str,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join each dimension on its key column, in which it must be unique.
+    """Left-join each dimension on its key column, in which it has one row, or very few, per value.
 
     ``spread_by`` identifies a row. It picks the salt, so a retried task picks the same one.
     If ``rows`` are costly to compute, pass a cheaper table with the same keys as ``sample_from``.
@@ -46,8 +47,8 @@ def lookup_small(
     rows: DataFrame, key: str, dimension: DataFrame, spread_by: Column | str
 ) -> DataFrame:
     """``lookup`` for a dimension that is usually tiny: it is measured and, if so, broadcast."""
-    if _fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, "left")
+    if (constant := as_constant(dimension)) is not None:
+        return rows.join(F.broadcast(constant), key, "left")
     if rows.isStreaming:
         return rows.join(dimension, key, "left")
     return lookup(rows, {key: dimension}, spread_by)
@@ -58,15 +59,11 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
 
     While the keys are few enough to broadcast, the table is scanned but not shuffled.
     """
-    wanted = F.broadcast(keys) if _fits_broadcast(keys) else keys
+    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    wanted = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
     return table.join(wanted, keys.columns, "left_semi")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
 def _hot_keys(
     rows: DataFrame, keys: list[str], spread_by: Column | str
 ) -> dict[str, dict[int, int]]:

@@ -9,6 +9,7 @@ Sort keys are ascending (negate a number to reverse it) and must tell all rows a
 read several times, so materialize those that are costly to compute.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -41,87 +42,60 @@ def top_ranked(rows: DataFrame, order: SortKey, limit: int, name: str) -> DataFr
 
 def with_row_number(rows: DataFrame, order: SortKey, name: str, start_after: int = 0) -> DataFrame:
     """Number all rows in ``order`` without gaps, from ``start_after + 1``."""
-    key = _as_struct(order)
-    boundaries, ranges = _range_boundaries(rows, key)
-    ranged = rows.withColumn("_range", _range_of(key, boundaries, ranges))
+    ranges = _Ranges(rows, order)
+    ranged = ranges.assign(rows)
     sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=start_after)
-    offset = F.get(F.from_json(F.lit(str(list(offsets))), "array<bigint>"), "_range")
+    offsets = accumulate((sizes.get(index, 0) for index in range(ranges.count)), initial=start_after)
+    offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_range")
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, offset + position).drop("_range")
 
 
-def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: SortKey, **measures: Column
-) -> DataFrame:
-    """Accumulate each measure within its group, however large that group is.
+def with_running_totals(rows: DataFrame, group: str, order: SortKey, **measures: Column) -> DataFrame:
+    """Add each measure's sum up to and including the row, within groups of any size."""
+    ranges = _Ranges(rows, [group, *order])
 
-    Adds ``<measure>``, the sum up to and including the row, and ``<measure>_overall``, the sum
-    over the whole group.
-    """
-    owner = _as_struct(group)
-    key = F.struct(owner.alias("owner"), _as_struct(order).alias("place"))
-    boundaries, ranges = _range_boundaries(rows, key)
-    ranged = rows.withColumns({"_range": _range_of(key, boundaries, ranges), "_owner": owner})
-
-    # A group continues in another range only if one of the two boundaries of this range is its
-    # own. That leaves at most two subtotals per range, few enough to broadcast.
-    bounding_owners = F.slice(boundaries["owner"], F.greatest("_range", F.lit(1)), 2)
+    # Only a group that owns a boundary continues in another range. That leaves at most two
+    # subtotals per range, few enough to broadcast.
+    owners = rows.sparkSession.range(1, numPartitions=1).select(F.explode(ranges.boundaries["k0"]))
     subtotals = (
-        ranged.where(F.array_contains(bounding_owners, F.col("_owner")))
-        .groupBy("_range", "_owner")
+        ranges.assign(rows.join(F.broadcast(owners.toDF(group)), group, "left_semi"))
+        .groupBy("_range", group)
         .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
     )
-    all_ranges = Window.partitionBy("_owner")
-    earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = subtotals.select(
-        "_range",
-        "_owner",
-        F.struct(*(F.sum(n).over(earlier_ranges).alias(n) for n in measures)).alias("_before"),
-        F.struct(*(F.sum(n).over(all_ranges).alias(n) for n in measures)).alias("_overall"),
-    )
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in measures))
+    carried = subtotals.select("_range", group, before.alias("_before"))
 
-    in_order = Window.partitionBy("_range", *group).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_range = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within, shifted = {}, {}
-    for name, measure in measures.items():
-        overall = f"{name}_overall"
-        within[name] = F.sum(measure).over(so_far)
-        within[overall] = F.sum(measure).over(whole_range)
-        shifted[name] = F.col(name) + F.zeroifnull(F.col(f"_before.{name}"))
-        shifted[overall] = F.coalesce(f"_overall.{name}", overall)
+    so_far = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.drop("_owner")
-        .withColumns({**within, "_owner": owner})
-        .join(F.broadcast(carried), ["_range", "_owner"], "left")
-        .withColumns(shifted)
-        .drop("_range", "_owner", "_before", "_overall")
+        ranges.assign(rows)
+        .withColumns({name: F.sum(measure).over(so_far) for name, measure in measures.items()})
+        .join(F.broadcast(carried), ["_range", group], "left")
+        .withColumns({name: F.expr(f"{name} + coalesce(_before.{name}, 0)") for name in measures})
+        .drop("_range", "_before")
     )
 
 
-def _as_struct(columns: SortKey) -> Column:
-    return F.struct(*(as_column(column).alias(f"k{i}") for i, column in enumerate(columns)))
-
-
-def _range_boundaries(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """A constant, sorted array of keys that cuts ``rows`` evenly, and the number of ranges."""
-    keys = rows.select(key.alias("key"))
-    ranges = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
-    sample = bounded_sample(keys, "key", ranges * SAMPLES_PER_RANGE, keys.count())
-    evenly_spaced = F.filter(
-        F.sort_array(F.collect_list("key")), lambda _, i: (i > 0) & (i % SAMPLES_PER_RANGE == 0)
-    )
-    boundaries = sample.agg(F.to_json(evenly_spaced)).first()[0]
-    return F.from_json(F.lit(boundaries), ArrayType(keys.schema["key"].dataType)), ranges
-
-
-def _range_of(key: Column, boundaries: Column, ranges: int) -> Column:
-    """How many boundaries lie at or below ``key``, by binary search."""
-    strides = [2**power for power in reversed(range((ranges - 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(key >= F.try_element_at(boundaries, further), further).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+class _Ranges:
+    """Boundaries that cut the sort keys of some rows into ``count`` ranges of similar size."""
+
+    def __init__(self, rows: DataFrame, order: SortKey):
+        self.key = F.struct(*(as_column(part).alias(f"k{i}") for i, part in enumerate(order)))
+        keys = rows.select(self.key.alias("key"))
+        wanted = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+        sample = bounded_sample(keys, "key", wanted * SAMPLES_PER_RANGE, keys.count())
+        is_boundary = f"(key, i) -> i > 0 AND i % {SAMPLES_PER_RANGE} = 0"
+        chosen = sample.selectExpr(f"to_json(filter(sort_array(collect_list(key)), {is_boundary}))")
+        [(as_json,)] = chosen.collect()
+        self.boundaries = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
+        self.count = len(json.loads(as_json)) + 1
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of boundaries at or below the row's key, by binary search."""
+        rows = rows.withColumns({"_key": self.key, "_boundaries": self.boundaries, "_range": F.lit(0)})
+        for power in reversed(range((self.count - 1).bit_length())):
+            further = f"_range + {2**power}"
+            step = f"if(_key >= try_element_at(_boundaries, {further}), {further}, _range)"
+            rows = rows.withColumn("_range", F.expr(step))
+        return rows.drop("_key", "_boundaries")

@@ -1,7 +1,12 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups of any size, without sorting or shuffling the values.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are counted first, and a range-partitioned running count finds the wanted positions.
+Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here a pass
+counts the values in a bounded number of buckets, which shows the bucket that holds the wanted
+rank. The next pass looks into that bucket only. Two passes settle millions of rows, and every
+further one handles 65,000 times as many.
+
+The input has a ``value`` column and non-null group columns. Rows that stand for several equal
+values can say so in a ``weight`` column. It is read once per pass.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,44 +15,64 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.scale.ordering import with_running_totals
-from lossrun.sources.scratch import materialize
+from lossrun.scale.joins import lookup
+from lossrun.sources.scratch import settle
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # Values further than this many interquartile ranges outside the quartiles are outliers.
 FENCE_WIDTH = 1.5
 
-
-def value_counts(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Reduce a ``value`` column to a stored ``(group..., value, weight)`` table, without nulls.
-
-    Rows that are counts already can say so in a ``weight`` column.
-    """
-    weight = F.sum("weight") if "weight" in values.columns else F.count("*")
-    present = values.where(F.col("value").isNotNull())
-    return materialize(present.groupBy(*group, "value").agg(weight.alias("weight")))
+# The first pass knows no range yet, so its buckets are logarithmic: about 0.1% wide.
+_FIRST_BUCKET = "floor(signum(value) * log1p(abs(value)) * 1024)"
+_LATER_BUCKET = "floor(double(value - low) / double(high - low) * 65536)"
 
 
 def quantile_brackets(
-    counts: DataFrame, group: Sequence[str], probabilities: Mapping[str, float]
+    values: DataFrame, group: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
-    """Per group of ``value_counts``, the two values between which each named quantile lies.
+    """Per group and named ``quantile``, the two adjacent values between which it lies.
 
-    Each quantile is a struct of ``low`` and ``high``, in the values' own type, and the
-    ``fraction`` of the way from one to the other. ``value_count`` is the size of the group.
+    ``low`` and ``high`` have the values' own type, ``fraction`` is the part of the way from one to
+    the other, and ``value_count`` is the size of the group.
     """
-    ranked = with_running_totals(counts, group, ["value"], seen=F.col("weight"))
-    brackets = (_bracket(probability).alias(name) for name, probability in probabilities.items())
-    return ranked.groupBy(*group).agg(F.max("seen").alias("value_count"), *brackets)
+    weight = "weight" if "weight" in values.columns else "1 AS weight"
+    values = values.where("value IS NOT NULL").selectExpr(*group, "value", weight)
+    # A rank is worked out in whole numbers; in floating point it could land just before a value.
+    shares = {name: Fraction(str(probability)) for name, probability in probabilities.items()}
+    wanted = ", ".join(f"('{name}', {p.numerator}, {p.denominator})" for name, p in shares.items())
+    buckets = (
+        _count_buckets(values, group, _FIRST_BUCKET)
+        .selectExpr("*", f"inline(array({wanted})) AS (quantile, numerator, denominator)")
+        .selectExpr(
+            "*",
+            "total AS value_count",
+            "(total - 1) * numerator div denominator AS rank",
+            "(total - 1) * numerator % denominator / denominator AS fraction",
+        )
+    )
+    target = [*group, "quantile", "value_count", "fraction"]
+    brackets = settle(_narrow(buckets, target))
+    while not (unsettled := brackets.where("NOT found")).isEmpty():
+        inside = _within(values, unsettled, group, is_small=brackets.isLocal())
+        buckets = _count_buckets(inside, [*target, "rank"], _LATER_BUCKET)
+        brackets = settle(brackets.where("found").union(_narrow(buckets, target)))
+    return brackets.drop("rank", "found")
+
+
+def interpolated() -> Column:
+    """The linearly interpolated quantile of a row of ``quantile_brackets``."""
+    return F.expr("double(low) + (double(high) - double(low)) * fraction")
 
 
 def quantiles(
-    counts: DataFrame, group: Sequence[str], probabilities: Mapping[str, float]
+    values: DataFrame, group: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
-    """Per group of ``value_counts``, its ``value_count`` and linearly interpolated quantiles."""
-    brackets = quantile_brackets(counts, group, probabilities)
-    return brackets.withColumns({name: _interpolate(F.col(name)) for name in probabilities})
+    """One row per group with its ``value_count`` and a column for each named quantile."""
+    columns = (
+        F.max(F.when(F.col("quantile") == name, interpolated())).alias(name) for name in probabilities
+    )
+    return quantile_brackets(values, group, probabilities).groupBy(*group, "value_count").agg(*columns)
 
 
 def fences() -> tuple[Column, Column]:
@@ -56,19 +81,38 @@ def fences() -> tuple[Column, Column]:
     return F.col("q1") - margin, F.col("q3") + margin
 
 
-def _bracket(probability: float) -> Column:
-    # The position (n - 1) * p is kept as a whole multiple of 1 / denominator. In floating point,
-    # one that is exactly on a value could land just before it.
-    numerator, denominator = Fraction(str(probability)).as_integer_ratio()
-    position = (F.col("seen_overall") - 1) * numerator
-    seen = F.col("seen") * denominator
-    return F.struct(
-        F.min(F.when(seen > position, F.col("value"))).alias("low"),
-        F.min(F.when(seen >= position + denominator, F.col("value"))).alias("high"),
-        (F.max(position % denominator) / denominator).alias("fraction"),
+def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY bucket"
+    return (
+        values.groupBy(*keys, F.expr(f"{bucket} AS bucket"))
+        .agg(F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({in_order}) - size AS before",
+            f"sum(size) OVER (PARTITION BY {', '.join(keys)}) AS total",
+            f"lead(low) OVER ({in_order}) AS next_value",
+        )
+    )
+
+
+def _narrow(buckets: DataFrame, target: Sequence[str]) -> DataFrame:
+    """Keep the bucket that holds each rank, and see whether it shows the two values already."""
+    is_last = "rank = before + size - 1"
+    return buckets.where("rank >= before AND rank < before + size").selectExpr(
+        *target,
+        "rank - before AS rank",
+        f"if({is_last}, high, low) AS low",
+        f"if({is_last}, coalesce(next_value, high), high) AS high",
+        f"{is_last} OR size = 2 OR low = high AS found",
     )
 
 
-def _interpolate(bracket: Column) -> Column:
-    low, high = bracket["low"].cast("double"), bracket["high"].cast("double")
-    return low + (high - low) * bracket["fraction"]
+def _within(values: DataFrame, brackets: DataFrame, group: Sequence[str], is_small: bool) -> DataFrame:
+    if is_small:
+        joined = values.join(F.broadcast(brackets), list(group))
+    else:
+        key = F.struct(*group).alias("_group")
+        counts = values.groupBy(*group, "value").agg(F.sum("weight").alias("weight")).select("*", key)
+        by_group = {"_group": brackets.select("*", key).drop(*group)}
+        joined = lookup(counts, by_group, spread_by=F.struct(*group, "value"))
+    return joined.where("value >= low AND value <= high")

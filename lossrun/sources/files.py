@@ -3,10 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lossrun.functions.parsing import missing_to_null
+from lossrun.functions.reshape import with_expressions
 from lossrun.schema import CLAIM_COLUMNS, RAW_CLAIM_SCHEMA
 from lossrun.sources.filesystem import SharedPath
 
@@ -62,7 +62,7 @@ def read_raw_folder(
 ) -> DataFrame:
     """Load raw claims as text. Cells that spell "missing" become null; the rest are untouched."""
     raw = read_folder(spark, path, RAW_CLAIM_SCHEMA, file_format, **options)
-    return raw.withColumns({name: missing_to_null(F.col(name)) for name in CLAIM_COLUMNS})
+    return with_expressions(raw, {name: missing_to_null(name) for name in CLAIM_COLUMNS})
 
 
 def _refuse_own_input(rows: DataFrame, path: str) -> None:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Tables of up to this many rows may become constants of a plan.
+MAX_CONSTANT_ROWS = 10_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine reaches. Only a local session may leave it unset."""
@@ -35,6 +38,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_constant(rows: DataFrame) -> DataFrame | None:
+    """``rows`` as a constant table, which costs no job to read, or None if they are too many."""
+    head = rows.limit(MAX_CONSTANT_ROWS + 1).toArrow()
+    is_small = len(head) <= MAX_CONSTANT_ROWS
+    return rows.sparkSession.createDataFrame(head, rows.schema) if is_small else None
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute a summary that is usually tiny: into a constant table if it is, else a checkpoint."""
+    constant = as_constant(rows)
+    return materialize(rows) if constant is None else constant
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for one block of work. Lost partitions are recomputed from their lineage."""

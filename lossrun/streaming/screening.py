@@ -111,7 +111,8 @@ def _train(ledger: DataFrame, warehouse: Warehouse) -> None:
         points = scaler.with_point(ledger)
         warehouse.replace("trees", grow_trees(points, scaler.claim_count))
         forest = IsolationForest.from_trees(warehouse.read("trees"))
-        settings = asdict(scaler) | anomaly_thresholds(points, threshold=forest.anomaly_score())
+        with cached(points.select(forest.anomaly_score().alias("score"))) as scores:
+            settings = asdict(scaler) | anomaly_thresholds(scores, threshold="score")
         literals = (F.lit(value).alias(name) for name, value in settings.items())
         warehouse.replace("settings", warehouse.spark.range(1, numPartitions=1).select(*literals))
 
