@@ -77,7 +77,7 @@ def _fit(changes: np.ndarray, lags: Sequence[int]) -> list[np.ndarray]:
         trial_shocks = shocks_at(trial)
         gain = 1 - trial_shocks @ trial_shocks / error
         if gain > 0:
-            best, shocks, damping, slopes = trial, trial_shocks, damping / 4, None
+            best, shocks, damping, slopes = trial, trial_shocks, max(damping / 4, 1e-6), None
         else:
             damping *= 10
         if abs(gain) < TOLERANCE:

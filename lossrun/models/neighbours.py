@@ -77,7 +77,7 @@ class PointIndex:
             yield from _answer_visits(pa.Table.from_batches(batches), k)
 
         point_type = self.points.schema["point"].dataType.simpleString()
-        homes = cells.with_home(self.points.select("id", "point"))
+        homes = cells.with_home(self.points.select("id", F.col("point").cast(point_type)))
         visits = cells.group(homes).applyInArrow(
             plan_visits, f"id long, point {point_type}, home int, cell int, radius double"
         )

@@ -69,8 +69,7 @@ class OneClassSvm:
         for smoothing in WARM_START_SMOOTHING:
             solution = _minimise(on_sample, gram, solution, smoothing)
         solution = _minimise(on_all, gram, solution, RELATIVE_SMOOTHING * solution[-1])
-        # Single precision drops the last digits, which depend on how the rows were partitioned.
-        return cls(landmarks, solution[:-1].astype(np.float32).astype(float), gamma)
+        return cls(landmarks, solution[:-1], gamma)
 
     def anomaly_score(self, point: Column | str = "point") -> Column:
         """Higher for points further outside; the boundary is a percentile of this score."""
@@ -83,9 +82,13 @@ class OneClassSvm:
         return svm_score(point)
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    """Round to multiples of 2^-16. Their products add up exactly, so in any order of the rows."""
+    return np.rint(values * 2**16) / 2**16
+
+
 def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    # On a grid of 2^-16 the products are exact, so a point's values are the same in any batch.
-    left, right = (np.rint(side * 2**16) / 2**16 for side in (points, landmarks))
+    left, right = _on_grid(points), _on_grid(landmarks)
     left = np.column_stack([left, np.square(left).sum(axis=1), np.ones(len(left))])
     right = np.column_stack([-2 * right, np.ones(len(right)), np.square(right).sum(axis=1)])
     exponent = left @ right.T
@@ -113,15 +116,15 @@ def _choose_landmarks(sample: np.ndarray, gamma: float) -> np.ndarray:
 
 
 def _hinge_sums(kernel: np.ndarray, solution: np.ndarray, smoothing: float) -> np.ndarray:
-    """The smoothed hinge loss of some rows, its gradient and its Hessian, as one flat vector."""
+    """The hinge loss of some rows, its gradient and ``smoothing`` times its Hessian, flattened."""
     shortfall = (solution[-1] - kernel @ solution[:-1]) / smoothing + 0.5
     outside = shortfall > 0
     shortfall = shortfall[outside]
-    rows = np.column_stack([-kernel[outside], np.ones(len(shortfall))])
-    slope = np.minimum(shortfall, 1)
+    rows = np.column_stack([-_on_grid(kernel[outside]), np.ones(len(shortfall))])
+    slope = _on_grid(np.minimum(shortfall, 1))
     on_corner = rows[shortfall < 1]
     loss = smoothing * slope @ (shortfall - slope / 2)
-    return np.concatenate([[loss], slope @ rows, (on_corner.T @ on_corner).ravel() / smoothing])
+    return np.concatenate([[loss], slope @ rows, (on_corner.T @ on_corner).ravel()])
 
 
 def _minimise(
@@ -144,7 +147,8 @@ def _minimise(
             continue
         solution, lowest = trial, objective
         gradient = gradient + penalty @ solution - rho
-        step = np.linalg.solve(hessian.reshape(size, size) + penalty + np.diag(rho), gradient)
+        curvature = hessian.reshape(size, size) / smoothing + penalty + np.diag(rho)
+        step = np.linalg.solve(curvature, gradient)
         if gradient @ step < TOLERANCE * abs(objective):
             break
     return solution

@@ -151,11 +151,11 @@ def publish_star_analytics(output: OutputFolder) -> DataFrame:
     def publish(name: str) -> tuple:
         build, control_column = (VIEWS | REPORTS)[name]
         try:
+            result = build(star)
             if name in VIEWS:
-                build(star).createOrReplaceTempView(name)
-                result = output.spark.table(name)
+                result.createOrReplaceTempView(name)
             else:
-                result = output.write(f"star_analytics/{name}", build(star))
+                result = output.write(f"star_analytics/{name}", result)
             return name, *result.agg(F.count("*"), total_money(control_column)).first(), None
         except Exception as error:
             failures.append(error)

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Checkpoints are released once the DataFrame that reads them is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles several hundred stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
