@@ -14,7 +14,7 @@ from lossrun import queries
 from lossrun.functions.dates import DEFAULT_AS_OF
 from lossrun.plans import batch
 from lossrun.session import build_session
-from lossrun.sources.files import FORMATS, write_folder
+from lossrun.sources.files import FORMATS
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.tables import read_table
 
@@ -59,7 +59,9 @@ def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     result = available_queries()[options.name](spark, options.data)
-    return write_folder(result, options.output, options.format) if options.output else result
+    if not options.output:
+        return result
+    return OutputFolder(spark, options.output).write(options.name, result, options.format)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="ask one ready-made question")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data", help="folder of input tables")
-    query.add_argument("--output", help="folder to write the answer to")
+    query.add_argument("--output", help="folder in which to store the answer under its name")
     query.add_argument("--format", choices=FORMATS, default="parquet", help="format of the answer")
     query.set_defaults(run=_run_query)
 

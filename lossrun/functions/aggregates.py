@@ -18,14 +18,14 @@ def total_count(count: Column | str) -> Column:
 
 def total_paid() -> Column:
     """What the insurer pays out: the amounts of approved claims."""
-    return total_money(F.when(F.col("claim_status") == "Approved", F.col("claim_amount")))
+    return total_money(F.expr("if(claim_status = 'Approved', claim_amount, 0)"))
 
 
 def status_count(status: str) -> Column:
     """The number of claims with exactly this status."""
-    return F.count_if(F.col("claim_status") == status)
+    return F.expr(f"count_if(claim_status = '{status}')")
 
 
 def fraud_count() -> Column:
     """The number of claims labelled as fraud."""
-    return F.count_if(F.col("fraud_flag") == 1)
+    return F.expr("count_if(fraud_flag = 1)")

@@ -1,8 +1,9 @@
-"""Arithmetic that is defined for every input, also under Spark's ANSI mode."""
+"""Arithmetic that is defined for every input, also under Spark's ANSI mode.
+
+An argument is a ``Column``, or a column name or other SQL expression.
+"""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,30 +12,25 @@ from lossrun.schema import MONEY_TOTAL
 
 
 def as_column(value: Column | str) -> Column:
-    """A column given either as an expression or by name."""
-    return F.col(value) if isinstance(value, str) else value
+    """The argument as a ``Column``."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double, or null when the divisor is zero."""
-    return F.try_divide(as_column(numerator).cast("double"), denominator)
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator))
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double, or 0 when it is undefined."""
-    return F.coalesce(ratio(numerator, denominator), F.lit(0.0))
+    return F.zeroifnull(ratio(numerator, denominator))
 
 
 def decimal_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a decimal, for results that get rounded: a double blurs exact halves."""
-    return F.try_divide(as_column(numerator).cast(MONEY_TOTAL), denominator)
-
-
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of several columns of one row."""
-    return reduce(operator.add, terms)
+    return F.try_divide(as_column(numerator).cast(MONEY_TOTAL), as_column(denominator))
 
 
 def null_count(columns: Iterable[str]) -> Column:
     """How many of the named columns are null in a row."""
-    return add_up(F.isnull(name).cast("int") for name in columns)
+    return F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))

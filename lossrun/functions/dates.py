@@ -5,29 +5,30 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossrun.functions.arithmetic import as_column
-
 # Jobs take "today" as an argument and never read the clock, so a rerun gives the same result.
 DEFAULT_AS_OF = date(2026, 1, 1)
 
 
-def date_key(day: Column | str) -> Column:
+def date_literal(day: date | None) -> Column:
+    """A date as a constant; unlike ``lit`` this also takes None and mistyped years such as 0202."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def date_key(day: str) -> Column:
     """The day as the number yyyyMMdd."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def date_of_key(key: Column | str) -> Column:
+def date_of_key(key: str) -> Column:
     """The day that a ``date_key`` stands for."""
-    key = as_column(key)
-    return F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    return F.expr(f"make_date(int({key} / 10000), int({key} / 100) % 100, {key} % 100)")
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> Column:
     """Calendar months since the year 0, so that differences count months and ignore days."""
-    return F.year(day) * 12 + F.month(day) - 1
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
-def month_label(number: Column | str) -> Column:
+def month_label(number: str) -> Column:
     """A ``month_number`` written as yyyy-MM."""
-    number = as_column(number)
-    return F.date_format(F.make_date((number / 12).cast("int"), number % 12 + 1, F.lit(1)), "yyyy-MM")
+    return F.expr(f"date_format(make_date(int({number} / 12), {number} % 12 + 1, 1), 'yyyy-MM')")

@@ -22,19 +22,15 @@ _MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 _PADDING = r"(?U)\A\s+|(?<!\s)\s++\z"
 
 
-def quoted(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def is_one_of(cell: str, texts: Iterable[str]) -> str:
-    """Whether the cell equals one of ``texts`` exactly."""
-    return f"{cell} IN ({', '.join(map(quoted, texts))})"
+def quoted(*texts: str) -> str:
+    """SQL string literals, separated by commas."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)
 
 
 def missing_to_null(cell: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
     """The cell as it is, or null if it is one of the ``tokens``."""
-    return f"if({is_one_of(cell, tokens)}, NULL, {cell})"
+    return f"if({cell} IN ({quoted(*tokens)}), NULL, {cell})"
 
 
 def trim(cell: str) -> str:
@@ -42,41 +38,48 @@ def trim(cell: str) -> str:
 
     Nearly all cells begin and end with a visible ASCII character, and skip the pattern.
     """
-    first, last = cell, f"substring(binary({cell}), -1)"
-    is_bare = f"{first} >= '!' AND {first} < '~' AND {last} >= X'21' AND {last} < X'7F'"
-    return f"if({is_bare}, {cell}, regexp_replace({cell}, r'{_PADDING}', ''))"
-
-
-def strip_currency(cell: str) -> str:
-    """Drop dollar signs and thousands separators, then the padding."""
-    return f"regexp_replace(replace(replace({cell}, '$'), ','), r'{_PADDING}', '')"
+    is_bare = "text BETWEEN '!' AND '~' AND substring(binary(text), -1) BETWEEN X'21' AND X'7E'"
+    return _with_text(cell, f"if({is_bare}, text, regexp_replace(text, r'{_PADDING}', ''))")
 
 
-def is_numeral(text: str) -> str:
-    """Whether the text is a decimal numeral. ``NaN``, ``inf`` and ``1d`` are not."""
-    return f"{text} RLIKE r'{NUMERAL_PATTERN}'"
+def clean_text(cell: str) -> str:
+    """The trimmed cell, or null if it says nothing."""
+    return _with_text(trim(missing_to_null(cell)), missing_to_null("text", PLACEHOLDERS))
 
 
-def parse_number(text: str, kind: str = "double") -> str:
-    """A numeral as a number of the given type."""
-    return f"if({is_numeral(text)}, try_cast({text} AS {kind}), NULL)"
+def parse_number(cell: str, kind: str = "double") -> str:
+    """A decimal numeral, padded or not, as a number. ``NaN``, ``inf`` and ``1d`` are none."""
+    number = f"if(text RLIKE r'{NUMERAL_PATTERN}', try_cast(text AS {kind}), NULL)"
+    return _with_text(trim(cell), number)
 
 
 def parse_currency(cell: str, kind: str = "decimal(18,4)") -> str:
-    """A numeral that may be padded or written as currency. Decimals are rounded half up."""
-    stripped = parse_number(strip_currency(cell), kind)
-    return f"if({is_numeral(cell)}, try_cast({cell} AS {kind}), {stripped})"
+    """A numeral that may have dollar signs and commas. Decimals are rounded half up."""
+    return parse_number(f"replace(replace({cell}, '$'), ',')", kind)
 
 
-def parse_date(text: str) -> str:
-    """A real calendar day in one of the accepted spellings; ``text`` must be trimmed."""
-    reordered = f"regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')"
-    return f"""try_cast(
-        CASE WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN {text}
-             WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN {reordered} END AS date)"""
+def parse_date(cell: str) -> str:
+    """A real calendar day in one of the accepted spellings, padded or not."""
+    year_first = f"""CASE
+        WHEN text RLIKE r'{_YEAR_FIRST}' THEN text
+        WHEN text RLIKE r'{_MONTH_FIRST}' THEN regexp_replace(text, r'{_MONTH_FIRST}', '$3-$1-$2')
+    END"""
+    return f"try_cast({_with_text(trim(cell), year_first)} AS date)"
 
 
 def recode(cell: str, spellings: Mapping[str, Iterable[str]], default: str) -> str:
-    """The label that lists the cell among its spellings, else ``default``."""
-    cases = (f"WHEN {is_one_of(cell, texts)} THEN {quoted(label)}" for label, texts in spellings.items())
-    return f"CASE {' '.join(cases)} ELSE {quoted(default)} END"
+    """The label that lists the trimmed cell among its spellings, else ``default``."""
+    cases = " ".join(
+        f"WHEN text IN ({quoted(*written)}) THEN {quoted(label)}"
+        for label, written in spellings.items()
+    )
+    return _with_text(trim(cell), f"CASE {cases} ELSE {quoted(default)} END")
+
+
+def _with_text(value: str, body: str) -> str:
+    """Evaluate ``body`` with ``text`` standing for ``value``, which is computed once.
+
+    The lambda also keeps Spark from compiling the parsers of all columns into one method. That
+    method would be too large for the JVM to optimise, and would run at half the speed.
+    """
+    return f"transform(array({value}), text -> {body})[0]"

@@ -3,32 +3,38 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossrun.functions.arithmetic import add_up, as_column, ratio, ratio_or_zero
-
-# Thresholds of the fraud indicators and review reasons.
-RECENT_POLICY_DAYS = 30
-HIGH_CLAIM_AMOUNT = 10_000
-EXTREME_CLAIM_AMOUNT = 50_000
-REPEAT_CLAIMANT_CLAIMS = 3
-FREQUENT_CLAIMANT_CLAIMS = 4
-REVIEW_PREMIUM_MULTIPLE = 10
-USUAL_AGES = (25, 75)
-
-# Points of the risk score, and the score from which a claim is high risk.
-INDICATOR_POINTS = {
-    "claim_before_policy": 35,
-    "recent_policy_high_claim": 20,
-    "claim_exceeds_premium": 15,
-    "repeat_claimant": 10,
+from lossrun.functions.arithmetic import ratio, ratio_or_zero
+
+_POLICY_AGE = "datediff(claim_date, policy_start_date)"
+
+# The two hard rules.
+CLAIM_BEFORE_POLICY = f"{_POLICY_AGE} < 0"
+RECENT_POLICY_HIGH_CLAIM = f"{_POLICY_AGE} BETWEEN 0 AND 30 AND claim_amount > 10000"
+
+# The fraud indicators, and the points that each adds to the risk score.
+INDICATORS = {
+    "claim_before_policy": (CLAIM_BEFORE_POLICY, 35),
+    "recent_policy_high_claim": (RECENT_POLICY_HIGH_CLAIM, 20),
+    "claim_exceeds_premium": ("claim_amount > policy_premium", 15),
+    "extreme_claim": ("claim_amount > 50000", 0),
+    "repeat_claimant": ("previous_claims >= 3", 10),
 }
+UNUSUAL_AGE = ("customer_age < 25 OR customer_age > 75", 10)
 SEVERAL_CLAIMS_POINTS = 10
-UNUSUAL_AGE_POINTS = 10
 HIGH_RISK_SCORE = 50
 
+# What investigators are told about a claim, in this order, and when.
+REVIEW_REASONS = {
+    "Claim before start": CLAIM_BEFORE_POLICY,
+    "Recent policy+high claim": RECENT_POLICY_HIGH_CLAIM,
+    "Claim exceeds premium x10": "claim_amount > 10 * policy_premium",
+    "Frequent claimant": "previous_claims >= 4",
+}
+
 
 def policy_age_days() -> Column:
     """Days from the policy's start to the claim; negative if the claim came first."""
-    return F.datediff("claim_date", "policy_start_date")
+    return F.expr(_POLICY_AGE)
 
 
 def claim_to_premium_ratio() -> Column:
@@ -38,30 +44,13 @@ def claim_to_premium_ratio() -> Column:
 
 def customer_value_index() -> Column:
     """ln(1 + income * premium / (1 + previous claims)); 0 where that is undefined."""
-    worth = F.col("customer_income").cast("double") * F.col("policy_premium")
-    return F.coalesce(F.log1p(ratio(worth, F.col("previous_claims") + 1.0)), F.lit(0.0))
-
-
-def claim_before_policy() -> Column:
-    """Whether the claim is dated before its policy began."""
-    return policy_age_days() < 0
-
-
-def recent_policy_high_claim() -> Column:
-    """Whether a large claim follows right after the policy began."""
-    is_recent = policy_age_days().between(0, RECENT_POLICY_DAYS)
-    return is_recent & (F.col("claim_amount") > HIGH_CLAIM_AMOUNT)
+    worth = ratio("double(customer_income) * policy_premium", "double(previous_claims) + 1")
+    return F.zeroifnull(F.log1p(worth))
 
 
 def indicators() -> dict[str, Column]:
-    """The five fraud indicators, as conditions by name."""
-    return {
-        "claim_before_policy": claim_before_policy(),
-        "recent_policy_high_claim": recent_policy_high_claim(),
-        "claim_exceeds_premium": F.col("claim_amount") > F.col("policy_premium"),
-        "extreme_claim": F.col("claim_amount") > EXTREME_CLAIM_AMOUNT,
-        "repeat_claimant": F.col("previous_claims") >= REPEAT_CLAIMANT_CLAIMS,
-    }
+    """The five fraud indicators by name, each 1 or 0."""
+    return {name: F.expr(f"int({condition})") for name, (condition, _) in INDICATORS.items()}
 
 
 def own_risk_points() -> Column:
@@ -70,29 +59,21 @@ def own_risk_points() -> Column:
     The other part, ``frequency_points``, is the same for all claims of a customer. Reports by
     customer aggregate this part first and add the other afterwards, which saves them a join.
     """
-    holds = indicators()
-    points = add_up(holds[name].cast("int") * worth for name, worth in INDICATOR_POINTS.items())
-    return points + (~F.col("customer_age").between(*USUAL_AGES)).cast("int") * UNUSUAL_AGE_POINTS
+    terms = (*INDICATORS.values(), UNUSUAL_AGE)
+    return F.expr(" + ".join(f"if({condition}, {points}, 0)" for condition, points in terms))
 
 
-def frequency_points(claims_of_customer: Column | str) -> Column:
+def frequency_points(claims_of_customer: str) -> Column:
     """The part of the risk score that a customer earns by having several claims."""
-    return (as_column(claims_of_customer) > 1).cast("int") * SEVERAL_CLAIMS_POINTS
+    return F.expr(f"if({claims_of_customer} > 1, {SEVERAL_CLAIMS_POINTS}, 0)")
 
 
 def rule_fraud() -> Column:
     """1 if the claim breaks one of the two hard rules, else 0."""
-    return (claim_before_policy() | recent_policy_high_claim()).cast("int")
+    return F.expr(f"int(({CLAIM_BEFORE_POLICY}) OR ({RECENT_POLICY_HIGH_CLAIM}))")
 
 
 def flag_reasons() -> Column:
-    """What an investigator should look at, as a comma-separated list; null if nothing stands out."""
-    premiums = F.col("policy_premium") * REVIEW_PREMIUM_MULTIPLE
-    reasons = F.concat_ws(
-        ", ",
-        F.when(claim_before_policy(), "Claim before start"),
-        F.when(recent_policy_high_claim(), "Recent policy+high claim"),
-        F.when(F.col("claim_amount") > premiums, "Claim exceeds premium x10"),
-        F.when(F.col("previous_claims") >= FREQUENT_CLAIMANT_CLAIMS, "Frequent claimant"),
-    )
-    return F.when(reasons != "", reasons)
+    """The ``REVIEW_REASONS`` that hold, separated by commas; null if none does."""
+    listed = ", ".join(f"if({holds}, '{reason}', NULL)" for reason, holds in REVIEW_REASONS.items())
+    return F.expr(f"nullif(concat_ws(', ', {listed}), '')")

@@ -19,7 +19,7 @@ LAGS = {"ARIMA": (1,), "SARIMA": (1, 7)}
 # Coefficients stay inside the unit interval, where the model is stationary and invertible.
 MAX_COEFFICIENT = 0.999
 MAX_STEPS = 50
-TOLERANCE = 1e-7
+TOLERANCE = 1e-6
 
 
 class Forecast(NamedTuple):

@@ -94,10 +94,10 @@ class Cells:
 
     def _deepen(self, sample: DataFrame, levels: int) -> "Cells":
         def cut(residents: pa.Table) -> pa.Table:
-            root = residents["node"][0].as_py()
+            root = self.count + residents["cell"][0].as_py()
             return pa.Table.from_pylist(_median_cuts(as_matrix(residents["point"]), root, levels))
 
-        homes = self.with_home(sample.select("point")).withColumn("node", F.col("cell") + self.count)
+        homes = self.with_home(sample.select("point"))
         found = self.group(homes).applyInArrow(cut, "node long, axis long, cut double").toArrow()
         room = (0, self.count * (2**levels - 1))
         axes, cuts = np.pad(self.axes, room), np.pad(self.cuts, room, constant_values=np.inf)
@@ -121,7 +121,8 @@ def _median_cuts(sample: np.ndarray, node: int, levels: int) -> list[dict]:
             if len(left) and len(right):
                 apart = (right.min() - left).sum() + (right - left.max()).sum()
                 if (score := apart * min(len(left), len(right))) > widest:
-                    best, widest = {**best, "axis": axis, "cut": (left.max() + right.min()) / 2}, score
+                    midway = (left.max() + right.min()) / 2
+                    best, widest = {"node": node, "axis": axis, "cut": midway}, score
     is_right = sample[:, best["axis"]] > best["cut"]
     halves = {2 * node: sample[~is_right], 2 * node + 1: sample[is_right]}
     below = (_median_cuts(half, child, levels - 1) for child, half in halves.items() if len(half))

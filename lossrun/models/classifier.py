@@ -18,7 +18,17 @@ from lossrun.functions.reshape import melt
 from lossrun.scale.ordering import with_running_totals
 from lossrun.sources.scratch import materialize
 
-PRODUCT_LINES = ("Home", "Health", "Life")
+# Features beside the fraud indicators and review reasons: conditions, and sizes on a log scale.
+FURTHER_CONDITIONS = (
+    "claim_date > policy_end_date",
+    "customer_age < 25",
+    "customer_age > 75",
+    "policy_type = 'Home'",
+    "policy_type = 'Health'",
+    "policy_type = 'Life'",
+)
+MAGNITUDES = ("claim_amount", "policy_premium", "customer_income", "previous_claims")
+
 REGULARISATION = 1e-3
 TOLERANCE = 1e-5
 
@@ -26,7 +36,8 @@ TOLERANCE = 1e-5
 def split_latest_year(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The claims before the calendar year of the latest one, and the claims in that year."""
     new_year = F.lit(claims.agg(F.trunc(F.max("claim_date"), "year")).first()[0])
-    return claims.where(F.col("claim_date") < new_year), claims.where(F.col("claim_date") >= new_year)
+    is_held_out = F.col("claim_date") >= new_year
+    return claims.where(~is_held_out), claims.where(is_held_out)
 
 
 def train(claims: DataFrame) -> PipelineModel | None:
@@ -76,22 +87,11 @@ def evaluate(labelled: DataFrame, **scores: Column) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    def magnitude(value: Column) -> Column:
-        return F.log1p(F.abs(value))
-
-    age, (young, old) = F.col("customer_age"), risk.USUAL_AGES
-    features = {
-        **risk.indicators(),
-        "frequent_claimant": F.col("previous_claims") >= risk.FREQUENT_CLAIMANT_CLAIMS,
-        "many_premiums": risk.claim_to_premium_ratio() > risk.REVIEW_PREMIUM_MULTIPLE,
-        "after_policy_end": F.col("claim_date") > F.col("policy_end_date"),
-        "young": age < young,
-        "old": age > old,
-        "amount": magnitude(F.col("claim_amount")),
-        "premium": magnitude(F.col("policy_premium")),
-        "income": magnitude(F.col("customer_income")),
-        "history": magnitude(F.col("previous_claims")),
-        "policy_age": magnitude(risk.policy_age_days()),
-        **{line.lower(): F.col("policy_type") == line for line in PRODUCT_LINES},
-    }
-    return {f"feature_{name}": value.cast("double") for name, value in features.items()}
+    conditions = [
+        *(condition for condition, _ in risk.INDICATORS.values()),
+        *risk.REVIEW_REASONS.values(),
+        *FURTHER_CONDITIONS,
+    ]
+    flags = (F.expr(f"double({condition})") for condition in dict.fromkeys(conditions))
+    sizes = (F.log1p(F.abs(value)) for value in (*MAGNITUDES, risk.policy_age_days()))
+    return {f"feature_{index}": value for index, value in enumerate([*flags, *sizes])}

@@ -1,12 +1,13 @@
 """Exact DBSCAN (Ester et al., 1996) without listing the pairs of near points.
 
-A typical claim is near a tenth of all others, so those pairs are out of reach. Core and noise
+A typical claim is near a fixed share of all others, so those pairs are out of reach. Core and noise
 points follow from each point's few nearest neighbours. Clusters follow from a grid so fine that
 the points in one of its tiles are all near each other: there are only as many tiles as the claims
 cover space, however densely they fill it.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from lossrun.models.cells import Cells
 from lossrun.models.neighbours import PointIndex
 from lossrun.models.points import as_matrix
 from lossrun.scale.components import connected_components, relabel
-from lossrun.scale.joins import lookup
+from lossrun.scale.joins import lookup, lookup_small
 from lossrun.sources.scratch import materialize
 
 # Claims within this distance are near, and this many near claims, itself included, make one core.
@@ -26,7 +27,7 @@ RADIUS = 1.8
 MIN_POINTS = 4
 
 # How many neighbouring tiles a tile is linked to before the exact check takes over.
-TILE_LINKS = 8
+TILE_LINKS = 5
 
 
 def sparse_points(
@@ -66,13 +67,14 @@ def cluster_points(
     """
     neighbours = materialize(index.nearest(min_points - 1, unless_within=radius))
     sparse = materialize(sparse_points(neighbours, radius, min_points))
-    cores = materialize(_link_cores(index.points.join(sparse, "id", "left_anti"), radius, cell_points))
-    borders = sparse.join(cores.select(F.col("id").alias("nearest_core"), "component"), "nearest_core")
+    cores = index.points.join(sparse, "id", "left_anti")
+    cores = materialize(_link_cores(cores, radius, cell_points))
+    borders = sparse.join(cores.selectExpr("id AS nearest_core", "component"), "nearest_core")
     members = cores.select("id", "component", F.lit(True).alias("is_core")).union(
         borders.select("id", "component", F.lit(False))
     )
     names = cores.groupBy("component").agg(F.min("claim_id").alias("cluster_id"))
-    named = lookup(members, {"component": names}, spread_by="id", sample_from=cores)
+    named = lookup_small(members, "component", names, spread_by="id")
     return named.select("id", "is_core", "cluster_id")
 
 
@@ -104,7 +106,7 @@ def _link_cores(cores: DataFrame, radius: float, cell_points: int | None) -> Dat
     verdicts = tiles.join(contested.withColumn("is_contested", F.lit(True)), "id", "left")
     per_tile = {"tile": verdicts.select("tile", "component", "is_contested")}
     cores = materialize(lookup(cores, per_tile, spread_by="id").drop("tile"))
-    frontier = cores.where("is_contested").withColumns(dict.fromkeys(["low", "high"], F.col("point")))
+    frontier = cores.where("is_contested").selectExpr("*", "point AS low", "point AS high")
     missed = _contacts(materialize(frontier), radius, 0.0, cell_points)
     exact = connected_components(missed.select("component", "other").distinct().toDF("a", "b"))
     return relabel(cores.select("id", "claim_id", "component"), exact, spread_by="id")
@@ -122,9 +124,10 @@ def _contacts(boxes: DataFrame, radius: float, extent: float, cell_points: int |
 
     def reach_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         own_extent = distances(as_matrix(rows["low"]), as_matrix(rows["high"]))
-        return np.where(rows["component"].to_numpy() == largest, -math.inf, radius + own_extent + extent)
+        searches = rows["component"].to_numpy() != largest
+        return np.where(searches, radius + own_extent + extent, -math.inf)
 
-    def plan_visits(batches):
+    def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, visited = cells.within(as_matrix(batch["point"]), reach_of(batch))
             yield batch.take(rows).append_column("cell", pa.array(visited))
@@ -155,7 +158,7 @@ def _touching(visits: pa.Table, reach: np.ndarray, radius: float) -> np.ndarray:
         for queries in np.array_split(strangers, len(strangers) // QUERIES_PER_PASS + 1):
             for query, member in tree.candidates(points[queries], reach[queries]):
                 query = queries[query]
-                gap = np.maximum(np.maximum(low[query] - high[member], low[member] - high[query]), 0)
+                gap = np.maximum(low[query] - high[member], low[member] - high[query]).clip(min=0)
                 near = distances(gap, 0) <= radius
                 rows, partners = np.r_[query[near], member[near]], np.r_[member[near], query[near]]
                 found.append(np.unique([rows, component[partners]], axis=1))

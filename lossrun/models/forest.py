@@ -20,6 +20,7 @@ TREES = 100
 SAMPLE_SIZE = 256
 SEED = 42
 
+TREE_ARRAYS = ("axes", "cuts", "path_lengths")
 TREE_SCHEMA = "tree int, axes array<int>, cuts array<double>, path_lengths array<double>"
 
 
@@ -33,8 +34,9 @@ def grow_trees(
     """One row per tree. Samples are drawn by hashing ``claim_id``, so row order plays no part."""
     # One pool of bounded size is drawn first, so that not every claim is offered to every tree.
     pool_size = min(trees * sample_size, point_count)
+    is_in_pool = lottery_ticket("claim_id", F.lit(seed)) <= winning_share(pool_size, point_count)
     draws = (
-        points.where(lottery_ticket("claim_id", F.lit(seed)) <= winning_share(pool_size, point_count))
+        points.where(is_in_pool)
         .select("claim_id", "point", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
         .select("tree", "point", lottery_ticket("claim_id", F.lit(seed), "tree").alias("ticket"))
         .where(F.col("ticket") <= winning_share(sample_size, pool_size))
@@ -44,10 +46,8 @@ def grow_trees(
     def grow(draw: pa.Table) -> pa.Table:
         tree = draw["tree"][0].as_py()
         sample = as_matrix(draw.sort_by("ticket")["point"])[:sample_size]
-        axes, cuts, path_lengths = _grow_tree(sample, depth, np.random.default_rng([seed, tree]))
-        return pa.table(
-            {"tree": draw["tree"][:1], "axes": [axes], "cuts": [cuts], "path_lengths": [path_lengths]}
-        )
+        arrays = _grow_tree(sample, depth, np.random.default_rng([seed, tree]))
+        return pa.table([draw["tree"][:1], *([array] for array in arrays)], ["tree", *TREE_ARRAYS])
 
     tasks = min(trees, shuffle_partitions(points.sparkSession))
     return draws.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, TREE_SCHEMA)
@@ -65,7 +65,7 @@ class IsolationForest:
     def from_trees(cls, trees: DataFrame) -> "IsolationForest":
         """Assemble the rows of ``grow_trees``, fresh or read back from storage."""
         table = trees.toArrow().sort_by("tree")
-        return cls(*(np.array(table[name].to_pylist()) for name in ("axes", "cuts", "path_lengths")))
+        return cls(*(np.array(table[name].to_pylist()) for name in TREE_ARRAYS))
 
     def anomaly_score(self, point: Column | str = "point") -> Column:
         """Between 0 and 1, higher for stranger points."""

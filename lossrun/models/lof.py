@@ -18,7 +18,8 @@ MAX_BROADCAST_POINTS = 2_000_000
 def outlier_factors(neighbours: DataFrame, point_count: int) -> DataFrame:
     """``(id, k_distance, lof)`` for a neighbour table, which is read several times."""
     strategy = "broadcast" if point_count <= MAX_BROADCAST_POINTS else "shuffle_hash"
-    points = neighbours.selectExpr("*", "coalesce(try_element_at(neighbours, -1).distance, 0) k_distance")
+    farthest = F.expr("coalesce(try_element_at(neighbours, -1).distance, 0)")
+    points = neighbours.withColumn("k_distance", farthest)
 
     def with_theirs(edges: DataFrame, values: DataFrame) -> DataFrame:
         return edges.join(values.toDF("other", "theirs").hint(strategy), "other", "left")
@@ -30,7 +31,7 @@ def outlier_factors(neighbours: DataFrame, point_count: int) -> DataFrame:
         .agg(1 / (F.avg(F.greatest("distance", "theirs")) + DENSITY_GUARD))
     )
     # An extra edge from each point to itself fetches its own density in the same join.
-    edges = points.selectExpr("id", "k_distance", "explode(concat(neighbours.id, array(id))) AS other")
+    edges = points.withColumn("other", F.explode(F.concat("neighbours.id", F.array("id"))))
     factor = "avg(theirs) FILTER (WHERE other != id) / max(theirs) FILTER (WHERE other = id)"
     return (
         with_theirs(edges, densities)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.models.boxes import QUERIES_PER_PASS, BoxTree, distances
@@ -53,14 +53,12 @@ class PointIndex:
         count = points.count()
         return cls(points, count, Cells.fit(points, count, cell_points))
 
-    def nearest(
-        self, k: int, unless_within: float | None = None, reach: float = 1.0
-    ) -> DataFrame:
+    def nearest(self, k: int, unless_within: float | None = None, reach: float = 1.0) -> DataFrame:
         """``(id, neighbours)``: up to ``k`` of ``(distance, id)``, closest and lowest id first.
 
         ``unless_within`` limits the search to that distance, and leaves out the points that
-        plainly have ``k`` neighbours within it. With ``reach`` below 1, a point visits only the
-        cells within that share of its radius, which makes the result approximate.
+        plainly have ``k`` neighbours within it. With ``reach`` below 1, a point searches only the
+        regions within that share of its radius, which makes the result approximate.
         """
         cells = self.cells
 
@@ -74,7 +72,7 @@ class PointIndex:
             return visits.append_column("cell", [visited]).append_column("radius", [radii[rows]])
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _answer_visits(pa.Table.from_batches(batches), k)
+            yield from _answer_visits(pa.Table.from_batches(batches), k, reach)
 
         point_type = self.points.schema["point"].dataType.simpleString()
         homes = cells.with_home(self.points.select("id", F.col("point").cast(point_type)))
@@ -88,19 +86,24 @@ class PointIndex:
         by_point = answers.repartition("id").groupBy("id")
         return by_point.agg(F.slice(merged, 1, k).alias("neighbours"))
 
-    def spread(self, results: DataFrame, claims: DataFrame) -> DataFrame:
-        """Key ``results`` by ``claim_id`` instead of ``id``, with a row for each of the claims."""
-        columns = ["claim_id", *results.drop("id").columns]
-        crowded_point = F.expr("if(is_last_copy, point, NULL) AS point")
-        searched = materialize(self.points.join(results, "id", "left").select(*columns, crowded_point))
+    def spread(self, results: DataFrame, claims: DataFrame, **scores: Column) -> DataFrame:
+        """Store ``results``, which are keyed by ``id``, under the ``claim_id`` of all the claims.
+
+        ``scores`` are further columns to compute from each ``point`` on the way.
+        """
+        columns = ["claim_id", *results.drop("id").columns, *scores]
+        judged = self.points.withColumns(scores).join(results, "id", "left")
+        searched = materialize(judged.selectExpr(*columns, "if(is_last_copy, point, NULL) point"))
         twins = searched.dropna(subset="point").withColumnRenamed("claim_id", "twin")
-        left_out = lookup_small(claims, "point", twins, spread_by="claim_id").where("claim_id > twin")
+        copies = lookup_small(claims, "point", twins, spread_by="claim_id")
+        left_out = copies.where("claim_id > twin")
         return searched.select(*columns).union(materialize(left_out.select(*columns)))
 
 
-def _answer_visits(visits: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+def _answer_visits(visits: pa.Table, k: int, reach: float) -> Iterator[pa.RecordBatch]:
     """For each point that asks this cell, its closest residents within the point's radius."""
-    ids, radii, points = visits["id"].to_numpy(), visits["radius"].to_numpy(), as_matrix(visits["point"])
+    ids, radii = visits["id"].to_numpy(), visits["radius"].to_numpy()
+    points = as_matrix(visits["point"])
     is_resident = visits["home"].to_numpy() == visits["cell"].to_numpy()
     if not is_resident.any():
         return
@@ -109,7 +112,7 @@ def _answer_visits(visits: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     for start in range(0, len(asking), QUERIES_PER_PASS):
         queries = asking[start : start + QUERIES_PER_PASS]
         found, held = [np.empty((2, 0), np.intp)], 0
-        for pairs in tree.candidates(points[queries], radii[queries]):
+        for pairs in tree.candidates(points[queries], radii[queries], reach):
             found.append(np.array(pairs))
             held += len(pairs[0])
             if held > MAX_CANDIDATES:

@@ -38,9 +38,9 @@ class Scaler:
     def fit(cls, claims: DataFrame) -> "Scaler":
         """Measure all features in one pass. A constant one gets a deviation of exactly 0."""
         features = claims.select(*map(Column.alias, _raw_features(), FEATURE_NAMES))
-        means = F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURE_NAMES))
-        deviations = F.array(*(F.zeroifnull(F.stddev_pop(name)) for name in FEATURE_NAMES))
-        return cls(*features.agg(F.count("*"), means, deviations).first())
+        means = ", ".join(f"coalesce(avg({name}), 0)" for name in FEATURE_NAMES)
+        spreads = ", ".join(f"if(min({n}) < max({n}), stddev_pop({n}), 0)" for n in FEATURE_NAMES)
+        return cls(*features.selectExpr("count(*)", f"array({means})", f"array({spreads})").first())
 
     @property
     def varying_features(self) -> int:
@@ -73,4 +73,4 @@ def anomaly_thresholds(
 def _raw_features() -> list[Column]:
     own = ("customer_age", "customer_income", "policy_premium", "claim_amount", "previous_claims")
     derived = (risk.policy_age_days(), risk.claim_to_premium_ratio(), risk.customer_value_index())
-    return [feature.cast("double") for feature in (*map(F.col, own), *derived)]
+    return [feature.cast("double") for feature in (*map(F.expr, own), *derived)]

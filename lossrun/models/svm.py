@@ -83,7 +83,7 @@ class OneClassSvm:
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
-    """Round to multiples of 2^-16. Their products add up exactly, so in any order of the rows."""
+    """The nearest multiples of 2^-16, whose products add up exactly in any order of the rows."""
     return np.rint(values * 2**16) / 2**16
 
 

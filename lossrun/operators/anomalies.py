@@ -9,11 +9,11 @@ from lossrun.models.neighbours import PointIndex
 from lossrun.models.points import CONTAMINATION, Scaler, anomaly_thresholds
 from lossrun.models.svm import OneClassSvm
 from lossrun.scale.concurrency import side_by_side
-from lossrun.scale.joins import lookup
+from lossrun.scale.joins import lookup_small
 from lossrun.sources.scratch import cached, materialize
 
-# In the approximate search a point visits only the cells within this share of its radius.
-APPROXIMATE_REACH = 0.5
+# In the approximate search a point looks only at regions within this share of its radius.
+APPROXIMATE_REACH = 0.55
 
 
 def standardize_features(claims: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def dbscan_clusters(
     clusters = dbscan.cluster_points(index, radius, min_points, cell_points)
     labelled = index.spread(clusters, points).fillna({"is_core": False})
     sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    sized = lookup(labelled, {"cluster_id": sizes}, spread_by="claim_id")
+    sized = lookup_small(labelled, "cluster_id", sizes, spread_by="claim_id")
     return sized.select("claim_id", "is_core", "cluster_id", "cluster_size")
 
 
@@ -91,26 +91,22 @@ def with_model_flags(claims: DataFrame, contamination: float = CONTAMINATION) ->
     """Add the flags of all four models. One scaling and one neighbour search serve them all."""
     scaler, points = _as_points(claims)
 
-    def by_shape() -> DataFrame:
-        fits = {
-            "forest": lambda: IsolationForest.from_trees(grow_trees(points, scaler.claim_count)),
-            "svm": lambda: OneClassSvm.fit(points, scaler, contamination),
-        }
-        models = side_by_side(claims.sparkSession, fits)
-        scores = (model.anomaly_score().alias(name) for name, model in models.items())
-        scored = materialize(points.select("claim_id", *scores))
-        return _with_flags(scored, contamination, ml_isoforest="forest", ml_ocsvm="svm")
-
-    def by_neighbours() -> DataFrame:
+    def search_neighbours() -> tuple[PointIndex, DataFrame]:
         index = PointIndex.build(points, lof.NEIGHBOURS)
         with cached(index.nearest(lof.NEIGHBOURS)) as nearest:
             kinds = dbscan.point_kinds(dbscan.sparse_points(nearest))
             verdicts = lof.outlier_factors(nearest, index.count).join(kinds, "id", "left")
-            scored = index.spread(verdicts.select("id", "lof", _is_noise().alias("ml_dbscan")), points)
-        return _with_flags(scored, contamination, ml_lof="lof")
-
-    flags = side_by_side(claims.sparkSession, {"shape": by_shape, "neighbours": by_neighbours})
-    flagged = claims.join(flags["shape"], "claim_id").join(flags["neighbours"], "claim_id")
+            return index, materialize(verdicts.select("id", "lof", _is_noise().alias("ml_dbscan")))
+
+    fits = {
+        "neighbours": search_neighbours,
+        "forest": lambda: IsolationForest.from_trees(grow_trees(points, scaler.claim_count)),
+        "svm": lambda: OneClassSvm.fit(points, scaler, contamination),
+    }
+    (index, verdicts), forest, svm = side_by_side(claims.sparkSession, fits).values()
+    scored = index.spread(verdicts, points, forest=forest.anomaly_score(), svm=svm.anomaly_score())
+    flags = _with_flags(scored, contamination, ml_isoforest="forest", ml_lof="lof", ml_ocsvm="svm")
+    flagged = claims.join(flags, "claim_id")
     return flagged.select(*claims.columns, "ml_isoforest", "ml_lof", "ml_dbscan", "ml_ocsvm")
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,18 +58,19 @@ class Bins:
 
     def number(self) -> Column:
         """The bin of a row, from 1."""
-        passed = F.floor((_in_units(self.column) - self.low) * self.count / self.span)
-        return F.least(passed + 1, F.lit(self.count)).cast("int")
+        passed = f"({_in_units(self.column)} - {self.low}D) * {self.count} / {self.span}D"
+        return F.expr(f"least(int({passed}) + 1, {self.count})")
 
-    def edge(self, passed: int) -> float:
-        """The value at which ``passed`` bins end."""
-        return (self.low + self.span * passed / self.count) / _UNITS
+    def edges(self) -> Column:
+        """The array of all edges, one more than there are bins."""
+        edge = f"({self.low}D + {self.span}D * passed / {self.count}) / {_UNITS}"
+        return F.expr(f"transform(sequence(0, {self.count}), passed -> {edge})")
 
 
 def equal_width_bins(claims: DataFrame, bin_counts: Mapping[str, int]) -> dict[str, Bins]:
     """Bins from each column's minimum to its maximum, or half a unit around a constant."""
-    limits = (F.struct(F.min(_in_units(c)), F.max(_in_units(c))).alias(c) for c in bin_counts)
-    extremes = claims.agg(*limits).first()
+    limits = (f"(min({_in_units(c)}), max({_in_units(c)})) AS {c}" for c in bin_counts)
+    extremes = claims.selectExpr(*limits).first()
     bins = {}
     for column, count in bin_counts.items():
         low, high = (limit or 0.0 for limit in extremes[column])
@@ -102,11 +103,9 @@ def histograms(claims: DataFrame, bin_counts: Mapping[str, int] = BIN_COUNTS) ->
     """Claims per bin of each column, empty bins included."""
     bins = equal_width_bins(claims, bin_counts)
     numbers = {column: layout.number() for column, layout in bins.items()}
-    counts = claims.select(melt("column_name", "bin", numbers)).groupBy("column_name", "bin").count()
-    edges = {
-        column: F.lit([layout.edge(passed) for passed in range(layout.count + 1)])
-        for column, layout in bins.items()
-    }
+    binned = claims.select(melt("column_name", "bin", numbers))
+    counts = binned.groupBy("column_name", "bin").count()
+    edges = {column: layout.edges() for column, layout in bins.items()}
     every_bin = (
         claims.sparkSession.range(1, numPartitions=1)
         .select(melt("column_name", "edges", edges))
@@ -175,8 +174,8 @@ def box_stats(claims: DataFrame, segments: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the ``CLAIM_BOX_PLOTS`` and of age by segment."""
 
     def observation(chart: str, value: str, group: str) -> Column:
-        box = F.struct(F.lit(chart).alias("chart"), F.col(group).cast("string").alias("group_value"))
-        return F.struct(box.alias("box"), F.col(value).cast("double").alias("value"))
+        box = f"struct('{chart}' AS chart, string({group}) AS group_value)"
+        return F.expr(f"struct({box} AS box, double({value}) AS value)")
 
     of_claim = F.array(*(observation(chart, *plot) for chart, plot in CLAIM_BOX_PLOTS.items()))
     of_customer = F.array(observation("age_by_segment", "customer_age", "customer_segment"))
@@ -186,13 +185,14 @@ def box_stats(claims: DataFrame, segments: DataFrame) -> DataFrame:
 
     value = F.col("value")
     lower, upper = fences()
+    outliers = F.when(~value.between(lower, upper), F.col("weight"))
     return (
         lookup_small(counts, "box", boxes, spread_by=F.struct("box", "value"))
         .groupBy("box.chart", "box.group_value", "value_count", *QUARTILES)
         .agg(
             F.least(F.min(F.when(value >= lower, value)), "q1").alias("lower_whisker"),
             F.greatest(F.max(F.when(value <= upper, value)), "q3").alias("upper_whisker"),
-            total_count(F.when(~value.between(lower, upper), F.col("weight"))).alias("outlier_count"),
+            total_count(outliers).alias("outlier_count"),
         )
     )
 
@@ -220,23 +220,22 @@ def claim_trend(claims: DataFrame) -> DataFrame:
 
 def correlation_matrix(claims: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
     """Pearson's coefficient of every ordered pair of columns; null where one is constant."""
-    numbers = claims.select(*(F.col(name).cast("double") for name in columns))
-    pairs = combinations_with_replacement(sorted(columns), 2)
-    covariances = numbers.agg(*(F.covar_pop(a, b).alias(f"{a}:{b}") for a, b in pairs))
-
-    def entry(a: str, b: str) -> Column:
-        spreads = F.sqrt(F.col(f"{a}:{a}") * F.col(f"{b}:{b}"))
-        return F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.try_divide(":".join(sorted((a, b))), spreads).alias("correlation"),
-        )
 
-    matrix = covariances.select(F.inline(F.array(*(entry(a, b) for a in columns for b in columns))))
-    # Rounding can carry a perfect correlation just past 1.
-    r = F.col("correlation")
-    return matrix.withColumn("correlation", F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    def entry(a: str, b: str) -> str:
+        # Spark's corr raises an error for a constant column, or divides by its rounding noise.
+        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        covariance = f"covar_pop({min(a, b)}, {max(a, b)})"
+        spreads = f"sqrt(covar_pop({a}, {a}) * covar_pop({b}, {b}))"
+        return f"('{a}', '{b}', if({both_vary}, {covariance} / {spreads}, NULL))"
+
+    entries = ", ".join(entry(a, b) for a, b in product(columns, repeat=2))
+    return (
+        claims.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+        .selectExpr(f"array({entries}) AS entries")
+        .selectExpr("inline(entries) AS (column_a, column_b, r)")
+        .selectExpr("column_a", "column_b", "if(abs(r) > 1, signum(r), r) AS correlation")
+    )
 
 
-def _in_units(column: str) -> Column:
-    return (F.col(column) * _UNITS).cast("double")
+def _in_units(column: str) -> str:
+    return f"double({column} * {_UNITS})"

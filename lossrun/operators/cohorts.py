@@ -30,7 +30,7 @@ def cohort_activity(claims: DataFrame) -> DataFrame:
     index, customers = F.col("cohort_index"), F.col("customers")
     cells = (
         _with_cohort(claims)
-        .select("cohort", "customer_id", F.explode(F.array(index, whole_cohort)).alias("cohort_index"))
+        .withColumn("cohort_index", F.explode(F.array(index, whole_cohort)))
         .groupBy("cohort", "cohort_index")
         .agg(F.count_distinct("customer_id").alias("customers"))
     )
@@ -68,7 +68,7 @@ def retention_window(
     cohorts: int = WINDOW_COHORTS,
     months: int = WINDOW_MONTHS,
 ) -> DataFrame:
-    """``cohort_retention`` of the first active cohorts from ``start`` on, up to index ``months``."""
+    """The first ``months`` of ``cohort_retention`` for the first active cohorts from ``start``."""
     eligible = activity.where((F.col("cohort_month") >= start) & (F.size("active") > 0))
     chosen = eligible.select("cohort_month").orderBy("cohort_month").limit(cohorts)
     retention = cohort_retention(activity).where(F.col("cohort_index") <= months)
@@ -125,7 +125,8 @@ def approximate_sliced_retention(
     )
     for slicer in slicers:
         cells = cells.withColumn(slicer, and_all(slicer))
-    estimates = cells.groupingSets([[*cohort, "cohort_index"], cohort], *cohort, "cohort_index").agg(
+    cell = [*cohort, "cohort_index"]
+    estimates = cells.groupingSets([cell, cohort], *cell).agg(
         F.sum("claim_count").alias("claim_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_customers"),
     )
@@ -148,4 +149,5 @@ def approximate_sliced_retention(
 
 def _with_cohort(claims: DataFrame) -> DataFrame:
     cohort = month_number("policy_start_date")
-    return claims.withColumns({"cohort": cohort, "cohort_index": month_number("claim_date") - cohort})
+    index = month_number("claim_date") - cohort
+    return claims.withColumns({"cohort": cohort, "cohort_index": index})

@@ -34,7 +34,7 @@ def with_row_features(claims: DataFrame) -> DataFrame:
         "premium_to_claim_ratio": ratio_or_zero("policy_premium", "claim_amount"),
         "customer_value_index": risk.customer_value_index(),
     }
-    indicators = {f"indicator_{name}": holds.cast("int") for name, holds in risk.indicators().items()}
+    indicators = {f"indicator_{name}": flag for name, flag in risk.indicators().items()}
     return claims.withColumns(features | indicators)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.functions.aggregates import fraud_count, total_money
+from lossrun.functions.dates import date_literal
 from lossrun.functions.reshape import melt
 from lossrun.models import arima
 from lossrun.schema import ALL
@@ -52,14 +53,16 @@ class Calendar:
 
     def date_of(self, day: Column | str) -> Column:
         """The date of a day number."""
-        return F.date_add(F.lit(self.first), day)
+        return F.date_add(date_literal(self.first), day)
 
 
 def by_every_group(
     claims: DataFrame, kinds: Sequence[str] = GROUP_KINDS, portfolio: bool = False
 ) -> DataFrame:
     """Each claim once per kind of group, under ``GROUP_COLUMNS``, to treat all kinds in one job."""
-    groups = {kind: F.col(kind) for kind in kinds} | ({"portfolio": F.lit(ALL)} if portfolio else {})
+    groups = {kind: F.col(kind) for kind in kinds}
+    if portfolio:
+        groups["portfolio"] = F.lit(ALL)
     return claims.select("*", melt(*GROUP_COLUMNS, groups))
 
 
@@ -158,14 +161,10 @@ def forecast_backtest(
     training_days = calendar.days - holdout
     series = _by_target(_daily_totals(claims, calendar, by), by).where(F.lit(training_days > 0))
     trials = series.withColumn("model", F.explode(F.lit(list(arima.MODELS))))
+    forecast = _predict(trials, by, training_days, holdout)
+    compared = forecast.join(series, [*by, "target", "day"], "left")
     error = F.col("mean") - F.zeroifnull("value")
-    return (
-        _predict(trials, by, training_days, holdout)
-        .join(series, [*by, "target", "day"], "left")
-        .groupBy(*by, "target", "model", "model_used")
-        .agg(F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"))
-        .transform(_keep_errors_ordered)
-    )
+    return compared.groupBy(*by, "target", "model", "model_used").agg(*_error_measures(error))
 
 
 def moving_average_backtest(
@@ -180,7 +179,6 @@ def moving_average_backtest(
     series = _by_target(_fill_gaps(totals, by, first_day, calendar.days, groups=claims), by)
 
     is_training, value = F.col("day") < training_days, F.col("value")
-    error = F.col("forecast_value") - value
     return (
         series.where(F.lit(training_days > 0))
         .groupBy(*by, "target")
@@ -190,13 +188,13 @@ def moving_average_backtest(
         )
         .withColumn("value", F.explode("actuals"))
         .groupBy(*by, "target", "forecast_value")
-        .agg(F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"))
-        .transform(_keep_errors_ordered)
+        .agg(*_error_measures(F.col("forecast_value") - value))
     )
 
 
 def _daily_totals(claims: DataFrame, calendar: Calendar, by: Sequence[str]) -> DataFrame:
-    return claims.groupBy(*by, F.datediff("claim_date", F.lit(calendar.first)).alias("day")).agg(
+    day = F.datediff("claim_date", date_literal(calendar.first))
+    return claims.groupBy(*by, day.alias("day")).agg(
         F.count("*").alias("claim_volume"),
         total_money("claim_amount").alias("claim_amount"),
         fraud_count().alias("fraud_cases"),
@@ -207,8 +205,8 @@ def _fill_gaps(
     totals: DataFrame, by: Sequence[str], start: int, stop: int, groups: DataFrame | None = None
 ) -> DataFrame:
     """A row of ``totals`` for each day from ``start`` to before ``stop``, in each group."""
-    groups = (totals if groups is None else groups).select(*by, F.lit(start).alias("day")).distinct()
-    days = groups.withColumn("day", F.explode(F.sequence("day", F.lit(stop - 1))))
+    groups = (totals if groups is None else groups).select(*by, F.lit(start).alias("day"))
+    days = groups.distinct().withColumn("day", F.explode(F.sequence("day", F.lit(stop - 1))))
     return days.join(totals, [*by, "day"], "left").fillna(0, list(TARGETS))
 
 
@@ -245,6 +243,7 @@ def _predict(series: DataFrame, by: Sequence[str], known_days: int, horizon: int
     )
 
 
-def _keep_errors_ordered(errors: DataFrame) -> DataFrame:
-    """When all errors are equal, rounding alone could put the root mean square below the mean."""
-    return errors.withColumn("rmse", F.greatest("rmse", "mae"))
+def _error_measures(error: Column) -> list[Column]:
+    mae = F.avg(F.abs(error))
+    # When all errors are equal, rounding alone could put the root mean square below the mean.
+    return [F.greatest(F.sqrt(F.avg(error * error)), mae).alias("rmse"), mae.alias("mae")]

@@ -24,6 +24,7 @@ from lossrun.operators.features import with_risk_score
 from lossrun.operators.members import current_policies
 from lossrun.scale.joins import lookup
 from lossrun.schema import ALL
+from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import materialize
 
 CUBE_SLICERS = ("policy_type", "location_state", "period")
@@ -100,7 +101,7 @@ def claims_year_over_year(claims: DataFrame, by: str = "location_state") -> Data
 
     return months.select(
         by,
-        month_label(month).alias("claim_month"),
+        month_label("month").alias("claim_month"),
         "claim_count",
         "claims_ytd",
         "claims_prior_year",
@@ -116,7 +117,10 @@ def premium_growth(claims: DataFrame) -> DataFrame:
         current_policies(claims)
         .withColumn("policy_type", and_all("policy_type"))
         .groupBy("policy_type", F.year("policy_start_date").alias("start_year"))
-        .agg(F.count("*").alias("policy_count"), total_money("policy_premium").alias("total_premium"))
+        .agg(
+            F.count("*").alias("policy_count"),
+            total_money("policy_premium").alias("total_premium"),
+        )
     )
     year_before = Window.partitionBy("policy_type").orderBy("start_year").rangeBetween(-1, -1)
     prior = F.col("prior_year_premium")
@@ -162,7 +166,8 @@ def _measures(
 
     def once_per_slice(member: str, value: str) -> DataFrame:
         cells = claims.groupBy(member, *by).agg(F.max(value).alias("value"))
-        return spread(cells.repartition(member)).groupBy(member, *by).agg(F.max("value").alias("value"))
+        slices = spread(cells.repartition(shuffle_partitions(claims.sparkSession), member))
+        return slices.groupBy(member, *by).agg(F.max("value").alias("value"))
 
     customers = once_per_slice("customer_id", "score").select(
         *by,

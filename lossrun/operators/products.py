@@ -19,11 +19,9 @@ CENTS = DecimalType(28, 2)
 
 def policy_mix(claims: DataFrame) -> DataFrame:
     """Policies and premium per type. A policy counts once, as it stands on its first claim."""
-    return (
-        policies_as_sold(claims)
-        .groupBy("policy_type")
-        .agg(F.count("*").alias("policy_count"), total_money("policy_premium").alias("total_premium"))
-    )
+    by_type = policies_as_sold(claims).groupBy("policy_type")
+    premium = total_money("policy_premium")
+    return by_type.agg(F.count("*").alias("policy_count"), premium.alias("total_premium"))
 
 
 def product_performance(claims: DataFrame) -> DataFrame:

@@ -78,8 +78,7 @@ def profile_duplicates(raw: DataFrame) -> DataFrame:
 
 def profile_dates(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many dates are unreadable, in the wrong order or later than ``as_of``."""
-    days = with_expressions(raw, {name: parsing.trim(name) for name in DATE_COLUMNS})
-    days = with_expressions(days, {name: parsing.parse_date(name) for name in DATE_COLUMNS})
+    days = with_expressions(raw, {name: parsing.parse_date(name) for name in DATE_COLUMNS})
     start, end, claim = map(F.col, DATE_COLUMNS)
     return days.agg(
         F.count_if(start.isNull()).alias("invalid_policy_start_count"),
@@ -94,7 +93,8 @@ def profile_dates(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 def profile_number_text(cells: DataFrame) -> DataFrame:
     """How the numeric columns are spelled: as integers, fractions, currency or other text."""
     cell = F.col("cell")
-    is_integer, is_numeral = cell.rlike(parsing.INTEGER_PATTERN), cell.rlike(parsing.NUMERAL_PATTERN)
+    is_integer = cell.rlike(parsing.INTEGER_PATTERN)
+    is_numeral = cell.rlike(parsing.NUMERAL_PATTERN)
     is_negative = F.expr(parsing.parse_currency("cell", "double")) < 0
     return (
         cells.where(F.col("column_name").isin(*NUMBER_TEXT_COLUMNS))
@@ -132,7 +132,7 @@ def profile_categories(cells: DataFrame) -> DataFrame:
 def profile_outliers(cells: DataFrame) -> DataFrame:
     """The quartile fences of age and income, and how many values lie outside them."""
     checked = cells.where(F.col("column_name").isin(*OUTLIER_COLUMNS))
-    counts = _numbers(checked, parsing.parse_number(parsing.trim("cell")))
+    counts = _numbers(checked, parsing.parse_number("cell"))
     lower, upper = fences()
     per_column = quantiles(counts, ["column_name"], {"q1": 0.25, "q3": 0.75}).withColumns(
         {"lower_bound": lower, "upper_bound": upper}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.functions.dates import date_key
-from lossrun.functions.risk import claim_before_policy
+from lossrun.functions.risk import CLAIM_BEFORE_POLICY
 from lossrun.operators.star import (
     AGENT,
     CLAIM_TYPE,
@@ -17,7 +17,7 @@ from lossrun.operators.star import (
     largest_key,
 )
 from lossrun.scale.joins import lookup, lookup_small, matching
-from lossrun.scale.ordering import first_per_key, with_row_number
+from lossrun.scale.ordering import first_per_key, number_and_store
 from lossrun.schema import MONEY, SUBMISSION_SCHEMA
 from lossrun.sources.scratch import materialize
 
@@ -45,14 +45,14 @@ def check_submissions(submissions: DataFrame, star: Star) -> tuple[DataFrame, Da
         .when(F.isnull(CUSTOMER.key), "unknown customer")
         .when(F.isnull(POLICY.key), "unknown policy")
     )
-    keyed = lookup(submissions.distinct(), known, spread_by="submission_id", sample_from=submissions)
+    keyed = lookup(submissions.distinct(), known, "submission_id", sample_from=submissions)
     checked = materialize(keyed.withColumn("cause", cause))
     valid = checked.where(F.isnull("cause")).withColumns(
         {
             "claim_amount": F.col("claim_amount").cast(MONEY),
             "claim_reason": F.coalesce("claim_reason", F.lit(UNKNOWN_REASON)),
             "claim_status": F.lit("Pending"),
-            "fraud_flag": claim_before_policy().cast("int"),
+            "fraud_flag": F.expr(CLAIM_BEFORE_POLICY).cast("int"),
         }
     )
     rejected = checked.dropna(subset="cause").select(*SUBMISSION_SCHEMA.names, "cause")
@@ -72,17 +72,17 @@ def not_yet_in(submissions: DataFrame, claims: DataFrame) -> DataFrame:
 
 def assign_claim_keys(submissions: DataFrame, star: Star) -> DataFrame:
     """Of one submission per claim, those new to the star, with the next keys in arrival order."""
-    new = materialize(not_yet_in(submissions, star.fact))
-    return with_row_number(new, ARRIVAL_ORDER, "claim_key", largest_key(star.fact, "claim_key"))
+    new = not_yet_in(submissions, star.fact)
+    return number_and_store(new, ARRIVAL_ORDER, "claim_key", largest_key(star.fact, "claim_key"))
 
 
 def unseen_claim_types(registered: DataFrame, claim_types: DataFrame) -> DataFrame:
     """Dimension rows for reasons that are new, keyed in the order of their first registration."""
     reasons = registered.groupBy("claim_reason").agg(F.min("claim_key").alias("first_use"))
-    unseen = materialize(reasons.join(claim_types, "claim_reason", "left_anti"))
+    unseen = reasons.join(claim_types, "claim_reason", "left_anti")
     last_key = largest_key(claim_types, CLAIM_TYPE.key)
     return (
-        with_row_number(unseen, ["first_use"], CLAIM_TYPE.key, start_after=last_key)
+        number_and_store(unseen, ["first_use"], CLAIM_TYPE.key, start_after=last_key)
         .withColumn("accident_type", F.lit(NEW_REASON_ACCIDENT_TYPE))
         .select(*CLAIM_TYPE.columns)
     )
@@ -91,7 +91,8 @@ def unseen_claim_types(registered: DataFrame, claim_types: DataFrame) -> DataFra
 def unseen_dates(registered: DataFrame, dates: DataFrame) -> DataFrame:
     """The days that the date dimension lacks to cover the registered claims without a gap."""
     days = dates.select("full_date").union(registered.select("claim_date"))
-    return calendar(days, F.min("full_date"), F.max("full_date")).join(dates, "date_key", "left_anti")
+    needed = calendar(days, F.min("full_date"), F.max("full_date"))
+    return needed.join(dates, "date_key", "left_anti")
 
 
 def pending_facts(registered: DataFrame, star: Star) -> DataFrame:
@@ -102,8 +103,8 @@ def pending_facts(registered: DataFrame, star: Star) -> DataFrame:
     claim_types = star.dimensions[CLAIM_TYPE].groupBy("claim_reason")
     type_keys = claim_types.agg(F.min(CLAIM_TYPE.key).alias(CLAIM_TYPE.key))
     latest_members = {
-        dimension.key: F.coalesce(star.dimensions[dimension].agg(F.max(dimension.key)).scalar(), F.lit(1))
-        for dimension in (LOCATION, AGENT)
+        each.key: star.dimensions[each].selectExpr(f"coalesce(max({each.key}), 1)").scalar()
+        for each in (LOCATION, AGENT)
     }
     return (
         lookup_small(registered, "claim_reason", type_keys, spread_by="claim_id")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lossrun.functions import risk
 from lossrun.functions.aggregates import total_money
 from lossrun.functions.arithmetic import ratio
-from lossrun.functions.reshape import and_all, melt
+from lossrun.functions.dates import date_literal
+from lossrun.functions.reshape import and_all, melt, with_expressions
 from lossrun.operators.members import CUSTOMER_ATTRIBUTES, current_policies, on_first_claim
 from lossrun.scale.joins import lookup
 from lossrun.scale.quantiles import quantile_brackets
@@ -20,8 +21,15 @@ from lossrun.sources.scratch import materialize
 QUINTILES = {"p20": 0.2, "p40": 0.4, "p60": 0.6, "p80": 0.8}
 QUINTILE_SKETCH_ACCURACY = 10_000
 
-# The mean risk score from which a customer is a fraud risk.
-HIGH_FRAUD_RISK_SCORE = 65
+# A customer belongs to the first segment whose condition they meet.
+SEGMENTS = {
+    "High Fraud Risk": "any_fraud = 1 OR avg_risk_score >= 65",
+    "VIP": "rfm_score >= 12 AND m_score >= 4",
+    "High Value": "rfm_score >= 9 AND m_score >= 3",
+    "At Risk": "r_score <= 2 AND f_score >= 3",
+    "Dormant": "r_score <= 2 AND f_score = 1",
+    "Regular": "true",
+}
 
 # Renewal campaigns start this long before expiry and concentrate on these states.
 OUTREACH_LEAD_DAYS = 60
@@ -67,38 +75,22 @@ def approximate_quintile_edges(customers: DataFrame) -> QuintileEdges:
 def with_rfm_scores(customers: DataFrame, edges: QuintileEdges) -> DataFrame:
     """Score recency, frequency and monetary value from 1 to 5. Equal values score equally."""
 
-    def quintile(measure: str) -> Column:
-        passed = ((F.col(measure) > edge).cast("int") for edge in edges.get(measure, ()))
-        return sum(passed, F.lit(1))
+    def quintile(measure: str) -> str:
+        return " + ".join(["1", *(f"int({measure} > {edge:f})" for edge in edges.get(measure, ()))])
 
-    frequency = F.col("frequency")
     scores = {
-        "r_score": 6 - quintile("recency"),
-        "f_score": F.when(frequency == 1, 1).when(frequency == 2, 3).otherwise(5),
+        "r_score": f"6 - ({quintile('recency')})",
+        "f_score": "CASE frequency WHEN 1 THEN 1 WHEN 2 THEN 3 ELSE 5 END",
         "m_score": quintile("monetary"),
     }
-    scored = customers.withColumns(scores)
-    return scored.withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
-
-
-def segment_label() -> Column:
-    """The first of the six segments that a scored customer qualifies for."""
-    r, f, m, rfm = map(F.col, ("r_score", "f_score", "m_score", "rfm_score"))
-    is_risky = (F.col("any_fraud") == 1) | (F.col("avg_risk_score") >= HIGH_FRAUD_RISK_SCORE)
-    return (
-        F.when(is_risky, "High Fraud Risk")
-        .when((rfm >= 12) & (m >= 4), "VIP")
-        .when((rfm >= 9) & (m >= 3), "High Value")
-        .when((r <= 2) & (f >= 3), "At Risk")
-        .when((r <= 2) & (f == 1), "Dormant")
-        .otherwise("Regular")
-    )
+    scored = with_expressions(customers, scores)
+    return with_expressions(scored, {"rfm_score": "r_score + f_score + m_score"})
 
 
 def segment_customers(claims: DataFrame) -> DataFrame:
     """One row per customer with their metrics, first-claim details, scores and segment."""
     frequency = F.count("*")
-    risk_total = F.sum(risk.own_risk_points()) + frequency * risk.frequency_points(frequency)
+    risk_total = F.sum(risk.own_risk_points()) + frequency * risk.frequency_points("count(*)")
     customers = rfm_metrics(
         claims,
         (risk_total / frequency).alias("avg_risk_score"),
@@ -106,7 +98,8 @@ def segment_customers(claims: DataFrame) -> DataFrame:
         *on_first_claim(CUSTOMER_ATTRIBUTES),
     )
     scored = with_rfm_scores(customers, exact_quintile_edges(customers))
-    return scored.withColumn("customer_segment", segment_label())
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in SEGMENTS.items())
+    return with_expressions(scored, {"customer_segment": f"CASE {cases} END"})
 
 
 def attach_segments(claims: DataFrame, segments: DataFrame) -> DataFrame:
@@ -136,7 +129,7 @@ def segment_profile(segments: DataFrame) -> DataFrame:
 
 
 def segment_product_matrix(claims: DataFrame, segments: DataFrame) -> DataFrame:
-    """Distinct customers, distinct policies and their premium by segment and current policy type."""
+    """Distinct customers and policies, and their premium, by segment and current policy type."""
     cell = ["customer_segment", "policy_type"]
     dimensions = {
         "customer_id": _labels(segments),
@@ -167,7 +160,7 @@ def renewal_outreach(
 ) -> DataFrame:
     """The policies of "At Risk" customers that still run on the day after the latest claim."""
     latest_claim = claims.agg(F.max("claim_date")).first()[0]
-    as_of = F.date_add(F.lit(latest_claim), 1)
+    as_of = F.date_add(date_literal(latest_claim), 1)
     terms = ["customer_id", "agent_id", "location_state", "policy_premium", "policy_end_date"]
     running = materialize(current_policies(claims, terms).where(F.col("policy_end_date") >= as_of))
     contact_date = F.date_sub("policy_end_date", lead_days)

@@ -11,7 +11,7 @@ from lossrun.functions.dates import date_key
 from lossrun.operators.members import CUSTOMER_ATTRIBUTES, POLICY_ATTRIBUTES, on_last_claim
 from lossrun.scale.concurrency import side_by_side
 from lossrun.scale.joins import lookup
-from lossrun.scale.ordering import with_row_number
+from lossrun.scale.ordering import number_and_store, with_row_number
 from lossrun.sources.scratch import materialize
 
 
@@ -86,8 +86,8 @@ def members(claims: DataFrame, dimension: Dimension) -> DataFrame:
 
 def build_dimension(claims: DataFrame, dimension: Dimension) -> DataFrame:
     """The members of a dimension, keyed 1..n."""
-    unkeyed = materialize(members(claims, dimension))
-    return with_row_number(unkeyed, ["claim_id"], dimension.key).select(*dimension.columns)
+    keyed = number_and_store(members(claims, dimension), ["claim_id"], dimension.key)
+    return keyed.select(*dimension.columns)
 
 
 def build_dimensions(
@@ -100,19 +100,19 @@ def build_dimensions(
 
 def calendar(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     """The date dimension between two aggregates of ``rows``, both ends included."""
-    day = F.col("full_date")
     span = rows.agg(F.sequence(first, last).alias("days"))
-    return span.select(F.explode("days").alias("full_date")).select(
-        date_key(day).alias("date_key"),
-        day,
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter"),
-        F.month(day).alias("month"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.dayofmonth(day).alias("day"),
-        (F.weekday(day) + 1).alias("day_of_week"),
-        F.date_format(day, "EEEE").alias("day_name"),
-        (F.weekday(day) >= 5).cast("int").alias("is_weekend"),
+    days = span.selectExpr("explode(days) AS full_date")
+    return days.withColumn("date_key", date_key("full_date")).selectExpr(
+        "date_key",
+        "full_date",
+        "year(full_date) AS year",
+        "quarter(full_date) AS quarter",
+        "month(full_date) AS month",
+        "date_format(full_date, 'MMMM') AS month_name",
+        "day(full_date) AS day",
+        "weekday(full_date) + 1 AS day_of_week",
+        "date_format(full_date, 'EEEE') AS day_name",
+        "int(weekday(full_date) >= 5) AS is_weekend",
     )
 
 
@@ -178,6 +178,6 @@ def dimension_changes(stored: DataFrame, batch: DataFrame, dimension: Dimension)
 
     is_new = F.col(dimension.key).isNull()
     next_keys_after = largest_key(stored, dimension.key)
-    inserted = with_row_number(changed.where(is_new), ["claim_id"], dimension.key, next_keys_after)
+    inserted = number_and_store(changed.where(is_new), ["claim_id"], dimension.key, next_keys_after)
     action = F.when(F.col("before").isNull(), "inserted").otherwise("updated").alias("merge_action")
     return inserted.unionByName(changed.where(~is_new)).select(*dimension.columns, action)

@@ -79,5 +79,6 @@ def _surplus(rows: DataFrame, column: str) -> DataFrame:
 
 def _dangling(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """Rows whose value is null or unknown. Both sides shrink to distinct values before the join."""
-    unknown = rows.groupBy(column).count().join(known.select(column).distinct(), column, "left_anti")
+    used = rows.groupBy(column).count()
+    unknown = used.join(known.select(column).distinct(), column, "left_anti")
     return unknown.agg(total_count("count").alias("violations"))

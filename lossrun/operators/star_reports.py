@@ -12,7 +12,7 @@ from lossrun.functions.arithmetic import decimal_ratio, ratio
 from lossrun.functions.dates import date_of_key
 from lossrun.operators.star import AGENT, CLAIM_TYPE, CUSTOMER, LOCATION, POLICY, Dimension, Star
 from lossrun.scale.joins import lookup
-from lossrun.scale.ordering import with_row_number, with_running_totals
+from lossrun.scale.ordering import number_and_store, with_running_totals
 from lossrun.schema import MONEY_TOTAL
 from lossrun.sources.scratch import materialize
 
@@ -84,18 +84,28 @@ def star_kpis(star: Star) -> DataFrame:
     return totals.select(customers.alias("total_customers"), "*")
 
 
-def agent_profit_rank(star: Star) -> DataFrame:
-    """Agents densely ranked by distinct premium values collected minus approved payouts."""
+def agent_profit_rank(star: Star, per_policy: bool = False) -> DataFrame:
+    """Agents densely ranked by premium collected minus approved payouts.
+
+    Policies of equal price count once, as in ``star_kpis``, unless ``per_policy`` is set.
+    """
+    counted_once = ["policy_premium", POLICY.key] if per_policy else ["policy_premium"]
     profit = "underwriting_net_profit"
     agents = materialize(
         _describe(star, star.fact, POLICY)
+        .groupBy(AGENT.key, *counted_once)
+        .agg(total_paid().alias("paid"))
         .groupBy(AGENT.key)
-        .agg(_distinct_premiums().alias("total_premium"), total_paid().alias("total_payout"))
+        .agg(
+            total_money("policy_premium").alias("total_premium"),
+            total_money("paid").alias("total_payout"),
+        )
         .join(star.dimensions[AGENT], AGENT.key)
         .select("agent_id", "agent_name", "total_premium", "total_payout")
         .withColumn(profit, (F.col("total_premium") - F.col("total_payout")).cast(MONEY_TOTAL))
     )
-    ranks = with_row_number(agents.select(profit).distinct(), [-F.col(profit)], "profitability_rank")
+    profits = agents.select(profit).distinct()
+    ranks = number_and_store(profits, [F.desc(profit)], "profitability_rank")
     ranked = lookup(agents, {profit: ranks}, spread_by="agent_id")
     return ranked.select(*agents.columns, "profitability_rank")
 

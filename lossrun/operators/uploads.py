@@ -4,16 +4,18 @@ Headers are resolved once per sheet into cell positions. The rows then pick thei
 position, so one job handles any number of layouts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.functions import parsing
 from lossrun.functions.dates import DEFAULT_AS_OF
+from lossrun.functions.parsing import missing_to_null, parse_date, quoted
+from lossrun.functions.reshape import with_expressions
 from lossrun.scale.joins import lookup
 from lossrun.schema import CLAIM_COLUMNS
+from lossrun.sources.scratch import materialize
 
 # The normalised headers that are accepted for each field, most preferred first.
 HEADER_ALIASES = {
@@ -68,26 +70,25 @@ ABSENT_ID_PREFIXES = {"customer_id": "CUST", "policy_number": "POL", "agent_id":
 
 
 def resolve_layouts(uploads: DataFrame) -> DataFrame:
-    """Per sheet, the cell ``position`` of each field and its ``refusal`` cause, if it has one."""
-    normalised = F.transform("headers", lambda h: F.regexp_replace(F.lower(h), "[^a-z0-9]", ""))
-    aliases = HEADER_ALIASES | {name: (name.replace("_", ""),) for name in OWN_NAME_FIELDS}
-    positions = [
-        F.coalesce(*(_last_position("normalised", alias) for alias in accepted)).alias(field)
-        for field, accepted in aliases.items()
-    ]
-    positions.append(_last_position("headers", CLAIM_TYPE_HEADER).alias("claim_type"))
-    refusal = F.when(~F.col("file_name").rlike(WORKBOOK_PATTERN), "not a workbook").when(
-        F.col("position.claim_id").isNull(), "no claim id column"
-    )
-    return (
-        uploads.withColumn("normalised", normalised)
-        .select("upload_id", "file_name", F.struct(*positions).alias("position"))
-        .withColumn("refusal", refusal)
+    """A stored row per sheet: each field's cell ``position``, and the cause of any ``refusal``."""
+    normalised = "transform(headers, header -> regexp_replace(lower(header), '[^a-z0-9]', ''))"
+    aliases = HEADER_ALIASES | {name: [name.replace("_", "")] for name in OWN_NAME_FIELDS}
+    positions = {field: _position("normalised", accepted) for field, accepted in aliases.items()}
+    positions["claim_type"] = _position("headers", [CLAIM_TYPE_HEADER])
+    fields = ", ".join(f"{position} AS {field}" for field, position in positions.items())
+    refusal = f"""CASE
+        WHEN file_name NOT RLIKE r'{WORKBOOK_PATTERN}' THEN 'not a workbook'
+        WHEN position.claim_id IS NULL THEN 'no claim id column'
+    END"""
+    return materialize(
+        uploads.withColumn("normalised", F.expr(normalised))
+        .selectExpr("upload_id", "file_name", f"struct({fields}) AS position")
+        .withColumn("refusal", F.expr(refusal))
     )
 
 
 def attach_layouts(upload_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Give every row the ``position`` and ``refusal`` of its sheet. Rows of no sheet are refused."""
+    """Give each row its sheet's ``position`` and ``refusal``. Rows of no sheet are refused."""
     rows = lookup(upload_rows, {"upload_id": layouts.drop("file_name")}, spread_by="row_id")
     unknown = F.when(F.col("position").isNull(), "unknown upload")
     return rows.withColumn("refusal", F.coalesce(unknown, "refusal"))
@@ -102,20 +103,18 @@ def refused_rows(rows: DataFrame) -> DataFrame:
 def extract_fields(rows: DataFrame) -> DataFrame:
     """Add each field's cell, unchanged, to the accepted rows of ``attach_layouts``."""
     fields = rows.schema["position"].dataType.names
-    cells = {field: F.get("cells", F.col(f"position.{field}")) for field in fields}
-    return rows.where(F.col("refusal").isNull()).withColumns(cells)
+    cells = {field: f"get(cells, position.{field})" for field in fields}
+    return with_expressions(rows.where("refusal IS NULL"), cells)
 
 
 def enrich_lookups(fields: DataFrame) -> DataFrame:
     """Add the location that follows from ``region`` and the product from ``claim_type``."""
-    location = _translate(F.col("region"), REGION_LOCATIONS, F.lit(list(REGION_LOCATIONS["East"])))
-    claim_type = _unless_absent("claim_type", F.lit("Collision"))
-    other_product = F.array(F.lit("Auto"), claim_type, F.lit("Single Vehicle"))
-    product = _translate(claim_type, CLAIM_TYPE_PRODUCTS, other_product)
-    return fields.withColumns(
-        {name: location[i] for i, name in enumerate(LOCATION_FIELDS)}
-        | {name: product[i] for i, name in enumerate(PRODUCT_FIELDS)}
-    )
+    location = _translate("region", REGION_LOCATIONS, quoted(*REGION_LOCATIONS["East"]))
+    claim_type = _unless_absent("claim_type", "'Collision'")
+    product = _translate(claim_type, CLAIM_TYPE_PRODUCTS, f"'Auto', {claim_type}, 'Single Vehicle'")
+    derived = {name: f"{location}[{i}]" for i, name in enumerate(LOCATION_FIELDS)}
+    derived |= {name: f"{product}[{i}]" for i, name in enumerate(PRODUCT_FIELDS)}
+    return with_expressions(fields, derived)
 
 
 def conform_claims(rows: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -123,30 +122,29 @@ def conform_claims(rows: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
     Fields without a default stay null for cleaning to repair; no personal data is made up.
     """
-    claim_date = F.expr(parsing.parse_date(parsing.trim("claim_date")))
     filled = {
-        "claim_date": F.coalesce(claim_date, F.lit(as_of)).cast("string"),
-        "fraud_flag": F.coalesce(F.expr(parsing.missing_to_null("fraud_flag")), F.lit("0")),
+        "claim_date": f"string(coalesce({parse_date('claim_date')}, DATE '{as_of}'))",
+        "fraud_flag": f"coalesce({missing_to_null('fraud_flag')}, '0')",
     }
     for field, default in ABSENT_DEFAULTS.items():
-        filled[field] = _unless_absent(field, F.lit(default))
+        filled[field] = _unless_absent(field, quoted(default))
     for field, prefix in ABSENT_ID_PREFIXES.items():
-        filled[field] = _unless_absent(field, F.concat(F.lit(prefix), "row_id"))
-    conformed = enrich_lookups(extract_fields(rows)).withColumns(filled)
+        filled[field] = _unless_absent(field, f"concat({quoted(prefix)}, row_id)")
+    conformed = with_expressions(enrich_lookups(extract_fields(rows)), filled)
     return conformed.select("row_id", "upload_id", *CLAIM_COLUMNS)
 
 
-def _last_position(headers: str, wanted: str) -> Column:
-    """The zero-based position of the last header that equals ``wanted``, or null."""
-    from_end = f"array_position(reverse({headers}), {parsing.quoted(wanted)})"
-    return F.expr(f"int(size({headers}) - nullif({from_end}, 0))")
+def _position(headers: str, aliases: Sequence[str]) -> str:
+    """The zero-based position of the first alias present, at its last occurrence; or null."""
+    from_end = f"transform(array({quoted(*aliases)}), a -> array_position(reverse({headers}), a))"
+    return f"int(size({headers}) - get(array_remove({from_end}, 0L), 0))"
 
 
-def _unless_absent(field: str, default: Column) -> Column:
+def _unless_absent(field: str, default: str) -> str:
     """The field's cell, even a null one, if the sheet has the column; else ``default``."""
-    return F.when(F.isnull(f"position.{field}"), default).otherwise(F.col(field))
+    return f"if(position.{field} IS NULL, {default}, {field})"
 
 
-def _translate(key: Column, table: Mapping[str, tuple[str, ...]], fallback: Column) -> Column:
-    matches = (F.when(key == name, F.lit(list(values))) for name, values in table.items())
-    return F.coalesce(*matches, fallback)
+def _translate(key: str, table: Mapping[str, Sequence[str]], fallback: str) -> str:
+    cases = (f"WHEN {quoted(name)} THEN array({quoted(*row)})" for name, row in table.items())
+    return f"(CASE {key} {' '.join(cases)} ELSE array({fallback}) END)"

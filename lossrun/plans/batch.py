@@ -4,12 +4,8 @@ Every stage reads what earlier stages stored and replaces its own outputs, so a
 always be started again. Given the same ``run_id``, it also skips the stages that had finished.
 """
 
-import logging
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,30 +13,12 @@ from pyspark.sql import functions as F
 from lossrun.functions.dates import DEFAULT_AS_OF
 from lossrun.operators.dashboard import portfolio_kpis
 from lossrun.plans import intake, reports, star
-from lossrun.scale.concurrency import side_by_side
-from lossrun.schema import RAW_CLAIM_SCHEMA
-from lossrun.sources.files import read_folder
-from lossrun.sources.filesystem import SharedPath
+from lossrun.plans.intake import CLEAN_CLAIMS
+from lossrun.plans.stages import run_stages
+from lossrun.sources.files import read_raw_text
 from lossrun.sources.outputs import OutputFolder
 
-log = logging.getLogger(__name__)
-
-
-class StageFailed(RuntimeError):
-    """A run stopped at ``stage``; the original error is its cause."""
-
-    def __init__(self, stage: str):
-        super().__init__(f"stage {stage} failed")
-        self.stage = stage
-
-
-@dataclass(frozen=True)
-class Stage:
-    """One step of a run, and the tables that it leaves behind."""
-
-    name: str
-    run: Callable[[], object]
-    tables: Sequence[str] = ()
+_CLEANING_TABLES = (CLEAN_CLAIMS, intake.QUARANTINE, intake.CLEANING_REPORT)
 
 
 def full_batch_run(
@@ -51,18 +29,27 @@ def full_batch_run(
     run_id: str | None = None,
 ) -> DataFrame:
     """Store every output for a folder of raw claims; return each claim's keys and main scores."""
-    raw = read_folder(output.spark, raw_path, RAW_CLAIM_SCHEMA, file_format)
-    stages = _common_stages(lambda: raw, output)
-    profile = Stage("profile", lambda: intake.publish_profile(raw, output, as_of), [intake.PROFILE])
+    raw = read_raw_text(output.spark, raw_path, file_format)
+
+    def profile(output: OutputFolder) -> Sequence[str]:
+        intake.publish_profile(raw, output, as_of)
+        return [intake.PROFILE]
+
+    def clean(output: OutputFolder) -> Sequence[str]:
+        intake.publish_clean_claims(raw, output)
+        return _CLEANING_TABLES
+
     plan = [
-        [profile, stages["clean"]],
-        [stages[name] for name in ("star", "enrich", "products", "cohorts", "backtest", "forecast")],
-        [stages[name] for name in ("fraud", "charts", "star_analytics")],
+        [profile, clean],
+        [star_schema, features_and_segments, products, cohorts, backtest, forecast],
+        [fraud_scores, charts, star_analytics],
     ]
     run_stages(plan, output, run_id)
 
-    keys = star.read_star(output.warehouse(star.STAR)).fact.select("claim_id", "claim_key", "customer_key")
-    return output.read(reports.SCORED_CLAIMS).join(keys, "claim_id").select(
+    fact = star.read_star(output.warehouse(star.STAR)).fact
+    keys = fact.select("claim_id", "claim_key", "customer_key")
+    keyed = output.read(reports.SCORED_CLAIMS).join(keys, "claim_id")
+    return keyed.select(
         "claim_id",
         "customer_id",
         "claim_date",
@@ -85,83 +72,79 @@ def upload_refresh(
     run_id: str | None = None,
 ) -> DataFrame:
     """Make uploaded sheets the raw claims, rebuild what the dashboard shows and return its KPIs."""
-    stages = _common_stages(lambda: output.read(intake.RAW_CLAIMS), output)
-    conform = Stage(
-        "uploads",
-        lambda: intake.publish_uploads(uploads, upload_rows, output, as_of),
-        [intake.RAW_CLAIMS, intake.REFUSED_UPLOADS, intake.REFUSED_ROWS],
-    )
+
+    def conform(output: OutputFolder) -> Sequence[str]:
+        intake.publish_uploads(uploads, upload_rows, output, as_of)
+        return [intake.RAW_CLAIMS, intake.REFUSED_UPLOADS, intake.REFUSED_ROWS]
+
+    def clean(output: OutputFolder) -> Sequence[str]:
+        raw = read_raw_text(output.spark, output.path(intake.RAW_CLAIMS))
+        intake.publish_clean_claims(raw, output)
+        return _CLEANING_TABLES
+
     plan = [
         [conform],
-        [stages["clean"]],
-        [stages[name] for name in ("enrich", "products", "cohorts", "forecast")],
-        [stages[name] for name in ("fraud", "star")],
+        [clean],
+        [features_and_segments, products, cohorts, forecast],
+        [fraud_scores, star_schema],
     ]
     run_stages(plan, output, run_id)
 
     refused = output.read(intake.REFUSED_UPLOADS).agg(F.count("*")).scalar()
     accepted = uploads.agg(F.count("*")).scalar() - refused
-    kpis = portfolio_kpis(output.read(intake.CLEAN_CLAIMS))
+    kpis = portfolio_kpis(output.read(CLEAN_CLAIMS))
     return kpis.withColumns({"accepted_uploads": accepted, "refused_uploads": refused})
 
 
-def run_stages(plan: Sequence[Sequence[Stage]], output: OutputFolder, run_id: str | None = None) -> None:
-    """Run groups of independent stages in turn, then verify that all their tables exist.
-
-    After a failure no further stage is started, and ``StageFailed`` names the one that failed.
-    """
-    run_id = run_id or uuid.uuid4().hex
-
-    def run(stage: Stage) -> None:
-        finished = SharedPath(output.spark, output.path(f"_runs/{run_id}/{stage.name}.json"))
-        if finished.exists():
-            log.info("run %s: %s had finished already", run_id, stage.name)
-            return
-        try:
-            stage.run()
-        except Exception as error:
-            raise StageFailed(stage.name) from error
-        finished.create_json({"tables": list(stage.tables)})
-        log.info("run %s: %s finished", run_id, stage.name)
-
-    for group in plan:
-        side_by_side(output.spark, {stage.name: partial(run, stage) for stage in group})
-    output.require(table for group in plan for stage in group for table in stage.tables)
-
-
-def _common_stages(read_raw: Callable[[], DataFrame], output: OutputFolder) -> dict[str, Stage]:
-    def on(table: str, job: Callable[[DataFrame, OutputFolder], object]) -> Callable[[], object]:
-        return lambda: job(output.read(table), output)
-
-    def enrich(claims: DataFrame, output: OutputFolder) -> None:
-        reports.publish_segments(reports.publish_features(claims, output), output)
-
-    def draw_charts(claims: DataFrame, output: OutputFolder) -> None:
-        reports.publish_charts(claims, output, output.read(reports.SEGMENTS))
-
-    clean = intake.CLEAN_CLAIMS
-    stages = [
-        Stage(
-            "clean",
-            lambda: intake.publish_clean_claims(read_raw(), output),
-            [clean, intake.QUARANTINE, intake.CLEANING_REPORT],
-        ),
-        Stage("star", on(clean, star.load_star_schema)),
-        Stage(
-            "enrich", on(clean, enrich), [reports.FEATURES, reports.SEGMENTS, reports.SEGMENTED_CLAIMS]
-        ),
-        Stage("products", on(clean, reports.publish_products), [reports.PRODUCTS]),
-        Stage("cohorts", on(clean, reports.publish_cohorts), [reports.COHORT_MATRIX]),
-        Stage("backtest", on(clean, reports.publish_backtest), [reports.BACKTEST]),
-        Stage(
-            "forecast", on(clean, reports.publish_forecast), [reports.FORECAST, reports.FORECAST_MODELS]
-        ),
-        Stage(
-            "fraud",
-            on(reports.SEGMENTED_CLAIMS, reports.publish_fraud_scores),
-            [reports.SCORED_CLAIMS, reports.DETECTOR_METRICS, reports.TOP_SUSPICIOUS],
-        ),
-        Stage("charts", on(clean, draw_charts), reports.CHART_TABLES),
-        Stage("star_analytics", partial(star.publish_star_analytics, output), star.ANALYTICS_TABLES),
-    ]
-    return {stage.name: stage for stage in stages}
+def star_schema(output: OutputFolder) -> Sequence[str]:
+    """The stage that loads the clean claims into the star."""
+    star.load_star_schema(output.read(CLEAN_CLAIMS), output)
+    return [f"{star.STAR}/{folder}" for folder in output.warehouse(star.STAR).folders()]
+
+
+def star_analytics(output: OutputFolder) -> Sequence[str]:
+    """The stage that reports on the star."""
+    star.publish_star_analytics(output)
+    return star.ANALYTICS_TABLES
+
+
+def features_and_segments(output: OutputFolder) -> Sequence[str]:
+    """The stage that adds features to the clean claims, and then their customer's segment."""
+    reports.publish_segments(reports.publish_features(output.read(CLEAN_CLAIMS), output), output)
+    return [reports.FEATURES, reports.SEGMENTS, reports.SEGMENTED_CLAIMS]
+
+
+def fraud_scores(output: OutputFolder) -> Sequence[str]:
+    """The stage that adds the fraud columns to the segmented claims."""
+    reports.publish_fraud_scores(output.read(reports.SEGMENTED_CLAIMS), output)
+    return [reports.SCORED_CLAIMS, reports.DETECTOR_METRICS, reports.TOP_SUSPICIOUS]
+
+
+def products(output: OutputFolder) -> Sequence[str]:
+    """The stage that measures the product lines."""
+    reports.publish_products(output.read(CLEAN_CLAIMS), output)
+    return [reports.PRODUCTS]
+
+
+def cohorts(output: OutputFolder) -> Sequence[str]:
+    """The stage that builds the retention matrix."""
+    reports.publish_cohorts(output.read(CLEAN_CLAIMS), output)
+    return [reports.COHORT_MATRIX]
+
+
+def charts(output: OutputFolder) -> Sequence[str]:
+    """The stage that builds the chart tables."""
+    reports.publish_charts(output.read(CLEAN_CLAIMS), output, output.read(reports.SEGMENTS))
+    return reports.CHART_TABLES
+
+
+def backtest(output: OutputFolder) -> Sequence[str]:
+    """The stage that compares the forecasting models."""
+    reports.publish_backtest(output.read(CLEAN_CLAIMS), output)
+    return [reports.BACKTEST]
+
+
+def forecast(output: OutputFolder) -> Sequence[str]:
+    """The stage that forecasts the next 90 days."""
+    reports.publish_forecast(output.read(CLEAN_CLAIMS), output)
+    return [reports.FORECAST, reports.FORECAST_MODELS]

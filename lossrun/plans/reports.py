@@ -77,7 +77,8 @@ def publish_charts(
     """
 
     def box_stats(rows: DataFrame) -> DataFrame:
-        return charts.box_stats(rows, customers or segments.segment_customers(rows))
+        segmented = segments.segment_customers(rows) if customers is None else customers
+        return charts.box_stats(rows, segmented)
 
     builders = {
         "category_breakdown": charts.category_breakdown,
@@ -114,6 +115,8 @@ def publish_fraud_scores(claims: DataFrame, output: OutputFolder) -> DataFrame:
 
 def publish_fraud_overview(scored: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the scatter chart of the fraud page, and return that page's overview."""
+    shown = ("customer_id", "policy_type", "claim_amount", "fraud_flag", *fraud.FRAUD_COLUMNS)
+    scored = materialize(scored.select(*shown))
     output.write(FRAUD_SCATTER, fraud.fraud_score_scatter(scored))
     return fraud.fraud_overview(scored)
 
@@ -129,8 +132,12 @@ def publish_classifier(claims: DataFrame, output: OutputFolder) -> DataFrame:
     def score_holdout() -> DataFrame:
         _, holdout = classifier.split_latest_year(features.with_risk_score(claims))
         kept = ("claim_id", "claim_date", "fraud_flag", "predicted_probability", "risk_score")
-        scored = output.write(CLASSIFIER_SCORES, classifier.with_probability(holdout, model).select(*kept))
-        rivals = {"classifier": F.col("predicted_probability"), "risk_score": F.col("risk_score") / 100}
+        predicted = classifier.with_probability(holdout, model)
+        scored = output.write(CLASSIFIER_SCORES, predicted.select(*kept))
+        rivals = {
+            "classifier": F.col("predicted_probability"),
+            "risk_score": F.col("risk_score") / 100,
+        }
         output.write(CLASSIFIER_QUALITY, classifier.evaluate(scored, **rivals))
         return scored.drop("risk_score")
 
@@ -144,8 +151,8 @@ def publish_forecast(claims: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the portfolio forecast as CSV, and which model served each series."""
     forecast = materialize(forecasting.forecast_series(claims))
     output.write(FORECAST_MODELS, forecast.select("target", "model_used").distinct())
-    published = forecasting.claims_forecast(forecast).coalesce(1).sortWithinPartitions("forecast_date")
-    return output.write(FORECAST, published, "csv")
+    published = forecasting.claims_forecast(forecast)
+    return output.write(FORECAST, published.orderBy("forecast_date"), "csv")
 
 
 def publish_backtest(claims: DataFrame, output: OutputFolder) -> DataFrame:

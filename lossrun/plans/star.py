@@ -70,7 +70,9 @@ def read_star(warehouse: Warehouse) -> Star:
     return Star(warehouse.read(FACT_TABLE), dimensions, warehouse.read(DATE_TABLE))
 
 
-def write_dimensions(claims: DataFrame, warehouse: Warehouse, dimensions: Sequence[Dimension]) -> None:
+def write_dimensions(
+    claims: DataFrame, warehouse: Warehouse, dimensions: Sequence[Dimension]
+) -> None:
     """Build and write dimensions side by side, without committing them."""
 
     def write(dimension: Dimension) -> None:
@@ -96,7 +98,7 @@ def register_claims(submissions: DataFrame, output: OutputFolder) -> DataFrame:
 
     def append_valid() -> None:
         registered = registration.assign_claim_keys(registration.earliest_per_claim(valid), star)
-        warehouse.append(FACT_TABLE, prepare_facts(materialize(registered), warehouse))
+        warehouse.append(FACT_TABLE, prepare_facts(registered, warehouse))
 
     record_rejected = partial(warehouse.upsert, REJECTED_SUBMISSIONS, rejected, ["submission_id"])
     side_by_side(output.spark, {"valid": append_valid, "rejected": record_rejected})
@@ -110,8 +112,11 @@ def prepare_facts(registered: DataFrame, warehouse: Warehouse) -> DataFrame:
     def extend(table: str, unseen: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         warehouse.append(table, unseen(registered, warehouse.read(table)))
 
-    finders = {CLAIM_TYPE.table: registration.unseen_claim_types, DATE_TABLE: registration.unseen_dates}
-    side_by_side(warehouse.spark, {table: partial(extend, table, f) for table, f in finders.items()})
+    extensions = {
+        "reasons": partial(extend, CLAIM_TYPE.table, registration.unseen_claim_types),
+        "dates": partial(extend, DATE_TABLE, registration.unseen_dates),
+    }
+    side_by_side(warehouse.spark, extensions)
     return with_claim_year(registration.pending_facts(registered, read_star(warehouse)))
 
 
@@ -161,10 +166,11 @@ def publish_star_analytics(output: OutputFolder) -> DataFrame:
             failures.append(error)
             return name, None, None, f"{type(error).__name__}: {error}"
 
-    outcomes = side_by_side(output.spark, {name: partial(publish, name) for name in VIEWS | REPORTS})
+    jobs = {name: partial(publish, name) for name in VIEWS | REPORTS}
+    outcomes = side_by_side(output.spark, jobs)
     layout = "result_name string, row_count long, control_total decimal(28,4), error string"
     status = output.spark.createDataFrame(list(outcomes.values()), layout).coalesce(1)
     stored = output.write(ANALYTICS_STATUS, status.withColumn("succeeded", F.isnull("error")))
     if failures:
-        raise ExceptionGroup(f"star analytics failed; see {output.path(ANALYTICS_STATUS)}", failures)
+        raise ExceptionGroup(f"some results failed; see {output.path(ANALYTICS_STATUS)}", failures)
     return stored

@@ -32,7 +32,7 @@ def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_local_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from a search that skips the cells which barely touch a claim's neighbourhood."""
+    """The same from a search that skips the regions which barely touch a claim's neighbourhood."""
     claims = read_claims(spark, data_dir)
     factors = anomalies.local_outlier_factor(claims, reach=anomalies.APPROXIMATE_REACH)
     return factors.drop("k_distance")
@@ -88,7 +88,7 @@ def pending_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 150 claims with the highest risk score, beside their fraud score."""
-    return dashboard.top_risk_claims(_scored(spark, data_dir))
+    return dashboard.top_risk_claims(read_claims(spark, data_dir), _scored(spark, data_dir))
 
 
 def search_claims(

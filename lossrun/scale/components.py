@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.scale.joins import lookup
+from lossrun.scale.joins import lookup, lookup_small
 from lossrun.sources.scratch import materialize
 
 # A graph that has shrunk to this many edges (32 MB) is finished in one task.
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     edges = materialize(edges)
     edge_count = edges.count()
     if edge_count <= max_local_edges:
-        return edges.groupBy(F.lit(True)).applyInArrow(_label_graph, "node long, component long")
+        whole_graph = edges.groupBy(F.lit(True))
+        return materialize(whole_graph.applyInArrow(_label_graph, "node long, component long"))
 
     ends = F.array("a", "b")
     around = edges.select(F.explode(ends).alias("node"), "a", "b").select(
@@ -33,27 +34,22 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     low, high = F.least("group_of_a", "group_of_b"), F.greatest("group_of_a", "group_of_b")
     contracted = lookup(edges, groups, spread_by=ends).select(low.alias("a"), high.alias("b"))
     components = connected_components(contracted.where("a != b").distinct(), max_local_edges)
-    return relabel(merged.toDF("node", "component"), components, spread_by="node")
+    return materialize(relabel(merged.toDF("node", "component"), components, spread_by="node"))
 
 
 def relabel(rows: DataFrame, components: DataFrame, spread_by: str) -> DataFrame:
     """Replace each row's ``component`` by the one it belongs to as a node, if it has any."""
-    wider = {"component": components.toDF("component", "_wider")}
-    joined = lookup(rows, wider, spread_by)
+    joined = lookup_small(rows, "component", components.toDF("component", "_wider"), spread_by)
     return joined.withColumn("component", F.coalesce("_wider", "component")).select(*rows.columns)
 
 
-def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Within a task: join the components of positions ``a`` and ``b`` under their lowest one."""
+def _label_graph(edges: pa.Table) -> pa.Table:
+    """Hook each edge's higher label onto its lower one and shorten the chains, until all agree."""
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    (a, b), labels = ends.reshape(2, -1), np.arange(len(nodes))
     while (apart := labels[a] != labels[b]).any():
         a, b = labels[a[apart]], labels[b[apart]]
         np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
         while (labels != (above := labels[labels])).any():
             labels = above
-    return labels
-
-
-def _label_graph(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    labels = merge_labels(np.arange(len(nodes)), *ends.reshape(2, -1))
     return pa.table({"node": nodes, "component": nodes[labels]})

@@ -5,8 +5,7 @@ and then shifted by the totals of the ranges before it. The boundaries are const
 so a retried task puts every row in the same range again. They only decide how evenly the work is
 spread; results do not depend on them.
 
-Sort keys are ascending (negate a number to reverse it) and must tell all rows apart. Inputs are
-read several times, so materialize those that are costly to compute.
+Sort keys are ascending (negate a number to reverse it) and must tell all rows apart.
 """
 
 import json
@@ -20,6 +19,7 @@ from pyspark.sql.types import ArrayType
 from lossrun.functions.arithmetic import as_column
 from lossrun.scale.sampling import bounded_sample
 from lossrun.session import shuffle_partitions
+from lossrun.sources.scratch import materialize
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 100_000
@@ -40,18 +40,28 @@ def top_ranked(rows: DataFrame, order: SortKey, limit: int, name: str) -> DataFr
     return leaders.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_row_number(rows: DataFrame, order: SortKey, name: str, start_after: int = 0) -> DataFrame:
-    """Number all rows in ``order`` without gaps, from ``start_after + 1``."""
-    ranges = _Ranges(rows, order)
-    ranged = ranges.assign(rows)
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(ranges.count)), initial=start_after)
-    offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_range")
+def with_row_number(rows: DataFrame, order: SortKey, name: str) -> DataFrame:
+    """Number all rows in ``order`` from 1 without gaps, and without storing a copy of them."""
+    ranged = _Ranges(rows, order).assign(rows)
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.withColumn(name, offset + position).drop("_range")
+    return ranged.withColumn(name, _rows_before(ranged) + position).drop("_range")
+
+
+def number_and_store(rows: DataFrame, order: SortKey, name: str, start_after: int = 0) -> DataFrame:
+    """Row numbers from ``start_after + 1`` for rows that are too costly to compute several times.
+
+    They are sorted into a checkpoint, whose partitions then serve as the ranges.
+    """
+    stored = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    # Such an id is the partition's number followed by 33 bits of position within the partition.
+    ranged = stored.withColumn("_range", F.expr("int(shiftright(_id, 33))"))
+    position = F.expr(f"_id % {2**33} + {start_after + 1}")
+    return ranged.withColumn(name, _rows_before(ranged) + position).drop("_id", "_range")
 
 
-def with_running_totals(rows: DataFrame, group: str, order: SortKey, **measures: Column) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, group: str, order: SortKey, **measures: Column
+) -> DataFrame:
     """Add each measure's sum up to and including the row, within groups of any size."""
     ranges = _Ranges(rows, [group, *order])
 
@@ -67,7 +77,8 @@ def with_running_totals(rows: DataFrame, group: str, order: SortKey, **measures:
     before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in measures))
     carried = subtotals.select("_range", group, before.alias("_before"))
 
-    so_far = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy("_range", group).orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         ranges.assign(rows)
         .withColumns({name: F.sum(measure).over(so_far) for name, measure in measures.items()})
@@ -77,6 +88,14 @@ def with_running_totals(rows: DataFrame, group: str, order: SortKey, **measures:
     )
 
 
+def _rows_before(ranged: DataFrame) -> Column:
+    """The number of rows in all ranges before a row's own. One count per range is collected."""
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    offsets = json.dumps(list(accumulate(in_order, initial=0)))
+    return F.get(F.from_json(F.lit(offsets), "array<bigint>"), "_range")
+
+
 class _Ranges:
     """Boundaries that cut the sort keys of some rows into ``count`` ranges of similar size."""
 
@@ -93,7 +112,8 @@ class _Ranges:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_range``, the number of boundaries at or below the row's key, by binary search."""
-        rows = rows.withColumns({"_key": self.key, "_boundaries": self.boundaries, "_range": F.lit(0)})
+        start = {"_key": self.key, "_boundaries": self.boundaries, "_range": F.lit(0)}
+        rows = rows.withColumns(start)
         for power in reversed(range((self.count - 1).bit_length())):
             further = f"_range + {2**power}"
             step = f"if(_key >= try_element_at(_boundaries, {further}), {further}, _range)"

@@ -69,10 +69,9 @@ def quantiles(
     values: DataFrame, group: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
     """One row per group with its ``value_count`` and a column for each named quantile."""
-    columns = (
-        F.max(F.when(F.col("quantile") == name, interpolated())).alias(name) for name in probabilities
-    )
-    return quantile_brackets(values, group, probabilities).groupBy(*group, "value_count").agg(*columns)
+    by_group = quantile_brackets(values, group, probabilities).groupBy(*group, "value_count")
+    own_value = {name: F.when(F.col("quantile") == name, interpolated()) for name in probabilities}
+    return by_group.agg(*(F.max(value).alias(name) for name, value in own_value.items()))
 
 
 def fences() -> tuple[Column, Column]:
@@ -85,7 +84,7 @@ def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataF
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY bucket"
     return (
         values.groupBy(*keys, F.expr(f"{bucket} AS bucket"))
-        .agg(F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(*map(F.expr, ["sum(weight) AS size", "min(value) AS low", "max(value) AS high"]))
         .selectExpr(
             "*",
             f"sum(size) OVER ({in_order}) - size AS before",
@@ -107,12 +106,14 @@ def _narrow(buckets: DataFrame, target: Sequence[str]) -> DataFrame:
     )
 
 
-def _within(values: DataFrame, brackets: DataFrame, group: Sequence[str], is_small: bool) -> DataFrame:
+def _within(
+    values: DataFrame, brackets: DataFrame, group: Sequence[str], is_small: bool
+) -> DataFrame:
     if is_small:
         joined = values.join(F.broadcast(brackets), list(group))
     else:
         key = F.struct(*group).alias("_group")
-        counts = values.groupBy(*group, "value").agg(F.sum("weight").alias("weight")).select("*", key)
+        counts = values.groupBy(key, *group, "value").agg(F.sum("weight").alias("weight"))
         by_group = {"_group": brackets.select("*", key).drop(*group)}
         joined = lookup(counts, by_group, spread_by=F.struct(*group, "value"))
     return joined.where("value >= low AND value <= high")

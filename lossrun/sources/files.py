@@ -25,8 +25,6 @@ _READ_OPTIONS = {
     "csv": {
         **_CSV_DIALECT,
         "multiLine": True,
-        # Left to detect the line ending, the parser rewrites carriage returns inside values.
-        "lineSep": "\n",
         # An unquoted empty field is always null. With a token that no value equals, a quoted
         # empty field stays empty text.
         "nullValue": uuid.uuid4().hex,
@@ -43,7 +41,7 @@ def read_folder(
 ) -> DataFrame:
     """Read files with a declared schema; a malformed record or a foreign CSV header is an error.
 
-    ``options`` go to Spark's reader, for example ``lineSep`` for CSV with Windows line endings.
+    ``options`` go to Spark's reader, for example ``sep`` or ``encoding`` for CSV.
     """
     reader = spark.read.schema(schema).options(**_READ_OPTIONS[file_format] | options)
     return reader.format(file_format).load(path)
@@ -57,11 +55,23 @@ def write_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
     return read_folder(rows.sparkSession, path, rows.schema, file_format)
 
 
+def read_raw_text(
+    spark: SparkSession, path: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Load raw claims with every cell exactly as it was typed."""
+    raw = read_folder(spark, path, RAW_CLAIM_SCHEMA, file_format, **options)
+    # Parsing costs far more than reading, so a batch in a few files is dealt out to all cores.
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() * 2 <= cores:
+        raw = raw.repartition(cores, "row_id")
+    return raw
+
+
 def read_raw_folder(
     spark: SparkSession, path: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Load raw claims as text. Cells that spell "missing" become null; the rest are untouched."""
-    raw = read_folder(spark, path, RAW_CLAIM_SCHEMA, file_format, **options)
+    raw = read_raw_text(spark, path, file_format, **options)
     return with_expressions(raw, {name: missing_to_null(name) for name in CLAIM_COLUMNS})
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lossrun import schema
+from lossrun.sources.files import read_raw_text
 
 TABLE_SCHEMAS = {
     "claims": schema.CLAIM_SCHEMA,
@@ -30,7 +31,7 @@ def read_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-typed submissions: a ``row_id`` and the claim columns as text."""
-    return read_table(spark, data_dir, "raw_claims")
+    return read_raw_text(spark, table_path(data_dir, "raw_claims"))
 
 
 def stream_table(

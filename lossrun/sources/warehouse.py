@@ -107,6 +107,11 @@ class Warehouse:
         """Rewrite a table with its changes applied, so that reading it is a plain scan again."""
         self.replace(name, self.read(name), self._tables[name].partition_by)
 
+    def folders(self) -> list[str]:
+        """The folders under ``root`` that the tables consist of. All others are superseded."""
+        tables = self._tables.values()
+        return [folder for t in tables for folder in (t.loaded, *t.appended, *t.upserted)]
+
     def commit(self) -> None:
         """Publish all writes at once. Raises ``FileExistsError`` if another job committed first."""
         listing = {name: asdict(table) for name, table in self._tables.items()}

@@ -18,7 +18,9 @@ from lossrun.streaming.feed import earlier_than_stored, start
 REGISTRATIONS = "registrations"
 
 
-def register_claims(feed: DataFrame, output: OutputFolder, every: str | None = None) -> StreamingQuery:
+def register_claims(
+    feed: DataFrame, output: OutputFolder, every: str | None = None
+) -> StreamingQuery:
     """Register each claim once, from its earliest valid submission.
 
     If that one is delivered after a later one, it corrects the fact row, which keeps its key.
@@ -28,17 +30,19 @@ def register_claims(feed: DataFrame, output: OutputFolder, every: str | None = N
         warehouse = output.warehouse(STAR)
         star = read_star(warehouse)
         valid, rejected = registration.check_submissions(batch, star)
-        firsts = registration.earliest_per_claim(valid).withColumn("claim_key", F.lit(None).cast("long"))
+        no_key_yet = F.lit(None).cast("long")
+        firsts = registration.earliest_per_claim(valid).withColumn("claim_key", no_key_yet)
         stored = warehouse.read(REGISTRATIONS) if REGISTRATIONS in warehouse else firsts.limit(0)
         changes = materialize(earlier_than_stored(firsts, stored))
 
         changes = changes.withColumn("claim_key", F.col("replaced.claim_key")).drop("replaced")
         new = registration.assign_claim_keys(changes.where(F.isnull("claim_key")), star)
-        registered = materialize(new.unionByName(changes.dropna(subset="claim_key")))
+        registered = new.unionByName(changes.dropna(subset="claim_key"))
+        upsert = partial(warehouse.upsert, key=["claim_key"])
         writes = {
-            "facts": lambda: warehouse.upsert(FACT_TABLE, prepare_facts(registered, warehouse), ["claim_key"]),
-            "origins": partial(warehouse.upsert, REGISTRATIONS, registered, ["claim_key"]),
-            "rejected": partial(warehouse.upsert, REJECTED_SUBMISSIONS, rejected, ["submission_id"]),
+            "facts": lambda: upsert(FACT_TABLE, prepare_facts(registered, warehouse)),
+            "origins": lambda: upsert(REGISTRATIONS, registered),
+            "rejected": lambda: warehouse.upsert(REJECTED_SUBMISSIONS, rejected, ["submission_id"]),
         }
         side_by_side(output.spark, writes)
         warehouse.commit()

@@ -87,12 +87,13 @@ def score_anomalies(
                 forest.anomaly_score().alias("anomaly_score"),
             )
             is_anomaly = (F.col("anomaly_score") > settings.threshold).cast("int")
-            tables = {
-                SCORES: scores.withColumn("ml_isoforest", is_anomaly),
-                UNSCORABLE: checked.dropna(subset="cause").select(*SUBMISSION_SCHEMA.names, "cause"),
+            flagged = scores.withColumn("ml_isoforest", is_anomaly)
+            set_aside = checked.dropna(subset="cause").select(*SUBMISSION_SCHEMA.names, "cause")
+            writes = {
+                "scores": lambda: warehouse.upsert(SCORES, flagged, ["submission_id"]),
+                "set aside": lambda: warehouse.upsert(UNSCORABLE, set_aside, ["submission_id"]),
             }
-            upsert = partial(warehouse.upsert, key=["submission_id"])
-            side_by_side(output.spark, {name: partial(upsert, name, tables[name]) for name in tables})
+            side_by_side(output.spark, writes)
         warehouse.commit()
 
     return start(feed.writeStream.foreachBatch(score), output, SCORING, every)
@@ -117,9 +118,10 @@ def _train(ledger: DataFrame, warehouse: Warehouse) -> None:
         warehouse.replace("settings", warehouse.spark.range(1, numPartitions=1).select(*literals))
 
     details = on_last_claim(["customer_age", "customer_income", "previous_claims"])
+    customers = ledger.groupBy("customer_id").agg(*details)
     writes = {
         "model": store_model,
-        "customers": partial(warehouse.replace, "customers", ledger.groupBy("customer_id").agg(*details)),
+        "customers": partial(warehouse.replace, "customers", customers),
         "policies": partial(warehouse.replace, "policies", current_policies(ledger)),
     }
     side_by_side(warehouse.spark, writes)

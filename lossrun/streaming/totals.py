@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lossrun.functions.aggregates import total_money
-from lossrun.functions.risk import claim_before_policy
+from lossrun.functions.risk import CLAIM_BEFORE_POLICY
 from lossrun.operators.members import current_policies
 from lossrun.operators.registration import earliest_per_claim, not_yet_in
 from lossrun.operators.star_reports import same_day_aggregates
@@ -47,7 +47,7 @@ def track_daily_series(
         return claims.groupBy("claim_date").agg(
             F.count("*").alias("claim_volume"),
             total_money("claim_amount").alias("claim_amount"),
-            F.count_if(claim_before_policy()).alias("fraud_cases"),
+            F.count_if(F.expr(CLAIM_BEFORE_POLICY)).alias("fraud_cases"),
         )
 
     return _maintain(feed, output, DAILY_SERIES, ["claim_date"], admit, summarise, every)
@@ -64,7 +64,8 @@ def track_same_day_alerts(
         streamed = claims.select(*columns, F.lit(True).alias("is_streamed"))
         pool = streamed.union(matching(ledger, days).select(*columns, F.lit(False)))
         count, *details = same_day_aggregates()
-        totals = pool.groupBy(*key).agg(count, F.count_if("is_streamed").alias("streamed_claims"), *details)
+        streamed_count = F.count_if("is_streamed").alias("streamed_claims")
+        totals = pool.groupBy(*key).agg(count, streamed_count, *details)
         return totals.where("claims_filed_on_day > 1 AND streamed_claims > 0")
 
     return _maintain(feed, output, SAME_DAY_ALERTS, key, _new_to(ledger), summarise, every)
@@ -98,11 +99,12 @@ def track_customer_totals(
             F.max("latest_claim_date").alias("latest_claim_date"),
         )
 
-    return _maintain(feed, output, CUSTOMER_TOTALS, ["customer_id"], _new_to(ledger), summarise, every)
+    key = ["customer_id"]
+    return _maintain(feed, output, CUSTOMER_TOTALS, key, _new_to(ledger), summarise, every)
 
 
 def current(output: OutputFolder, aggregate: str) -> DataFrame:
-    """``DAILY_SERIES``, ``SAME_DAY_ALERTS`` or ``CUSTOMER_TOTALS`` as of the last finished batch."""
+    """One of the three aggregates, such as ``DAILY_SERIES``, as of its last finished batch."""
     return output.warehouse(aggregate).read(aggregate)
 
 
@@ -132,7 +134,8 @@ def _maintain(
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         warehouse = output.warehouse(aggregate)
         with cached(admit(batch.drop("claim_reason"))) as admitted:
-            counted = warehouse.read(COUNTED_CLAIMS) if COUNTED_CLAIMS in warehouse else admitted.limit(0)
+            is_first_batch = COUNTED_CLAIMS not in warehouse
+            counted = admitted.limit(0) if is_first_batch else warehouse.read(COUNTED_CLAIMS)
             with cached(earlier_than_stored(admitted, counted)) as changes:
                 warehouse.upsert(COUNTED_CLAIMS, changes.drop("replaced"), ["claim_id"])
                 left = changes.dropna(subset="replaced").select(*(f"replaced.{c}" for c in key))

@@ -1,4 +1,4 @@
-"""The anomaly models by their definitions, from the matrix of all distances. Rows are in id order."""
+"""The anomaly models by their definitions, from all pairwise distances. Rows are in id order."""
 
 import numpy as np
 
@@ -64,7 +64,8 @@ def isolation_forest(points: np.ndarray, seed: int) -> np.ndarray:
         axis = random.choice(axes)
         cut = random.uniform(sample[:, axis].min(), sample[:, axis].max())
         for side in (np.less, np.greater_equal):
-            descend(sample[side(sample[:, axis], cut)], rows[side(points[rows, axis], cut)], depth + 1)
+            taken, following = side(sample[:, axis], cut), side(points[rows, axis], cut)
+            descend(sample[taken], rows[following], depth + 1)
 
     for _ in range(100):
         descend(random.choice(points, 256, replace=False), np.arange(len(points)), 0)

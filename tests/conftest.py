@@ -80,11 +80,14 @@ def awkward_tables(tmp_path_factory):
     ]
     numbers = [None, "", " 12 ", "-15", "-95", "150", "0", "$1,234.50", "-$80", "$ 5", "1e2", "1d"]
     numbers += [".5", "5.", "+7", "NaN", "inf", "(250.00)", "0.00005", "33.33335", "\xa041\n", "-"]
-    days = [None, "2023-4-5", "04/05/2023", "2023-04-05 23:59:59", "2023-02-30", "2026-03-01", "2023"]
+    days = [None, "2023-4-5", "04/05/2023", "2023-04-05 23:59:59", "2023-02-30"]
+    days += ["2026-03-01", "2023"]
     days += [" 2024-01-01\t", "Unknown", "2023-04-05T10:00:00", "13/01/2023", "2023-04-05 25:00:00"]
     raw = [
         {
-            "claim_id": pick([None, " HOT", "HOT", claims[number]["claim_id"], *[f"R{number}"] * 3]),
+            "claim_id": pick(
+                [None, " HOT", "HOT", claims[number]["claim_id"], *[f"R{number}"] * 3]
+            ),
             "customer_id": pick(["nan", " N/A ", "HOT", f"C{number}", f"C{number}"]),
             "customer_name": pick([None, "Unknown", " Ann "]),
             "customer_gender": pick(["M", "Femal", "male", None]),

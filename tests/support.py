@@ -43,7 +43,11 @@ ORDINARY_CLAIM = {
 
 def _defaults(table: str, number: int) -> dict:
     moment = datetime(2026, 1, 1, tzinfo=UTC) + timedelta(minutes=number)
-    ids = {"claim_id": f"CLM{number:04}", "customer_id": f"C{number}", "policy_number": f"P{number}"}
+    ids = {
+        "claim_id": f"CLM{number:04}",
+        "customer_id": f"C{number}",
+        "policy_number": f"P{number}",
+    }
     return {
         "claims": ORDINARY_CLAIM | ids,
         "raw_claims": {k: str(v) for k, v in ORDINARY_CLAIM.items()} | ids | {"row_id": number},

@@ -45,7 +45,9 @@ def clumps(spark):
     return build(spark, "claims", rows)
 
 
-@pytest.mark.parametrize(("table", "cell_points"), [("ledger", None), ("ledger", 80), ("clumps", 15)])
+@pytest.mark.parametrize(
+    ("table", "cell_points"), [("ledger", None), ("ledger", 80), ("clumps", 15)]
+)
 def test_local_outlier_factor_is_exact(request, table, cell_points):
     claims = request.getfixturevalue(table)
     result = by_id(anomalies.local_outlier_factor(claims, cell_points=cell_points))
@@ -67,7 +69,8 @@ def test_local_outlier_factor_is_the_same_on_the_paths_for_large_tables(ledger,
 def test_equally_distant_neighbours_go_to_the_lower_claim_id(spark):
     lattice = np.random.default_rng(5).integers(0, 5, (400, 3)).astype(float)
     rows = [(f"CLM{n:03}", tuple(map(float, point))) for n, point in enumerate(lattice)]
-    claims = spark.createDataFrame(rows, "claim_id string, point struct<x:double,y:double,z:double>")
+    layout = "claim_id string, point struct<x: double, y: double, z: double>"
+    claims = spark.createDataFrame(rows, layout)
     index = neighbours.PointIndex.build(claims, k=5, cell_points=50)
     result = by_id(index.spread(lof.outlier_factors(index.nearest(5), index.count), claims))
     np.testing.assert_allclose(result.lof, brute_force.local_outlier_factor(lattice, 5)[1])
@@ -120,7 +123,8 @@ def test_isolation_forest_agrees_with_an_independent_forest(ledger):
     other = brute_force.isolation_forest(points_of(ledger), seed=1)
     assert np.corrcoef(result.anomaly_score.rank(), other.argsort().argsort())[0, 1] > 0.9
     assert abs(result.anomaly_score.mean() - other.mean()) < 0.02
-    assert list(result.ml_isoforest) == list(result.anomaly_score > result.anomaly_score.quantile(0.88))
+    threshold = result.anomaly_score.quantile(0.88)
+    assert list(result.ml_isoforest) == list(result.anomaly_score > threshold)
 
 
 def test_one_class_svm_agrees_with_the_exact_machine(ledger):
@@ -165,6 +169,6 @@ def test_cells_stay_balanced_when_a_third_of_the_claims_are_equal(clumps):
     points = anomalies.standardize_features(clumps)
     points = points.select("claim_id", F.struct(*points.columns[1:]).alias("point"))
     index = neighbours.PointIndex.build(points, k=20, cell_points=100)
-    sizes = [row["count"] for row in index.cells.with_home(index.points).groupBy("cell").count().collect()]
+    sizes = index.cells.with_home(index.points).groupBy("cell").count().toPandas()["count"]
     assert len(sizes) == 8
     assert max(sizes) < 2 * index.count / 8

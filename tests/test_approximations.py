@@ -8,7 +8,7 @@ from tests.support import assert_same_table, run_sql
 
 
 def test_approximate_profile(spark, medium_tables):
-    estimates = {row.column_name: row for row in profiling.approx_profile(spark, medium_tables).collect()}
+    estimates = {row[0]: row for row in profiling.approx_profile(spark, medium_tables).collect()}
     parsed = run_sql(cleaning_sql.PARSE_RAW_CLAIMS, medium_tables)
     for exact in run_sql(profiling_sql.PROFILE_COLUMNS, medium_tables).to_pylist():
         name, present, distinct, *quartiles = estimates[exact["column_name"]]
@@ -20,7 +20,8 @@ def test_approximate_profile(spark, medium_tables):
         values = np.array(parsed[name].drop_null().to_pylist(), dtype=float)
         for quartile, share in zip(quartiles, (0.25, 0.5, 0.75)):
             assert quartile in values
-            assert (values < quartile).mean() - 0.001 <= share <= (values <= quartile).mean() + 0.001
+            below, up_to = (values < quartile).mean(), (values <= quartile).mean()
+            assert below - 0.001 <= share <= up_to + 0.001
 
 
 def test_approximate_rfm_scores(spark, medium_tables):
@@ -40,7 +41,8 @@ def test_approximate_sliced_retention(spark, medium_tables):
             unnest([location_state, '(all)', location_state, '(all)']) AS location_state)
         FROM ({customers_sql.COHORT_CLAIMS})
     )
-    FROM (SELECT {", ".join(key)}, count(*) claim_count, count(DISTINCT customer_id) active_customers
+    FROM (SELECT {", ".join(key)}, count(*) claim_count,
+              count(DISTINCT customer_id) active_customers
           FROM sliced WHERE cohort_index >= 0 GROUP BY ALL)
     NATURAL JOIN (SELECT {", ".join(key[:3])}, count(DISTINCT customer_id) cohort_size
                   FROM sliced GROUP BY ALL)

@@ -2,6 +2,7 @@ import pytest
 
 from lossrun import cli
 from lossrun.plans import batch, intake, reports
+from lossrun.plans.stages import StageFailed, run_stages
 from lossrun.queries import batch_sql, portfolio_sql
 from lossrun.sources.tables import read_raw_claims
 from tests.support import assert_same_table, build, column, run_sql
@@ -13,7 +14,7 @@ def test_a_stopped_run_resumes_and_completes(spark, output, awkward_tables, monk
     def run():
         return batch.full_batch_run(output.path("landing"), output, "csv", run_id="nightly")
 
-    with monkeypatch.context() as patch, pytest.raises(batch.StageFailed, match="products"):
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="products"):
         patch.setattr(reports, "publish_products", lambda *_: 1 / 0)
         run()
     with pytest.raises(FileNotFoundError):
@@ -30,8 +31,11 @@ def test_a_stopped_run_resumes_and_completes(spark, output, awkward_tables, monk
 
 
 def test_a_stage_that_leaves_out_a_table_is_noticed(output):
+    def idle(_output):
+        return ["promised"]
+
     with pytest.raises(FileNotFoundError, match="promised"):
-        batch.run_stages([[batch.Stage("idle", lambda: None, ["promised"])]], output)
+        run_stages([[idle]], output)
 
 
 def test_refused_uploads_and_their_rows_are_listed(spark, output):
@@ -41,7 +45,8 @@ def test_refused_uploads_and_their_rows_are_listed(spark, output):
         {"headers": ["Ticket", None]},
     ]
     rows = [{"upload_id": sheet, "cells": ["a", "b", "c"]} for sheet in (1, 2, 3, 4)]
-    raw = intake.publish_uploads(build(spark, "uploads", sheets), build(spark, "upload_rows", rows), output)
+    tables = build(spark, "uploads", sheets), build(spark, "upload_rows", rows)
+    raw = intake.publish_uploads(*tables, output)
     [claim] = raw.select("claim_id", "customer_id", "policy_premium", "claim_amount").collect()
     assert claim == ("c", "CUST1", None, "0")
     causes = ["not a workbook", "no claim id column"]
@@ -52,5 +57,5 @@ def test_refused_uploads_and_their_rows_are_listed(spark, output):
 def test_command_line_lists_and_answers_questions(spark, small_tables, output, capsys):
     cli.main(["list"])
     assert "top_reasons" in capsys.readouterr().out
-    cli.main(["query", "top_reasons", small_tables, "--output", output.path("answer")])
-    assert_same_table(output.read("answer"), run_sql(portfolio_sql.TOP_REASONS, small_tables))
+    cli.main(["query", "top_reasons", small_tables, "--output", output.root])
+    assert_same_table(output.read("top_reasons"), run_sql(portfolio_sql.TOP_REASONS, small_tables))

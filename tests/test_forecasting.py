@@ -100,7 +100,9 @@ def test_backtest_never_sees_the_held_out_days(spark):
     }
 
 
-@pytest.mark.parametrize("backtest", [forecasting.forecast_backtest, forecasting.moving_average_backtest])
+@pytest.mark.parametrize(
+    "backtest", [forecasting.forecast_backtest, forecasting.moving_average_backtest]
+)
 def test_backtests_need_a_training_day(spark, backtest):
     assert backtest(claims_by_day(spark, [1] * 30)).isEmpty()
     assert not backtest(claims_by_day(spark, [1] * 31)).isEmpty()

@@ -50,7 +50,8 @@ def test_detector_metrics(scored):
     assert metrics["Rule-Based"] == (32, 8, 16, 8, 8, 0, 16, 0.75, 0.5, 1.0, 0.6667)
     assert metrics["DBSCAN Outliers"] == (32, 8, 16, 4, 12, 4, 12, 0.5, 0.25, 0.5, 0.3333)
     assert fraud.detector_metrics(scored.where("fraud_risk_score = 0")).first()[-4:] == (1, 0, 0, 0)
-    assert dict(fraud.detector_votes(scored).collect()) == dict.fromkeys(metrics, 16) | {"Labelled": 8}
+    votes = dict(fraud.detector_votes(scored).collect())
+    assert votes == dict.fromkeys(metrics, 16) | {"Labelled": 8}
 
 
 def test_overview_and_scatter(scored, output):
@@ -78,14 +79,15 @@ def test_review_queue_shows_each_detectors_points(scored):
 
 
 def test_top_risk_claims_ignore_the_fraud_score(scored):
-    top = dashboard.top_risk_claims(scored, limit=3)
+    top = dashboard.top_risk_claims(scored.drop("fraud_risk_score"), scored, limit=3)
     assert column(top, "claim_id", "risk_rank") == IDS[16:19]
     assert column(top, "fraud_risk_score") == SCORES[16:19]
 
 
 def test_search_ignores_case_but_not_accents(scored):
     hits = dashboard.search_claims(scored, ["ör", "(v", "m003", "", "absent", "ör"])
-    assert dict(hits.groupBy("search_text").count().collect()) == {"ör": 16, "(v": 16, "m003": 3, "": 32}
+    counts = dict(hits.groupBy("search_text").count().collect())
+    assert counts == {"ör": 16, "(v": 16, "m003": 3, "": 32}
     everything = hits.where("search_text = ''")
     assert column(everything, "claim_id", "hit_rank") == BY_SCORE
     assert sorted(column(everything, "hit_rank")) == list(range(1, 33))
@@ -108,7 +110,8 @@ def test_classifier_beats_the_risk_score_on_the_held_out_year(spark, output, med
     assert abs(learnt.mean_score - learnt.fraud_share) < 0.03
 
     cases, others = (
-        np.array(column(scores.where(f"fraud_flag = {flag}"), "predicted_probability")) for flag in (1, 0)
+        np.array(column(scores.where(f"fraud_flag = {flag}"), "predicted_probability"))
+        for flag in (1, 0)
     )
     assert learnt.area_under_roc == pytest.approx((np.sign(cases[:, None] - others).mean() + 1) / 2)
 

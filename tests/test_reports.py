@@ -8,14 +8,15 @@ import pytest
 from lossrun.operators import charts, cohorts, features, products, segments
 from lossrun.operators.dashboard import portfolio_kpis
 from lossrun.operators.star import star_view
-from lossrun.operators.star_reports import star_kpis
+from lossrun.operators.star_reports import agent_profit_rank, star_kpis
 from lossrun.plans import reports
 from tests.support import build, column
 
 
 def test_recent_high_claims_have_inclusive_days_and_a_strict_amount(spark):
-    cases = [("2023-01-31", 10_001), ("2023-02-01", 10_001), ("2023-01-01", 10_000), ("2022-12-31", 20_000)]
-    claims = build(spark, "claims", [{"claim_date": day, "claim_amount": a} for day, a in cases])
+    cases = {"2023-01-31": 10_001, "2023-02-01": 10_001, "2023-01-01": 10_000, "2022-12-31": 20_000}
+    rows = [{"claim_date": day, "claim_amount": amount} for day, amount in cases.items()]
+    claims = build(spark, "claims", rows)
     enriched = features.engineer_features(claims)
     assert len(enriched.columns) == 36
     assert column(enriched, "indicator_recent_policy_high_claim") == [1, 0, 0, 0]
@@ -35,18 +36,21 @@ def test_a_policy_is_credited_to_the_type_on_its_first_claim(spark):
     assert column(lines, "total_premium_collected") == [Decimal("100.12"), 0]
     assert column(lines, "loss_ratio") == [3.995, None]
     summary = products.product_report_summary(lines).first()
-    assert summary.highest_loss_type == summary.lowest_loss_type == summary.highest_fraud_type == "Auto"
+    assert summary.highest_loss_type == summary.lowest_loss_type == "Auto"
+    assert summary.highest_fraud_type == "Auto"
 
 
 def test_the_two_meanings_of_total_premium(spark):
     claims = build(spark, "claims", [{}, {}])
     assert star_kpis(star_view(claims)).first().total_premium_collected == 500
     assert portfolio_kpis(claims).first().total_premium == 1000
+    assert agent_profit_rank(star_view(claims), per_policy=True).first().total_premium == 1000
 
 
 def test_cohort_indexes_count_calendar_months(spark):
     days = ("2023-02-01", "2023-01-05", "2022-12-31")
-    claims = build(spark, "claims", [{"policy_start_date": "2023-01-31", "claim_date": d} for d in days])
+    rows = [{"policy_start_date": "2023-01-31", "claim_date": day} for day in days]
+    claims = build(spark, "claims", rows)
     retention = cohorts.cohort_retention(cohorts.cohort_activity(claims))
     assert sorted(retention.collect()) == [("2023-01", 0, 3, 1, 1 / 3), ("2023-01", 1, 3, 1, 1 / 3)]
 
@@ -54,15 +58,18 @@ def test_cohort_indexes_count_calendar_months(spark):
 def test_a_value_on_an_edge_falls_in_the_upper_bin(spark):
     claims = build(spark, "claims", [{"claim_amount": Decimal(7 * n + 1) / 100} for n in range(31)])
     bins = charts.histograms(claims)
-    assert column(bins.where("column_name = 'claim_amount'"), "claim_count", "bin") == [1] * 29 + [2]
+    amount_bins = bins.where("column_name = 'claim_amount'")
+    assert column(amount_bins, "claim_count", "bin") == [1] * 29 + [2]
     [constant] = bins.where("column_name = 'customer_age' AND claim_count > 0").collect()
     assert constant[1:] == (11, 40.0, 40.05, 31)
 
 
 def test_constant_columns_have_no_density_and_no_correlation(spark):
-    rows = [{"claim_amount": n, "customer_age": 70 - n / 3, "customer_income": "0.1"} for n in range(50)]
+    constants = {"customer_income": "0.1", "policy_premium": "987.65"}
+    rows = [{"claim_amount": n, "customer_age": 70 - n / 3, **constants} for n in range(150)]
     claims = build(spark, "claims", rows).repartition(7)
-    assert set(column(charts.density_curves(claims), "column_name")) == {"claim_amount", "customer_age"}
+    curves = charts.density_curves(claims)
+    assert set(column(curves, "column_name")) == {"claim_amount", "customer_age"}
     defined = column(charts.correlation_matrix(claims).dropna(), "correlation", "correlation")
     assert defined == pytest.approx([-1, -1, 1, 1])
     assert all(abs(value) <= 1 for value in defined)

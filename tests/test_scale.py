@@ -55,7 +55,8 @@ def test_row_numbers_of_no_rows(spark):
 def test_running_totals_split_a_hot_group(skewed, fixed_shuffles):
     order = [-F.col("amount"), "id"]
     running = with_running_totals(skewed, "key", order, total=F.col("amount"))
-    plain = skewed.withColumn("total", F.sum("amount").over(Window.partitionBy("key").orderBy(*order)))
+    whole_group = Window.partitionBy("key").orderBy(*order)
+    plain = skewed.withColumn("total", F.sum("amount").over(whole_group))
     assert_same_table(running.select(*plain.columns), plain)
     assert largest_task_share(running) < 0.3
 
@@ -91,7 +92,8 @@ def test_quantiles_match_numpy(spark, monkeypatch, constant_rows):
         "single": np.array([3.0]),
     }
     names = np.repeat(list(groups), [len(values) for values in groups.values()])
-    values = spark.createDataFrame(pa.table({"name": names, "value": np.concatenate([*groups.values()])}))
+    table = pa.table({"name": names, "value": np.concatenate([*groups.values()])})
+    values = spark.createDataFrame(table)
     wanted = {"least": 0.0, "fifth": 0.2, "middle": 0.5, "cutoff": 0.88, "most": 1.0}
     found = quantiles(values, ["name"], wanted).collect()
     assert {row.name: row.value_count for row in found} == {n: len(v) for n, v in groups.items()}
@@ -103,7 +105,7 @@ def test_quantiles_match_numpy(spark, monkeypatch, constant_rows):
 
 def test_quantiles_keep_every_digit_of_weighted_decimals(spark):
     base = Decimal("99999999999999")
-    rows = [("a", base + Decimal(step) / 10_000, weight) for step, weight in enumerate([1, 4, 2, 3])]
+    rows = [("a", base + Decimal(n) / 10_000, weight) for n, weight in enumerate([1, 4, 2, 3])]
     values = spark.createDataFrame(rows, "name string, value decimal(18,4), weight long")
     median = quantile_brackets(values, ["name"], {"median": 0.5}).first()
     assert (median.low - base, median.high - base) == (Decimal("0.0001"), Decimal("0.0002"))
@@ -113,7 +115,8 @@ def test_quantiles_keep_every_digit_of_weighted_decimals(spark):
 def test_components_follow_long_chains(spark, max_local_edges):
     nodes = random.Random(2).sample(range(10**6), 260)
     chains = [nodes[:200], nodes[200:258], nodes[258:]]
-    edges = spark.createDataFrame([pair for c in chains for pair in zip(c, c[1:])], "a long, b long")
+    links = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    edges = spark.createDataFrame(links, "a long, b long")
     found = dict(connected_components(edges, max_local_edges).collect())
     assert len(found) == len(nodes)
     for chain in chains:
@@ -129,6 +132,7 @@ def test_samples_ignore_partitioning(skewed):
 
 def test_a_failure_is_raised_after_the_other_jobs_end(spark):
     done = []
+    jobs = {"bad": lambda: 1 / 0, "good": lambda: done.append(spark.range(3).count())}
     with pytest.raises(ZeroDivisionError):
-        side_by_side(spark, {"bad": lambda: 1 / 0, "good": lambda: done.append(spark.range(3).count())})
+        side_by_side(spark, jobs)
     assert done == [3]

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lossrun.schema import RAW_CLAIM_SCHEMA
 from lossrun.sources import warehouse as warehouse_module
 from lossrun.sources.files import FORMATS, read_raw_folder
 from lossrun.sources.scratch import scratch_folder, shared_folder
@@ -35,6 +36,13 @@ def test_raw_reader_nulls_only_the_missing_tokens(spark, output, file_format):
     assert column(loaded, "claim_id") == column(loaded, "fraud_flag") == expected
 
 
+def test_csv_with_windows_line_endings(spark, tmp_path):
+    lines = [",".join(RAW_CLAIM_SCHEMA.names), "7,CLM1" + "," * 22 + "0", ""]
+    (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
+    [row] = read_raw_folder(spark, str(tmp_path), "csv").collect()
+    assert (row.row_id, row.claim_id, row.customer_id, row.fraud_flag) == (7, "CLM1", None, "0")
+
+
 def test_csv_with_other_headers_is_refused(spark, output):
     raw = build(spark, "raw_claims", [{}]).withColumnRenamed("claim_id", "ticket")
     output.write("landing", raw, "csv")
@@ -83,11 +91,12 @@ def test_writes_are_invisible_until_committed(spark, output):
 
 def test_changes_are_folded_and_compacted_without_loss(spark, output, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 2)
+    stale = pairs(spark, a=0, b=0, d=0)
     changes = [
         lambda store: store.replace("table", pairs(spark, a=1, b=1, c=1)),
         *(lambda store, k=key: store.append("table", pairs(spark, **{k: 0})) for key in "xyz"),
         lambda store: store.upsert("table", pairs(spark, a=2, d=2), ["key"]),
-        lambda store: store.upsert("table", pairs(spark, a=3), ["key"], pairs(spark, a=0, b=0, d=0)),
+        lambda store: store.upsert("table", pairs(spark, a=3), ["key"], stale=stale),
         lambda store: store.upsert("table", pairs(spark, x=4), ["key"]),
         lambda store: store.upsert("table", pairs(spark, d=5), ["key"]),
     ]

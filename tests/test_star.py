@@ -33,7 +33,8 @@ def test_members_take_their_last_claim_in_text_order(loaded):
     assert column(loaded.dimensions[POLICY], "policy_premium") == [500, 500]
     assert column(loaded.dimensions[CLAIM_TYPE], "accident_type") == ["Theft", None]
 
-    stray = loaded.fact.limit(1).withColumns({"agent_key": F.lit(77), "claim_date_key": F.lit(None)})
+    bad_keys = {"agent_key": F.lit(77), "claim_date_key": F.lit(None)}
+    stray = loaded.fact.limit(1).withColumns(bad_keys)
     broken = Star(loaded.fact.union(stray), loaded.dimensions, loaded.dates)
     rules = ["claim_key_unique", "claim_id_unique", "agent_reference", "date_reference"]
     assert violations(broken) == dict.fromkeys(rules, 1)

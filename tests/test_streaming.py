@@ -44,7 +44,8 @@ def run_with_crash(feed, awkward_tables, monkeypatch):
         feed.deliver(submissions[70:])
         start(feed.stream).awaitTermination()
         feed.deliver(submissions[:70])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        crash = pytest.raises(StreamingQueryException, match="by zero")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(Warehouse, "commit", lambda self: 1 / 0)
             start(feed.stream).awaitTermination()
         start(feed.stream).awaitTermination()
@@ -70,7 +71,8 @@ def test_totals_survive_late_rows_and_a_crash(
 
 def test_an_alert_is_withdrawn_when_its_claim_moves_to_another_day(spark, output, feed):
     ledger = build(spark, "claims", [{}])
-    rows = build_table("new_claims", [{"claim_id": "N", "claim_date": "2023-07-07"}, {"claim_id": "N"}])
+    earlier, later = {"claim_id": "N", "claim_date": "2023-07-07"}, {"claim_id": "N"}
+    rows = build_table("new_claims", [earlier, later])
     for delivery, alerts in [(rows[1:], ["CLM0001,N"]), (rows, [])]:
         feed.deliver(delivery)
         totals.track_same_day_alerts(feed.stream, ledger, output).awaitTermination()
@@ -101,7 +103,8 @@ def test_screening_resumes_without_losing_or_doubling_rows(spark, output, tmp_pa
         ledger = read_claims(spark, awkward_tables)
         screening.screen_submissions(feed.stream, ledger, output).awaitTermination()
     expected = run_sql(streams_sql.STREAM_SCREEN_SUBMISSIONS, awkward_tables)
-    assert_same_table(screening.screened_submissions(output).select(expected.column_names), expected)
+    screened = screening.screened_submissions(output)
+    assert_same_table(screened.select(expected.column_names), expected)
     assert screening.screened_submissions(output, "quarantined").count() == len(raw) - len(expected)
 
 
@@ -109,7 +112,8 @@ def test_submissions_are_scored_by_the_stored_forest(spark, output, feed):
     claims = [{"claim_amount": n**3, "customer_age": 20 + n % 7} for n in range(1, 61)]
     ledger = build(spark, "claims", claims)
     twins = [
-        {"customer_id": f"C{n}", "policy_number": f"P{n}", "claim_amount": n**3} for n in range(1, 61)
+        {"customer_id": f"C{n}", "policy_number": f"P{n}", "claim_amount": n**3}
+        for n in range(1, 61)
     ]
     rows = build_table("new_claims", [*twins, {"claim_amount": None}, {"customer_id": "nobody"}])
     # The second start is given another ledger, which must not lead to another model.
