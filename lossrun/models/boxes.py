@@ -44,21 +44,17 @@ class BoxTree:
         return radii
 
     def candidates(
-        self, queries: np.ndarray, radii: np.ndarray, reach: float = 1.0
+        self, queries: np.ndarray, radii: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Leaf by leaf, ``(query, point)`` positions that include all pairs within the radius.
-
-        With ``reach`` below 1, boxes beyond that share of the radius are skipped.
-        """
+        """Leaf by leaf, ``(query, point)`` positions that include all pairs within the radius."""
         squared_radii = _padded_square(queries, np.minimum(radii, 1e100))
         lifted, by_axis = _as_queries(queries, squared_radii), np.ascontiguousarray(queries.T)
-        limits = squared_radii * reach**2
         pending = [(self, np.arange(len(queries)))]
         while pending:
             box, asking = pending.pop()
             gaps = by_axis.take(asking, axis=1)
             gaps -= gaps.clip(box.low[:, None], box.high[:, None])
-            asking = asking[np.einsum("ij,ij->j", gaps, gaps) <= limits[asking]]
+            asking = asking[np.einsum("ij,ij->j", gaps, gaps) <= squared_radii[asking]]
             if len(asking) and box.halves:
                 pending.extend((half, asking) for half in box.halves)
             elif len(asking):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lossrun.scale import joins
 from lossrun.scale.components import connected_components
 from lossrun.scale.concurrency import side_by_side
-from lossrun.scale.ordering import with_row_number, with_running_totals
+from lossrun.scale.ordering import number_and_store, with_row_number, with_running_totals
 from lossrun.scale.quantiles import quantile_brackets, quantiles
 from lossrun.scale.sampling import bounded_sample
 from lossrun.sources import scratch
@@ -41,15 +41,18 @@ def largest_task_share(rows):
     return np.bincount(tasks).max() / len(tasks)
 
 
-def test_row_numbers_follow_code_points_without_gaps(spark):
+def test_row_numbers_follow_code_points_without_gaps(spark, fixed_shuffles):
     ids = [f"{prefix}{n}" for n in range(400) for prefix in ("CLM", "clm", "😀", "Ｚ", '"\\')]
     rows = spark.createDataFrame(pa.table({"id": ids})).repartition(5)
-    numbered = with_row_number(rows, ["id"], "position", start_after=10)
-    assert column(numbered, "position") == list(range(11, 11 + len(ids)))
+    numbered = with_row_number(rows, ["id"], "position")
+    assert column(numbered, "position") == list(range(1, 1 + len(ids)))
+    stored = number_and_store(rows, ["id"], "position", start_after=10)
+    assert column(stored, "position") == list(range(11, 11 + len(ids)))
 
 
-def test_row_numbers_of_no_rows(spark):
-    assert with_row_number(spark.range(0), ["id"], "position").count() == 0
+@pytest.mark.parametrize("number", [with_row_number, number_and_store])
+def test_row_numbers_of_no_rows(spark, number):
+    assert number(spark.range(0), ["id"], "position").count() == 0
 
 
 def test_running_totals_split_a_hot_group(skewed, fixed_shuffles):
