@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lossrun.models.points import as_matrix
 from lossrun.scale.sampling import lottery_ticket, winning_share
-from lossrun.session import shuffle_partitions
 
 TREES = 100
 SAMPLE_SIZE = 256
@@ -49,7 +48,7 @@ def grow_trees(
         arrays = _grow_tree(sample, depth, np.random.default_rng([seed, tree]))
         return pa.table([draw["tree"][:1], *([array] for array in arrays)], ["tree", *TREE_ARRAYS])
 
-    tasks = min(trees, shuffle_partitions(points.sparkSession))
+    tasks = min(trees, points.sparkSession.sparkContext.defaultParallelism)
     return draws.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, TREE_SCHEMA)
 
 

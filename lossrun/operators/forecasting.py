@@ -1,12 +1,13 @@
 """Daily series, their forecasts and backtests, for the portfolio or for every group in ``by``.
 
-Spark reduces the claims to one number per series and day. Each series, whose length the calendar
-bounds, is then fitted in its own task, so any number of groups is forecast in parallel.
+Spark reduces the claims to one number per series and day. A group's series, whose length the
+calendar bounds, are then fitted in a task, so any number of groups is forecast in parallel.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,13 @@ TARGETS = {
 GROUP_KINDS = ("policy_type", "location_state", "agent_id")
 GROUP_COLUMNS = ("group_kind", "group_value")
 _BAND_COLUMNS = {"forecast_mean": "", "lower_bound": "_lower", "upper_bound": "_upper"}
+_PREDICTION_COLUMNS = {
+    "target": "string",
+    "model": "string",
+    "model_used": "string",
+    "mean": "array<double>",
+    "deviation": "array<double>",
+}
 
 
 @dataclass(frozen=True)
@@ -78,9 +86,9 @@ def forecast_series(
 ) -> DataFrame:
     """One row per series and future day: the mean and its 90% bounds, raised to 0, unrounded."""
     calendar = Calendar.of(claims)
-    series = _by_target(_daily_totals(claims, calendar, by), by).withColumn("model", F.lit(model))
+    totals = _daily_totals(claims, calendar, by)
     mean, margin = F.col("mean"), BAND_DEVIATIONS * F.col("deviation")
-    return _predict(series, by, calendar.days, horizon).select(
+    return _predict(totals, by, calendar.days, horizon, [model]).select(
         *by,
         "target",
         calendar.date_of("day").alias("forecast_date"),
@@ -159,10 +167,9 @@ def forecast_backtest(
     """Each model's errors on the last ``holdout`` days, forecast in one go from the days before."""
     calendar = Calendar.of(claims)
     training_days = calendar.days - holdout
-    series = _by_target(_daily_totals(claims, calendar, by), by).where(F.lit(training_days > 0))
-    trials = series.withColumn("model", F.explode(F.lit(list(arima.MODELS))))
-    forecast = _predict(trials, by, training_days, holdout)
-    compared = forecast.join(series, [*by, "target", "day"], "left")
+    totals = _daily_totals(claims, calendar, by).where(F.lit(training_days > 0))
+    forecast = _predict(totals, by, training_days, holdout, arima.MODELS)
+    compared = forecast.join(_by_target(totals, by), [*by, "target", "day"], "left")
     error = F.col("mean") - F.zeroifnull("value")
     return compared.groupBy(*by, "target", "model", "model_used").agg(*_error_measures(error))
 
@@ -215,31 +222,32 @@ def _by_target(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.select(*by, "day", melt("target", "value", values))
 
 
-def _predict(series: DataFrame, by: Sequence[str], known_days: int, horizon: int) -> DataFrame:
-    """Forecast the days after the first ``known_days`` of each series with its ``model``."""
-    keys = [*by, "target", "model"]
-
-    def fit_and_forecast(observed: pa.Table) -> pa.Table:
-        days, values = observed["day"].to_numpy(), observed["value"].to_numpy()
-        history = np.zeros(known_days)
-        history[days[days < known_days]] = values[days < known_days]
-        result = arima.forecast(history, horizon, observed["model"][0].as_py())
-        columns = {key: pa.repeat(observed[key][0], horizon) for key in keys}
-        return pa.table(
-            {
-                **columns,
-                "model_used": pa.repeat(result.model, horizon),
-                "day": np.arange(known_days, known_days + horizon, dtype=np.int32),
-                "mean": result.mean,
-                "deviation": result.deviation,
-            }
-        )
-
-    key_schema = series.select(*keys).schema.toDDL()
-    # Few rows but much work per row: a fixed task count keeps the fits from being coalesced.
-    spread = series.repartition(shuffle_partitions(series.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(
-        fit_and_forecast, f"{key_schema}, model_used string, day int, mean double, deviation double"
+def _predict(
+    totals: DataFrame, by: Sequence[str], known_days: int, horizon: int, models: Sequence[str]
+) -> DataFrame:
+    """Forecast the days after the first ``known_days`` of each series with each of the models."""
+
+    def forecast_group(observed: pa.Table) -> pa.Table:
+        known = observed.filter(observed["day"].to_numpy() < known_days)
+        results = []
+        for target, model in product(TARGETS, models):
+            history = np.zeros(known_days)
+            history[known["day"].to_numpy()] = known[target].to_numpy()
+            results.append((target, model, *arima.forecast(history, horizon, model)))
+        keys = [pa.repeat(observed[name][0], len(results)) for name in by]
+        return pa.table([*keys, *zip(*results)], [*by, *_PREDICTION_COLUMNS])
+
+    # The portfolio has no key column, and needs a constant one to be a group.
+    group = [*by] or [F.lit(ALL)]
+    layout = [*totals.select(*by).dtypes, *_PREDICTION_COLUMNS.items()]
+    return (
+        totals.withColumns({target: F.col(target).cast("double") for target in TARGETS})
+        # Few rows but much work per row: a fixed task count keeps the fits from being coalesced.
+        .repartition(shuffle_partitions(totals.sparkSession), *group)
+        .groupBy(*group)
+        .applyInArrow(forecast_group, ", ".join(f"{name} {kind}" for name, kind in layout))
+        .select("*", F.posexplode(F.arrays_zip("mean", "deviation")).alias("step", "daily"))
+        .selectExpr(*by, "target", "model", "model_used", f"{known_days} + step AS day", "daily.*")
     )
 
 

@@ -4,7 +4,8 @@ A policy counts under its current type and premium, and its premium counts once
 which it has a claim. Rates are fractions, and 0 when there is nothing to divide by.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,10 @@ _MEASURED_COLUMNS = (
     "claim_amount",
     "claim_status",
     "fraud_flag",
+    "fraud_risk_score",
 )
+# The periods that contain a month, narrowest first.
+_PERIODS = f"array(period, substring_index(period, '-', 1), '{ALL}')"
 
 
 def with_current_policy_terms(claims: DataFrame) -> DataFrame:
@@ -55,23 +59,22 @@ def business_measures(
     selected = with_current_policy_terms(claims)
     if where is not None:
         selected = selected.where(where)
-    return _measures(selected, by, spread=lambda cells: cells)
+    selected = _store_measured_columns(selected, by)
+    members = (
+        rows.distinct().groupBy(*by).agg(*sums) for rows, sums in _member_counts(selected, by)
+    )
+    return _combine([_loss_totals(selected, by), *members], by)
 
 
 def measure_cube(claims: DataFrame) -> DataFrame:
     """All measures for every policy type, state and year or month, and for all of each."""
-
-    def into_slices(cells: DataFrame) -> DataFrame:
-        periods = F.array("period", F.substring_index("period", "-", 1), F.lit(ALL))
-        return (
-            cells.withColumn("period", F.explode(periods))
-            .withColumn("policy_type", and_all("policy_type"))
-            .withColumn("location_state", and_all("location_state"))
-        )
-
     month = F.date_format("claim_date", "yyyy-MM")
     monthly = with_current_policy_terms(claims).withColumn("period", month)
-    return _measures(monthly, CUBE_SLICERS, into_slices)
+    monthly = _store_measured_columns(monthly, CUBE_SLICERS)
+    losses = _and_all_types_and_states(_loss_totals(monthly, CUBE_SLICERS))
+    members = (_once_per_slice(*count) for count in _member_counts(monthly, CUBE_SLICERS))
+    parts = [losses.withColumn("period", F.explode(F.expr(_PERIODS))), *members]
+    return _combine(parts, CUBE_SLICERS)
 
 
 def claims_year_over_year(claims: DataFrame, by: str = "location_state") -> DataFrame:
@@ -114,7 +117,7 @@ def claims_year_over_year(claims: DataFrame, by: str = "location_state") -> Data
 def premium_growth(claims: DataFrame) -> DataFrame:
     """Premium by policy start year, and its change on the year before, per type and overall."""
     years = (
-        current_policies(claims)
+        current_policies(claims, ["policy_type", "policy_premium", "policy_start_date"])
         .withColumn("policy_type", and_all("policy_type"))
         .groupBy("policy_type", F.year("policy_start_date").alias("start_year"))
         .agg(
@@ -150,47 +153,71 @@ def risk_profile(claims: DataFrame) -> DataFrame:
     )
 
 
-def _measures(
-    claims: DataFrame, by: Sequence[str], spread: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Aggregate claims, customers and policies separately, then combine them per slice.
+def _store_measured_columns(claims: DataFrame, by: Sequence[str]) -> DataFrame:
+    needed = {*by, *_MEASURED_COLUMNS}
+    return materialize(claims.select(*(name for name in claims.columns if name in needed)))
 
-    ``spread`` copies a row of the finest grain into every slice that contains it. Members are
-    partitioned by their id first, so the copies are made and removed again without a shuffle. By
-    then even the largest account has only one row per cell.
-    """
-    is_scored = "fraud_risk_score" in claims.columns
-    score = F.col("fraud_risk_score") if is_scored else F.lit(0)
-    columns = dict.fromkeys([*by, *_MEASURED_COLUMNS])
-    claims = materialize(claims.select(*columns, score.alias("score")))
-
-    def once_per_slice(member: str, value: str) -> DataFrame:
-        cells = claims.groupBy(member, *by).agg(F.max(value).alias("value"))
-        slices = spread(cells.repartition(shuffle_partitions(claims.sparkSession), member))
-        return slices.groupBy(member, *by).agg(F.max("value").alias("value"))
-
-    customers = once_per_slice("customer_id", "score").select(
-        *by,
-        F.lit(1).alias("customers"),
-        (F.col("value") >= risk.HIGH_RISK_SCORE).cast("int").alias("high_risk"),
-    )
-    policies = once_per_slice("policy_number", "policy_premium").select(
-        *by, F.lit(1).alias("policies"), F.col("value").alias("premium")
-    )
-    losses = claims.groupBy(*by).agg(
+
+def _loss_totals(claims: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The figures that add up across slices."""
+    scores = [F.sum("fraud_risk_score").alias("score")] if _is_scored(claims) else []
+    return claims.groupBy(*by).agg(
         F.count("*").alias("claims"),
         total_money("claim_amount").alias("claimed"),
         total_paid().alias("paid"),
         fraud_count().alias("fraud"),
         status_count("Approved").alias("approved"),
         status_count("Rejected").alias("rejected"),
-        F.sum("score").alias("score"),
+        *scores,
+    )
+
+
+def _member_counts(
+    claims: DataFrame, by: Sequence[str]
+) -> Iterator[tuple[DataFrame, list[Column]]]:
+    """The figures in which a ``member`` counts once per slice: their rows, and what to total."""
+    count, customer = F.count("*"), F.col("customer_id").alias("member")
+    yield claims.select(customer, *by), [count.alias("customers")]
+    policies = claims.selectExpr("policy_number AS member", "policy_premium AS premium", *by)
+    yield policies, [count.alias("policies"), F.sum("premium").alias("premium")]
+    if _is_scored(claims):
+        risky = claims.where(F.col("fraud_risk_score") >= risk.HIGH_RISK_SCORE)
+        yield risky.select(customer, *by), [count.alias("high_risk")]
+
+
+def _is_scored(claims: DataFrame) -> bool:
+    return "fraud_risk_score" in claims.columns
+
+
+def _and_all_types_and_states(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("policy_type", and_all("policy_type"))
+    return rows.withColumn("location_state", and_all("location_state"))
+
+
+def _once_per_slice(rows: DataFrame, sums: Sequence[Column]) -> DataFrame:
+    """Partial ``sums`` for the cube's slices, with each member in its first month of a period.
+
+    That spares copying the members into every period. They are sorted only once they are
+    distinct, when even the largest account has at most one row per type, state and month.
+    """
+    cells = rows.distinct().repartition(shuffle_partitions(rows.sparkSession), "member")
+    history = Window.partitionBy("member", "policy_type", "location_state").orderBy("period")
+    periods_entered = """CASE
+        WHEN previous IS NULL THEN 3
+        WHEN substring_index(previous, '-', 1) != substring_index(period, '-', 1) THEN 2
+        WHEN previous != period THEN 1
+    END AS periods_entered"""
+    return (
+        _and_all_types_and_states(cells)
+        .withColumn("previous", F.lag("period").over(history))
+        .groupBy(*CUBE_SLICERS, F.expr(periods_entered))
+        .agg(*sums)
+        .withColumn("period", F.explode(F.slice(F.expr(_PERIODS), 1, "periods_entered")))
     )
-    parts = spread(losses)
-    for members in (customers, policies):
-        sums = (F.sum(name).alias(name) for name in members.columns if name not in by)
-        parts = parts.unionByName(members.groupBy(*by).agg(*sums), allowMissingColumns=True)
 
+
+def _combine(partial_sums: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), partial_sums)
     claim_count, premium, paid = total_count("claims"), total_money("premium"), total_money("paid")
     measures = {
         "total_customers": total_count("customers"),
@@ -206,7 +233,7 @@ def _measures(
         "claim_approval_rate": ratio_or_zero(F.sum("approved"), claim_count),
         "claim_rejection_rate": ratio_or_zero(F.sum("rejected"), claim_count),
     }
-    if is_scored:
+    if "high_risk" in parts.columns:
         measures["high_risk_customers"] = total_count("high_risk")
         measures["average_fraud_risk_score"] = ratio_or_zero(F.sum("score"), claim_count)
     return parts.groupBy(*by).agg(*(measure.alias(name) for name, measure in measures.items()))

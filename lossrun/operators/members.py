@@ -15,19 +15,21 @@ POLICY_ATTRIBUTES = ("policy_type", "policy_premium", "policy_start_date", "poli
 
 def on_first_claim(attributes: Sequence[str]) -> list[Column]:
     """Aggregates that take each attribute from a group's first claim."""
-    return [F.min_by(name, "claim_id").alias(name) for name in attributes]
+    first = F.min_by(F.struct(*attributes), "claim_id")
+    return [first[name].alias(name) for name in attributes]
 
 
 def on_last_claim(attributes: Sequence[str]) -> list[Column]:
     """Aggregates that take each attribute from a group's last claim."""
-    return [F.max_by(name, "claim_id").alias(name) for name in attributes]
+    last = F.max_by(F.struct(*attributes), "claim_id")
+    return [last[name].alias(name) for name in attributes]
 
 
 def policies_as_sold(claims: DataFrame) -> DataFrame:
-    """One row per policy with the terms on its first claim."""
-    return claims.groupBy("policy_number").agg(*on_first_claim(POLICY_ATTRIBUTES))
+    """One row per policy with the type and premium on its first claim."""
+    return claims.groupBy("policy_number").agg(*on_first_claim(["policy_type", "policy_premium"]))
 
 
-def current_policies(claims: DataFrame, attributes: Sequence[str] = POLICY_ATTRIBUTES) -> DataFrame:
-    """One row per policy with the terms on its last claim."""
+def current_policies(claims: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row per policy with the given attributes of its last claim."""
     return claims.groupBy("policy_number").agg(*on_last_claim(attributes))

@@ -87,15 +87,15 @@ def with_rfm_scores(customers: DataFrame, edges: QuintileEdges) -> DataFrame:
     return with_expressions(scored, {"rfm_score": "r_score + f_score + m_score"})
 
 
-def segment_customers(claims: DataFrame) -> DataFrame:
-    """One row per customer with their metrics, first-claim details, scores and segment."""
+def segment_customers(claims: DataFrame, details: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
+    """One row per customer: metrics, the ``details`` on their first claim, scores and segment."""
     frequency = F.count("*")
     risk_total = F.sum(risk.own_risk_points()) + frequency * risk.frequency_points("count(*)")
     customers = rfm_metrics(
         claims,
         (risk_total / frequency).alias("avg_risk_score"),
         F.max("fraud_flag").alias("any_fraud"),
-        *on_first_claim(CUSTOMER_ATTRIBUTES),
+        *on_first_claim(details),
     )
     scored = with_rfm_scores(customers, exact_quintile_edges(customers))
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in SEGMENTS.items())

@@ -149,12 +149,14 @@ def star_view(claims: DataFrame) -> Star:
     computes only the dimension columns that it reads.
     """
     keys = {dimension.key: F.col(dimension.natural_key[0]) for dimension in CHANGING_DIMENSIONS}
-    dimensions = {
-        dimension: members(claims, dimension)
-        .withColumn(dimension.key, keys[dimension.key])
-        .select(*dimension.columns)
-        for dimension in CHANGING_DIMENSIONS
-    }
+
+    def view_of(dimension: Dimension) -> DataFrame:
+        # One aggregate per attribute, so that Spark can prune those that are not used.
+        latest = (F.max_by(name, "claim_id").alias(name) for name in dimension.attributes)
+        current = claims.groupBy(*dimension.natural_key).agg(*latest)
+        return current.withColumn(dimension.key, keys[dimension.key])
+
+    dimensions = {dimension: view_of(dimension) for dimension in CHANGING_DIMENSIONS}
     described = (column for dimension in dimensions for column in dimension.columns[1:])
     fact = claims.withColumns({**keys, "claim_date_key": date_key("claim_date")})
     fact = fact.drop("claim_date", *described).withColumnsRenamed(_STAR_NAMES)

@@ -37,7 +37,7 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of amount, premium and age by product line, fraud label and segment."""
     claims = read_claims(spark, data_dir)
-    return charts.box_stats(claims, segment_customers(claims))
+    return charts.box_stats(claims, segment_customers(claims, details=["customer_age"]))
 
 
 def status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per segment."""
-    return segments.segment_counts(segments.segment_customers(read_claims(spark, data_dir)))
+    claims = read_claims(spark, data_dir)
+    return segments.segment_counts(segments.segment_customers(claims, details=()))
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +43,13 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, policies and premium by segment and product line."""
     claims = read_claims(spark, data_dir)
-    return segments.segment_product_matrix(claims, segments.segment_customers(claims))
+    return segments.segment_product_matrix(claims, segments.segment_customers(claims, details=()))
 
 
 def renewal_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running policies of customers at risk of leaving, and when to contact them."""
     claims = read_claims(spark, data_dir)
-    return segments.renewal_outreach(claims, segments.segment_customers(claims))
+    return segments.renewal_outreach(claims, segments.segment_customers(claims, details=()))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,13 @@ from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import as_constant
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A key is hot when it fills more than a slice, which is half a task's even share of the rows.
 SLICES_PER_PARTITION = 2
-MAX_SLICES = 50_000
+MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 25
+# Salts are hashed to tasks, so they must be small for several in one task to do no harm.
+SALTS_PER_SLICE = 5
 
 
 def lookup(
@@ -67,10 +71,7 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
 def _hot_keys(
     rows: DataFrame, keys: list[str], spread_by: Column | str
 ) -> dict[str, dict[int, int]]:
-    """Per key column, the hashes of the values that fill several slices, with how many they fill.
-
-    A slice is an even share of the rows, so a column has fewer hot values than there are slices.
-    """
+    """Per key column, the hashes of its hot values and their salts; fewer than ``MAX_SLICES``."""
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     hashed = rows.select(
         F.xxhash64(spread_by).alias("row"), F.array(*map(F.xxhash64, keys)).alias("hashes")
@@ -79,8 +80,8 @@ def _hot_keys(
         bounded_sample(hashed, "row", slices * SAMPLES_PER_SLICE, rows.count())
         .select(F.posexplode("hashes").alias("position", "hash"))
         .groupBy("position", "hash")
-        .agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("salts"))
-        .where("salts > 1")
+        .agg(F.ceil(F.count("*") * SALTS_PER_SLICE / SAMPLES_PER_SLICE).alias("salts"))
+        .where(F.col("salts") > SALTS_PER_SLICE)
     )
     found = {key: {} for key in keys}
     for position, key_hash, salts in hot.orderBy(F.desc("salts"), "hash").collect():
@@ -89,6 +90,6 @@ def _hot_keys(
 
 
 def _salt_count(key: str, hot_keys: Mapping[int, int]) -> Column:
-    key_hash = F.xxhash64(key)
-    salts = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
-    return F.when(key_hash.isin(*hot_keys), salts[key_hash]).otherwise(1)
+    hashes, salts = (", ".join(map(str, numbers)) for numbers in (hot_keys, hot_keys.values()))
+    salts_of_hash = f"map_from_arrays(array({hashes}), array({salts}))"
+    return F.expr(f"if(xxhash64({key}) IN ({hashes}), {salts_of_hash}[xxhash64({key})], 1)")

@@ -119,10 +119,11 @@ def _train(ledger: DataFrame, warehouse: Warehouse) -> None:
 
     details = on_last_claim(["customer_age", "customer_income", "previous_claims"])
     customers = ledger.groupBy("customer_id").agg(*details)
+    policies = current_policies(ledger, ["policy_premium", "policy_start_date"])
     writes = {
         "model": store_model,
         "customers": partial(warehouse.replace, "customers", customers),
-        "policies": partial(warehouse.replace, "policies", current_policies(ledger)),
+        "policies": partial(warehouse.replace, "policies", policies),
     }
     side_by_side(warehouse.spark, writes)
     warehouse.commit()

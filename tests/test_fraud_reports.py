@@ -100,6 +100,14 @@ def test_measures_of_scored_claims_in_a_slice(scored):
     assert (row.high_risk_customers, row.average_fraud_risk_score, row.loss_ratio) == (4, 55, 0.4)
     by_rule = measures.business_measures(scored, by=["rule_fraud"])
     assert column(by_rule, "high_risk_customers") == [1, 4]
+    by_customer = measures.business_measures(scored, by=["customer_id"])
+    assert column(by_customer, "total_policies") == [8] * 4
+
+
+def test_the_cube_holds_the_measures_of_each_slice(scored):
+    years = measures.measure_cube(scored).where("period = '2022' AND location_state = '(all)'")
+    sliced = measures.business_measures(scored, ["policy_type"], F.year("claim_date") == 2022)
+    assert_same_table(years.drop("period", "location_state"), sliced)
 
 
 def test_classifier_beats_the_risk_score_on_the_held_out_year(spark, output, medium_tables):
