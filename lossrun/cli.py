@@ -1,4 +1,4 @@
-"""The command line: run the end-to-end jobs, or ask one of the ready-made questions."""
+"""The command line: run the batch and streaming jobs, or ask one of the ready-made questions."""
 
 import argparse
 import inspect
@@ -9,14 +9,17 @@ from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from lossrun import queries
 from lossrun.functions.dates import DEFAULT_AS_OF
-from lossrun.plans import batch
+from lossrun.operators.star import FACT_TABLE
+from lossrun.plans import batch, star
 from lossrun.session import build_session
 from lossrun.sources.files import FORMATS
 from lossrun.sources.outputs import OutputFolder
-from lossrun.sources.tables import read_table
+from lossrun.sources.tables import read_claims, read_table, stream_table
+from lossrun.streaming import registration, screening, totals
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -43,7 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lossrun").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    options.run(spark, options).show(options.rows, truncate=40)
+    result = options.run(spark, options)
+    if result is not None:
+        result.show(options.rows, truncate=40)
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -64,6 +69,31 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return OutputFolder(spark, options.output).write(options.name, result, options.format)
 
 
+def _register_in_star(
+    feed: DataFrame, ledger: DataFrame, output: OutputFolder, every: str | None
+) -> StreamingQuery:
+    if FACT_TABLE not in output.warehouse(star.STAR):
+        star.load_star_schema(ledger, output)
+    return registration.register_claims(feed, output, every)
+
+
+# Each streaming job, with the table that it follows.
+STREAMS = {
+    "register_claims": ("new_claims", _register_in_star),
+    "screen_submissions": ("raw_claims", screening.screen_submissions),
+    "anomaly_scores": ("new_claims", screening.score_anomalies),
+    "daily_series": ("new_claims", totals.track_daily_series),
+    "same_day_alerts": ("new_claims", totals.track_same_day_alerts),
+    "customer_totals": ("new_claims", totals.track_customer_totals),
+}
+
+
+def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    table, start = STREAMS[options.name]
+    feed, ledger = stream_table(spark, options.data, table), read_claims(spark, options.data)
+    start(feed, ledger, OutputFolder(spark, options.output), options.every).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lossrun", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -83,6 +113,13 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="today")
         job.add_argument("--run-id", help="give a stopped run's id to skip its finished stages")
 
+    stream = commands.add_parser("stream", help="start or resume a streaming job")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("data", help="folder with the ledger and the feed")
+    stream.add_argument("output", help="folder for the results and the job's checkpoint")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.set_defaults(run=_run_stream)
+
     query = commands.add_parser("query", help="ask one ready-made question")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data", help="folder of input tables")

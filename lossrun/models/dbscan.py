@@ -1,34 +1,16 @@
-"""Exact DBSCAN (Ester et al., 1996) without listing the pairs of near points.
+"""Core, border and noise points of DBSCAN (Ester et al., 1996), from the neighbour table.
 
-A typical claim is near a fixed share of all others, so those pairs are out of reach. Core and noise
-points follow from each point's few nearest neighbours. Clusters follow from a grid so fine that
-the points in one of its tiles are all near each other: there are only as many tiles as the claims
-cover space, however densely they fill it.
+A typical claim is near a fixed share of all others, so the near pairs are too many to list. They
+are not needed: a point's few nearest neighbours settle whether it is core.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.models.boxes import QUERIES_PER_PASS, BoxTree, distances
-from lossrun.models.cells import Cells
-from lossrun.models.neighbours import PointIndex
-from lossrun.models.points import as_matrix
-from lossrun.scale.components import connected_components, relabel
-from lossrun.scale.joins import lookup, lookup_small
-from lossrun.sources.scratch import materialize
-
 # Claims within this distance are near, and this many near claims, itself included, make one core.
 RADIUS = 1.8
 MIN_POINTS = 4
 
-# How many neighbouring tiles a tile is linked to before the exact check takes over.
-TILE_LINKS = 5
-
 
 def sparse_points(
     neighbours: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS
@@ -53,113 +35,3 @@ def point_kinds(sparse: DataFrame) -> DataFrame:
     """``(id, point_kind)`` for ``sparse_points``; every other point is ``core``."""
     kind = F.when(F.isnull("nearest_core"), "noise").otherwise("border")
     return sparse.select("id", kind.alias("point_kind"))
-
-
-def cluster_points(
-    index: PointIndex,
-    radius: float = RADIUS,
-    min_points: int = MIN_POINTS,
-    cell_points: int | None = None,
-) -> DataFrame:
-    """``(id, is_core, cluster_id)`` for all points but noise.
-
-    A cluster is named after its lowest core claim, and a border point joins its nearest core.
-    """
-    neighbours = materialize(index.nearest(min_points - 1, unless_within=radius))
-    sparse = materialize(sparse_points(neighbours, radius, min_points))
-    cores = index.points.join(sparse, "id", "left_anti")
-    cores = materialize(_link_cores(cores, radius, cell_points))
-    borders = sparse.join(cores.selectExpr("id AS nearest_core", "component"), "nearest_core")
-    members = cores.select("id", "component", F.lit(True).alias("is_core")).union(
-        borders.select("id", "component", F.lit(False))
-    )
-    names = cores.groupBy("component").agg(F.min("claim_id").alias("cluster_id"))
-    named = lookup_small(members, "component", names, spread_by="id")
-    return named.select("id", "is_core", "cluster_id")
-
-
-def _link_cores(cores: DataFrame, radius: float, cell_points: int | None) -> DataFrame:
-    """``(id, claim_id, component)``, with one component for all cores that a chain connects."""
-    axes = cores.schema["point"].dataType.names
-    side = radius / math.sqrt(len(axes)) * (1 - 1e-9)
-    tile = F.struct(*(F.floor(F.col("point")[axis] / side).alias(axis) for axis in axes))
-    cores = cores.withColumn("tile", tile)
-    tiles = materialize(
-        cores.groupBy("tile").agg(
-            F.min("id").alias("id"),
-            F.struct(*(F.min_by(F.col("point")[a], "id").alias(a) for a in axes)).alias("point"),
-            F.struct(*(F.min(F.col("point")[a]).alias(a) for a in axes)).alias("low"),
-            F.struct(*(F.max(F.col("point")[a]).alias(a) for a in axes)).alias("high"),
-        )
-    )
-
-    # Linking each tile's first point to the closest few others finds nearly every connection.
-    count = tiles.count()
-    closest = PointIndex(tiles, count, Cells.fit(tiles, count, cell_points)).nearest(TILE_LINKS)
-    links = closest.select(F.col("id").alias("a"), F.inline("neighbours").alias("distance", "b"))
-    rough = connected_components(links.where(F.col("distance") <= radius).drop("distance"))
-    tiles = materialize(relabel(tiles.withColumn("component", F.col("id")), rough, spread_by="id"))
-
-    # The others can only run between tiles of different components that come near each other.
-    # Their points are compared one by one.
-    contested = _contacts(tiles, radius, radius, cell_points).select("id").distinct()
-    verdicts = tiles.join(contested.withColumn("is_contested", F.lit(True)), "id", "left")
-    per_tile = {"tile": verdicts.select("tile", "component", "is_contested")}
-    cores = materialize(lookup(cores, per_tile, spread_by="id").drop("tile"))
-    frontier = cores.where("is_contested").selectExpr("*", "point AS low", "point AS high")
-    missed = _contacts(materialize(frontier), radius, 0.0, cell_points)
-    exact = connected_components(missed.select("component", "other").distinct().toDF("a", "b"))
-    return relabel(cores.select("id", "claim_id", "component"), exact, spread_by="id")
-
-
-def _contacts(boxes: DataFrame, radius: float, extent: float, cell_points: int | None) -> DataFrame:
-    """``(id, component, other)`` for each box within ``radius`` of a box of another component.
-
-    A box runs from ``low`` to ``high`` and lies within ``extent`` of its ``point``. One side of a
-    contact is enough to find it, so the largest component does not search at all.
-    """
-    sizes = boxes.groupBy("component").count()
-    total, largest = sizes.agg(F.sum("count"), F.max_by("component", "count")).first()
-    cells = Cells.fit(boxes, total or 0, cell_points)
-
-    def reach_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        own_extent = distances(as_matrix(rows["low"]), as_matrix(rows["high"]))
-        searches = rows["component"].to_numpy() != largest
-        return np.where(searches, radius + own_extent + extent, -math.inf)
-
-    def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, visited = cells.within(as_matrix(batch["point"]), reach_of(batch))
-            yield batch.take(rows).append_column("cell", pa.array(visited))
-
-    def find_contacts(visits: pa.Table) -> pa.Table:
-        ids, component = visits["id"].to_numpy(), visits["component"].to_numpy()
-        box, other = _touching(visits, reach_of(visits), radius)
-        return pa.table({"id": ids[box], "component": component[box], "other": other})
-
-    homes = cells.with_home(boxes.select("id", "component", "point", "low", "high"))
-    homes = homes.withColumnRenamed("cell", "home")
-    visits = homes.mapInArrow(plan_visits, homes.withColumn("cell", F.col("home")).schema)
-    return cells.group(visits).applyInArrow(find_contacts, "id long, component long, other long")
-
-
-def _touching(visits: pa.Table, reach: np.ndarray, radius: float) -> np.ndarray:
-    """Within one cell, the distinct ``(row, other component)`` of boxes that come near."""
-    points, low, high = (as_matrix(visits[name]) for name in ("point", "low", "high"))
-    component = visits["component"].to_numpy()
-    residents = np.flatnonzero(visits["home"].to_numpy() == visits["cell"].to_numpy())
-    asking = np.flatnonzero(reach >= 0)
-    found = [np.empty((2, 0), np.int64)]
-    # Each resident component is searched by itself, so that it is never compared with its own.
-    for label in np.unique(component[residents]):
-        members = residents[component[residents] == label]
-        tree = BoxTree(points[members], members)
-        strangers = asking[component[asking] != label]
-        for queries in np.array_split(strangers, len(strangers) // QUERIES_PER_PASS + 1):
-            for query, member in tree.candidates(points[queries], reach[queries]):
-                query = queries[query]
-                gap = np.maximum(low[query] - high[member], low[member] - high[query]).clip(min=0)
-                near = distances(gap, 0) <= radius
-                rows, partners = np.r_[query[near], member[near]], np.r_[member[near], query[near]]
-                found.append(np.unique([rows, component[partners]], axis=1))
-    return np.unique(np.hstack(found), axis=1)

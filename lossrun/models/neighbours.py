@@ -74,6 +74,7 @@ class PointIndex:
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _answer_visits(pa.Table.from_batches(batches), k)
 
+        # The cast makes the axes nullable, as they are in the schema that the tasks return.
         point_type = self.points.schema["point"].dataType.simpleString()
         homes = cells.with_home(self.points.select("id", F.col("point").cast(point_type)))
         visits = cells.group(homes).applyInArrow(
@@ -130,8 +131,7 @@ def _closest(
     """The ``k`` best ``(query, neighbour)`` pairs of each query, in order, and their distances."""
     query, neighbour = pairs = pairs[:, queries[pairs[0]] != pairs[1]]
     distance = distances(points.take(queries[query], axis=0), points.take(neighbour, axis=0))
-    # Equal distances share a level. Sorting by id, then by level and query in one integer key,
-    # is several times faster than a three-key sort.
+    # Query, distance and id are packed into one integer, which sorts several times faster.
     level = np.unique(distance, return_inverse=True)[1]
     id_rank = np.argsort(np.argsort(ids))
     order = np.argsort((query * len(distance) + level) * len(ids) + id_rank[neighbour])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.models import dbscan, lof
+from lossrun.models.clusters import cluster_points
 from lossrun.models.forest import IsolationForest, grow_trees
 from lossrun.models.neighbours import PointIndex
 from lossrun.models.points import CONTAMINATION, Scaler, anomaly_thresholds
@@ -80,7 +81,7 @@ def dbscan_clusters(
     """``is_core``, ``cluster_id`` and ``cluster_size``; the last two are null for noise."""
     _, points = _as_points(claims)
     index = PointIndex.build(points, min_points - 1, cell_points)
-    clusters = dbscan.cluster_points(index, radius, min_points, cell_points)
+    clusters = cluster_points(index, radius, min_points, cell_points)
     labelled = index.spread(clusters, points).fillna({"is_core": False})
     sizes = labelled.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     sized = lookup_small(labelled, "cluster_id", sizes, spread_by="claim_id")

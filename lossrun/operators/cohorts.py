@@ -44,8 +44,7 @@ def cohort_activity(claims: DataFrame) -> DataFrame:
 
 def cohort_retention(activity: DataFrame) -> DataFrame:
     """The share of each cohort that is active at each index seen in any cohort."""
-    indexes = activity.select(F.explode(F.map_keys("active")).alias("index"))
-    every_index = F.explode(indexes.agg(F.collect_set("index")).scalar())
+    every_index = F.explode(_observed_indexes(activity).scalar())
     active = F.zeroifnull(F.try_element_at("active", "cohort_index"))
     return activity.withColumn("cohort_index", every_index).select(
         "cohort_month",
@@ -56,10 +55,11 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
     )
 
 
-def retention_matrix(retention: DataFrame) -> DataFrame:
-    """``cohort_retention`` with one row per cohort and one column per index."""
-    indexes = retention.agg(F.sort_array(F.collect_set("cohort_index"))).first()[0]
-    return retention.groupBy("cohort_month").pivot("cohort_index", indexes).agg(F.max("retention"))
+def retention_matrix(activity: DataFrame) -> DataFrame:
+    """The retention with one row per cohort, and one column per index named by its digits."""
+    [(indexes,)] = _observed_indexes(activity).collect()
+    shares = (f"coalesce(try_element_at(active, {i}), 0) / cohort_size AS `{i}`" for i in indexes)
+    return activity.selectExpr("cohort_month", *shares)
 
 
 def retention_window(
@@ -147,6 +147,11 @@ def approximate_sliced_retention(
     )
 
 
+def _observed_indexes(activity: DataFrame) -> DataFrame:
+    indexes = activity.select(F.explode(F.map_keys("active")).alias("index"))
+    return indexes.agg(F.sort_array(F.collect_set("index")))
+
+
 def _with_cohort(claims: DataFrame) -> DataFrame:
     cohort = month_number("policy_start_date")
     index = month_number("claim_date") - cohort

@@ -239,11 +239,12 @@ def _predict(
 
     # The portfolio has no key column, and needs a constant one to be a group.
     group = [*by] or [F.lit(ALL)]
+    # Few rows but much work per row: a fixed task count keeps the fits from being coalesced.
+    tasks = shuffle_partitions(totals.sparkSession) if by else 1
     layout = [*totals.select(*by).dtypes, *_PREDICTION_COLUMNS.items()]
     return (
         totals.withColumns({target: F.col(target).cast("double") for target in TARGETS})
-        # Few rows but much work per row: a fixed task count keeps the fits from being coalesced.
-        .repartition(shuffle_partitions(totals.sparkSession), *group)
+        .repartition(tasks, *group)
         .groupBy(*group)
         .applyInArrow(forecast_group, ", ".join(f"{name} {kind}" for name, kind in layout))
         .select("*", F.posexplode(F.arrays_zip("mean", "deviation")).alias("step", "daily"))

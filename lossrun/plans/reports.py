@@ -63,9 +63,9 @@ def publish_products(claims: DataFrame, output: OutputFolder) -> DataFrame:
 
 def publish_cohorts(claims: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the retention matrix, and return its cells in long form."""
-    retention = cohorts.cohort_retention(cohorts.cohort_activity(claims))
-    output.write(COHORT_MATRIX, cohorts.retention_matrix(retention))
-    return retention
+    activity = cohorts.cohort_activity(claims)
+    output.write(COHORT_MATRIX, cohorts.retention_matrix(activity))
+    return cohorts.cohort_retention(activity)
 
 
 def publish_charts(
@@ -164,7 +164,7 @@ def export_dashboard_json(claims: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the dashboard's three feeds as JSON lines, and return the records as read back."""
 
     def cohort_matrix() -> DataFrame:
-        return cohorts.retention_matrix(cohorts.cohort_retention(cohorts.cohort_activity(claims)))
+        return cohorts.retention_matrix(cohorts.cohort_activity(claims))
 
     def forecast() -> DataFrame:
         return forecasting.claims_forecast(forecasting.forecast_series(claims))

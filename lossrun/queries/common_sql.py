@@ -17,6 +17,14 @@ SELECT *,
 FROM claims
 """
 
+FLAG_REASONS = """nullif(concat_ws(', ',
+    if(claim_date < policy_start_date, 'Claim before start', NULL),
+    if(claim_date - policy_start_date BETWEEN 0 AND 30 AND claim_amount > 10000,
+       'Recent policy+high claim', NULL),
+    if(claim_amount > 10 * policy_premium, 'Claim exceeds premium x10', NULL),
+    if(previous_claims >= 4, 'Frequent claimant', NULL)
+), '')"""
+
 PAID = "coalesce(sum(claim_amount) FILTER (claim_status = 'Approved'), 0)"
 APPROVED = "count(*) FILTER (claim_status = 'Approved')"
 REJECTED = "count(*) FILTER (claim_status = 'Rejected')"
@@ -51,6 +59,11 @@ def day(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{shapes}') THEN {parsed}::DATE END"
 
 
+def half_even(value: str, places: int) -> str:
+    """The value rounded half to even, ignoring the noise of a floating-point division."""
+    return f"(round_even((({value}) * {10**places})::DECIMAL(38,7)::DOUBLE, 0) / {10**places})"
+
+
 def last_claim_per(key: str, table: str = "claims") -> str:
     """A subquery of the row with the highest claim id for each value of ``key``."""
     return f"(FROM {table} QUALIFY claim_id = max(claim_id) OVER (PARTITION BY {key}))"

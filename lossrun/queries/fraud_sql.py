@@ -1,5 +1,19 @@
-"""The anomaly models' input in DuckDB SQL. The models themselves are tested against brute force."""
+"""What goes into the anomaly models, and what is made of their flags, in DuckDB SQL.
 
+SQL cannot state the models themselves. The ``*_FROM_SCORES`` statements therefore read the result
+of ``fraud_scoring`` as a further table, ``scores``.
+"""
+
+from lossrun.queries.common_sql import (
+    APPROVED,
+    CLAIMS_WITH_RISK_SCORE,
+    FLAG_REASONS,
+    FRAUD,
+    PAID,
+    REJECTED,
+    half_even,
+    last_claim_per,
+)
 from lossrun.queries.customers_sql import ENGINEER_FEATURES
 
 
@@ -20,3 +34,93 @@ SELECT claim_id,
     {_z_score("customer_value_index")} AS z_value_index
 FROM claims JOIN ({ENGINEER_FEATURES}) USING (claim_id)
 """
+
+_SCORED = "(FROM claims JOIN scores USING (claim_id))"
+_BY_SCORE = "ORDER BY fraud_risk_score DESC, claim_id"
+_REASONS = f"coalesce({FLAG_REASONS}, 'ML Anomaly') AS flag_reasons"
+_LISTING = """customer_name, policy_type, claim_amount, claim_status, fraud_risk_score,
+    location_state, claim_date"""
+
+DETECTOR_METRICS_FROM_SCORES = f"""
+SELECT method, count(*) AS claims_assessed, {FRAUD} AS labelled_fraud,
+    count(*) FILTER (flag = 1) AS flagged,
+    count(*) FILTER (flag = 1 AND fraud_flag = 1) AS true_positives,
+    flagged - true_positives AS false_positives,
+    labelled_fraud - true_positives AS false_negatives,
+    claims_assessed - flagged - false_negatives AS true_negatives,
+    {half_even("(true_positives + true_negatives) / claims_assessed", 4)} AS accuracy,
+    {half_even("true_positives / greatest(flagged, 1)", 4)} AS precision,
+    {half_even("true_positives / greatest(labelled_fraud, 1)", 4)} AS recall,
+    {half_even("2 * true_positives / greatest(flagged + labelled_fraud, 1)", 4)} AS f1_score
+FROM (
+    SELECT fraud_flag, unnest([rule_fraud, ml_isoforest, ml_lof, ml_dbscan, ml_ocsvm]) AS flag,
+        unnest(['Rule-Based', 'Isolation Forest', 'Local Outlier Factor', 'DBSCAN Outliers',
+                'One-Class SVM']) AS method
+    FROM {_SCORED}
+)
+GROUP BY method
+"""
+
+DETECTOR_VOTES_FROM_SCORES = f"""
+SELECT method, flagged FROM ({DETECTOR_METRICS_FROM_SCORES})
+UNION ALL SELECT 'Labelled', {FRAUD} FROM claims
+"""
+
+FRAUD_OVERVIEW_FROM_SCORES = f"""
+SELECT coalesce(s.policy_type, '(all)') AS policy_type, count(*) AS claims_assessed,
+    {FRAUD} AS fraud_cases, 100 * fraud_cases / count(*) AS fraud_pct,
+    count(*) FILTER (claim_date < policy_start_date
+        OR claim_date <= policy_start_date + 30 AND claim_amount > 10000) AS rule_hits,
+    count(*) FILTER (fraud_risk_score >= 50) AS suspicious_count,
+    100 * suspicious_count / count(*) AS suspicious_pct,
+    count(DISTINCT customer_id) FILTER (fraud_risk_score >= 50) AS high_risk_customers,
+    avg(fraud_risk_score) AS average_fraud_risk_score
+FROM {_SCORED} s GROUP BY ROLLUP (s.policy_type)
+"""
+
+SUSPICIOUS_CLAIMS_FROM_SCORES = f"""
+SELECT claim_id, row_number() OVER ({_BY_SCORE}) AS review_rank, customer_id, policy_type,
+    claim_amount, claim_reason, fraud_risk_score, fraud_probability, {_REASONS}
+FROM {_SCORED} WHERE fraud_risk_score >= 50
+"""
+
+PENDING_REVIEW_QUEUE_FROM_SCORES = f"""
+SELECT claim_id, row_number() OVER ({_BY_SCORE})::INT AS queue_rank, customer_name, claim_amount,
+    fraud_risk_score, 40 * rule_fraud AS rule_points, 20 * ml_isoforest AS forest_points,
+    15 * ml_ocsvm AS svm_points, 15 * ml_lof AS lof_points, 10 * ml_dbscan AS dbscan_points,
+    {_REASONS}
+FROM {_SCORED} WHERE claim_status = 'Pending' QUALIFY queue_rank <= 50
+"""
+
+TOP_RISK_CLAIMS_FROM_SCORES = f"""
+SELECT claim_id, row_number() OVER (ORDER BY risk_score DESC, claim_id)::INT AS risk_rank,
+    risk_score, {_LISTING}
+FROM ({CLAIMS_WITH_RISK_SCORE}) JOIN scores USING (claim_id) QUALIFY risk_rank <= 150
+"""
+
+SEARCH_CLAIMS_FROM_SCORES = f"""
+SELECT search_text, claim_id, row_number() OVER (PARTITION BY search_text {_BY_SCORE}) AS hit_rank,
+    {_LISTING}
+FROM (SELECT *, unnest(['vel', 'ÖR', 'm995']) AS search_text FROM {_SCORED})
+WHERE contains(lower(customer_name), lower(search_text))
+    OR contains(lower(claim_id), lower(search_text))
+"""
+
+STATE_RISK_MEASURES_FROM_SCORES = f"""
+SELECT location_state, count(DISTINCT customer_id) AS total_customers,
+    count(DISTINCT policy_number) AS total_policies,
+    sum(premium) FILTER (appearance = 1) AS total_premium,
+    total_premium / total_policies AS average_policy_premium, count(*) AS total_claims,
+    avg(claim_amount) AS average_claim, {PAID} AS total_paid, {FRAUD} AS fraud_cases,
+    fraud_cases / count(*) AS fraud_rate,
+    coalesce(total_paid / nullif(total_premium, 0), 0) AS loss_ratio,
+    {APPROVED} / count(*) AS claim_approval_rate, {REJECTED} / count(*) AS claim_rejection_rate,
+    count(DISTINCT customer_id) FILTER (fraud_risk_score >= 50) AS high_risk_customers,
+    avg(fraud_risk_score) AS average_fraud_risk_score
+FROM (
+    SELECT s.*, p.policy_premium AS premium,
+        row_number() OVER (PARTITION BY s.location_state, policy_number) AS appearance
+    FROM {_SCORED} s JOIN {last_claim_per("policy_number")} p USING (policy_number)
+)
+GROUP BY location_state
+"""

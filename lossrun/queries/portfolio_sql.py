@@ -7,14 +7,10 @@ from lossrun.queries.common_sql import (
     PAID,
     REJECTED,
     first_claim_per,
+    half_even,
     last_claim_per,
 )
 
-
-def _half_even(value: str, places: int) -> str:
-    return f"(round_even((({value}) * {10**places})::DECIMAL(38,7)::DOUBLE, 0) / {10**places})"
-
-
 POLICY_MIX = f"""
 SELECT policy_type, count(*) AS policy_count, sum(policy_premium) AS total_premium
 FROM {first_claim_per("policy_number")} GROUP BY policy_type
@@ -22,17 +18,17 @@ FROM {first_claim_per("policy_number")} GROUP BY policy_type
 
 PRODUCT_PERFORMANCE = f"""
 SELECT policy_type, coalesce(policy_count, 0) AS unique_policies,
-    {_half_even("coalesce(total_premium, 0)", 2)}::DECIMAL(28,2) AS total_premium_collected,
+    {half_even("coalesce(total_premium, 0)", 2)}::DECIMAL(28,2) AS total_premium_collected,
     filed AS total_claims_filed,
-    {_half_even("claimed", 2)}::DECIMAL(28,2) AS total_claims_amount_filed,
+    {half_even("claimed", 2)}::DECIMAL(28,2) AS total_claims_amount_filed,
     approved AS approved_claims_count,
-    {_half_even("paid", 2)}::DECIMAL(28,2) AS total_claims_paid,
+    {half_even("paid", 2)}::DECIMAL(28,2) AS total_claims_paid,
     fraud AS fraud_claims_count,
-    {_half_even("paid / nullif(total_premium, 0)", 4)} AS loss_ratio,
-    {_half_even("coalesce(total_premium, 0) - paid", 2)}::DECIMAL(28,2) AS net_profit,
-    {_half_even("paid / greatest(approved, 1)", 2)} AS average_claim_amount_paid,
-    {_half_even("100 * approved / filed", 2)} AS claim_approval_rate,
-    {_half_even("100 * fraud / filed", 2)} AS fraud_rate
+    {half_even("paid / nullif(total_premium, 0)", 4)} AS loss_ratio,
+    {half_even("coalesce(total_premium, 0) - paid", 2)}::DECIMAL(28,2) AS net_profit,
+    {half_even("paid / greatest(approved, 1)", 2)} AS average_claim_amount_paid,
+    {half_even("100 * approved / filed", 2)} AS claim_approval_rate,
+    {half_even("100 * fraud / filed", 2)} AS fraud_rate
 FROM (
     SELECT policy_type, count(*) AS filed, sum(claim_amount) AS claimed, {APPROVED} AS approved,
         {PAID} AS paid, {FRAUD} AS fraud

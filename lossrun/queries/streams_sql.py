@@ -1,7 +1,7 @@
 """What the streaming jobs have stored once they have caught up, in DuckDB SQL."""
 
 from lossrun.queries.cleaning_sql import repaired_with_medians_of
-from lossrun.queries.common_sql import last_claim_per
+from lossrun.queries.common_sql import FLAG_REASONS, last_claim_per
 
 _EARLIEST = "row_number() OVER (PARTITION BY claim_id ORDER BY received_at, submission_id) = 1"
 _POLICIES = f"(SELECT policy_number, policy_start_date FROM {last_claim_per('policy_number')})"
@@ -29,12 +29,7 @@ QUALIFY {_EARLIEST}
 STREAM_SCREEN_SUBMISSIONS = f"""
 SELECT row_id, claim_id, claim_date, claim_amount, policy_premium, days AS policy_age_days,
     (days < 0 OR days <= 30 AND claim_amount > 10000)::INT AS rule_fraud,
-    nullif(concat_ws(', ',
-        if(days < 0, 'Claim before start', NULL),
-        if(days BETWEEN 0 AND 30 AND claim_amount > 10000, 'Recent policy+high claim', NULL),
-        if(claim_amount > 10 * policy_premium, 'Claim exceeds premium x10', NULL),
-        if(previous_claims >= 4, 'Frequent claimant', NULL)
-    ), '') AS flag_reasons
+    {FLAG_REASONS} AS flag_reasons
 FROM (
     SELECT *, (claim_date - policy_start_date)::INT AS days
     FROM ({repaired_with_medians_of("claims")})

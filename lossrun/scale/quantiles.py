@@ -5,8 +5,8 @@ counts the values in a bounded number of buckets, which shows the bucket that ho
 rank. The next pass looks into that bucket only. Two passes settle millions of rows, and every
 further one handles 65,000 times as many.
 
-The input has a ``value`` column and non-null group columns. Rows that stand for several equal
-values can say so in a ``weight`` column. It is read once per pass.
+The input, which is read once per pass, has non-null group columns and a ``value``; null and NaN are
+skipped. Rows that stand for several equal values can say so in a ``weight`` column.
 """
 
 from collections.abc import Mapping, Sequence
@@ -37,7 +37,7 @@ def quantile_brackets(
     the other, and ``value_count`` is the size of the group.
     """
     weight = "weight" if "weight" in values.columns else "1 AS weight"
-    values = values.where("value IS NOT NULL").selectExpr(*group, "value", weight)
+    values = values.dropna(subset="value").selectExpr(*group, "value", weight)
     # A rank is worked out in whole numbers; in floating point it could land just before a value.
     shares = {name: Fraction(str(probability)) for name, probability in probabilities.items()}
     wanted = ", ".join(f"('{name}', {p.numerator}, {p.denominator})" for name, p in shares.items())

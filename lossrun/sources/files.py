@@ -78,5 +78,5 @@ def read_raw_folder(
 def _refuse_own_input(rows: DataFrame, path: str) -> None:
     """Overwriting empties the folder first, which would destroy input that is still unread."""
     target = SharedPath(rows.sparkSession, path)
-    if any(target.holds(file) for file in rows.inputFiles()):
+    if target.exists() and any(target.holds(file) for file in rows.inputFiles()):
         raise ValueError(f"cannot overwrite {path}: the rows to write are read from it")

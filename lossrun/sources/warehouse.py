@@ -61,6 +61,10 @@ class Warehouse:
             rows = rows.join(changes, table.key, "left_anti").unionByName(current)
         return rows.select(*schema.names)
 
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """The table, or no rows with the columns of ``like`` while it has not been written yet."""
+        return self.read(name) if name in self else like.limit(0)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
         folder = self._write(name, rows, partition_by)

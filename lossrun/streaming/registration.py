@@ -32,7 +32,7 @@ def register_claims(
         valid, rejected = registration.check_submissions(batch, star)
         no_key_yet = F.lit(None).cast("long")
         firsts = registration.earliest_per_claim(valid).withColumn("claim_key", no_key_yet)
-        stored = warehouse.read(REGISTRATIONS) if REGISTRATIONS in warehouse else firsts.limit(0)
+        stored = warehouse.read_or_empty(REGISTRATIONS, like=firsts)
         changes = materialize(earlier_than_stored(firsts, stored))
 
         changes = changes.withColumn("claim_key", F.col("replaced.claim_key")).drop("replaced")

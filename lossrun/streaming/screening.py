@@ -16,7 +16,7 @@ from lossrun.scale.concurrency import side_by_side
 from lossrun.scale.joins import lookup
 from lossrun.schema import CLAIM_SCHEMA, SUBMISSION_SCHEMA
 from lossrun.sources.outputs import OutputFolder
-from lossrun.sources.scratch import cached
+from lossrun.sources.scratch import materialize
 from lossrun.sources.warehouse import Warehouse
 from lossrun.streaming.feed import start
 
@@ -78,22 +78,22 @@ def score_anomalies(
     def score(batch: DataFrame, _batch_id: int) -> None:
         warehouse = output.warehouse(SCORING)
         described = lookup(batch.distinct(), members, spread_by="submission_id", sample_from=batch)
-        with cached(described.withColumn("cause", cause)) as checked:
-            scores = scaler.with_point(checked.where(F.isnull("cause"))).select(
-                "submission_id",
-                "claim_id",
-                risk.policy_age_days().alias("policy_age_days"),
-                risk.rule_fraud().alias("rule_fraud"),
-                forest.anomaly_score().alias("anomaly_score"),
-            )
-            is_anomaly = (F.col("anomaly_score") > settings.threshold).cast("int")
-            flagged = scores.withColumn("ml_isoforest", is_anomaly)
-            set_aside = checked.dropna(subset="cause").select(*SUBMISSION_SCHEMA.names, "cause")
-            writes = {
-                "scores": lambda: warehouse.upsert(SCORES, flagged, ["submission_id"]),
-                "set aside": lambda: warehouse.upsert(UNSCORABLE, set_aside, ["submission_id"]),
-            }
-            side_by_side(output.spark, writes)
+        checked = materialize(described.withColumn("cause", cause))
+        scores = scaler.with_point(checked.where(F.isnull("cause"))).select(
+            "submission_id",
+            "claim_id",
+            risk.policy_age_days().alias("policy_age_days"),
+            risk.rule_fraud().alias("rule_fraud"),
+            forest.anomaly_score().alias("anomaly_score"),
+        )
+        is_anomaly = F.col("anomaly_score") > settings.threshold
+        flagged = scores.withColumn("ml_isoforest", is_anomaly.cast("int"))
+        set_aside = checked.dropna(subset="cause").select(*SUBMISSION_SCHEMA.names, "cause")
+        writes = {
+            "scores": lambda: warehouse.upsert(SCORES, flagged, ["submission_id"]),
+            "set aside": lambda: warehouse.upsert(UNSCORABLE, set_aside, ["submission_id"]),
+        }
+        side_by_side(output.spark, writes)
         warehouse.commit()
 
     return start(feed.writeStream.foreachBatch(score), output, SCORING, every)
@@ -112,8 +112,8 @@ def _train(ledger: DataFrame, warehouse: Warehouse) -> None:
         points = scaler.with_point(ledger)
         warehouse.replace("trees", grow_trees(points, scaler.claim_count))
         forest = IsolationForest.from_trees(warehouse.read("trees"))
-        with cached(points.select(forest.anomaly_score().alias("score"))) as scores:
-            settings = asdict(scaler) | anomaly_thresholds(scores, threshold="score")
+        scores = materialize(points.select(forest.anomaly_score().alias("score")))
+        settings = asdict(scaler) | anomaly_thresholds(scores, threshold="score")
         literals = (F.lit(value).alias(name) for name, value in settings.items())
         warehouse.replace("settings", warehouse.spark.range(1, numPartitions=1).select(*literals))
 

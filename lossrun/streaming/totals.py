@@ -18,7 +18,7 @@ from lossrun.operators.registration import earliest_per_claim, not_yet_in
 from lossrun.operators.star_reports import same_day_aggregates
 from lossrun.scale.joins import lookup, matching
 from lossrun.sources.outputs import OutputFolder
-from lossrun.sources.scratch import cached
+from lossrun.sources.scratch import materialize
 from lossrun.streaming.feed import earlier_than_stored, start
 
 DAILY_SERIES = "live_daily_series"
@@ -133,15 +133,15 @@ def _maintain(
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         warehouse = output.warehouse(aggregate)
-        with cached(admit(batch.drop("claim_reason"))) as admitted:
-            is_first_batch = COUNTED_CLAIMS not in warehouse
-            counted = admitted.limit(0) if is_first_batch else warehouse.read(COUNTED_CLAIMS)
-            with cached(earlier_than_stored(admitted, counted)) as changes:
-                warehouse.upsert(COUNTED_CLAIMS, changes.drop("replaced"), ["claim_id"])
-                left = changes.dropna(subset="replaced").select(*(f"replaced.{c}" for c in key))
-                touched = changes.select(*key).union(left).distinct()
-                rows = summarise(matching(warehouse.read(COUNTED_CLAIMS), touched), touched)
-                warehouse.upsert(aggregate, rows, key, stale=left)
+        admitted = materialize(admit(batch.drop("claim_reason")))
+        counted = warehouse.read_or_empty(COUNTED_CLAIMS, like=admitted)
+        changes = materialize(earlier_than_stored(admitted, counted))
+        warehouse.upsert(COUNTED_CLAIMS, changes.drop("replaced"), ["claim_id"])
+
+        left = changes.dropna(subset="replaced").select(*(f"replaced.{name}" for name in key))
+        touched = changes.select(*key).union(left).distinct()
+        rows = summarise(matching(warehouse.read(COUNTED_CLAIMS), touched), touched)
+        warehouse.upsert(aggregate, rows, key, stale=left)
         warehouse.commit()
 
     return start(feed.writeStream.foreachBatch(refresh), output, aggregate, every)

@@ -101,11 +101,13 @@ def column(rows: DataFrame, name: str, order_by: str | None = None) -> list:
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[key])]
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the tables of a data folder as views."""
+def run_sql(sql: str, data_dir: str, **more: pa.Table) -> pa.Table:
+    """Run DuckDB SQL with the tables of a data folder, and any ``more``, as views."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for name, table in more.items():
+            connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
 
 

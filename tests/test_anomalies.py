@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lossrun.models import cells, dbscan, lof, neighbours
+from lossrun.models import cells, clusters, lof, neighbours
 from lossrun.operators import anomalies
 from lossrun.sources.tables import read_claims
 from tests import brute_force
@@ -84,6 +84,14 @@ def test_local_outlier_factor_with_fewer_claims_than_neighbours(spark, amounts):
     np.testing.assert_allclose([result.k_distance, result.lof], expected)
 
 
+def test_approximate_factors_of_copies_and_strays(clumps):
+    reach = anomalies.APPROXIMATE_REACH
+    rough = by_id(anomalies.local_outlier_factor(clumps, reach=reach, cell_points=200))
+    _, exact = brute_force.local_outlier_factor(points_of(clumps))
+    assert np.isclose(rough.lof, exact, rtol=0.05).mean() >= 0.9
+    assert (np.isfinite(rough.lof) & (rough.lof > 0)).all()
+
+
 def test_approximate_factors_stay_close_to_the_exact_ones(spark, medium_tables):
     claims = read_claims(spark, medium_tables)
     exact = by_id(anomalies.local_outlier_factor(claims))
@@ -108,7 +116,7 @@ def test_dbscan_noise_is_exact(request, table, radius):
     ("table", "radius", "tile_links"), [("ledger", 1.8, 8), ("ledger", 0.8, 1), ("clumps", 0.4, 1)]
 )
 def test_dbscan_clusters_are_exact(request, monkeypatch, table, radius, tile_links):
-    monkeypatch.setattr(dbscan, "TILE_LINKS", tile_links)
+    monkeypatch.setattr(clusters, "TILE_LINKS", tile_links)
     claims = request.getfixturevalue(table)
     result = by_id(anomalies.dbscan_clusters(claims, radius, cell_points=150))
     is_core, cluster = brute_force.dbscan(points_of(claims), radius)

@@ -1,16 +1,24 @@
 """The sketch-based queries stay within their stated error of the exact figures."""
 
+from itertools import product
+
 import numpy as np
+import pytest
 
 from lossrun.queries import cleaning_sql, customers, customers_sql, profiling, profiling_sql
 from lossrun.schema import NUMBER_COLUMNS
 from tests.support import assert_same_table, run_sql
 
 
-def test_approximate_profile(spark, medium_tables):
-    estimates = {row[0]: row for row in profiling.approx_profile(spark, medium_tables).collect()}
-    parsed = run_sql(cleaning_sql.PARSE_RAW_CLAIMS, medium_tables)
-    for exact in run_sql(profiling_sql.PROFILE_COLUMNS, medium_tables).to_pylist():
+@pytest.fixture(params=["medium_tables", "awkward_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_approximate_profile(spark, tables):
+    estimates = {row[0]: row for row in profiling.approx_profile(spark, tables).collect()}
+    parsed = run_sql(cleaning_sql.PARSE_RAW_CLAIMS, tables)
+    for exact in run_sql(profiling_sql.PROFILE_COLUMNS, tables).to_pylist():
         name, present, distinct, *quartiles = estimates[exact["column_name"]]
         assert present == len(parsed) - exact["missing_count"]
         assert abs(distinct - exact["distinct_count"]) <= max(0.03 * exact["distinct_count"], 1)
@@ -24,16 +32,26 @@ def test_approximate_profile(spark, medium_tables):
             assert below - 0.001 <= share <= up_to + 0.001
 
 
-def test_approximate_rfm_scores(spark, medium_tables):
-    scores = customers.approx_rfm_scores(spark, medium_tables).toArrow().sort_by("customer_id")
-    exact = run_sql(customers_sql.SEGMENT_CUSTOMERS, medium_tables).sort_by("customer_id")
+def test_approximate_rfm_scores(spark, tables):
+    scores = customers.approx_rfm_scores(spark, tables).toArrow().sort_by("customer_id")
+    exact = run_sql(customers_sql.SEGMENT_CUSTOMERS, tables).sort_by("customer_id")
     facts = ["customer_id", "recency", "frequency", "monetary", "f_score"]
     assert_same_table(scores.select(facts), exact.select(facts))
-    for name in ("r_score", "m_score"):
-        assert (scores[name].to_numpy() != exact[name].to_numpy()).mean() < 0.003
+    if len(exact) > 1000:
+        for name in ("r_score", "m_score"):
+            assert (scores[name].to_numpy() != exact[name].to_numpy()).mean() < 0.003
+
+    r_score, m_score = scores["r_score"].to_numpy(), scores["m_score"].to_numpy()
+    quintiles = {"recency": 6 - r_score, "monetary": m_score}
+    slack = 0.001 * len(scores) + 1
+    for (measure, quintile), k in product(quintiles.items(), range(1, 5)):
+        values = np.array(scores[measure].to_pylist(), dtype=float)
+        edge = values[quintile <= k].max()
+        below, up_to = (values < edge).sum(), (values <= edge).sum()
+        assert below - slack <= k * len(values) / 5 <= up_to + slack
 
 
-def test_approximate_sliced_retention(spark, medium_tables):
+def test_approximate_sliced_retention(spark, tables):
     key = ["policy_type", "location_state", "cohort_month", "cohort_index"]
     statement = f"""
     WITH sliced AS (
@@ -48,8 +66,8 @@ def test_approximate_sliced_retention(spark, medium_tables):
                   FROM sliced GROUP BY ALL)
     """
     order = [(name, "ascending") for name in key]
-    exact = run_sql(statement, medium_tables).sort_by(order)
-    rough = customers.approx_sliced_retention(spark, medium_tables).toArrow().sort_by(order)
+    exact = run_sql(statement, tables).sort_by(order)
+    rough = customers.approx_sliced_retention(spark, tables).toArrow().sort_by(order)
     assert_same_table(rough.select([*key, "claim_count"]), exact.select([*key, "claim_count"]))
     for name in ("active_customers", "cohort_size"):
         truth = exact[name].to_numpy()

@@ -1,5 +1,6 @@
-"""The ensemble and its reports, on made-up model flags in every combination."""
+"""The ensemble and its reports: on made-up model flags in every combination, and end to end."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -7,11 +8,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from lossrun.cli import available_queries
 from lossrun.models import classifier
 from lossrun.operators import dashboard, fraud, measures
 from lossrun.plans import reports
+from lossrun.queries import fraud_sql
+from lossrun.scale.concurrency import side_by_side
 from lossrun.sources.tables import read_claims
-from tests.support import assert_same_table, build, column
+from tests.support import assert_same_table, build, column, run_sql
 
 MODELS = ("ml_isoforest", "ml_ocsvm", "ml_lof", "ml_dbscan")
 VOTES = list(product([0, 1], repeat=5))
@@ -107,7 +111,23 @@ def test_measures_of_scored_claims_in_a_slice(scored):
 def test_the_cube_holds_the_measures_of_each_slice(scored):
     years = measures.measure_cube(scored).where("period = '2022' AND location_state = '(all)'")
     sliced = measures.business_measures(scored, ["policy_type"], F.year("claim_date") == 2022)
-    assert_same_table(years.drop("period", "location_state"), sliced)
+    per_type = years.where("policy_type != '(all)'").drop("period", "location_state")
+    assert_same_table(per_type, sliced)
+
+
+def test_every_report_agrees_with_a_separate_scoring_run(spark, awkward_tables):
+    queries = available_queries()
+    statements = {
+        name: statement
+        for name in queries
+        if (statement := getattr(fraud_sql, f"{name.upper()}_FROM_SCORES", None))
+    }
+    names = ["fraud_scoring", *statements]
+    results = side_by_side(spark, {n: partial(queries[n], spark, awkward_tables) for n in names})
+    scores = results["fraud_scoring"].toArrow()
+    assert len(statements) == 8
+    for name, statement in statements.items():
+        assert_same_table(results[name], run_sql(statement, awkward_tables, scores=scores))
 
 
 def test_classifier_beats_the_risk_score_on_the_held_out_year(spark, output, medium_tables):
