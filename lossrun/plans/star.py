@@ -98,7 +98,8 @@ def register_claims(submissions: DataFrame, output: OutputFolder) -> DataFrame:
 
     def append_valid() -> None:
         registered = registration.assign_claim_keys(registration.earliest_per_claim(valid), star)
-        warehouse.append(FACT_TABLE, prepare_facts(registered, warehouse))
+        facts = registration.pending_facts(registered, extend_dimensions(registered, warehouse))
+        warehouse.append(FACT_TABLE, with_claim_year(facts))
 
     record_rejected = partial(warehouse.upsert, REJECTED_SUBMISSIONS, rejected, ["submission_id"])
     side_by_side(output.spark, {"valid": append_valid, "rejected": record_rejected})
@@ -106,8 +107,8 @@ def register_claims(submissions: DataFrame, output: OutputFolder) -> DataFrame:
     return warehouse.read(FACT_TABLE).where(F.col("claim_key") > last_key).select(*FACT_COLUMNS)
 
 
-def prepare_facts(registered: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the reasons and dates that registered claims need, and return their rows for the fact."""
+def extend_dimensions(registered: DataFrame, warehouse: Warehouse) -> Star:
+    """Add the reasons and dates that registered claims need, and return the star with them."""
 
     def extend(table: str, unseen: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         warehouse.append(table, unseen(registered, warehouse.read(table)))
@@ -117,7 +118,7 @@ def prepare_facts(registered: DataFrame, warehouse: Warehouse) -> DataFrame:
         "dates": partial(extend, DATE_TABLE, registration.unseen_dates),
     }
     side_by_side(warehouse.spark, extensions)
-    return with_claim_year(registration.pending_facts(registered, read_star(warehouse)))
+    return read_star(warehouse)
 
 
 def upsert_dimensions(batch: DataFrame, output: OutputFolder) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -19,11 +18,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(name: str = "lossrun", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit`` options override the defaults."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with the ``DEFAULT_SETTINGS``, or with ``settings`` where they differ."""
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -24,6 +24,8 @@ MAX_CHANGE_FOLDERS = 16
 
 @dataclass
 class _Table:
+    """A table's folders: the one it was loaded into, and those added by appends and upserts."""
+
     schema: dict
     partition_by: list[str]
     loaded: str
@@ -31,6 +33,7 @@ class _Table:
     upserted: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     upserts: int = 0
+    folded_appends: int = 0
 
 
 class Warehouse:
@@ -72,11 +75,16 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet. Only the new rows are written."""
+        if name not in self:
+            self.replace(name, rows)
+            return
         table = self._tables[name]
         table.appended.append(self._write(name, _in_layout(rows, table)))
-        if len(table.appended) > MAX_CHANGE_FOLDERS:
-            appended = self._scan(table.appended, StructType.fromJson(table.schema))
-            table.appended = [self._write(name, appended)]
+        recent = table.appended[table.folded_appends :]
+        if len(recent) > MAX_CHANGE_FOLDERS:
+            folded = self._write(name, self._scan(recent, StructType.fromJson(table.schema)))
+            table.appended[table.folded_appends :] = [folded]
+            table.folded_appends += 1
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lossrun.operators.registration import ARRIVAL_ORDER
 from lossrun.scale.joins import matching
 from lossrun.sources.outputs import OutputFolder
+from lossrun.sources.warehouse import Warehouse
 
 
 def start(
@@ -34,3 +35,10 @@ def earlier_than_stored(submissions: DataFrame, stored: DataFrame) -> DataFrame:
     )
     stored_arrival = F.struct(*(f"replaced.{column}" for column in ARRIVAL_ORDER))
     return compared.where(F.isnull("replaced") | (F.struct(*ARRIVAL_ORDER) < stored_arrival))
+
+
+def record(warehouse: Warehouse, table: str, new: DataFrame, corrected: DataFrame) -> None:
+    """Append new claims and upsert corrected ones. Those are rare, which keeps reading cheap."""
+    warehouse.append(table, new)
+    if not corrected.isEmpty():
+        warehouse.upsert(table, corrected, key=["claim_id"])

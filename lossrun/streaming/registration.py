@@ -1,18 +1,22 @@
 """Registering newly filed claims in the stored star as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lossrun.operators import registration
 from lossrun.operators.star import FACT_TABLE
-from lossrun.plans.star import REJECTED_SUBMISSIONS, STAR, prepare_facts, read_star
+from lossrun.plans.star import (
+    REJECTED_SUBMISSIONS,
+    STAR,
+    extend_dimensions,
+    read_star,
+    with_claim_year,
+)
 from lossrun.scale.concurrency import side_by_side
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.scratch import materialize
-from lossrun.streaming.feed import earlier_than_stored, start
+from lossrun.streaming.feed import earlier_than_stored, record, start
 
 # The submission behind each streamed fact row.
 REGISTRATIONS = "registrations"
@@ -36,12 +40,17 @@ def register_claims(
         changes = materialize(earlier_than_stored(firsts, stored))
 
         changes = changes.withColumn("claim_key", F.col("replaced.claim_key")).drop("replaced")
-        new = registration.assign_claim_keys(changes.where(F.isnull("claim_key")), star)
-        registered = new.unionByName(changes.dropna(subset="claim_key"))
-        upsert = partial(warehouse.upsert, key=["claim_key"])
+        new = registration.assign_claim_keys(changes.where("claim_key IS NULL"), star)
+        corrected = changes.where("claim_key IS NOT NULL")
+
+        def write_facts() -> None:
+            extended = extend_dimensions(new.unionByName(corrected), warehouse)
+            facts = (registration.pending_facts(rows, extended) for rows in (new, corrected))
+            record(warehouse, FACT_TABLE, *map(with_claim_year, facts))
+
         writes = {
-            "facts": lambda: upsert(FACT_TABLE, prepare_facts(registered, warehouse)),
-            "origins": lambda: upsert(REGISTRATIONS, registered),
+            "facts": write_facts,
+            "origins": lambda: record(warehouse, REGISTRATIONS, new, corrected),
             "rejected": lambda: warehouse.upsert(REJECTED_SUBMISSIONS, rejected, ["submission_id"]),
         }
         side_by_side(output.spark, writes)

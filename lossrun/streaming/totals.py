@@ -19,7 +19,7 @@ from lossrun.operators.star_reports import same_day_aggregates
 from lossrun.scale.joins import lookup, matching
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.scratch import materialize
-from lossrun.streaming.feed import earlier_than_stored, start
+from lossrun.streaming.feed import earlier_than_stored, record, start
 
 DAILY_SERIES = "live_daily_series"
 SAME_DAY_ALERTS = "same_day_alerts"
@@ -136,9 +136,10 @@ def _maintain(
         admitted = materialize(admit(batch.drop("claim_reason")))
         counted = warehouse.read_or_empty(COUNTED_CLAIMS, like=admitted)
         changes = materialize(earlier_than_stored(admitted, counted))
-        warehouse.upsert(COUNTED_CLAIMS, changes.drop("replaced"), ["claim_id"])
+        new, corrected = changes.where("replaced IS NULL"), changes.where("replaced IS NOT NULL")
+        record(warehouse, COUNTED_CLAIMS, new.drop("replaced"), corrected)
 
-        left = changes.dropna(subset="replaced").select(*(f"replaced.{name}" for name in key))
+        left = corrected.select(*(f"replaced.{name}" for name in key))
         touched = changes.select(*key).union(left).distinct()
         rows = summarise(matching(warehouse.read(COUNTED_CLAIMS), touched), touched)
         warehouse.upsert(aggregate, rows, key, stale=left)
