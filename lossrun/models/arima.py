@@ -1,13 +1,16 @@
 """Forecasting one daily series inside a task (Box and Jenkins, 1970).
 
 Both ARIMA models have one difference, one autoregressive term and one moving-average term at each
-of their lags, and no constant. They are fitted by conditional least squares.
+of their lags, and no constant. They are fitted by exact likelihood (Ljung and Box, 1979). Taking
+the shocks before the first day as 0 would be simpler, but claim series forget their start so
+slowly that the bands would come out far too wide.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 MOVING_AVERAGE = "Moving_Average"
 MOVING_AVERAGE_DAYS = 7
@@ -19,7 +22,10 @@ LAGS = {"ARIMA": (1,), "SARIMA": (1, 7)}
 # Coefficients stay inside the unit interval, where the model is stationary and invertible.
 MAX_COEFFICIENT = 0.999
 MAX_STEPS = 50
-TOLERANCE = 1e-6
+# The search ends when a step adds less than this to the log-likelihood.
+TOLERANCE = 0.02
+# How many days before the series began are allowed for.
+PREHISTORY_DAYS = 256
 
 
 class Forecast(NamedTuple):
@@ -30,6 +36,15 @@ class Forecast(NamedTuple):
     deviation: np.ndarray
 
 
+class _Explanation(NamedTuple):
+    """The most likely shocks behind a series, for given coefficients."""
+
+    shocks: np.ndarray
+    carried_in: np.ndarray
+    variance: float
+    residuals: np.ndarray
+
+
 def forecast(series: np.ndarray, horizon: int, model: str = "SARIMA") -> Forecast:
     """Forecast with ``model``, or with the next simpler one if the series is too short for it."""
     if model == MOVING_AVERAGE:
@@ -38,54 +53,93 @@ def forecast(series: np.ndarray, horizon: int, model: str = "SARIMA") -> Forecas
         return Forecast(model, np.full(horizon, recent.mean()), np.full(horizon, deviation))
 
     lags = LAGS[model]
-    differencing, start_up = [-1.0] * len(lags), sum(lags)
+    differencing, start_up = np.full(len(lags), -1.0), sum(lags)
     changes = _apply(series, differencing, lags)[start_up:]
     if not len(changes) or (changes.any() and len(changes) <= 2 * len(lags)):
         return forecast(series, horizon, MODELS[MODELS.index(model) - 1])
 
-    ar, ma = _fit(changes, lags)
-    shocks = _apply(_undo(changes, ma, lags), ar, lags)
-    future_changes = _undo(_apply(np.pad(shocks, (0, horizon)), ma, lags), ar, lags)[-horizon:]
+    coefficients = _fit(changes, lags)
+    ar, ma = coefficients.reshape(2, -1)
+    shocks, carried_in, variance, _ = _explain(changes, coefficients, lags)
+    impulses = _apply(np.pad(shocks, (0, horizon + start_up)), ma, lags)
+    impulses[:start_up] += carried_in
+    future_changes = _undo(impulses, ar, lags)[len(changes) :][:horizon]
     last_days = _apply(series[-start_up:], differencing, lags)
     mean = _undo(np.concatenate([last_days, future_changes]), differencing, lags)[start_up:]
 
     # The lasting effect of one shock says how uncertainty builds up with the horizon.
-    effect = _undo(_undo(_apply(np.eye(1, horizon)[0], ma, lags), ar, lags), differencing, lags)
-    return Forecast(model, mean, np.sqrt(np.mean(shocks**2) * np.cumsum(effect**2)))
+    effect = _undo(_shock_effect(ar, ma, lags, horizon), differencing, lags)
+    return Forecast(model, mean, np.sqrt(variance * np.cumsum(effect**2)))
 
 
-def _fit(changes: np.ndarray, lags: Sequence[int]) -> list[np.ndarray]:
-    """The AR and MA coefficients with the least squared shocks, by damped Gauss-Newton steps."""
+def _fit(changes: np.ndarray, lags: Sequence[int]) -> np.ndarray:
+    """The most likely AR coefficients followed by the MA ones, by damped Gauss-Newton steps."""
 
-    def shocks_at(coefficients: np.ndarray) -> np.ndarray:
-        ar, ma = np.split(coefficients, 2)
-        return _apply(_undo(changes, ma, lags), ar, lags)
+    def residuals_at(coefficients: np.ndarray) -> np.ndarray:
+        return _explain(changes, coefficients, lags).residuals
 
-    best = np.repeat([0.0, -0.8], len(lags))
-    signs = np.repeat([1.0, -1.0], len(lags))
-    shocks, damping, slopes = shocks_at(best), 1e-3, None
+    best, damping, slopes = _first_guess(changes, lags), 1e-3, None
+    residuals, nudges = residuals_at(best), 1e-6 * np.eye(len(best))
     for _ in range(MAX_STEPS if changes.any() else 0):
-        error = shocks @ shocks
+        error = residuals @ residuals
         if slopes is None:
-            slopes = np.zeros((len(best), len(shocks)))
-            for row, (coefficient, lag) in enumerate(zip(best, [*lags, *lags])):
-                slopes[row, lag:] = signs[row] * _undo(shocks, [coefficient], [lag])[:-lag]
-        # A coefficient that presses against its limit stays there for this step.
-        free = slopes * ((np.abs(best) < MAX_COEFFICIENT) | (best * (slopes @ shocks) > 0))[:, None]
-        step = np.linalg.solve(free @ free.T + damping * error * np.eye(len(best)), free @ shocks)
-        trial = np.clip(best - step, -MAX_COEFFICIENT, MAX_COEFFICIENT)
-        trial_shocks = shocks_at(trial)
-        gain = 1 - trial_shocks @ trial_shocks / error
+            slopes = np.array([residuals_at(best + nudge) - residuals for nudge in nudges]) / 1e-6
+            presses_on_limit = (np.abs(best) >= MAX_COEFFICIENT) & (best * (slopes @ residuals) < 0)
+            slopes[presses_on_limit] = 0
+        curvature = slopes @ slopes.T + damping * error * np.eye(len(best))
+        trial = best - np.linalg.solve(curvature, slopes @ residuals)
+        trial = trial.clip(-MAX_COEFFICIENT, MAX_COEFFICIENT)
+        left_over = residuals_at(trial)
+        gain = np.log(error / (left_over @ left_over)) * len(changes) / 2
         if gain > 0:
-            best, shocks, damping, slopes = trial, trial_shocks, max(damping / 4, 1e-6), None
-        else:
-            damping *= 10
+            best, residuals, slopes = trial, left_over, None
+        damping = max(damping / 4, 1e-6) if gain > 0 else damping * 10
         if abs(gain) < TOLERANCE:
             break
-    return np.split(best, 2)
+    return best
+
+
+def _first_guess(changes: np.ndarray, lags: Sequence[int]) -> np.ndarray:
+    """No AR terms, and the MA terms that give the observed autocorrelation at their lags."""
+    products = np.array([changes[lag:] @ changes[:-lag] for lag in lags])
+    correlation = (products / (changes @ changes or 1)).clip(-0.4995, 0.4995)
+    ma = 2 * correlation / (1 + np.sqrt(1 - 4 * correlation**2))
+    return np.concatenate([np.zeros(len(lags)), ma])
+
+
+def _explain(changes: np.ndarray, coefficients: np.ndarray, lags: Sequence[int]) -> _Explanation:
+    """Solve for the shocks and for what the unseen past carried into the first days.
+
+    The squares of the ``residuals`` add up to a number that is least where the likelihood is best.
+    """
+    ar, ma = coefficients.reshape(2, -1)
+    days, start_up = len(changes), sum(lags)
+
+    # How much the past can carry into the first days, and how that echoes through all shocks.
+    effect = _shock_effect(ar, ma, lags, start_up + PREHISTORY_DAYS)
+    from_past = _apply(sliding_window_view(effect[1:], PREHISTORY_DAYS), ar, lags)
+    spread = np.linalg.cholesky(from_past @ from_past.T + 1e-10 * np.eye(start_up))
+    echo = _undo(np.eye(1, days + start_up - 1, start_up - 1)[0], ma, lags)
+    echoes = spread.T @ sliding_window_view(echo, days)[::-1].copy()
+
+    # A ridge regression on the echoes takes the past out of the shocks that ignore it.
+    naive_shocks = _undo(_apply(changes, ar, lags), ma, lags)
+    precision = np.eye(start_up) + echoes @ echoes.T
+    past = np.linalg.solve(precision, echoes @ naive_shocks)
+    shocks = naive_shocks - past @ echoes
+
+    unexplained = np.concatenate([shocks, past])
+    penalty = np.linalg.det(precision) ** (0.5 / days)
+    variance = unexplained @ unexplained / days
+    return _Explanation(shocks, spread @ past, variance, unexplained * penalty)
+
+
+def _shock_effect(ar: np.ndarray, ma: np.ndarray, lags: Sequence[int], days: int) -> np.ndarray:
+    """What one shock adds to the differenced series on its own day and on the following ones."""
+    return _undo(_apply(np.eye(1, days)[0], ma, lags), ar, lags)
 
 
-def _apply(series: np.ndarray, coefficients: Sequence[float], lags: Sequence[int]) -> np.ndarray:
+def _apply(series: np.ndarray, coefficients: np.ndarray, lags: Sequence[int]) -> np.ndarray:
     """Multiply by each factor ``1 + coefficient * B^lag``, where B shifts back by one day."""
     series = series.copy()
     for coefficient, lag in zip(coefficients, lags):
@@ -93,11 +147,11 @@ def _apply(series: np.ndarray, coefficients: Sequence[float], lags: Sequence[int
     return series
 
 
-def _undo(series: np.ndarray, coefficients: Sequence[float], lags: Sequence[int]) -> np.ndarray:
+def _undo(series: np.ndarray, coefficients: np.ndarray, lags: Sequence[int]) -> np.ndarray:
     """Divide by those factors, using 1 / (1 - x) = (1 + x)(1 + x²)(1 + x⁴)..."""
     series = series.copy()
     for coefficient, lag in zip(coefficients, lags):
-        weight = -coefficient
+        weight = -float(coefficient)
         while lag < len(series) and abs(weight) > 1e-17:
             series[lag:] += weight * series[:-lag]
             weight, lag = weight * weight, 2 * lag

@@ -5,9 +5,8 @@ rejection is often the result of suspecting fraud.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from lossrun.functions.aggregates import fraud_count
 from lossrun.functions.arithmetic import ratio
 from lossrun.functions.reshape import melt
 from lossrun.scale.ordering import with_running_totals
-from lossrun.sources.scratch import materialize
+from lossrun.sources.scratch import cached, materialize
 
 # Features beside the fraud indicators and review reasons: conditions, and sizes on a log scale.
 FURTHER_CONDITIONS = (
@@ -47,10 +46,13 @@ def train(claims: DataFrame) -> PipelineModel | None:
     features = _features()
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=REGULARISATION, tol=TOLERANCE),
+        # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+        GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=TOLERANCE),
     ]
     label = (F.col("fraud_flag") == 1).cast("double")
-    return Pipeline(stages=stages).fit(claims.withColumns({**features, "label": label}))
+    examples = claims.withColumns(features).select(*features, label.alias("label"))
+    with cached(examples):
+        return Pipeline(stages=stages).fit(examples)
 
 
 def with_probability(claims: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -58,7 +60,7 @@ def with_probability(claims: DataFrame, model: PipelineModel | None) -> DataFram
     if model is None:
         return claims.withColumn("predicted_probability", F.lit(0.5))
     # The digits beyond these depend on the order in which partitions were summed in training.
-    probability = F.round(vector_to_array("probability")[1], 9).alias("predicted_probability")
+    probability = F.round("prediction", 9).alias("predicted_probability")
     return model.transform(claims.withColumns(_features())).select(*claims.columns, probability)
 
 

@@ -59,3 +59,11 @@ SELECT customer_id, count(*) AS frequency, sum(streamed)::BIGINT AS streamed_cla
     sum(claim_amount) AS monetary, max(claim_date) AS latest_claim_date
 FROM {_POOL} GROUP BY customer_id
 """
+
+STREAM_ANOMALY_SCORES_WITHOUT_MODEL = f"""
+SELECT DISTINCT submission_id, claim_id, (claim_date - policy_start_date)::INT AS policy_age_days,
+    (policy_age_days < 0 OR policy_age_days <= 30 AND claim_amount > 10000)::INT AS rule_fraud
+FROM new_claims JOIN {_POLICIES} USING (policy_number)
+WHERE claim_date IS NOT NULL AND claim_amount IS NOT NULL
+    AND customer_id IN (SELECT customer_id FROM claims)
+"""

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not optimise longer methods, which stages over 45 columns would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

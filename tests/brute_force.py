@@ -1,4 +1,6 @@
-"""The anomaly models by their definitions, from all pairwise distances. Rows are in id order."""
+"""The models by their definitions, with dense matrices. Rows of points are in claim id order."""
+
+from itertools import product
 
 import numpy as np
 
@@ -70,3 +72,20 @@ def isolation_forest(points: np.ndarray, seed: int) -> np.ndarray:
     for _ in range(100):
         descend(random.choice(points, 256, replace=False), np.arange(len(points)), 0)
     return 2 ** (-path / 100 / expected(256))
+
+
+def arima(series: np.ndarray, horizon: int) -> np.ndarray:
+    """The ARIMA(1,1,1) forecast, from a grid search over the dense Gaussian likelihood."""
+    changes, n = np.diff(series), len(series) - 1
+    apart = np.abs(np.subtract.outer(np.arange(n + horizon), np.arange(n + horizon)))
+
+    def covariance(ar: float, ma: float) -> np.ndarray:
+        off_diagonal = (1 + ar * ma) * (ar + ma) * ar ** np.maximum(apart - 1, 0)
+        return np.where(apart == 0, 1 + 2 * ar * ma + ma**2, off_diagonal)
+
+    def deviance(coefficients: tuple[float, float]) -> float:
+        seen = covariance(*coefficients)[:n, :n]
+        return n * np.log(changes @ np.linalg.solve(seen, changes)) + np.linalg.slogdet(seen)[1]
+
+    best = covariance(*min(product(np.linspace(-0.99, 0.99, 100), repeat=2), key=deviance))
+    return series[-1] + np.cumsum(best[n:, :n] @ np.linalg.solve(best[:n, :n], changes))

@@ -9,6 +9,7 @@ from lossrun.operators import forecasting
 from lossrun.plans import reports
 from lossrun.queries import forecasts
 from lossrun.sources.tables import read_claims
+from tests import brute_force
 from tests.support import assert_same_table, build, column
 
 
@@ -46,6 +47,20 @@ def test_seasonal_forecast_is_close_to_that_of_the_true_model():
     assert (np.abs(result.mean - path[-30:]) < 0.1 * true_deviation).all()
 
 
+@pytest.mark.parametrize("drift", [0.0, 0.5, 3.0])
+def test_the_fit_maximises_the_exact_likelihood(drift):
+    draw = np.random.default_rng(4)
+    series = drift * np.cumsum(draw.normal(size=60)) + draw.normal(size=60)
+    result = arima.forecast(series, 5, "ARIMA")
+    expected = brute_force.arima(series, 5)
+    np.testing.assert_allclose(result.mean, expected, atol=0.05 * result.deviation[0])
+
+
+def test_noise_around_a_weekly_pattern_gets_a_band_that_hardly_widens():
+    series = np.resize([9.0, 8, 8, 7, 7, 3, 2], 1500) + np.random.default_rng(5).normal(size=1500)
+    np.testing.assert_allclose(arima.forecast(series, 90).deviation, 1, rtol=0.1)
+
+
 def test_ninety_percent_of_held_out_days_lie_in_the_band():
     draw, inside = np.random.default_rng(1), []
     for _ in range(150):
@@ -92,6 +107,18 @@ def test_groups_share_the_calendar_and_nothing_else(spark):
     assert min(column(forecast, "forecast_date")) == date(2024, 2, 12)
 
 
+def test_every_group_is_forecast_however_sparse(spark, awkward_tables):
+    claims = read_claims(spark, awkward_tables)
+    groups = {(kind, value) for kind in forecasting.GROUP_KINDS for value in column(claims, kind)}
+    forecast = forecasts.forecast_by_group(spark, awkward_tables).toPandas()
+    days = forecast.groupby(list(forecasting.GROUP_COLUMNS)).size()
+    assert days.to_dict() == dict.fromkeys(groups, 3 * 90)
+    assert np.isfinite(forecast[["forecast_mean", "lower_bound", "upper_bound"]]).all(axis=None)
+    unclipped = forecast[forecast.lower_bound > 0]
+    middle = (unclipped.lower_bound + unclipped.upper_bound) / 2
+    np.testing.assert_allclose(middle, unclipped.forecast_mean, atol=0.011)
+
+
 def test_backtest_never_sees_the_held_out_days(spark):
     claims = claims_by_day(spark, [100] * 40 + [130] * 30)
     amounts = forecasting.forecast_backtest(claims).where("target = 'claim_amount'").collect()

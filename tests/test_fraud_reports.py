@@ -150,6 +150,12 @@ def test_classifier_beats_the_risk_score_on_the_held_out_year(spark, output, med
         assert column(again, "predicted_probability") == column(scores, "predicted_probability")
 
 
+def test_classifier_copes_with_zero_and_negative_values(spark, output, awkward_tables):
+    scores = reports.publish_classifier(read_claims(spark, awkward_tables), output)
+    assert {day.year for day in column(scores, "claim_date")} == {2024}
+    assert all(0 <= probability <= 1 for probability in column(scores, "predicted_probability"))
+
+
 @pytest.mark.parametrize(("history", "expected"), [([], 0.5), ([0, 0], 0.0), ([1], 1.0)])
 def test_classifier_without_both_classes_to_learn_from(spark, output, history, expected):
     rows = [{"claim_date": "2022-12-31", "fraud_flag": flag} for flag in history]

@@ -82,6 +82,22 @@ def test_registration_is_atomic_and_repeatable(spark, output, loaded, monkeypatc
     assert column(rejected, "cause") == ["unknown customer"]
 
 
+def test_upserts_keep_keys_and_are_repeatable(spark, output, loaded):
+    batch = build(spark, "claims", [{"customer_age": 42}, {"policy_number": "P3"}])
+    actions = star.upsert_dimensions(batch, output).select("business_id", "merge_action")
+    assert dict(actions.where("merge_action != 'unchanged'").collect()) == {
+        "C1": "updated",
+        "C2": "inserted",
+    }
+    customers = stored(output).dimensions[CUSTOMER]
+    assert column(customers, "customer_id") == ["C3", "C1", "C2"]
+    assert column(customers, "customer_age") == [40, 42, 40]
+    assert violations(stored(output)) == {}
+
+    assert set(column(star.upsert_dimensions(batch, output), "merge_action")) == {"unchanged"}
+    assert_same_table(stored(output).dimensions[CUSTOMER], customers)
+
+
 def test_a_failed_report_is_recorded_beside_the_others(spark, output, loaded, monkeypatch):
     monkeypatch.setitem(star.REPORTS, "star_kpis", (lambda _: 1 / 0, "total_claims_paid"))
     with pytest.raises(ExceptionGroup):

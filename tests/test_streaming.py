@@ -126,3 +126,12 @@ def test_submissions_are_scored_by_the_stored_forest(spark, output, feed):
         assert column(streamed, name) == column(expected, name)
     unscorable = output.warehouse(screening.SCORING).read(screening.UNSCORABLE)
     assert column(unscorable, "cause") == ["missing claim_amount", "unknown customer"]
+
+
+def test_each_submission_is_scored_once(spark, output, awkward_tables, run_with_crash):
+    ledger = read_claims(spark, awkward_tables)
+    run_with_crash(lambda stream: screening.score_anomalies(stream, ledger, output))
+    scores = screening.anomaly_scores(output)
+    expected = run_sql(streams_sql.STREAM_ANOMALY_SCORES_WITHOUT_MODEL, awkward_tables)
+    assert_same_table(scores.select(expected.column_names), expected)
+    assert all(0 < score < 1 for score in column(scores, "anomaly_score"))
