@@ -1,7 +1,8 @@
 """Data-quality checks on raw claims, before any cleaning.
 
 Checks that look at one column at a time read ``count_cells``, a table of distinct cells. Repeated
-cells collapse before the shuffle, and each spelling is parsed once however often it occurs.
+cells collapse before the shuffle, and each spelling is parsed once however often it occurs. What
+the checks broadcast has one or two rows per column.
 """
 
 from collections.abc import Sequence
@@ -153,6 +154,7 @@ def profile_statistics(cells: DataFrame) -> DataFrame:
     """
     varied = cells.groupBy("column_name").agg(F.count("cell").alias("spellings"))
     varied = varied.where(F.col("spellings") > FEW_VALUES)
+    # No numeral has a letter other than the e of an exponent, which rules out most cells cheaply.
     variants = (
         cells.where("cell NOT RLIKE '[A-DF-Za-df-z]'")
         .join(F.broadcast(varied), "column_name", "left_semi")

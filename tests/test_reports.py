@@ -3,6 +3,7 @@
 import json
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from lossrun.operators import charts, cohorts, features, products, segments
@@ -64,6 +65,16 @@ def test_a_value_on_an_edge_falls_in_the_upper_bin(spark):
     assert constant[1:] == (11, 40.0, 40.05, 31)
 
 
+def test_densities_are_exact_far_out_in_the_tails(spark):
+    amounts = np.array([*range(200), 50_000])
+    claims = build(spark, "claims", [{"claim_amount": amount} for amount in amounts])
+    bandwidth = amounts.std(ddof=1) * len(amounts) ** -0.2
+    distances = (np.linspace(0, 50_000, 200)[:, None] - amounts) / bandwidth
+    expected = np.exp(-(distances**2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
+    found = column(charts.density_curves(claims), "density", "point")
+    np.testing.assert_allclose(found, np.where(expected < 1e-30, 0, expected), rtol=1e-9)
+
+
 def test_constant_columns_have_no_density_and_no_correlation(spark):
     constants = {"customer_income": "0.1", "policy_premium": "987.65"}
     rows = [{"claim_amount": n, "customer_age": 70 - n / 3, **constants} for n in range(150)]

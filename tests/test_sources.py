@@ -13,7 +13,7 @@ from tests.support import assert_same_table, build, column
 HARD_TEXTS = [
     *(None, "", " ", "N/A", "null", "\\N", "007", "  padded\t", "#comment", "\xa0é😀Й"),
     *('"', '""', '"quoted"', 'a,"b",c', ",", "\\", 'end\\"', "\n", "a\r\nb", "a\rb", "tail\r"),
-    "long " * 5000,
+    *("long " * 5000, "a\0b", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}x", "\N{LINE SEPARATOR}"),
 ]
 
 
