@@ -9,7 +9,8 @@ QUERIES_PER_PASS = 16_384
 
 # Matrix products give squared distances to about this share of the squared lengths involved. They
 # only preselect, with this much slack; the distances that are reported come from differences.
-_PRODUCT_ERROR = 2e-14
+# Lengths are taken from a nearby origin, so that the slack stays small in the tightest of clumps.
+_SLACK = 1e-13
 
 
 class BoxTree:
@@ -37,28 +38,32 @@ class BoxTree:
             closest = np.argsort(np.square(centres - centre).sum(axis=1))[:leaves_searched]
             nearby = np.concatenate([leaves[index].points for index in closest])
             if len(nearby) > k:
-                squared = _as_queries(leaf.points, 0) @ _as_targets(nearby)
+                own = (leaf.points - centre).T
+                squared = _squared_distances(own, (nearby - centre).T, _squared_lengths(own))
                 squared.partition(k, axis=1)
-                estimate = np.sqrt(np.maximum(squared[:, k], 0))
-                radii[leaf.members] = np.sqrt(_padded_square(leaf.points, estimate))
+                estimate = squared[:, k].clip(min=0)
+                slack = _SLACK * (estimate + _squared_lengths(own))
+                radii[leaf.members] = np.sqrt(estimate + slack)
         return radii
 
     def candidates(
         self, queries: np.ndarray, radii: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Leaf by leaf, ``(query, point)`` positions that include all pairs within the radius."""
-        squared_radii = _padded_square(queries, np.minimum(radii, 1e100))
-        lifted, by_axis = _as_queries(queries, squared_radii), np.ascontiguousarray(queries.T)
+        limits = np.square(np.minimum(radii, 1e100)) * (1 + _SLACK)
+        by_axis = np.ascontiguousarray(queries.T)
         pending = [(self, np.arange(len(queries)))]
         while pending:
             box, asking = pending.pop()
             gaps = by_axis.take(asking, axis=1)
             gaps -= gaps.clip(box.low[:, None], box.high[:, None])
-            asking = asking[np.einsum("ij,ij->j", gaps, gaps) <= squared_radii[asking]]
+            asking = asking[_squared_lengths(gaps) <= limits[asking]]
             if len(asking) and box.halves:
                 pending.extend((half, asking) for half in box.halves)
             elif len(asking):
-                excess = lifted.take(asking, axis=0) @ _as_targets(box.points)
+                local = by_axis.take(asking, axis=1) - box.low[:, None]
+                less_limit = _squared_lengths(local) * (1 - _SLACK) - limits[asking]
+                excess = _squared_distances(local, (box.points - box.low).T, less_limit)
                 query, point = np.divmod(np.flatnonzero(excess <= 0), len(box.members))
                 yield asking[query], box.members[point]
 
@@ -75,18 +80,12 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
 
-def _squared_lengths(points: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", points, points)
+def _squared_lengths(columns: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", columns, columns)
 
 
-def _padded_square(points: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    return np.square(radii) + _PRODUCT_ERROR * np.square(np.sqrt(_squared_lengths(points)) + radii)
-
-
-def _as_queries(points: np.ndarray, less: np.ndarray | float) -> np.ndarray:
-    """Rows whose product with ``_as_targets`` is the squared distance minus ``less``."""
-    return np.column_stack([points, _squared_lengths(points) - less, np.ones(len(points))])
-
-
-def _as_targets(points: np.ndarray) -> np.ndarray:
-    return np.vstack([-2 * points.T, np.ones(len(points)), _squared_lengths(points)])
+def _squared_distances(left: np.ndarray, right: np.ndarray, left_terms: np.ndarray) -> np.ndarray:
+    """``left_terms - 2 left·right + |right|²`` for all pairs of columns, as one matrix product."""
+    rows = np.vstack([left, left_terms, np.ones(left.shape[1])])
+    columns = np.vstack([-2 * right, np.ones(right.shape[1]), _squared_lengths(right)])
+    return rows.T @ columns

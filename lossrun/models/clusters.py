@@ -5,7 +5,7 @@
 2. Each tile's first point is linked to the closest few others. The connected components of these
    links are nearly the clusters.
 3. A missed link can only run between tiles of different components whose boxes come near each
-   other. The points of those tiles are compared, and the components they connect are merged.
+   other. Mostly their first points prove the link; otherwise all their points are compared.
 """
 
 import math
@@ -53,14 +53,17 @@ def _link_cores(cores: DataFrame, radius: float, cell_points: int | None) -> Dat
     cores, tiles = _lay_on_grid(cores, radius)
     tiles = _link_closest_tiles(tiles, radius, cell_points)
 
-    contested = _contacts(tiles, radius, radius, cell_points).select("id").distinct()
+    link = ["component", "other"]
+    contacts = materialize(_contacts(tiles, radius, radius, cell_points))
+    proven = contacts.where("is_proven").select(*link).distinct()
+    contested = contacts.join(proven, link, "left_anti").select("id").distinct()
     tiles = tiles.join(contested.withColumn("is_contested", F.lit(True)), "id", "left")
     per_tile = {"tile": tiles.select("tile", "component", "is_contested")}
     cores = materialize(lookup(cores, per_tile, spread_by="id").drop("tile"))
 
     frontier = cores.where("is_contested").selectExpr("*", "point AS low", "point AS high")
-    missed = _contacts(frontier, radius, 0.0, cell_points).select("component", "other").distinct()
-    merged = connected_components(missed.toDF("a", "b"))
+    missed = _contacts(frontier, radius, 0.0, cell_points).select(*link)
+    merged = connected_components(proven.union(missed).distinct().toDF("a", "b"))
     return relabel(cores.select("id", "claim_id", "component"), merged, spread_by="id")
 
 
@@ -97,8 +100,9 @@ def _link_closest_tiles(tiles: DataFrame, radius: float, cell_points: int | None
 def _contacts(boxes: DataFrame, radius: float, extent: float, cell_points: int | None) -> DataFrame:
     """``(id, component, other)`` for each box within ``radius`` of a box of another component.
 
-    A box runs from ``low`` to ``high`` and lies within ``extent`` of its ``point``. One side of a
-    contact is enough to find it, so the largest component does not search at all.
+    A box runs from ``low`` to ``high`` and lies within ``extent`` of its ``point``. A contact
+    ``is_proven`` if those two points are near. One side of a contact is enough to find it, so the
+    largest component does not search at all.
     """
     sizes = boxes.groupBy("component").count()
     total, largest = sizes.agg(F.sum("count"), F.max_by("component", "count")).first()
@@ -116,17 +120,19 @@ def _contacts(boxes: DataFrame, radius: float, extent: float, cell_points: int |
 
     def find_contacts(visits: pa.Table) -> pa.Table:
         ids, component = visits["id"].to_numpy(), visits["component"].to_numpy()
-        box, other = _touching(visits, reach_of(visits), radius)
-        return pa.table({"id": ids[box], "component": component[box], "other": other})
+        box, other, proven = _touching(visits, reach_of(visits), radius)
+        contacts = {"id": ids[box], "component": component[box], "other": other}
+        return pa.table({**contacts, "is_proven": proven.astype(bool)})
 
     homes = cells.with_home(boxes.select("id", "component", "point", "low", "high"))
     homes = homes.withColumnRenamed("cell", "home")
     visits = homes.mapInArrow(plan_visits, homes.withColumn("cell", F.col("home")).schema)
-    return cells.group(visits).applyInArrow(find_contacts, "id long, component long, other long")
+    layout = "id long, component long, other long, is_proven boolean"
+    return cells.group(visits).applyInArrow(find_contacts, layout)
 
 
 def _touching(visits: pa.Table, reach: np.ndarray, radius: float) -> np.ndarray:
-    """Within one cell, the distinct ``(row, other component)`` of boxes that come near."""
+    """Within one cell, the distinct ``(row, other component, proven)`` of boxes in contact."""
     points, low, high = (as_matrix(visits[name]) for name in ("point", "low", "high"))
     component = visits["component"].to_numpy()
     residents = np.flatnonzero(visits["home"].to_numpy() == visits["cell"].to_numpy())
@@ -135,10 +141,11 @@ def _touching(visits: pa.Table, reach: np.ndarray, radius: float) -> np.ndarray:
     def contacts_among(one: np.ndarray, another: np.ndarray) -> np.ndarray:
         gap = np.maximum(low[one] - high[another], low[another] - high[one]).clip(min=0)
         pairs = np.array([one, another])[:, distances(gap, 0) <= radius]
-        return np.unique([pairs.ravel(), component[pairs[::-1].ravel()]], axis=1)
+        proven = np.tile(distances(*points[pairs]) <= radius, 2)
+        return np.unique([pairs.ravel(), component[pairs[::-1].ravel()], proven], axis=1)
 
     # Each resident component is searched by itself, so that it is never compared with its own.
-    found = [np.empty((2, 0), np.int64)]
+    found = [np.empty((3, 0), np.int64)]
     for label in np.unique(component[residents]):
         members = residents[component[residents] == label]
         tree = BoxTree(points[members], members)

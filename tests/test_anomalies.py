@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossrun.models import cells, clusters, lof, neighbours
+from lossrun.models.boxes import BoxTree
 from lossrun.operators import anomalies
 from lossrun.sources.tables import read_claims
 from tests import brute_force
@@ -126,6 +127,27 @@ def test_dbscan_clusters_are_exact(request, monkeypatch, table, radius, tile_lin
     np.testing.assert_array_equal(result.cluster_size, sizes)
 
 
+@pytest.mark.parametrize(("gap", "clusters_found"), [(1.79, 1), (1.81, 2)])
+def test_one_near_pair_decides_whether_two_clusters_are_one(spark, gap, clusters_found):
+    """The pair's points are not the first of their tiles, whose boxes are near in both cases."""
+    left = [(0.0, 0.0), (0.1, 0.0), (0.2, 0.0), (1.0, 0.0), (1.1, 1.2)]
+    right = [(3.7, 0.0), (3.6, 0.0), (3.5, 0.0), (1.0 + gap, 0.0)]
+    rows = [(f"CLM{n}", point) for n, point in enumerate(left + right)]
+    claims = spark.createDataFrame(rows, "claim_id string, point struct<x: double, y: double>")
+    found = clusters.cluster_points(neighbours.PointIndex.build(claims, k=3), 1.8, 4)
+    assert found.select("cluster_id").distinct().count() == clusters_found
+
+
+def test_a_very_tight_clump_yields_few_candidates_and_all_true_neighbours():
+    points = 5 + np.random.default_rng(6).random((3000, 3)) * 1e-9
+    tree = BoxTree(points)
+    query, candidate = np.hstack(list(tree.candidates(points, tree.neighbour_radii(20))))
+    assert len(query) < 30 * len(points)
+    nearest = np.argsort(brute_force.pairwise_distances(points), axis=1)[:, :21]
+    wanted = {(row, other) for row, others in enumerate(nearest) for other in others}
+    assert wanted <= set(zip(query, candidate))
+
+
 def test_isolation_forest_agrees_with_an_independent_forest(ledger):
     result = by_id(anomalies.isolation_forest(ledger))
     other = brute_force.isolation_forest(points_of(ledger), seed=1)
