@@ -1,4 +1,7 @@
-"""The tables behind the exploratory charts."""
+"""The tables behind the exploratory charts.
+
+What is broadcast here has one row per column or per bin, whatever the number of claims.
+"""
 
 import math
 from collections.abc import Mapping, Sequence

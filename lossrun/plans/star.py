@@ -146,6 +146,13 @@ def upsert_dimensions(batch: DataFrame, output: OutputFolder) -> DataFrame:
     return union_labelled("dimension", members)
 
 
+def register_views(output: OutputFolder) -> None:
+    """Make the stored star's views queryable by name in this session, without running reports."""
+    star = read_star(output.warehouse(STAR))
+    for name, (build, _) in VIEWS.items():
+        build(star).createOrReplaceTempView(name)
+
+
 def publish_star_analytics(output: OutputFolder) -> DataFrame:
     """Register the views and store the reports of the stored star, with a status row for each.
 

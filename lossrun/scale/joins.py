@@ -54,6 +54,7 @@ def lookup_small(
     if (constant := as_constant(dimension)) is not None:
         return rows.join(F.broadcast(constant), key, "left")
     if rows.isStreaming:
+        # A stream cannot be sampled ahead; its batch size bounds a hot key instead.
         return rows.join(dimension, key, "left")
     return lookup(rows, {key: dimension}, spread_by)
 

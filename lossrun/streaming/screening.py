@@ -25,6 +25,12 @@ SCREENED = "screened_submissions"
 SCORING = "anomaly_scoring"
 SCORES = "scores"
 UNSCORABLE = "unscorable_submissions"
+_WHY_UNSCORABLE = """CASE
+    WHEN claim_date IS NULL THEN 'missing claim_date'
+    WHEN claim_amount IS NULL THEN 'missing claim_amount'
+    WHEN customer_age IS NULL THEN 'unknown customer'
+    WHEN policy_start_date IS NULL THEN 'unknown policy'
+END"""
 
 
 def screen_submissions(
@@ -68,17 +74,11 @@ def score_anomalies(
     scaler = Scaler(settings.claim_count, settings.means, settings.deviations)
     forest = IsolationForest.from_trees(model.read("trees"))
     members = {"customer_id": model.read("customers"), "policy_number": model.read("policies")}
-    cause = (
-        F.when(F.isnull("claim_date"), "missing claim_date")
-        .when(F.isnull("claim_amount"), "missing claim_amount")
-        .when(F.isnull("customer_age"), "unknown customer")
-        .when(F.isnull("policy_start_date"), "unknown policy")
-    )
 
     def score(batch: DataFrame, _batch_id: int) -> None:
         warehouse = output.warehouse(SCORING)
         described = lookup(batch.distinct(), members, spread_by="submission_id", sample_from=batch)
-        checked = materialize(described.withColumn("cause", cause))
+        checked = materialize(described.withColumn("cause", F.expr(_WHY_UNSCORABLE)))
         scores = scaler.with_point(checked.where(F.isnull("cause"))).select(
             "submission_id",
             "claim_id",

@@ -98,6 +98,12 @@ def test_upserts_keep_keys_and_are_repeatable(spark, output, loaded):
     assert_same_table(stored(output).dimensions[CUSTOMER], customers)
 
 
+def test_views_can_be_registered_by_themselves(spark, output, loaded):
+    star.register_views(output)
+    assert column(spark.table("claims_summary"), "customer_age") == [41, 40, 41]
+    assert spark.table("risk_assessment").isEmpty()
+
+
 def test_a_failed_report_is_recorded_beside_the_others(spark, output, loaded, monkeypatch):
     monkeypatch.setitem(star.REPORTS, "star_kpis", (lambda _: 1 / 0, "total_claims_paid"))
     with pytest.raises(ExceptionGroup):
