@@ -43,13 +43,21 @@ def relabel(rows: DataFrame, components: DataFrame, spread_by: str) -> DataFrame
     return joined.withColumn("component", F.coalesce("_wider", "component")).select(*rows.columns)
 
 
-def _label_graph(edges: pa.Table) -> pa.Table:
-    """Hook each edge's higher label onto its lower one and shorten the chains, until all agree."""
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    (a, b), labels = ends.reshape(2, -1), np.arange(len(nodes))
+def label_nodes(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes held by one task, the lowest node that the edges join it to.
+
+    Each edge's higher label is hooked onto its lower one and chains are shortened, until all agree.
+    """
+    labels = np.arange(count)
     while (apart := labels[a] != labels[b]).any():
         a, b = labels[a[apart]], labels[b[apart]]
         np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
         while (labels != (above := labels[labels])).any():
             labels = above
+    return labels
+
+
+def _label_graph(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    labels = label_nodes(*ends.reshape(2, -1), len(nodes))
     return pa.table({"node": nodes, "component": nodes[labels]})

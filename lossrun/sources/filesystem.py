@@ -28,6 +28,13 @@ class SharedPath:
         same_store = (other.scheme, other.netloc) == (self._uri.scheme, self._uri.netloc)
         return same_store and f"{unquote(other.path)}/".startswith(f"{unquote(self._uri.path)}/")
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files of this folder that end in ``old`` the ending ``new``."""
+        for status in self._files.globStatus(self._hadoop_path(self._path, f"*{old}")):
+            name = status.getPath().getName().removesuffix(old) + new
+            if not self._files.rename(status.getPath(), self._hadoop_path(self._path, name)):
+                raise FileExistsError(f"{self._uri.geturl()}/{name}")
+
     def read_json(self) -> Any:
         """The content of this JSON file."""
         stream = self._files.open(self._path)
