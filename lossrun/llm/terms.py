@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from lossrun.llm.arrays import as_lists, expand_words, owners, run_starts, split_words
 
 STEM_LENGTHS = range(3, 9)
-# A text features a term that makes up at least this share of its words.
+# A text features a term that makes up this share of its words, and fully from this many uses on.
 FEATURED_SHARE = 1 / 500
+FULL_USES = 3
 # A marker is featured this many times as often in its class, with at least this log-likelihood
-# ratio. Chance gives about the logarithm of the number of terms.
+# ratio in all, and at least the last one among the texts that earlier markers leave unexplained.
 LEAST_LIFT = 8
-LEAST_EVIDENCE = 8.0
-LEAST_NEW_EVIDENCE = 1.0
+LEAST_EVIDENCE = 4.5
+LEAST_NEW_EVIDENCE = 0.5
 
 
 class TermCounts(NamedTuple):
@@ -31,10 +32,10 @@ class TermCounts(NamedTuple):
     counts: np.ndarray
     words: np.ndarray
 
-    def featured(self) -> tuple[np.ndarray, np.ndarray]:
-        """``(text, term)`` wherever a text features a term."""
-        often = self.counts >= FEATURED_SHARE * self.words[self.texts]
-        return self.texts[often], self.terms[often]
+    def featured(self) -> np.ndarray:
+        """How far, from 0 to 1, the text of each count features its term."""
+        is_dense = self.counts >= FEATURED_SHARE * self.words[self.texts]
+        return is_dense * np.minimum(self.counts / FULL_USES, 1)
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[TermCounts, pa.Array]:
@@ -80,22 +81,22 @@ def choose_markers(
 ) -> list[int]:
     """Up to ``limit`` candidates that mark the class, by their positions.
 
-    Each choice halves the weight of the texts that feature it. The next one thus explains other
+    Each choice halves the weight of the texts that fully feature it. The next one thus explains other
     texts, of a rarer language for example, and not the same ones by their incidental words.
     """
-    texts, terms = counts.featured()
-    others = np.bincount(terms[~in_class[texts]], minlength=len(candidates))
-    texts, terms = texts[in_class[texts]], terms[in_class[texts]]
+    featured, inside = counts.featured(), in_class[counts.texts]
+    others = np.bincount(counts.terms, featured * ~inside, len(candidates))
+    texts, terms, featured = counts.texts[inside], counts.terms[inside], featured[inside]
     weights, outside = in_class.astype(float), np.count_nonzero(~in_class)
 
     def gains() -> np.ndarray:
-        hits = np.bincount(terms, weights[texts], len(candidates))
+        hits = np.bincount(terms, weights[texts] * featured, len(candidates))
         return evidence(hits, others, weights.sum(), outside).round(9)
 
     stems = np.strings.rstrip(np.array(candidates, str), "*")
     chosen, is_open = [], gains() >= LEAST_EVIDENCE
     while len(chosen) < limit and (gain := gains() * is_open).max(initial=0) >= LEAST_NEW_EVIDENCE:
         chosen.append(best := int(gain.argmax()))
-        weights[texts[terms == best]] /= 2
+        weights[texts[terms == best]] /= 1 + featured[terms == best]
         is_open &= ~(np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems))
     return chosen

@@ -136,16 +136,17 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, limit: int) -> tuple[Dat
 
 
 def _candidate_terms(examples: DataFrame, limit: int) -> pa.Array:
-    """The terms with the most evidence for being toxic; stems before words, short before long."""
+    """The terms with the most evidence for being toxic; of equals, the most specific first."""
     [(toxic, clean)] = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").collect()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _bounded(batches):
             counts, vocabulary = count_terms(batch["text"])
-            texts, terms = counts.featured()
-            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
-            hits = np.bincount(terms[is_toxic], minlength=len(vocabulary))
-            others = np.bincount(terms[~is_toxic], minlength=len(vocabulary))
+            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[counts.texts]
+            hits, others = (
+                np.bincount(counts.terms, counts.featured() * side, len(vocabulary)).astype(float)
+                for side in (is_toxic, ~is_toxic)
+            )
             tallies = pa.record_batch({"term": vocabulary, "hits": hits, "others": others})
             yield tallies.filter(hits + others > 0)
 
@@ -154,13 +155,13 @@ def _candidate_terms(examples: DataFrame, limit: int) -> pa.Array:
         return pa.array(evidence(hits.to_numpy(), others.to_numpy(), toxic, clean))
 
     ranked = (
-        examples.mapInArrow(tally, "term string, hits long, others long")
+        examples.mapInArrow(tally, "term string, hits double, others double")
         .where(F.length("term") <= 64)
         .groupBy("term")
-        .agg(F.sum("hits").alias("hits"), F.sum("others").alias("others"))
+        .agg(F.expr("round(sum(hits), 6) AS hits"), F.expr("round(sum(others), 6) AS others"))
         .where("hits > 1")
         .select("term", weigh("hits", "others").alias("evidence"))
-        .orderBy(F.desc("evidence"), ~F.col("term").endswith("*"), F.length("term"), "term")
+        .orderBy(F.desc("evidence"), F.col("term").endswith("*"), -F.length("term"), "term")
     )
     return pa.array([term for term, _ in ranked.limit(limit).collect()], pa.string())
 
