@@ -66,10 +66,12 @@ class NeighbourVote:
         return sizes, sizes * np.append(self.shares, 0)[examples]
 
     def _vote(self, cosines: np.ndarray, sizes: np.ndarray, positives: np.ndarray) -> np.ndarray:
-        """The weighted share of label 1 among the nearest ``k`` voters."""
+        """The log-odds of the weighted share of label 1 among the nearest ``k`` voters."""
         seats = np.clip(self._k - (sizes.cumsum(axis=1) - sizes), 0, sizes)
         weights = seats / (NEAREST_DISTANCE + 1 - cosines)
-        return (weights * positives / sizes.clip(1)).sum(axis=1) / weights.sum(axis=1).clip(1e-300)
+        share = (weights * positives / sizes.clip(1)).sum(axis=1) / weights.sum(axis=1).clip(1e-300)
+        half_a_vote = 0.5 / self._k
+        return np.log((share + half_a_vote) / (1 - share + half_a_vote))
 
 
 def _platt_scaling(votes: np.ndarray, labels: np.ndarray, prior: float) -> np.ndarray:
