@@ -6,6 +6,7 @@ import pytest
 
 from lossrun.cli import available_queries
 from tests.support import write_tables
+from tests.work import recorded_work
 
 QUERIES = available_queries()
 
@@ -30,8 +31,10 @@ def plan_of(rows, capsys) -> str:
         "moving_average_backtest",
     ],
 )
-def test_plans_stay_distributed_and_in_the_jvm(spark, small_tables, capsys, name):
-    plan = plan_of(QUERIES[name](spark, small_tables), capsys)
+def test_plans_stay_distributed_and_in_the_jvm(spark, small_tables, tmp_path, name):
+    with recorded_work(spark, tmp_path / "log") as work:
+        QUERIES[name](spark, small_tables).collect()
+    plan = "\n".join(work.plans)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|percentile", plan)
     unpartitioned_window = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))"
     assert not re.search(unpartitioned_window, plan)
