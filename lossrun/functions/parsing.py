@@ -49,8 +49,14 @@ def clean_text(cell: str) -> str:
 
 def parse_number(cell: str, kind: str = "double") -> str:
     """A decimal numeral, padded or not, as a number. ``NaN``, ``inf`` and ``1d`` are none."""
-    number = f"if(text RLIKE r'{NUMERAL_PATTERN}', try_cast(text AS {kind}), NULL)"
-    return _with_text(trim(cell), number)
+    value = f"try_cast(text AS {kind})"
+    if kind != "double":
+        # An exact cast works out ten to the exponent, however large, so sizes are judged first.
+        value = f"""CASE
+            WHEN abs(try_cast(text AS double)) < 1e-40 THEN cast(0 AS {kind})
+            WHEN abs(try_cast(text AS double)) < 1e40 THEN {value}
+        END"""
+    return _with_text(trim(cell), f"if(text RLIKE r'{NUMERAL_PATTERN}', {value}, NULL)")
 
 
 def parse_currency(cell: str, kind: str = "decimal(18,4)") -> str:
