@@ -34,7 +34,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the publishing rules after each cleaning step and in the ledger."""
     parsed = materialize(parse_raw_claims(spark, data_dir))
-    repaired = cleaning.repair_claims(parsed)
+    repaired = cleaning.repair_claims(parsed, cleaning.find_medians(parsed))
     datasets = {
         "parsed": parsed,
         "repaired": repaired,
