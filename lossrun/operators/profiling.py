@@ -28,6 +28,7 @@ ALLOWED_LABELS = {
     "policy_type": ("Auto", "Home", "Health", "Life"),
 }
 NUMBER_TEXT_COLUMNS = (*NUMBER_COLUMNS, "location_zipcode")
+ID_COLUMNS = ("claim_id", "customer_id")
 OUTLIER_COLUMNS = ("customer_age", "customer_income")
 
 # Distinct values above which a column has high cardinality, and above which it gets statistics.
@@ -55,18 +56,15 @@ def profile_columns(cells: DataFrame) -> DataFrame:
     )
 
 
-def profile_duplicates(raw: DataFrame) -> DataFrame:
-    """How many rows repeat an earlier row, claim id or customer id."""
-    cells = with_expressions(raw, {name: parsing.missing_to_null(name) for name in CLAIM_COLUMNS})
-    identities = {
-        "duplicate_rows": CLAIM_COLUMNS,
-        "duplicate_claim_ids": ["claim_id"],
-        "duplicate_customer_ids": ["customer_id"],
-    }
-    groups = union_labelled(
-        "measure",
-        {name: cells.groupBy(*key).count().select("count") for name, key in identities.items()},
-    )
+def profile_duplicates(raw: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """How many rows repeat an earlier row, claim id or customer id. ``cells`` saves a pass."""
+    cells = count_cells(raw, ID_COLUMNS) if cells is None else cells
+    rows = with_expressions(raw, {name: parsing.missing_to_null(name) for name in CLAIM_COLUMNS})
+    identities = {"duplicate_rows": rows.groupBy(*CLAIM_COLUMNS).count().select("count")}
+    for name in ID_COLUMNS:
+        present = cells.where((F.col("column_name") == name) & (F.col("weight") > 0))
+        identities[f"duplicate_{name}s"] = present.select(F.col("weight").alias("count"))
+    groups = union_labelled("measure", identities)
 
     def total(measure: str, count: Column) -> Column:
         return total_count(F.when(F.col("measure") == measure, count))
@@ -167,11 +165,12 @@ def profile_statistics(cells: DataFrame) -> DataFrame:
 def profile_claims(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """All checks in one long table of ``(check_name, subject, metric, metric_value)``."""
     cells = materialize(count_cells(raw))
-    shape = raw.agg(F.count("*").alias("rows"), F.lit(len(CLAIM_COLUMNS)).alias("columns"))
+    rows = _rows_where(F.col("column_name") == "claim_id")
+    shape = cells.agg(rows.alias("rows"), F.lit(len(CLAIM_COLUMNS)).alias("columns"))
     checks = {
         "shape": lambda: _long_form(shape),
         "profile_columns": lambda: _long_form(profile_columns(cells), "column_name"),
-        "profile_duplicates": lambda: _long_form(profile_duplicates(raw)),
+        "profile_duplicates": lambda: _long_form(profile_duplicates(raw, cells)),
         "profile_dates": lambda: _long_form(profile_dates(raw, as_of)),
         "profile_number_text": lambda: _long_form(profile_number_text(cells), "column_name"),
         "profile_categories": lambda: _long_form(profile_categories(cells), "column_name", "label"),
