@@ -9,18 +9,44 @@ from lossrun.functions.aggregates import total_count
 from lossrun.functions.reshape import union_all, union_labelled
 from lossrun.operators.star import CLAIM_TYPE, CUSTOMER, POLICY, Dimension, Star
 
-# The longest texts, in characters, that the dimensions are declared to hold.
-MAX_NAME_LENGTH = 100
-MAX_REASON_LENGTH = 255
+# The longest texts, in characters, that the star's columns are declared to hold.
+MAX_LENGTHS = {
+    "customer_id": 50,
+    "customer_name": 100,
+    "customer_gender": 20,
+    "policy_number": 50,
+    "policy_type": 50,
+    "city": 100,
+    "state": 10,
+    "zipcode": 20,
+    "agent_id": 50,
+    "agent_name": 100,
+    "claim_reason": 255,
+    "accident_type": 100,
+    "month_name": 20,
+    "day_name": 20,
+    "claim_id": 50,
+    "claim_status": 50,
+}
+# The columns that may not be null, besides all keys and the whole calendar.
+REQUIRED_COLUMNS = (
+    "customer_id",
+    "customer_name",
+    "policy_number",
+    "policy_type",
+    "agent_id",
+    "agent_name",
+    "claim_id",
+)
 
 
 def check_star(star: Star) -> DataFrame:
-    """Violations of the primary keys, foreign keys and text lengths of a loaded star."""
+    """Violations of every declared key, reference, not-null and length rule of a loaded star."""
     fact = star.fact
     dates = star.dates.select(F.col("date_key").alias("claim_date_key"))
-    rules = {
+    key_rules = {
         "claim_key_unique": _surplus(fact, "claim_key"),
-        **_claim_id_rules(fact),
+        "claim_id_unique": _surplus(fact, "claim_id"),
         **{
             f"{dimension.name}_reference": _dangling(fact, dimension.key, rows)
             for dimension, rows in star.dimensions.items()
@@ -28,7 +54,12 @@ def check_star(star: Star) -> DataFrame:
         "date_reference": _dangling(fact, "claim_date_key", dates),
         **_dimension_rules(star.dimensions, star.dates),
     }
-    return union_labelled("rule_name", rules)
+    column_rules = [
+        _column_rules(fact, prefix="fact_"),
+        *map(_column_rules, star.dimensions.values()),
+        _column_rules(star.dates, all_required=True),
+    ]
+    return union_all([union_labelled("rule_name", key_rules), *column_rules])
 
 
 def audit_unchecked_load(star: Star, submissions: DataFrame) -> DataFrame:
@@ -37,22 +68,35 @@ def audit_unchecked_load(star: Star, submissions: DataFrame) -> DataFrame:
     Submissions are matched on business ids. Of the star's own fact only ``claim_id`` is read.
     """
     dates = star.dates.select(F.col("full_date").alias("claim_date"))
+    claim_ids = star.fact.select("claim_id").union(submissions.select("claim_id"))
     rules = {
-        **_claim_id_rules(star.fact.select("claim_id").union(submissions.select("claim_id"))),
+        "claim_id_not_null": _count_if(claim_ids, F.isnull("claim_id")),
+        "claim_id_unique": _surplus(claim_ids, "claim_id"),
         "customer_reference": _dangling(submissions, "customer_id", star.dimensions[CUSTOMER]),
         "policy_reference": _dangling(submissions, "policy_number", star.dimensions[POLICY]),
         "claim_type_reference": _dangling(submissions, "claim_reason", star.dimensions[CLAIM_TYPE]),
         "date_reference": _dangling(submissions, "claim_date", dates),
         **_dimension_rules(star.dimensions, star.dates),
+        "customer_name_length": _count_if(star.dimensions[CUSTOMER], _too_long("customer_name")),
+        "claim_reason_length": _count_if(star.dimensions[CLAIM_TYPE], _too_long("claim_reason")),
     }
     return union_labelled("rule_name", rules)
 
 
-def _claim_id_rules(facts: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "claim_id_not_null": _count_if(facts, F.isnull("claim_id")),
-        "claim_id_unique": _surplus(facts.dropna(subset="claim_id"), "claim_id"),
-    }
+def _column_rules(table: DataFrame, prefix: str = "", all_required: bool = False) -> DataFrame:
+    """All not-null and length rules of one table, in one pass over it."""
+    faults = {}
+    for name in table.columns:
+        if all_required or name in REQUIRED_COLUMNS or name.endswith("_key"):
+            faults[f"{prefix}{name}_not_null"] = F.isnull(name)
+        if name in MAX_LENGTHS:
+            faults[f"{prefix}{name}_length"] = _too_long(name)
+    counts = table.agg(*(F.count_if(fault).alias(rule) for rule, fault in faults.items()))
+    return counts.unpivot([], None, "rule_name", "violations")
+
+
+def _too_long(column: str) -> Column:
+    return F.length(column) > MAX_LENGTHS[column]
 
 
 def _dimension_rules(
@@ -60,12 +104,9 @@ def _dimension_rules(
 ) -> dict[str, DataFrame]:
     keyed = {dimension.key: rows for dimension, rows in dimensions.items()} | {"date_key": dates}
     repeated_keys = union_all(_surplus(rows, key) for key, rows in keyed.items())
-    customers, claim_types = dimensions[CUSTOMER], dimensions[CLAIM_TYPE]
     return {
         "dimension_keys_unique": repeated_keys.agg(F.sum("violations").alias("violations")),
-        "customer_id_unique": _surplus(customers, "customer_id"),
-        "customer_name_length": _count_if(customers, F.length("customer_name") > MAX_NAME_LENGTH),
-        "claim_reason_length": _count_if(claim_types, F.length("claim_reason") > MAX_REASON_LENGTH),
+        "customer_id_unique": _surplus(dimensions[CUSTOMER], "customer_id"),
     }
 
 
@@ -74,7 +115,7 @@ def _count_if(rows: DataFrame, fault: Column) -> DataFrame:
 
 
 def _surplus(rows: DataFrame, column: str) -> DataFrame:
-    return rows.agg((F.count("*") - F.count_distinct(column)).alias("violations"))
+    return rows.agg((F.count(column) - F.count_distinct(column)).alias("violations"))
 
 
 def _dangling(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
