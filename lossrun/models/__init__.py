@@ -1 +1,5 @@
 """Anomaly detectors, the fraud classifier and the forecasting models."""
+
+
+class FitFailed(ArithmeticError):
+    """A model could not be fitted to its data."""

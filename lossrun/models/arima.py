@@ -7,11 +7,14 @@ slowly that the bands would come out far too wide.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from lossrun.models import FitFailed
+
 MOVING_AVERAGE = "Moving_Average"
 MOVING_AVERAGE_DAYS = 7
 
@@ -21,7 +24,8 @@ LAGS = {"ARIMA": (1,), "SARIMA": (1, 7)}
 
 # Coefficients stay inside the unit interval, where the model is stationary and invertible.
 MAX_COEFFICIENT = 0.999
-MAX_STEPS = 50
+# A search that takes more steps than this has failed.
+MAX_STEPS = 200
 # The search ends when a step adds less than this to the log-likelihood.
 TOLERANCE = 0.02
 # How many days before the series began are allowed for.
@@ -46,17 +50,28 @@ class _Explanation(NamedTuple):
 
 
 def forecast(series: np.ndarray, horizon: int, model: str = "SARIMA") -> Forecast:
-    """Forecast with ``model``, or with the next simpler one if the series is too short for it."""
+    """Forecast with ``model``, or with the next simpler one if that cannot be fitted.
+
+    A fit fails if the series is too short, the search does not converge, its equations cannot be
+    solved or its forecast is not finite.
+    """
     if model == MOVING_AVERAGE:
         recent = series[-MOVING_AVERAGE_DAYS:]
         deviation = recent.std(ddof=1) if len(recent) > 1 else 0.0
         return Forecast(model, np.full(horizon, recent.mean()), np.full(horizon, deviation))
+    with suppress(FitFailed, np.linalg.LinAlgError):
+        result = _arima_forecast(series, horizon, model)
+        if np.isfinite([result.mean, result.deviation]).all():
+            return result
+    return forecast(series, horizon, MODELS[MODELS.index(model) - 1])
+
 
+def _arima_forecast(series: np.ndarray, horizon: int, model: str) -> Forecast:
     lags = LAGS[model]
     differencing, start_up = np.full(len(lags), -1.0), sum(lags)
     changes = _apply(series, differencing, lags)[start_up:]
     if not len(changes) or (changes.any() and len(changes) <= 2 * len(lags)):
-        return forecast(series, horizon, MODELS[MODELS.index(model) - 1])
+        raise FitFailed(f"{len(series)} days are too few for {model}")
 
     coefficients = _fit(changes, lags)
     ar, ma = coefficients.reshape(2, -1)
@@ -79,8 +94,10 @@ def _fit(changes: np.ndarray, lags: Sequence[int]) -> np.ndarray:
         return _explain(changes, coefficients, lags).residuals
 
     best, damping, slopes = _first_guess(changes, lags), 1e-3, None
+    if not changes.any():
+        return best
     residuals, nudges = residuals_at(best), 1e-6 * np.eye(len(best))
-    for _ in range(MAX_STEPS if changes.any() else 0):
+    for _ in range(MAX_STEPS):
         error = residuals @ residuals
         if slopes is None:
             slopes = np.array([residuals_at(best + nudge) - residuals for nudge in nudges]) / 1e-6
@@ -95,8 +112,8 @@ def _fit(changes: np.ndarray, lags: Sequence[int]) -> np.ndarray:
             best, residuals, slopes = trial, left_over, None
         damping = max(damping / 4, 1e-6) if gain > 0 else damping * 10
         if abs(gain) < TOLERANCE:
-            break
-    return best
+            return best
+    raise FitFailed(f"no convergence in {MAX_STEPS} steps")
 
 
 def _first_guess(changes: np.ndarray, lags: Sequence[int]) -> np.ndarray:

@@ -162,3 +162,31 @@ def test_reports_agree_with_the_published_forecast(spark, output, small_tables):
     observed = column(forecasts.daily_series(spark, small_tables), "claim_amount")[-120:]
     assert column(chart, "actual", "series_date") == [*map(float, observed), *[None] * 90]
     assert column(chart, "forecast_mean", "series_date") == [None] * 120 + payouts
+
+
+@pytest.mark.parametrize(("failing_from", "served"), [(2, "ARIMA"), (1, arima.MOVING_AVERAGE)])
+@pytest.mark.parametrize("failure", ["unsolvable", "not finite", "unconverged"])
+def test_a_failed_fit_falls_to_the_next_model(monkeypatch, failure, failing_from, served):
+    series, sound_fit = np.random.default_rng(0).poisson(20, 200).astype(float), arima._fit
+    expected = arima.forecast(series, 10, served)
+
+    def fit(changes, lags):
+        if len(lags) < failing_from:
+            return sound_fit(changes, lags)
+        if failure == "unsolvable":
+            raise np.linalg.LinAlgError
+        with monkeypatch.context() as patch:
+            patch.setattr(arima, "TOLERANCE", 0 if failure == "unconverged" else 1)
+            return sound_fit(changes, lags) * np.nan
+
+    monkeypatch.setattr(arima, "_fit", fit)
+    with np.errstate(all="ignore"):
+        result = arima.forecast(series, 10)
+    assert result.model == served and (result.mean == expected.mean).all()
+
+
+def test_the_backtest_names_the_model_that_stood_in(spark, monkeypatch):
+    monkeypatch.setattr(arima, "MAX_STEPS", 0)
+    backtest = forecasting.forecast_backtest(claims_by_day(spark, [n * n % 17 for n in range(90)]))
+    amounts = backtest.where("target = 'claim_amount'")
+    assert column(amounts, "model_used") == [arima.MOVING_AVERAGE] * 3
