@@ -10,6 +10,7 @@ each partition adds up its share of the loss and its derivatives. A start taken
 leaves two or three such passes.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,17 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.models import FitFailed
 from lossrun.models.points import CONTAMINATION, Scaler, as_matrix
 from lossrun.scale.sampling import bounded_sample
 
+log = logging.getLogger(__name__)
+
 LANDMARKS = 192
-WARM_START_ROWS = 4096
+# The sampled claims from which the landmarks and the starting point are taken.
+POOL_SIZE = 4096
 SEED = 42
 
 # Widths of the smoothed corner: narrowing on the sample, then relative to rho on all claims.
 WARM_START_SMOOTHING = (1.0, 0.25, 0.06, 0.015)
 RELATIVE_SMOOTHING = 0.03
-MAX_STEPS = 30
+MAX_STEPS = 200
 TOLERANCE = 1e-3
 
 # Partition sums are added up in this many tasks, so no single place receives all of them.
@@ -37,39 +42,65 @@ REDUCERS = 64
 
 @dataclass(frozen=True)
 class OneClassSvm:
-    """A weighted sum of Gaussian bumps on the landmarks, which is high where claims are normal."""
+    """A weighted sum of Gaussian bumps on the landmarks, which is high where claims are normal.
+
+    ``unexplained_share`` is the part of the kernel, over all claims, that the landmarks cannot
+    express. If it is large, fit with more landmarks from a larger pool.
+    """
 
     landmarks: np.ndarray
     weights: np.ndarray
     gamma: float
+    unexplained_share: float
 
     @classmethod
-    def fit(cls, points: DataFrame, scaler: Scaler, nu: float = CONTAMINATION) -> "OneClassSvm":
-        """Fit on all ``points``, leaving about a share ``nu`` of them outside the boundary."""
+    def fit(
+        cls,
+        points: DataFrame,
+        scaler: Scaler,
+        nu: float = CONTAMINATION,
+        landmark_count: int = LANDMARKS,
+        pool_size: int = POOL_SIZE,
+        max_steps: int = MAX_STEPS,
+    ) -> "OneClassSvm":
+        """Fit on all ``points``, leaving about a share ``nu`` of them outside the boundary.
+
+        Raises ``FitFailed`` if ``max_steps`` are not enough.
+        """
         gamma = 1 / max(scaler.varying_features, 1)
-        drawn = bounded_sample(points, "claim_id", WARM_START_ROWS, scaler.claim_count)
+        drawn = bounded_sample(points, "claim_id", pool_size, scaler.claim_count)
         sample = as_matrix(drawn.select("point").toArrow()["point"])
         if not len(sample):
-            return cls(sample, np.zeros(0), gamma)
+            return cls(sample, np.zeros(0), gamma, 0.0)
 
-        landmarks = _choose_landmarks(sample, gamma)
+        landmarks = _choose_landmarks(sample, gamma, landmark_count)
         gram = _kernel(landmarks, landmarks, gamma)
+        inverse_gram = np.linalg.pinv(gram, hermitian=True)
         sample_kernel = _kernel(sample, landmarks, gamma)
+        explained = 0.0
 
         def on_sample(solution: np.ndarray, smoothing: float) -> np.ndarray:
             return _hinge_sums(sample_kernel, solution, smoothing) / (nu * len(sample))
 
         def on_all(solution: np.ndarray, smoothing: float) -> np.ndarray:
+            nonlocal explained
+
             def of_batch(batch: np.ndarray) -> np.ndarray:
-                return _hinge_sums(_kernel(batch, landmarks, gamma), solution, smoothing)
+                kernel = _kernel(batch, landmarks, gamma)
+                # Only the first pass measures how much of the kernel is explained.
+                measured = 0 if explained else np.vdot(kernel.T @ kernel, inverse_gram)
+                return np.append(_hinge_sums(kernel, solution, smoothing), measured)
 
-            return _sum_over_points(points, of_batch) / (nu * scaler.claim_count)
+            sums = _sum_over_points(points, of_batch) / scaler.claim_count
+            explained += sums[-1]
+            return sums[:-1] / nu
 
         solution = np.zeros(len(landmarks) + 1)
         for smoothing in WARM_START_SMOOTHING:
-            solution = _minimise(on_sample, gram, solution, smoothing)
-        solution = _minimise(on_all, gram, solution, RELATIVE_SMOOTHING * solution[-1])
-        return cls(landmarks, solution[:-1], gamma)
+            solution = _minimise(on_sample, gram, solution, smoothing, max_steps)
+        solution = _minimise(on_all, gram, solution, RELATIVE_SMOOTHING * solution[-1], max_steps)
+        log.info("%d landmarks explain %.1f%% of the kernel", len(landmarks), 100 * explained)
+        return cls(landmarks, solution[:-1], gamma, max(1 - explained, 0.0))
 
     def anomaly_score(self, point: Column | str = "point") -> Column:
         """Higher for points further outside; the boundary is a percentile of this score."""
@@ -96,14 +127,14 @@ def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarr
     return np.exp(exponent, out=exponent)
 
 
-def _choose_landmarks(sample: np.ndarray, gamma: float) -> np.ndarray:
+def _choose_landmarks(sample: np.ndarray, gamma: float, count: int) -> np.ndarray:
     """Randomly pivoted Cholesky: each landmark is drawn where the earlier ones explain least.
 
     That favours the fringe of the data, which is where the boundary runs.
     """
     random = np.random.default_rng(SEED)
-    factors, unexplained, chosen = np.zeros((LANDMARKS, len(sample))), np.ones(len(sample)), []
-    while len(chosen) < LANDMARKS and unexplained.any():
+    factors, unexplained, chosen = np.zeros((count, len(sample))), np.ones(len(sample)), []
+    while len(chosen) < count and unexplained.any():
         pivot = random.choice(len(sample), p=unexplained / unexplained.sum())
         known = factors[: len(chosen)]
         column = np.exp(-gamma * np.square(sample - sample[pivot]).sum(axis=1))
@@ -132,13 +163,14 @@ def _minimise(
     gram: np.ndarray,
     start: np.ndarray,
     smoothing: float,
+    max_steps: int,
 ) -> np.ndarray:
     """Newton's method over the landmark weights and rho; a step that overshoots is shortened."""
     size = len(start)
     penalty = np.pad(gram, (0, 1))
     rho = np.eye(size)[-1]
     solution, step, lowest = start, np.zeros(size), np.inf
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         trial = solution - step
         loss, gradient, hessian = np.split(hinge_sums(trial, smoothing), [1, 1 + size])
         objective = trial @ penalty @ trial / 2 - trial[-1] + loss[0]
@@ -150,8 +182,8 @@ def _minimise(
         curvature = hessian.reshape(size, size) / smoothing + penalty + np.diag(rho)
         step = np.linalg.solve(curvature, gradient)
         if gradient @ step < TOLERANCE * abs(objective):
-            break
-    return solution
+            return solution
+    raise FitFailed(f"the one-class SVM did not converge in {max_steps} steps")
 
 
 def _sum_over_points(points: DataFrame, of_batch: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
