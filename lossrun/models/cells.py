@@ -30,10 +30,11 @@ class Cells:
 
     @classmethod
     def fit(cls, points: DataFrame, point_count: int, cell_points: int | None = None) -> "Cells":
-        """Cut at the medians of a sample of ``(id, point)`` rows.
+        """Cut at the medians of a sample of ``(claim_id, point)`` rows.
 
-        Each pass lets one task per existing cell cut that cell further, so a task never holds more
-        than some 50,000 sampled points and only the cuts are collected.
+        Given ``cell_points``, the cells depend on the rows alone and not on the cluster. Each pass
+        lets one task per existing cell cut that cell further, so a task never holds more than some
+        50,000 sampled points and only the cuts are collected.
         """
         if cell_points is None:
             per_core = point_count / points.sparkSession.sparkContext.defaultParallelism
@@ -43,7 +44,7 @@ class Cells:
         while cells.depth < depth:
             levels = min(LEVELS_PER_PASS, depth - cells.depth)
             share = SAMPLES_PER_CELL * 2 ** (cells.depth + levels) / point_count
-            cells = cells._deepen(points.where(lottery_ticket("id") <= share), levels)
+            cells = cells._deepen(points.where(lottery_ticket("claim_id") <= share), levels)
         return cells
 
     @property
@@ -95,7 +96,8 @@ class Cells:
     def _deepen(self, sample: DataFrame, levels: int) -> "Cells":
         def cut(residents: pa.Table) -> pa.Table:
             root = self.count + residents["cell"][0].as_py()
-            return pa.Table.from_pylist(_median_cuts(as_matrix(residents["point"]), root, levels))
+            sample = as_matrix(residents["point"])
+            return pa.Table.from_pylist(_median_cuts(sample[np.lexsort(sample.T)], root, levels))
 
         homes = self.with_home(sample.select("point"))
         found = self.group(homes).applyInArrow(cut, "node long, axis long, cut double").toArrow()

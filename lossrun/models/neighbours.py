@@ -53,12 +53,11 @@ class PointIndex:
         count = points.count()
         return cls(points, count, Cells.fit(points, count, cell_points))
 
-    def nearest(self, k: int, unless_within: float | None = None, reach: float = 1.0) -> DataFrame:
+    def nearest(self, k: int, unless_within: float | None = None) -> DataFrame:
         """``(id, neighbours)``: up to ``k`` of ``(distance, id)``, closest and lowest id first.
 
         ``unless_within`` limits the search to that distance, and leaves out the points that
-        plainly have ``k`` neighbours within it. With ``reach`` below 1, a point visits only the
-        cells within that share of its radius, which makes the result approximate.
+        plainly have ``k`` neighbours within it.
         """
         cells = self.cells
 
@@ -67,7 +66,7 @@ class PointIndex:
             radii = BoxTree(points).neighbour_radii(k)
             if unless_within is not None:
                 radii = np.where(radii <= unless_within, -math.inf, unless_within)
-            rows, visited = cells.within(points, radii * reach)
+            rows, visited = cells.within(points, radii)
             visits = residents.take(rows).rename_columns({"cell": "home"})
             return visits.append_column("cell", [visited]).append_column("radius", [radii[rows]])
 
@@ -101,14 +100,13 @@ class PointIndex:
         return searched.select(*columns).union(materialize(left_out.select(*columns)))
 
 
-def _answer_visits(visits: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    """For each point that asks this cell, its closest residents within the point's radius."""
-    ids, radii = visits["id"].to_numpy(), visits["radius"].to_numpy()
-    points = as_matrix(visits["point"])
-    is_resident = visits["home"].to_numpy() == visits["cell"].to_numpy()
-    if not is_resident.any():
-        return
-    tree = BoxTree(points[is_resident], np.flatnonzero(is_resident))
+def search_cell(
+    tree: BoxTree, points: np.ndarray, ids: np.ndarray, radii: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Up to ``k`` closest points of ``tree`` for each of the ``points`` whose radius is not negative.
+
+    Yields some askers at a time, ``(position among them, neighbour)`` pairs and their distances.
+    """
     asking = np.flatnonzero(radii >= 0)
     for start in range(0, len(asking), QUERIES_PER_PASS):
         queries = asking[start : start + QUERIES_PER_PASS]
@@ -118,7 +116,18 @@ def _answer_visits(visits: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
             held += len(pairs[0])
             if held > MAX_CANDIDATES:
                 found, held = [_closest(np.hstack(found), queries, points, ids, k)[0]], 0
-        (query, neighbour), distance = _closest(np.hstack(found), queries, points, ids, k)
+        yield queries, *_closest(np.hstack(found), queries, points, ids, k)
+
+
+def _answer_visits(visits: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """For each point that asks this cell, its closest residents within the point's radius."""
+    ids, radii = visits["id"].to_numpy(), visits["radius"].to_numpy()
+    points = as_matrix(visits["point"])
+    is_resident = visits["home"].to_numpy() == visits["cell"].to_numpy()
+    if not is_resident.any():
+        return
+    tree = BoxTree(points[is_resident], np.flatnonzero(is_resident))
+    for queries, (query, neighbour), distance in search_cell(tree, points, ids, radii, k):
         offsets = np.searchsorted(query, np.arange(len(queries) + 1))
         entries = pa.StructArray.from_arrays([distance, ids[neighbour]], ["distance", "id"])
         answers = {"id": ids[queries], "neighbours": pa.ListArray.from_arrays(offsets, entries)}

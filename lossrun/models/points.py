@@ -42,6 +42,12 @@ class Scaler:
         spreads = ", ".join(f"if(min({n}) < max({n}), stddev_pop({n}), 0)" for n in FEATURE_NAMES)
         return cls(*features.selectExpr("count(*)", f"array({means})", f"array({spreads})").first())
 
+    def rounded(self) -> "Scaler":
+        """Without the last digits, which depend on the order in which the claims were added up."""
+        deviations = [float(f"{deviation:.7g}") for deviation in self.deviations]
+        means = [round(mean / (unit or 1), 7) * unit for mean, unit in zip(self.means, deviations)]
+        return Scaler(self.claim_count, means, deviations)
+
     @property
     def varying_features(self) -> int:
         """How many features are not constant."""

@@ -3,19 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.models import dbscan, lof
+from lossrun.models import cell_lof, dbscan, lof
 from lossrun.models.clusters import cluster_points
 from lossrun.models.forest import IsolationForest, grow_trees
 from lossrun.models.neighbours import PointIndex
 from lossrun.models.points import CONTAMINATION, Scaler, anomaly_thresholds
-from lossrun.models.svm import OneClassSvm
+from lossrun.models.svm import LANDMARKS, POOL_SIZE, OneClassSvm
 from lossrun.scale.concurrency import side_by_side
 from lossrun.scale.joins import lookup_small
 from lossrun.sources.scratch import cached, materialize
 
-# In the approximate search a point visits only the cells within this share of its radius.
-APPROXIMATE_REACH = 0.5
-
 
 def standardize_features(claims: DataFrame) -> DataFrame:
     """Each claim's eight z-scores."""
@@ -30,10 +27,15 @@ def isolation_forest(claims: DataFrame, contamination: float = CONTAMINATION) ->
     return _with_flags(scored, contamination, ml_isoforest="anomaly_score")
 
 
-def one_class_svm(claims: DataFrame, nu: float = CONTAMINATION) -> DataFrame:
+def one_class_svm(
+    claims: DataFrame,
+    nu: float = CONTAMINATION,
+    landmark_count: int = LANDMARKS,
+    pool_size: int = POOL_SIZE,
+) -> DataFrame:
     """``decision_value``, negative outside the learnt boundary, and ``ml_ocsvm`` for those."""
     scaler, points = _as_points(claims)
-    machine = OneClassSvm.fit(points, scaler, nu)
+    machine = OneClassSvm.fit(points, scaler, nu, landmark_count, pool_size)
     scored = materialize(points.select("claim_id", machine.anomaly_score().alias("score")))
     # For given weights, the best offset is the one that leaves exactly a share nu outside.
     decision = anomaly_thresholds(scored, nu, boundary="score")["boundary"] - F.col("score")
@@ -46,17 +48,28 @@ def local_outlier_factor(
     claims: DataFrame,
     neighbours: int = lof.NEIGHBOURS,
     contamination: float = CONTAMINATION,
-    reach: float = 1.0,
     cell_points: int | None = None,
 ) -> DataFrame:
     """``k_distance``, ``lof``, and ``ml_lof`` for the claims least dense among their neighbours."""
     _, points = _as_points(claims)
     index = PointIndex.build(points, neighbours, cell_points)
-    with cached(index.nearest(neighbours, reach=reach)) as nearest:
+    with cached(index.nearest(neighbours)) as nearest:
         scored = index.spread(lof.outlier_factors(nearest, index.count), points)
     return _with_flags(scored, contamination, ml_lof="lof")
 
 
+def approximate_outlier_factor(
+    claims: DataFrame,
+    neighbours: int = lof.NEIGHBOURS,
+    contamination: float = CONTAMINATION,
+    cell_points: int = cell_lof.CELL_POINTS,
+) -> DataFrame:
+    """``lof`` and ``ml_lof`` from overlapping cells; the same on any cluster and in every run."""
+    points = Scaler.fit(claims).rounded().with_point(claims).select("claim_id", "point")
+    scored = cell_lof.cell_outlier_factors(points, neighbours, cell_points)
+    return _with_flags(scored, contamination, ml_lof="lof")
+
+
 def dbscan_noise(
     claims: DataFrame,
     radius: float = dbscan.RADIUS,
@@ -91,6 +104,7 @@ def dbscan_clusters(
 def with_model_flags(claims: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """Add the flags of all four models. One scaling and one neighbour search serve them all."""
     scaler, points = _as_points(claims)
+    points = materialize(points)
 
     def search_neighbours() -> tuple[PointIndex, DataFrame]:
         index = PointIndex.build(points, lof.NEIGHBOURS)

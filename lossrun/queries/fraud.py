@@ -1,7 +1,7 @@
 """The anomaly models one by one, the ensemble score and what is built on it.
 
 Each function here scores the ledger afresh. To score once and ask several questions, store the
-scored claims with ``publish_fraud_scores`` and pass them to the operators.
+scored claims with ``publish_fraud_scores`` and pass them to the operators or ``claim_lists``.
 """
 
 from collections.abc import Sequence
@@ -32,10 +32,8 @@ def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_local_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from a search that skips the cells which barely touch a claim's neighbourhood."""
-    claims = read_claims(spark, data_dir)
-    factors = anomalies.local_outlier_factor(claims, reach=anomalies.APPROXIMATE_REACH)
-    return factors.drop("k_distance")
+    """The same from overlapping cells, which needs no joins over the neighbours."""
+    return anomalies.approximate_outlier_factor(read_claims(spark, data_dir))
 
 
 def dbscan_noise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +96,15 @@ def search_claims(
     return dashboard.search_claims(_scored(spark, data_dir), search_texts)
 
 
+def stored_claim_lists(
+    spark: SparkSession, data_dir: str, search_texts: Sequence[str] = DEFAULT_SEARCHES
+) -> DataFrame:
+    """Score the claims once, then read the top risks, the review queue and searches from the store."""
+    output = OutputFolder.fresh(spark, "fraud")
+    reports.publish_fraud_scores(read_claims(spark, data_dir), output)
+    return reports.claim_lists(output, search_texts)
+
+
 def state_risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All business measures per state, including the two that need fraud scores."""
     return measures.business_measures(_scored(spark, data_dir), by=["location_state"])

@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lossrun.models import cells, clusters, lof, neighbours
+from lossrun.models import FitFailed, cells, clusters, lof, neighbours
 from lossrun.models.boxes import BoxTree
+from lossrun.models.points import Scaler
+from lossrun.models.svm import OneClassSvm
 from lossrun.operators import anomalies
 from lossrun.sources.tables import read_claims
 from tests import brute_force
 from tests.support import assert_same_table, build
+from tests.work import recorded_work
 
 
 def by_id(rows):
@@ -86,22 +89,43 @@ def test_local_outlier_factor_with_fewer_claims_than_neighbours(spark, amounts):
 
 
 def test_approximate_factors_of_copies_and_strays(clumps):
-    reach = anomalies.APPROXIMATE_REACH
-    rough = by_id(anomalies.local_outlier_factor(clumps, reach=reach, cell_points=200))
+    rough = by_id(anomalies.approximate_outlier_factor(clumps, cell_points=200))
     _, exact = brute_force.local_outlier_factor(points_of(clumps))
     assert np.isclose(rough.lof, exact, rtol=0.05).mean() >= 0.9
     assert (np.isfinite(rough.lof) & (rough.lof > 0)).all()
 
 
-def test_approximate_factors_stay_close_to_the_exact_ones(spark, medium_tables):
+def test_approximate_factors_stay_close_to_the_exact_ones(spark, medium_tables, tmp_path):
     claims = read_claims(spark, medium_tables)
-    exact = by_id(anomalies.local_outlier_factor(claims))
-    rough = by_id(anomalies.local_outlier_factor(claims, reach=anomalies.APPROXIMATE_REACH))
+    with recorded_work(spark, tmp_path / "exact") as exact_work:
+        exact = by_id(anomalies.local_outlier_factor(claims, cell_points=2000))
+    with recorded_work(spark, tmp_path / "rough") as rough_work:
+        rough = by_id(anomalies.approximate_outlier_factor(claims, cell_points=2000))
+    costs = [sum(stage.bytes_shuffled for stage in work.stages) for work in (rough_work, exact_work)]
+    assert costs[0] < costs[1] / 2
     assert np.isclose(rough.lof, exact.lof, rtol=0.05).mean() >= 0.97
     assert rough.ml_lof[exact.ml_lof == 1].mean() >= 0.92
     assert abs(rough.ml_lof.sum() - exact.ml_lof.sum()) <= 1
 
 
+def test_approximate_factors_do_not_depend_on_the_cluster(spark, medium_tables, monkeypatch):
+    def factors(cores):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        claims = read_claims(session, medium_tables).repartition(cores)
+        return by_id(anomalies.approximate_outlier_factor(claims, cell_points=1000))
+
+    assert factors(1).equals(factors(13))
+
+
+@pytest.mark.parametrize("amounts", [[], [5], [5, 5, 7]])
+def test_approximate_factors_of_very_few_claims_are_exact(spark, amounts):
+    claims = build(spark, "claims", [{"claim_amount": amount} for amount in amounts])
+    rough = by_id(anomalies.approximate_outlier_factor(claims))
+    assert list(rough.lof) == pytest.approx([1] * len(amounts))
+
+
 @pytest.mark.parametrize(("table", "radius"), [("ledger", 1.8), ("clumps", 0.4)])
 def test_dbscan_noise_is_exact(request, table, radius):
     claims = request.getfixturevalue(table)
@@ -202,3 +226,12 @@ def test_cells_stay_balanced_when_a_third_of_the_claims_are_equal(clumps):
     sizes = index.cells.with_home(index.points).groupBy("cell").count().toPandas()["count"]
     assert len(sizes) == 8
     assert max(sizes) < 2 * index.count / 8
+
+
+def test_the_svm_measures_its_landmarks_and_refuses_an_unfinished_fit(ledger):
+    scaler = Scaler.fit(ledger)
+    points = scaler.with_point(ledger)
+    few, many = (OneClassSvm.fit(points, scaler, landmark_count=n, pool_size=5 * n) for n in (8, 192))
+    assert 0 < many.unexplained_share < 0.05 < few.unexplained_share < 1
+    with pytest.raises(FitFailed, match="did not converge"):
+        OneClassSvm.fit(points, scaler, max_steps=1)
