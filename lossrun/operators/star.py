@@ -12,6 +12,7 @@ from lossrun.operators.members import CUSTOMER_ATTRIBUTES, POLICY_ATTRIBUTES, on
 from lossrun.scale.concurrency import side_by_side
 from lossrun.scale.joins import lookup
 from lossrun.scale.ordering import number_and_store, with_row_number
+from lossrun.scale.sampling import balancing_sample
 from lossrun.sources.scratch import materialize
 
 
@@ -122,9 +123,9 @@ def dim_date(claims: DataFrame) -> DataFrame:
     return calendar(claims, F.min(F.least(*days)), F.max(F.greatest(*days)))
 
 
-def with_claim_keys(claims: DataFrame) -> DataFrame:
+def with_claim_keys(claims: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Add ``claim_key``, the claim's position by id as text."""
-    return with_row_number(claims, ["claim_id"], "claim_key")
+    return with_row_number(claims, ["claim_id"], "claim_key", sample)
 
 
 def fact_claims(claims: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -138,7 +139,8 @@ def fact_claims(claims: DataFrame, dimensions: Mapping[Dimension, DataFrame]) ->
     facts = claims.withColumnsRenamed(_STAR_NAMES).withColumns(
         {**identities, "claim_date_key": date_key("claim_date")}
     )
-    keyed = lookup(with_claim_keys(facts), keys, spread_by="claim_id", sample_from=facts)
+    sample = materialize(balancing_sample(facts.select("claim_id", *keys), "claim_id"))
+    keyed = lookup(with_claim_keys(facts, sample), keys, spread_by="claim_id", sample=sample)
     return keyed.select(*FACT_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from lossrun.functions.dates import date_of_key
 from lossrun.operators.star import AGENT, CLAIM_TYPE, CUSTOMER, LOCATION, POLICY, Dimension, Star
 from lossrun.scale.joins import lookup
 from lossrun.scale.ordering import number_and_store, with_running_totals
+from lossrun.scale.sampling import balancing_sample
 from lossrun.schema import MONEY_TOTAL
 from lossrun.sources.scratch import materialize
 
@@ -112,14 +113,17 @@ def agent_profit_rank(star: Star, per_policy: bool = False) -> DataFrame:
 
 def customer_running_claims(star: Star) -> DataFrame:
     """Each customer's claims numbered in time order, with the amount claimed so far."""
+    order = ["claim_date_key", "claim_id"]
+    sample = materialize(balancing_sample(star.fact.select(CUSTOMER.key, *order), "claim_id"))
     running = with_running_totals(
         star.fact,
         CUSTOMER.key,
-        ["claim_date_key", "claim_id"],
+        order,
+        sample,
         claimed=F.zeroifnull("claim_amount"),
         claim_sequence_number=F.lit(1),
     )
-    return _describe(star, running, CUSTOMER).select(
+    return _describe(star, running, CUSTOMER, sample=sample).select(
         "claim_id",
         "customer_id",
         "customer_name",
@@ -194,10 +198,13 @@ def claims_before_policy(star: Star) -> DataFrame:
     )
 
 
-def _describe(star: Star, facts: DataFrame, *dimensions: Dimension) -> DataFrame:
+def _describe(
+    star: Star, facts: DataFrame, *dimensions: Dimension, sample: DataFrame | None = None
+) -> DataFrame:
     """Add the claim date and the attributes of some dimensions to rows of the star's fact."""
     tables = {dimension.key: star.dimensions[dimension] for dimension in dimensions}
-    described = lookup(facts, tables, spread_by="claim_id", sample_from=star.fact)
+    sample = balancing_sample(star.fact, "claim_id") if sample is None else sample
+    described = lookup(facts, tables, spread_by="claim_id", sample=sample)
     return described.withColumn("claim_date", date_of_key("claim_date_key"))
 
 

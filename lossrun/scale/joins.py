@@ -10,16 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.scale.sampling import bounded_sample
-from lossrun.session import shuffle_partitions
-from lossrun.sources.scratch import as_constant
-
-MAX_BROADCAST_BYTES = 32 * 2**20
+from lossrun.scale.bloom import KeyFilter
+from lossrun.scale.sampling import SAMPLES_PER_TASK, balancing_sample
+from lossrun.sources.scratch import as_constant, materialize
 
 # A key is hot when it fills more than a slice, which is half a task's even share of the rows.
-SLICES_PER_PARTITION = 2
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 25
+SAMPLES_PER_SLICE = SAMPLES_PER_TASK // 2
 # Salts are hashed to tasks, so they must be small for several in one task to do no harm.
 SALTS_PER_SLICE = 5
 
@@ -28,15 +24,15 @@ def lookup(
     rows: DataFrame,
     dimensions: Mapping[str, DataFrame],
     spread_by: Column | str,
-    sample_from: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join each dimension on its key column, in which it has one row, or very few, per value.
 
     ``spread_by`` identifies a row. It picks the salt, so a retried task picks the same one.
-    If ``rows`` are costly to compute, pass a cheaper table with the same keys as ``sample_from``.
+    If ``rows`` are costly to compute, pass a ``balancing_sample`` of a table with the same keys.
     """
-    sampled = rows if sample_from is None else sample_from
-    for key, hot_keys in _hot_keys(sampled, list(dimensions), spread_by).items():
+    sample = balancing_sample(rows, spread_by) if sample is None else sample
+    for key, hot_keys in _hot_keys(sample, list(dimensions)).items():
         if not hot_keys:
             rows = rows.join(dimensions[key], key, "left")
             continue
@@ -59,27 +55,28 @@ def lookup_small(
     return lookup(rows, {key: dimension}, spread_by)
 
 
+def lookup_for_batch(
+    batch: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: Column | str
+) -> DataFrame:
+    """``lookup`` for a batch far smaller than the dimensions, of which little is then shuffled."""
+    batch = materialize(batch)
+    needed = {key: KeyFilter(batch.select(key)).possible(rows) for key, rows in dimensions.items()}
+    return lookup(batch, needed, spread_by)
+
+
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that agree with some row of ``keys`` in all of its columns.
 
-    While the keys are few enough to broadcast, the table is scanned but not shuffled.
+    A Bloom filter of the keys thins the table as it is scanned, so that little more than the
+    matching rows is shuffled.
     """
-    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    wanted = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
-    return table.join(wanted, keys.columns, "left_semi")
-
-
-def _hot_keys(
-    rows: DataFrame, keys: list[str], spread_by: Column | str
-) -> dict[str, dict[int, int]]:
-    """Per key column, the hashes of its hot values and their salts; fewer than ``MAX_SLICES``."""
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    hashed = rows.select(
-        F.xxhash64(spread_by).alias("row"), F.array(*map(F.xxhash64, keys)).alias("hashes")
-    )
+    return KeyFilter(keys).possible(table).join(keys, keys.columns, "left_semi")
+
+
+def _hot_keys(sample: DataFrame, keys: list[str]) -> dict[str, dict[int, int]]:
+    """Per key column, the hashes of its hot values and their salts; at most two per task."""
     hot = (
-        bounded_sample(hashed, "row", slices * SAMPLES_PER_SLICE, rows.count())
-        .select(F.posexplode("hashes").alias("position", "hash"))
+        sample.select(F.posexplode(F.array(*map(F.xxhash64, keys))).alias("position", "hash"))
         .groupBy("position", "hash")
         .agg(F.ceil(F.count("*") * SALTS_PER_SLICE / SAMPLES_PER_SLICE).alias("salts"))
         .where(F.col("salts") > SALTS_PER_SLICE)

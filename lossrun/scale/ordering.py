@@ -5,7 +5,8 @@ and then shifted by the totals of the ranges before it. The boundaries are const
 so a retried task puts every row in the same range again. They only decide how evenly the work is
 spread; results do not depend on them.
 
-Sort keys are ascending (negate a number to reverse it) and must tell all rows apart.
+Sort keys are ascending (negate a number to reverse it) and must tell all rows apart. A
+``balancing_sample`` of the rows that is at hand already can be passed as ``sample``.
 """
 
 import json
@@ -17,13 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lossrun.functions.arithmetic import as_column
-from lossrun.scale.sampling import bounded_sample
-from lossrun.session import shuffle_partitions
+from lossrun.scale.sampling import SAMPLES_PER_TASK, balancing_sample
 from lossrun.sources.scratch import materialize
 
-RANGES_PER_PARTITION = 4
-MAX_RANGES = 100_000
-SAMPLES_PER_RANGE = 20
+# Ranges are hashed to tasks, so a task gets four on average.
+SAMPLES_PER_RANGE = SAMPLES_PER_TASK // 4
 
 SortKey = Sequence[Column | str]
 
@@ -40,9 +39,11 @@ def top_ranked(rows: DataFrame, order: SortKey, limit: int, name: str) -> DataFr
     return leaders.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_row_number(rows: DataFrame, order: SortKey, name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, order: SortKey, name: str, sample: DataFrame | None = None
+) -> DataFrame:
     """Number all rows in ``order`` from 1 without gaps, and without storing a copy of them."""
-    ranged = _Ranges(rows, order).assign(rows)
+    ranged = _Ranges(rows, order, sample).assign(rows)
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, _rows_before(ranged) + position).drop("_range")
 
@@ -60,10 +61,10 @@ def number_and_store(rows: DataFrame, order: SortKey, name: str, start_after: in
 
 
 def with_running_totals(
-    rows: DataFrame, group: str, order: SortKey, **measures: Column
+    rows: DataFrame, group: str, order: SortKey, sample: DataFrame | None = None, **measures: Column
 ) -> DataFrame:
     """Add each measure's sum up to and including the row, within groups of any size."""
-    ranges = _Ranges(rows, [group, *order])
+    ranges = _Ranges(rows, [group, *order], sample)
 
     # Only a group that owns a boundary continues in another range. That leaves at most two
     # subtotals per range, few enough to broadcast.
@@ -99,13 +100,12 @@ def _rows_before(ranged: DataFrame) -> Column:
 class _Ranges:
     """Boundaries that cut the sort keys of some rows into ``count`` ranges of similar size."""
 
-    def __init__(self, rows: DataFrame, order: SortKey):
+    def __init__(self, rows: DataFrame, order: SortKey, sample: DataFrame | None):
         self.key = F.struct(*(as_column(part).alias(f"k{i}") for i, part in enumerate(order)))
-        keys = rows.select(self.key.alias("key"))
-        wanted = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
-        sample = bounded_sample(keys, "key", wanted * SAMPLES_PER_RANGE, keys.count())
+        sample = balancing_sample(rows, self.key) if sample is None else sample
+        keys = sample.select(self.key.alias("key"))
         is_boundary = f"(key, i) -> i > 0 AND i % {SAMPLES_PER_RANGE} = 0"
-        chosen = sample.selectExpr(f"to_json(filter(sort_array(collect_list(key)), {is_boundary}))")
+        chosen = keys.selectExpr(f"to_json(filter(sort_array(collect_list(key)), {is_boundary}))")
         [(as_json,)] = chosen.collect()
         self.boundaries = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
         self.count = len(json.loads(as_json)) + 1

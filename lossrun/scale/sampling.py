@@ -2,9 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossrun.session import shuffle_partitions
+
+SAMPLES_PER_TASK = 80
+MAX_BALANCED_TASKS = 25_000
+
 
 def lottery_ticket(*keys: Column | str) -> Column:
     """A number between 0 and 1 that is uniform across keys and fixed for each."""
@@ -24,3 +29,9 @@ def bounded_sample(rows: DataFrame, key: Column | str, size: int, total: int) ->
     """
     ticket = lottery_ticket(key)
     return rows.where(ticket <= winning_share(size, total)).orderBy(ticket).limit(size)
+
+
+def balancing_sample(rows: DataFrame, key: Column | str) -> DataFrame:
+    """A sample that shows how to spread ``rows`` evenly. Store it to share it between steps."""
+    size = SAMPLES_PER_TASK * min(shuffle_partitions(rows.sparkSession), MAX_BALANCED_TASKS)
+    return bounded_sample(rows, key, size, rows.count())

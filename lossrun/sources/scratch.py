@@ -6,12 +6,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Tables of up to this many rows may become constants of a plan.
+# Tables of up to this many rows, none of them larger than this, may become constants of a plan.
 MAX_CONSTANT_ROWS = 10_000
+MAX_CONSTANT_ROW_BYTES = 8192
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,10 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def as_constant(rows: DataFrame) -> DataFrame | None:
-    """``rows`` as a constant table, which costs no job to read, or None if they are too many."""
-    head = rows.limit(MAX_CONSTANT_ROWS + 1).toArrow()
-    is_small = len(head) <= MAX_CONSTANT_ROWS
-    return rows.sparkSession.createDataFrame(head, rows.schema) if is_small else None
+    """``rows`` as a constant table, which costs no job to read, or None if they are too large."""
+    row = F.struct("*").cast(rows.schema.toNullable())
+    if_small = F.when(F.octet_length(F.to_json(row)) <= MAX_CONSTANT_ROW_BYTES, row)
+    [head] = rows.limit(MAX_CONSTANT_ROWS + 1).select(if_small).toArrow().columns
+    if len(head) > MAX_CONSTANT_ROWS or head.null_count:
+        return None
+    return rows.sparkSession.createDataFrame(pa.table(head.flatten(), rows.columns), rows.schema)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lossrun.scale import joins
+from lossrun.scale.bloom import KeyFilter
 from lossrun.scale.components import connected_components
 from lossrun.scale.concurrency import side_by_side
 from lossrun.scale.ordering import number_and_store, with_row_number, with_running_totals
@@ -15,6 +16,7 @@ from lossrun.scale.quantiles import quantile_brackets, quantiles
 from lossrun.scale.sampling import bounded_sample
 from lossrun.sources import scratch
 from tests.support import assert_same_table, column
+from tests.work import recorded_work
 
 
 @pytest.fixture
@@ -76,11 +78,28 @@ def test_lookup_spreads_a_hot_key(spark, skewed, fixed_shuffles, hot_key):
 def test_joins_give_the_same_rows_beyond_their_broadcast_limits(spark, skewed, monkeypatch):
     dimension = spark.range(600).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     small = joins.lookup_small(skewed, "key", dimension, spread_by="id")
-    few = joins.matching(skewed, dimension.select("key"))
     monkeypatch.setattr(scratch, "MAX_CONSTANT_ROWS", 10)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     assert_same_table(joins.lookup_small(skewed, "key", dimension, spread_by="id"), small)
-    assert_same_table(joins.matching(skewed, dimension.select("key")), few)
+
+
+def test_a_few_very_long_rows_are_not_made_a_constant(spark):
+    assert scratch.as_constant(spark.range(3).select(F.repeat(F.lit("x"), 100))).count() == 3
+    assert scratch.as_constant(spark.range(3).select(F.repeat(F.lit("x"), 100_000))) is None
+
+
+def test_matching_shuffles_little_more_than_the_matches(spark, fixed_shuffles, tmp_path):
+    table, keys = spark.range(2_000_000), spark.range(0, 4_000_000, 100)
+    with recorded_work(spark, tmp_path / "log") as work:
+        assert_same_table(joins.matching(table, keys), spark.range(0, 2_000_000, 100))
+    assert sum(stage.rows_shuffled for stage in work.stages) < 101_000
+
+
+@pytest.mark.parametrize("words", [1, 64, 2**21])
+def test_a_key_filter_of_any_size_loses_no_match(spark, skewed, words):
+    wanted = KeyFilter(spark.range(200).select(F.col("id").cast("int").alias("key")), words)
+    possible, impossible = wanted.possible(skewed), wanted.impossible(skewed)
+    assert impossible.where("key < 200").isEmpty()
+    assert possible.count() + impossible.count() == 12_000
 
 
 @pytest.mark.parametrize("constant_rows", [10_000, 2])
