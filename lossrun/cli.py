@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lossrun import queries
 from lossrun.functions.dates import DEFAULT_AS_OF
+from lossrun.operators import measures
 from lossrun.operators.star import FACT_TABLE
-from lossrun.plans import batch, star
+from lossrun.plans import batch, reports, star
 from lossrun.session import build_session
 from lossrun.sources.files import FORMATS
 from lossrun.sources.outputs import OutputFolder
@@ -69,6 +70,19 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return OutputFolder(spark, options.output).write(options.name, result, options.format)
 
 
+def _run_lists(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lists = reports.claim_lists(OutputFolder(spark, options.output), options.search)
+    wanted = lists.where("startswith(list_name, 'search')") if options.search else lists
+    return wanted.orderBy("list_rank", "list_name")
+
+
+def _run_drill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    ids = [(kind, each) for kind in ("customer", "agent") for each in getattr(options, kind)]
+    chosen = spark.createDataFrame(ids, "entity_kind string, entity_id string")
+    scored = OutputFolder(spark, options.output).read(reports.SCORED_CLAIMS)
+    return measures.drill_through(scored, chosen).orderBy("entity_kind", "entity_id", "period")
+
+
 def _register_in_star(
     feed: DataFrame, ledger: DataFrame, output: OutputFolder, every: str | None
 ) -> StreamingQuery:
@@ -127,6 +141,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--format", choices=FORMATS, default="parquet", help="format of the answer")
     query.set_defaults(run=_run_query)
 
-    for command in (full, refresh, query):
+    lists = commands.add_parser("claims", help="list or search the claims that a batch has scored")
+    lists.add_argument("--search", nargs="+", default=[], help="parts of names or claim ids")
+    lists.set_defaults(run=_run_lists)
+
+    drill = commands.add_parser("drill", help="measure chosen customers and agents month by month")
+    drill.add_argument("--customer", nargs="+", default=[], help="customer ids")
+    drill.add_argument("--agent", nargs="+", default=[], help="agent ids")
+    drill.set_defaults(run=_run_drill)
+
+    for reader in (lists, drill):
+        reader.add_argument("output", help="folder with the results of a batch or refresh")
+
+    for command in (full, refresh, query, lists, drill):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser

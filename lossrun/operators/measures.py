@@ -23,12 +23,21 @@ from lossrun.functions.dates import month_label, month_number
 from lossrun.functions.reshape import and_all, melt
 from lossrun.operators.features import with_risk_score
 from lossrun.operators.members import current_policies
+from lossrun.scale.bloom import KeyFilter
 from lossrun.scale.joins import lookup
 from lossrun.schema import ALL
 from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import materialize
 
 CUBE_SLICERS = ("policy_type", "location_state", "period")
+# The slicers of the claims page and of the customer page; the last needs segmented claims.
+PAGE_SLICERS = (
+    "claim_status",
+    "claim_reason",
+    "accident_type",
+    "customer_gender",
+    "customer_segment",
+)
 _MEASURED_COLUMNS = (
     "customer_id",
     "policy_number",
@@ -57,13 +66,34 @@ def business_measures(
     Fraud-scored claims also give ``high_risk_customers`` and ``average_fraud_risk_score``.
     """
     selected = with_current_policy_terms(claims)
-    if where is not None:
-        selected = selected.where(where)
-    selected = _store_measured_columns(selected, by)
-    members = (
-        rows.distinct().groupBy(*by).agg(*sums) for rows, sums in _member_counts(selected, by)
-    )
-    return _combine([_loss_totals(selected, by), *members], by)
+    return _measure(selected if where is None else selected.where(where), by)
+
+
+def slicer_measures(claims: DataFrame, slicers: Sequence[str] = PAGE_SLICERS) -> DataFrame:
+    """All measures for each ``slice``, that is each value, of each ``slicer`` on its own."""
+    slices = melt("slicer", "slice", {name: F.col(name).cast("string") for name in slicers})
+    return _measure(with_current_policy_terms(claims).select("*", slices), ["slicer", "slice"])
+
+
+def drill_through(claims: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All measures of the ``chosen`` customers and agents, for each ``period``: month and overall.
+
+    ``chosen`` has the columns of ``entities``. An id without claims gives no rows.
+    """
+    entity = F.struct("entity_kind", "entity_id").alias("entity")
+    wanted, terms = materialize(chosen.select(entity).distinct()), ["policy_premium"]
+    likely = KeyFilter(wanted).possible(claims.select("*", entities()).select("*", entity))
+    marks = {"entity": wanted.withColumn("is_chosen", F.lit(True))}
+    theirs = materialize(lookup(likely, marks, spread_by="claim_id").where("is_chosen"))
+    policies = current_policies(KeyFilter(theirs.select("policy_number")).possible(claims), terms)
+    priced = lookup(theirs.drop(*terms), {"policy_number": policies}, spread_by="claim_id")
+    dated = priced.withColumn("period", and_all(F.date_format("claim_date", "yyyy-MM")))
+    return _measure(dated, ["entity_kind", "entity_id", "period"])
+
+
+def entities() -> Column:
+    """Two rows of ``(entity_kind, entity_id)`` per claim: its ``customer`` and its ``agent``."""
+    return melt("entity_kind", "entity_id", {"customer": "customer_id", "agent": "agent_id"})
 
 
 def measure_cube(claims: DataFrame) -> DataFrame:
@@ -133,11 +163,10 @@ def premium_growth(claims: DataFrame) -> DataFrame:
 
 def risk_profile(claims: DataFrame) -> DataFrame:
     """The monthly claim history and risk of every customer and agent."""
-    entities = melt("entity_kind", "entity_id", {"customer": "customer_id", "agent": "agent_id"})
     return (
         with_risk_score(claims)
         .withColumn("claim_month", F.date_format("claim_date", "yyyy-MM"))
-        .select("*", entities)
+        .select("*", entities())
         .groupBy("entity_kind", "entity_id", "claim_month")
         .agg(
             F.count("*").alias("total_claims"),
@@ -153,6 +182,12 @@ def risk_profile(claims: DataFrame) -> DataFrame:
     )
 
 
+def _measure(claims: DataFrame, by: Sequence[str]) -> DataFrame:
+    stored = _store_measured_columns(claims, by)
+    members = (rows.distinct().groupBy(*by).agg(*sums) for rows, sums in _member_counts(stored, by))
+    return _combine([_loss_totals(stored, by), *members], by)
+
+
 def _store_measured_columns(claims: DataFrame, by: Sequence[str]) -> DataFrame:
     needed = {*by, *_MEASURED_COLUMNS}
     return materialize(claims.select(*(name for name in claims.columns if name in needed)))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrun.operators import dashboard, measures, products
+from lossrun.functions.risk import HIGH_RISK_SCORE
+from lossrun.operators import dashboard, features, measures, products, segments
 from lossrun.plans import reports
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.tables import read_claims
@@ -69,3 +70,17 @@ def premium_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly claim history and risk of every customer and agent."""
     return measures.risk_profile(read_claims(spark, data_dir))
+
+
+def slicer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All business measures by status, reason, accident type, gender and customer segment."""
+    claims = read_claims(spark, data_dir)
+    customers = segments.segment_customers(claims, details=())
+    return measures.slicer_measures(segments.attach_segments(claims, customers))
+
+
+def high_risk_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims, premium and loss ratio, month by month, of everyone behind a high-risk claim."""
+    claims = read_claims(spark, data_dir)
+    risky = features.with_risk_score(claims).where(f"risk_score >= {HIGH_RISK_SCORE}")
+    return measures.drill_through(claims, risky.select(measures.entities()))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from lossrun import cli
 from lossrun.cli import available_queries
 from lossrun.models import classifier
 from lossrun.operators import dashboard, fraud, measures
@@ -161,3 +162,23 @@ def test_classifier_without_both_classes_to_learn_from(spark, output, history, e
     rows = [{"claim_date": "2022-12-31", "fraud_flag": flag} for flag in history]
     scores = reports.publish_classifier(build(spark, "claims", [*rows, {}]), output)
     assert column(scores, "predicted_probability") == [expected]
+
+
+def test_lists_are_read_from_stored_scores_without_a_model(output, scored, monkeypatch, capsys):
+    output.write(reports.SCORED_CLAIMS, scored)
+    monkeypatch.delattr(fraud, "with_model_flags")
+    lists = reports.claim_lists(output, ["ör", "nobody"]).orderBy("list_rank").collect()
+
+    def listed(name):
+        return [row.claim_id for row in lists if row.list_name == name]
+
+    votes = dict(zip(IDS, VOTES))
+    assert listed("top risk") == IDS[16:] + IDS[:16]
+    assert listed("review queue") == [claim for claim in BY_SCORE if votes[claim][2]]
+    assert listed("search: ör") == [claim for claim in BY_SCORE if votes[claim][3]]
+    assert listed("search: nobody") == []
+
+    cli.main(["claims", output.root, "--search", "clm0007"])
+    assert capsys.readouterr().out.count("CLM00") == 1
+    cli.main(["drill", output.root, "--customer", "C01"])
+    assert capsys.readouterr().out.count("C01") == 3
