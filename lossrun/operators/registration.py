@@ -16,7 +16,7 @@ from lossrun.operators.star import (
     calendar,
     largest_key,
 )
-from lossrun.scale.joins import lookup, lookup_small, matching
+from lossrun.scale.joins import lookup_for_batch, lookup_small, matching
 from lossrun.scale.ordering import first_per_key, number_and_store
 from lossrun.schema import MONEY, SUBMISSION_SCHEMA
 from lossrun.sources.scratch import materialize
@@ -45,7 +45,7 @@ def check_submissions(submissions: DataFrame, star: Star) -> tuple[DataFrame, Da
         .when(F.isnull(CUSTOMER.key), "unknown customer")
         .when(F.isnull(POLICY.key), "unknown policy")
     )
-    keyed = lookup(submissions.distinct(), known, "submission_id", sample_from=submissions)
+    keyed = lookup_for_batch(submissions.distinct(), known, spread_by="submission_id")
     checked = materialize(keyed.withColumn("cause", cause))
     valid = checked.where(F.isnull("cause")).withColumns(
         {
@@ -70,12 +70,6 @@ def not_yet_in(submissions: DataFrame, claims: DataFrame) -> DataFrame:
     return submissions.join(known, "claim_id", "left_anti")
 
 
-def assign_claim_keys(submissions: DataFrame, star: Star) -> DataFrame:
-    """Of one submission per claim, those new to the star, with the next keys in arrival order."""
-    new = not_yet_in(submissions, star.fact)
-    return number_and_store(new, ARRIVAL_ORDER, "claim_key", largest_key(star.fact, "claim_key"))
-
-
 def unseen_claim_types(registered: DataFrame, claim_types: DataFrame) -> DataFrame:
     """Dimension rows for reasons that are new, keyed in the order of their first registration."""
     reasons = registered.groupBy("claim_reason").agg(F.min("claim_key").alias("first_use"))

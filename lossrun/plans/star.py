@@ -22,9 +22,9 @@ from lossrun.operators.star import (
     dim_date,
     dimension_changes,
     fact_claims,
-    largest_key,
 )
 from lossrun.scale.concurrency import side_by_side
+from lossrun.scale.ordering import number_and_store
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.scratch import materialize
 from lossrun.sources.warehouse import Warehouse
@@ -94,19 +94,27 @@ def register_claims(submissions: DataFrame, output: OutputFolder) -> DataFrame:
     warehouse = output.warehouse(STAR)
     star = read_star(warehouse)
     valid, rejected = registration.check_submissions(submissions, star)
-    last_key = largest_key(star.fact, "claim_key")
+    last_key = warehouse.highest(FACT_TABLE, "claim_key")
 
     def append_valid() -> None:
-        registered = registration.assign_claim_keys(registration.earliest_per_claim(valid), star)
+        registered = assign_claim_keys(registration.earliest_per_claim(valid), warehouse)
         facts = registration.pending_facts(registered, extend_dimensions(registered, warehouse))
         warehouse.append(FACT_TABLE, with_claim_year(facts))
 
-    record_rejected = partial(warehouse.upsert, REJECTED_SUBMISSIONS, rejected, ["submission_id"])
-    side_by_side(output.spark, {"valid": append_valid, "rejected": record_rejected})
+    set_aside = partial(warehouse.append_missing, REJECTED_SUBMISSIONS, rejected, ["submission_id"])
+    side_by_side(output.spark, {"valid": append_valid, "rejected": set_aside})
     warehouse.commit()
     return warehouse.read(FACT_TABLE).where(F.col("claim_key") > last_key).select(*FACT_COLUMNS)
 
 
+def assign_claim_keys(submissions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Of one submission per claim, those new to the star, with the next keys in arrival order."""
+    known = warehouse.read_matching(FACT_TABLE, submissions, ["claim_id"])
+    new = submissions.join(known, "claim_id", "left_anti")
+    last_key = warehouse.highest(FACT_TABLE, "claim_key")
+    return number_and_store(new, registration.ARRIVAL_ORDER, "claim_key", last_key)
+
+
 def extend_dimensions(registered: DataFrame, warehouse: Warehouse) -> Star:
     """Add the reasons and dates that registered claims need, and return the star with them."""
 

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -22,6 +24,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def holds(self, uri: str) -> bool:
         """Whether ``uri`` is this path or lies below it."""
         other = urlsplit(uri)
@@ -53,3 +59,11 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._uri.geturl())
+
+
+def last_number(numbered: Callable[[int], SharedPath]) -> int:
+    """The last of some files that count up from 1, or 0. Bisection spares listing them all."""
+    beyond = 1
+    while numbered(beyond).exists():
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda number: not numbered(number).exists())

@@ -7,19 +7,24 @@ One job writes to a warehouse at a time.
 """
 
 import uuid
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lossrun.functions.reshape import union_all
+from lossrun.scale.joins import matching
 from lossrun.scale.ordering import first_per_key
-from lossrun.sources.filesystem import SharedPath
+from lossrun.sources.filesystem import SharedPath, last_number
 
-# A stream adds a folder of changes per batch. Past this many they are folded into one.
+# A stream adds a folder per batch. Past this many, the latest ones of similar size are merged.
 MAX_CHANGE_FOLDERS = 16
+# A table is rewritten once its upserts take up this share of the rest, in bytes.
+MAX_CHANGE_SHARE = 0.5
+
+Filter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -33,7 +38,7 @@ class _Table:
     upserted: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     upserts: int = 0
-    folded_appends: int = 0
+    highest: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -42,31 +47,45 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.version = self._latest_version()
+        self.version = last_number(self._version_file)
         listing = self._version_file(self.version).read_json() if self.version else {}
         self._tables = {name: _Table(**entry) for name, entry in listing.items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, keep: Filter = lambda rows: rows) -> DataFrame:
+        """The current rows of a table.
+
+        ``keep`` thins the stored rows before their changes are applied, which spares a shuffle of
+        all of them. It must decide by the columns by which the table is upserted.
+        """
         if name not in self:
             raise LookupError(f"no table {name} has been committed under {self.root}")
         table = self._tables[name]
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan([table.loaded], schema)
-        if table.appended:
-            rows = rows.unionByName(self._scan(table.appended, schema))
+        columns = StructType.fromJson(table.schema).names
+        rows = keep(self._added_rows(table, [table.loaded, *table.appended]))
         if table.upserted:
-            changes = self._latest_changes(table)
-            current = changes.where("NOT _removed").select(*schema.names)
+            changes = self._latest_changes(table, table.upserted, keep)
+            current = changes.where("NOT _removed").select(*columns)
             rows = rows.join(changes, table.key, "left_anti").unionByName(current)
-        return rows.select(*schema.names)
+        return rows.select(*columns)
+
+    def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share their ``key`` with one of ``rows``, which have their columns.
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows with the columns of ``like`` while it has not been written yet."""
-        return self.read(name) if name in self else like.limit(0)
+        There are none while the table has not been written yet.
+        """
+        if name not in self:
+            return rows.limit(0)
+        return self.read(name, lambda stored: matching(stored, rows.select(*key)))
+
+    def highest(self, name: str, key: str) -> int:
+        """The last surrogate key in use, or 0. It is looked up once and then kept in the commits."""
+        table = self._tables[name]
+        if key not in table.highest:
+            table.highest[key] = self.read(name).agg(F.max(key)).first()[0] or 0
+        return table.highest[key]
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
@@ -79,12 +98,11 @@ class Warehouse:
             self.replace(name, rows)
             return
         table = self._tables[name]
-        table.appended.append(self._write(name, _in_layout(rows, table)))
-        recent = table.appended[table.folded_appends :]
-        if len(recent) > MAX_CHANGE_FOLDERS:
-            folded = self._write(name, self._scan(recent, StructType.fromJson(table.schema)))
-            table.appended[table.folded_appends :] = [folded]
-            table.folded_appends += 1
+        self._add(name, _in_layout(rows, table), table.appended, self._added_rows, table.partition_by)
+
+    def append_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append those of ``rows`` whose ``key`` is new, so that a replay adds nothing."""
+        self.append(name, rows.join(self.read_matching(name, rows, key), list(key), "left_anti"))
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None
@@ -107,9 +125,9 @@ class Warehouse:
             changes = changes.unionByName(removals, allowMissingColumns=True)
             changes = first_per_key(changes, key, ["_removed"])
         stamped = changes.withColumn("_upsert", F.lit(table.upserts).cast("long"))
-        table.upserted.append(self._write(name, stamped))
-        if len(table.upserted) > MAX_CHANGE_FOLDERS:
-            table.upserted = [self._write(name, self._latest_changes(table))]
+        self._add(name, stamped, table.upserted, self._latest_changes, partition_by=())
+        if self._size(table.upserted) > MAX_CHANGE_SHARE * self._size([table.loaded, *table.appended]):
+            self.compact(name)
 
     def clear(self) -> None:
         """Start from no tables; the next commit lists only what is written from here on."""
@@ -117,7 +135,9 @@ class Warehouse:
 
     def compact(self, name: str) -> None:
         """Rewrite a table with its changes applied, so that reading it is a plain scan again."""
-        self.replace(name, self.read(name), self._tables[name].partition_by)
+        table = self._tables[name]
+        self.replace(name, self.read(name).hint("rebalance"), table.partition_by)
+        self._tables[name].highest = table.highest
 
     def folders(self) -> list[str]:
         """The folders under ``root`` that the tables consist of. All others are superseded."""
@@ -135,27 +155,48 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by))
         return folder
 
+    def _add(
+        self,
+        name: str,
+        rows: DataFrame,
+        folders: list[str],
+        read: Callable[[_Table, Sequence[str]], DataFrame],
+        partition_by: Sequence[str],
+    ) -> None:
+        """Add a folder. Older ones join a merge only if no larger than the newer ones together."""
+        table = self._tables[name]
+        folders.append(self._write(name, rows, partition_by))
+        for key, highest in table.highest.items():
+            added = read(table, folders[-1:]).agg(F.max(key)).first()[0]
+            table.highest[key] = max(highest, added or 0)
+        if len(folders) > MAX_CHANGE_FOLDERS:
+            sizes, first = [self._size([folder]) for folder in folders], len(folders) // 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            merged = read(table, folders[first:]).hint("rebalance")
+            folders[first:] = [self._write(name, merged, partition_by)]
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(SharedPath(self.spark, f"{self.root}/{folder}").size() for folder in folders)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
 
-    def _latest_changes(self, table: _Table) -> DataFrame:
+    def _added_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        """Spark finds partitions under one root at a time, so such folders are scanned singly."""
+        scans = [[folder] for folder in folders] if table.partition_by else [folders]
+        return union_all(self._scan(each, StructType.fromJson(table.schema)) for each in scans)
+
+    def _latest_changes(
+        self, table: _Table, folders: Sequence[str], keep: Filter = lambda rows: rows
+    ) -> DataFrame:
         schema = StructType.fromJson(table.schema).add("_removed", "boolean").add("_upsert", "long")
-        changes = self._scan(table.upserted, schema)
-        if len(table.upserted) == 1:
-            return changes
-        return first_per_key(changes, table.key, [F.desc("_upsert")])
+        changes = keep(self._scan(folders, schema))
+        return first_per_key(changes, table.key, [F.desc("_upsert")]) if folders[1:] else changes
 
     def _version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version}.json")
 
-    def _latest_version(self) -> int:
-        """Versions count up from 1, so bisection finds the last without listing them all."""
-        beyond = 1
-        while self._version_file(beyond).exists():
-            beyond *= 2
-        versions = range(1, beyond)
-        return bisect_left(versions, True, key=lambda v: not self._version_file(v).exists())
-
 
 def _in_layout(rows: DataFrame, table: _Table) -> DataFrame:
     columns = StructType.fromJson(table.schema)

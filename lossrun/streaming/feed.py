@@ -2,7 +2,9 @@
 
 The feed redelivers rows, resends claims and delivers weeks out of order, and no claim may be lost
 for lateness. A watermark would drop such rows, so what has been seen is kept in a stored table
-instead. Each batch commits its changes at once, and replaying it changes nothing.
+instead. Each batch commits its changes at once, and replaying it changes nothing. Stored
+tables are scanned through a Bloom filter of the batch's keys, so what a batch shuffles and writes
+follows its own size and not the history.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lossrun.operators.registration import ARRIVAL_ORDER
-from lossrun.scale.joins import matching
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.warehouse import Warehouse
 
@@ -24,12 +25,12 @@ def start(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def earlier_than_stored(submissions: DataFrame, stored: DataFrame) -> DataFrame:
+def earlier_than_stored(submissions: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     """Of one submission per claim, those that are new or were received before the stored one.
 
     ``replaced`` holds the stored row that a submission displaces, and is null for a new claim.
     """
-    rivals = matching(stored, submissions.select("claim_id"))
+    rivals = warehouse.read_matching(table, submissions, ["claim_id"])
     compared = submissions.join(
         rivals.select("claim_id", F.struct("*").alias("replaced")), "claim_id", "left"
     )

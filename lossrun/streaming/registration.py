@@ -9,6 +9,7 @@ from lossrun.operators.star import FACT_TABLE
 from lossrun.plans.star import (
     REJECTED_SUBMISSIONS,
     STAR,
+    assign_claim_keys,
     extend_dimensions,
     read_star,
     with_claim_year,
@@ -32,15 +33,13 @@ def register_claims(
 
     def register(batch: DataFrame, _batch_id: int) -> None:
         warehouse = output.warehouse(STAR)
-        star = read_star(warehouse)
-        valid, rejected = registration.check_submissions(batch, star)
+        valid, rejected = registration.check_submissions(batch, read_star(warehouse))
         no_key_yet = F.lit(None).cast("long")
         firsts = registration.earliest_per_claim(valid).withColumn("claim_key", no_key_yet)
-        stored = warehouse.read_or_empty(REGISTRATIONS, like=firsts)
-        changes = materialize(earlier_than_stored(firsts, stored))
+        changes = materialize(earlier_than_stored(firsts, warehouse, REGISTRATIONS))
 
         changes = changes.withColumn("claim_key", F.col("replaced.claim_key")).drop("replaced")
-        new = registration.assign_claim_keys(changes.where("claim_key IS NULL"), star)
+        new = assign_claim_keys(changes.where("claim_key IS NULL"), warehouse)
         corrected = changes.where("claim_key IS NOT NULL")
 
         def write_facts() -> None:
@@ -51,7 +50,9 @@ def register_claims(
         writes = {
             "facts": write_facts,
             "origins": lambda: record(warehouse, REGISTRATIONS, new, corrected),
-            "rejected": lambda: warehouse.upsert(REJECTED_SUBMISSIONS, rejected, ["submission_id"]),
+            "rejected": lambda: warehouse.append_missing(
+                REJECTED_SUBMISSIONS, rejected, ["submission_id"]
+            ),
         }
         side_by_side(output.spark, writes)
         warehouse.commit()

@@ -13,7 +13,7 @@ from lossrun.models.points import Scaler, anomaly_thresholds
 from lossrun.operators.cleaning import find_medians, parse_claims, repair_claims
 from lossrun.operators.members import current_policies, on_last_claim
 from lossrun.scale.concurrency import side_by_side
-from lossrun.scale.joins import lookup
+from lossrun.scale.joins import lookup_for_batch
 from lossrun.schema import CLAIM_SCHEMA, SUBMISSION_SCHEMA
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.scratch import materialize
@@ -77,7 +77,7 @@ def score_anomalies(
 
     def score(batch: DataFrame, _batch_id: int) -> None:
         warehouse = output.warehouse(SCORING)
-        described = lookup(batch.distinct(), members, spread_by="submission_id", sample_from=batch)
+        described = lookup_for_batch(batch.distinct(), members, spread_by="submission_id")
         checked = materialize(described.withColumn("cause", F.expr(_WHY_UNSCORABLE)))
         scores = scaler.with_point(checked.where(F.isnull("cause"))).select(
             "submission_id",
@@ -90,8 +90,8 @@ def score_anomalies(
         flagged = scores.withColumn("ml_isoforest", is_anomaly.cast("int"))
         set_aside = checked.dropna(subset="cause").select(*SUBMISSION_SCHEMA.names, "cause")
         writes = {
-            "scores": lambda: warehouse.upsert(SCORES, flagged, ["submission_id"]),
-            "set aside": lambda: warehouse.upsert(UNSCORABLE, set_aside, ["submission_id"]),
+            "scores": lambda: warehouse.append_missing(SCORES, flagged, ["submission_id"]),
+            "set aside": lambda: warehouse.append_missing(UNSCORABLE, set_aside, ["submission_id"]),
         }
         side_by_side(output.spark, writes)
         warehouse.commit()

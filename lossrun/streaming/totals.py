@@ -1,8 +1,8 @@
 """Stored aggregates that follow the claim feed: daily series, same-day alerts, customer totals.
 
 Each claim counts with its earliest submission. When that is delivered late it can move the claim
-to another day or customer, so a batch recomputes both the groups that claims enter and the groups
-that they leave. Only those groups are written.
+to another day or customer, so a batch is turned into *moves*: a claim enters a group with the sign 1
+and leaves one with -1. Totals are the stored ones plus the moves, and only touched groups are written.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lossrun.functions.aggregates import total_money
+from lossrun.functions.aggregates import total_count, total_money
 from lossrun.functions.risk import CLAIM_BEFORE_POLICY
 from lossrun.operators.members import current_policies
 from lossrun.operators.registration import earliest_per_claim, not_yet_in
 from lossrun.operators.star_reports import same_day_aggregates
-from lossrun.scale.joins import lookup, matching
+from lossrun.scale.joins import lookup_for_batch, matching
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.scratch import materialize
+from lossrun.sources.warehouse import Warehouse
 from lossrun.streaming.feed import earlier_than_stored, record, start
 
 DAILY_SERIES = "live_daily_series"
@@ -27,6 +28,8 @@ CUSTOMER_TOTALS = "customer_totals"
 
 # Beside each aggregate lies the earliest submission of every claim that it counts.
 COUNTED_CLAIMS = "counted_claims"
+# The moves of all batches. Being only appended to, they can be read by group without a shuffle.
+MOVES = "moves"
 
 
 def track_daily_series(
@@ -41,14 +44,21 @@ def track_daily_series(
 
     def admit(batch: DataFrame) -> DataFrame:
         firsts = earliest_per_claim(batch.dropna(subset=["claim_id", "claim_date"]))
-        return lookup(firsts, policies, spread_by="submission_id", sample_from=batch)
+        return lookup_for_batch(firsts, policies, spread_by="submission_id")
 
-    def summarise(claims: DataFrame, _days: DataFrame) -> DataFrame:
-        return claims.groupBy("claim_date").agg(
-            F.count("*").alias("claim_volume"),
+    def summarise(moves: DataFrame, warehouse: Warehouse) -> DataFrame:
+        changes = moves.groupBy("claim_date").agg(
+            total_count("sign").alias("claim_volume"),
+            total_money(F.expr("sign * claim_amount")).alias("claim_amount"),
+            total_count(F.expr(f"if({CLAIM_BEFORE_POLICY}, sign, 0)")).alias("fraud_cases"),
+        )
+        before = warehouse.read_matching(DAILY_SERIES, changes, ["claim_date"])
+        after = before.unionByName(changes).groupBy("claim_date").agg(
+            total_count("claim_volume").alias("claim_volume"),
             total_money("claim_amount").alias("claim_amount"),
-            F.count_if(F.expr(CLAIM_BEFORE_POLICY)).alias("fraud_cases"),
+            total_count("fraud_cases").alias("fraud_cases"),
         )
+        return after.where("claim_volume > 0")
 
     return _maintain(feed, output, DAILY_SERIES, ["claim_date"], admit, summarise, every)
 
@@ -59,48 +69,62 @@ def track_same_day_alerts(
     """Keep an alert for each customer and day on which a streamed claim is not the only one."""
     key = ["customer_id", "claim_date"]
 
-    def summarise(claims: DataFrame, days: DataFrame) -> DataFrame:
-        columns = [*key, "claim_id", "claim_amount"]
-        streamed = claims.select(*columns, F.lit(True).alias("is_streamed"))
+    def summarise(moves: DataFrame, warehouse: Warehouse) -> DataFrame:
+        # An alert lists all its claims, so it is made anew from them.
+        days, columns = moves.select(*key).distinct(), [*key, "claim_id", "claim_amount"]
+        streamed = _counted_in(days, warehouse).select(*columns, F.lit(True).alias("is_streamed"))
         pool = streamed.union(matching(ledger, days).select(*columns, F.lit(False)))
         count, *details = same_day_aggregates()
         streamed_count = F.count_if("is_streamed").alias("streamed_claims")
         totals = pool.groupBy(*key).agg(count, streamed_count, *details)
         return totals.where("claims_filed_on_day > 1 AND streamed_claims > 0")
 
-    return _maintain(feed, output, SAME_DAY_ALERTS, key, _new_to(ledger), summarise, every)
+    logged = ["claim_id", "claim_amount"]
+    return _maintain(feed, output, SAME_DAY_ALERTS, key, _new_to(ledger), summarise, every, logged)
 
 
 def track_customer_totals(
     feed: DataFrame, ledger: DataFrame, output: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep each customer's claim count, amount and latest claim date, starting from the ledger."""
+    key = ["customer_id"]
 
-    def per_customer(claims: DataFrame, are_streamed: bool) -> DataFrame:
-        return claims.groupBy("customer_id").agg(
-            F.count("*").alias("frequency"),
-            F.count_if(F.lit(are_streamed)).alias("streamed_claims"),
-            total_money("claim_amount").alias("monetary"),
-            F.max("claim_date").alias("latest_claim_date"),
+    def per_customer(moves: DataFrame, are_streamed: bool) -> DataFrame:
+        return moves.groupBy(*key).agg(
+            total_count("sign").alias("frequency"),
+            total_count(F.col("sign") * int(are_streamed)).alias("streamed_claims"),
+            total_money(F.expr("sign * claim_amount")).alias("monetary"),
+            F.expr("max(claim_date) FILTER (WHERE sign > 0) AS latest_claim_date"),
         )
 
-    warehouse = output.warehouse(CUSTOMER_TOTALS)
-    if CUSTOMER_TOTALS not in warehouse:
-        warehouse.replace("ledger_totals", per_customer(ledger, are_streamed=False))
-        warehouse.replace(CUSTOMER_TOTALS, warehouse.read("ledger_totals"))
-        warehouse.commit()
-
-    def summarise(claims: DataFrame, customers: DataFrame) -> DataFrame:
-        before = matching(warehouse.read("ledger_totals"), customers)
-        return before.union(per_customer(claims, are_streamed=True)).groupBy("customer_id").agg(
-            F.sum("frequency").alias("frequency"),
-            F.sum("streamed_claims").alias("streamed_claims"),
+    initial = output.warehouse(CUSTOMER_TOTALS)
+    if CUSTOMER_TOTALS not in initial:
+        initial.replace("ledger_totals", per_customer(ledger.withColumn("sign", F.lit(1)), False))
+        initial.replace(CUSTOMER_TOTALS, initial.read("ledger_totals"))
+        initial.commit()
+
+    def summarise(moves: DataFrame, warehouse: Warehouse) -> DataFrame:
+        changes = per_customer(moves, are_streamed=True)
+        before = warehouse.read_matching(CUSTOMER_TOTALS, changes, key)
+        # A latest date cannot be taken back. Where a claim left, it is looked up again.
+        bereft = moves.where("sign < 0").select(*key).distinct()
+        if not bereft.isEmpty():
+            streamed = _counted_in(bereft, warehouse).select(*key, "claim_date")
+            earlier = warehouse.read_matching("ledger_totals", bereft, key)
+            dates = streamed.union(earlier.select(*key, "latest_claim_date"))
+            latest = bereft.join(dates.groupBy(*key).agg(F.max("claim_date").alias("day")), key, "left")
+            before = before.join(latest.withColumn("is_bereft", F.lit(True)), key, "left")
+            before = before.withColumn("latest_claim_date", F.expr("if(is_bereft, day, latest_claim_date)"))
+        after = changes.union(before.select(changes.columns)).groupBy(*key).agg(
+            total_count("frequency").alias("frequency"),
+            total_count("streamed_claims").alias("streamed_claims"),
             total_money("monetary").alias("monetary"),
             F.max("latest_claim_date").alias("latest_claim_date"),
         )
+        return after.where("frequency > 0")
 
-    key = ["customer_id"]
-    return _maintain(feed, output, CUSTOMER_TOTALS, key, _new_to(ledger), summarise, every)
+    logged = ["claim_date"]
+    return _maintain(feed, output, CUSTOMER_TOTALS, key, _new_to(ledger), summarise, every, logged)
 
 
 def current(output: OutputFolder, aggregate: str) -> DataFrame:
@@ -116,33 +140,42 @@ def _new_to(ledger: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return admit
 
 
+def _counted_in(groups: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The counted claims of some groups: the sum of all moves into and out of them."""
+    moves = matching(warehouse.read(MOVES), groups)
+    claims = moves.groupBy(*moves.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return claims.where("sign > 0")
+
+
 def _maintain(
     feed: DataFrame,
     output: OutputFolder,
     aggregate: str,
     key: Sequence[str],
     admit: Callable[[DataFrame], DataFrame],
-    summarise: Callable[[DataFrame, DataFrame], DataFrame],
+    summarise: Callable[[DataFrame, Warehouse], DataFrame],
     every: str | None,
+    logged: Sequence[str] = (),
 ) -> StreamingQuery:
     """Run the job that keeps one aggregate current.
 
-    ``admit`` reduces a batch to one countable submission per claim. ``summarise`` is given all
-    counted claims of the touched groups, and those groups' keys, and returns their new rows.
+    ``admit`` reduces a batch to one countable submission per claim. ``summarise`` is given the
+    batch's moves and returns the new rows of their groups; a group without one is removed. If it needs
+    earlier moves too, ``logged`` names the columns to keep of them, besides the key.
     """
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         warehouse = output.warehouse(aggregate)
         admitted = materialize(admit(batch.drop("claim_reason")))
-        counted = warehouse.read_or_empty(COUNTED_CLAIMS, like=admitted)
-        changes = materialize(earlier_than_stored(admitted, counted))
+        changes = materialize(earlier_than_stored(admitted, warehouse, COUNTED_CLAIMS))
         new, corrected = changes.where("replaced IS NULL"), changes.where("replaced IS NOT NULL")
         record(warehouse, COUNTED_CLAIMS, new.drop("replaced"), corrected)
 
-        left = corrected.select(*(f"replaced.{name}" for name in key))
-        touched = changes.select(*key).union(left).distinct()
-        rows = summarise(matching(warehouse.read(COUNTED_CLAIMS), touched), touched)
-        warehouse.upsert(aggregate, rows, key, stale=left)
+        left = corrected.select("replaced.*").withColumn("sign", F.lit(-1))
+        moves = changes.drop("replaced").withColumn("sign", F.lit(1)).unionByName(left)
+        if logged:
+            warehouse.append(MOVES, moves.groupBy(*key, *logged).agg(F.sum("sign").alias("sign")))
+        warehouse.upsert(aggregate, summarise(moves, warehouse), key, stale=left)
         warehouse.commit()
 
     return start(feed.writeStream.foreachBatch(refresh), output, aggregate, every)

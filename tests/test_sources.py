@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from lossrun.schema import RAW_CLAIM_SCHEMA
@@ -89,7 +90,9 @@ def test_writes_are_invisible_until_committed(spark, output):
     assert dict(output.warehouse("store").read("table").collect()) == {"a": 1}
 
 
-def test_changes_are_folded_and_compacted_without_loss(spark, output, monkeypatch):
+@pytest.mark.parametrize("change_share", [0.5, 100])
+def test_changes_are_folded_and_compacted_without_loss(spark, output, monkeypatch, change_share):
+    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_SHARE", change_share)
     monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 2)
     stale = pairs(spark, a=0, b=0, d=0)
     changes = [
@@ -113,6 +116,31 @@ def test_changes_are_folded_and_compacted_without_loss(spark, output, monkeypatc
     assert len({Path(file).parent for file in store.read("table").inputFiles()}) == 1
 
 
+@pytest.mark.parametrize("method", ["upsert", "append_missing"])
+def test_rows_written_grow_in_step_with_the_rows_added(spark, output, monkeypatch, method):
+    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_FOLDERS", 6)
+    store, written = output.warehouse("store"), []
+    for batch in range(48):
+        rows = spark.range(1000 * batch, 1000 * (batch + 1), numPartitions=1)
+        getattr(store, method)("table", rows.selectExpr("id", "xxhash64(id) AS value"), ["id"])
+        files = Path(store.root).glob("table/*/*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files) / (1000 * (batch + 1)))
+        assert len(store.folders()) <= 7
+    assert store.read("table").count() == 48_000
+    assert max(written) < 5
+
+
+def test_the_highest_key_is_kept_up_without_reading_the_table_again(spark, output, monkeypatch):
+    store = output.warehouse("store")
+    store.replace("table", pairs(spark, a=7))
+    assert store.highest("table", "value") == 7
+    store.append("table", pairs(spark, b=9))
+    store.compact("table")
+    store.commit()
+    monkeypatch.delattr(warehouse_module.Warehouse, "read")
+    assert output.warehouse("store").highest("table", "value") == 9
+
+
 def test_the_second_of_two_writers_is_refused(output):
     first, second = output.warehouse("store"), output.warehouse("store")
     first.commit()

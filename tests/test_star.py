@@ -6,6 +6,7 @@ from lossrun.operators.star_audit import check_star
 from lossrun.plans import star
 from lossrun.sources.warehouse import Warehouse
 from tests.support import assert_same_table, build, column
+from tests.work import recorded_work
 
 LEDGER = [
     {"claim_id": "CLM99", "customer_id": "C1", "policy_number": "P1", "customer_age": 41},
@@ -37,7 +38,56 @@ def test_members_take_their_last_claim_in_text_order(loaded):
     stray = loaded.fact.limit(1).withColumns(bad_keys)
     broken = Star(loaded.fact.union(stray), loaded.dimensions, loaded.dates)
     rules = ["claim_key_unique", "claim_id_unique", "agent_reference", "date_reference"]
-    assert violations(broken) == dict.fromkeys(rules, 1)
+    assert violations(broken) == dict.fromkeys([*rules, "fact_claim_date_key_not_null"], 1)
+
+
+def with_values(tables, value_for):
+    """The star with each column replaced by ``value_for(name, type)`` where that gives one."""
+
+    def changed(rows):
+        values = {name: value_for(name, kind) for name, kind in rows.dtypes}
+        return rows.withColumns({name: new for name, new in values.items() if new is not None})
+
+    dimensions = {dimension: changed(rows) for dimension, rows in tables.dimensions.items()}
+    return Star(changed(tables.fact), dimensions, changed(tables.dates))
+
+
+@pytest.mark.parametrize("excess", [0, 1])
+def test_every_declared_length_is_checked(loaded, excess):
+    columns_by_limit = {
+        10: "state",
+        20: "customer_gender zipcode month_name day_name",
+        50: "customer_id policy_number policy_type agent_id claim_id claim_status",
+        100: "customer_name city agent_name accident_type",
+        255: "claim_reason",
+    }
+    texts = {
+        name: F.lit("é" * (limit + excess))
+        for limit, names in columns_by_limit.items()
+        for name in names.split()
+    }
+    broken = violations(with_values(loaded, lambda name, _: texts.get(name)))
+    too_long = {rule.removeprefix("fact_") for rule in broken if rule.endswith("_length")}
+    assert too_long == {f"{name}_length" for name in texts if excess}
+
+
+def test_every_required_column_is_checked(loaded):
+    keys = [f"{name}_key" for name in ("customer", "policy", "location", "agent", "claim_type")]
+    required = [*keys, *loaded.dates.columns, "customer_id", "customer_name", "policy_number"]
+    required += ["policy_type", "agent_id", "agent_name"]
+    required += [f"fact_{name}" for name in ("claim_key", "claim_id", "claim_date_key", *keys)]
+    broken = violations(with_values(loaded, lambda _, kind: F.lit(None).cast(kind)))
+    assert {rule for rule in broken if "null" in rule} == {f"{name}_not_null" for name in required}
+    assert (broken["fact_claim_id_not_null"], broken["customer_name_not_null"]) == (3, 2)
+
+
+def test_a_year_filter_skips_appended_facts_of_other_years(spark, output, loaded, tmp_path):
+    days = ["2024-05-05"] * 2 + ["2023-05-05"] * 30
+    star.register_claims(build(spark, "new_claims", [{"claim_date": day} for day in days]), output)
+    fact = stored(output).fact
+    with recorded_work(spark, tmp_path / "log") as work:
+        assert len(fact.where("claim_year = 2024").collect()) == 3
+    assert sum(stage.rows_read for stage in work.stages) == 3
 
 
 def test_a_stopped_load_leaves_the_earlier_star(spark, output, loaded, monkeypatch):

@@ -1,19 +1,24 @@
 """The streaming jobs, fed in several batches and restarted after a crash in mid-batch."""
 
+from collections import Counter
 from pathlib import Path
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lossrun.cli import STREAMS
 from lossrun.operators.anomalies import isolation_forest
 from lossrun.operators.star_audit import check_star
 from lossrun.plans import star
 from lossrun.queries import streams_sql
+from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.tables import read_claims, stream_table, table_path
 from lossrun.sources.warehouse import Warehouse
 from lossrun.streaming import registration, screening, totals
 from tests.support import assert_same_table, build, build_table, column, run_sql
+from tests.work import recorded_work
 
 
 class Feed:
@@ -135,3 +140,57 @@ def test_each_submission_is_scored_once(spark, output, awkward_tables, run_with_
     expected = run_sql(streams_sql.STREAM_ANOMALY_SCORES_WITHOUT_MODEL, awkward_tables)
     assert_same_table(scores.select(expected.column_names), expected)
     assert all(0 < score < 1 for score in column(scores, "anomaly_score"))
+
+
+def test_totals_are_taken_back_when_a_claim_moves(spark, output, feed):
+    ledger = build(spark, "claims", [{}])
+    earlier = [{"claim_id": name, "customer_id": "C2", "claim_date": "2023-02-02"} for name in "NM"]
+    later = [{"claim_id": "N", "claim_date": "2025-05-05"}, {"claim_id": "M", "customer_id": "gone"}]
+    rows = build_table("new_claims", [*earlier, *later, {"claim_date": "2024-04-04"}])
+    for delivery in (rows[2:], rows[:2]):
+        feed.deliver(delivery)
+        totals.track_customer_totals(feed.stream, ledger, output).awaitTermination()
+    customers = sorted(totals.current(output, totals.CUSTOMER_TOTALS).collect())
+    expected = [("C1", 2, 1, 500, "2024-04-04"), ("C2", 2, 2, 200, "2023-02-02")]
+    assert [(*row[:-1], str(row[-1])) for row in customers] == expected
+
+
+def test_screening_survives_extreme_exponents(spark, output, tmp_path):
+    feed, cells = Feed(spark, tmp_path / "feed", "raw_claims"), ["1e2147483647", "1e-999999999", "0e50"]
+    feed.deliver(build_table("raw_claims", [{"claim_amount": cell} for cell in cells]))
+    screening.screen_submissions(feed.stream, build(spark, "claims", [{}]), output).awaitTermination()
+    assert column(screening.screened_submissions(output), "claim_amount") == [400, 0, 0]
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path):
+    """Each of 40 batches is half one customer's, and one of its claims corrects the batch before."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    ledger, feed = build(session, "claims", [{}] * 2000), Feed(session, tmp_path / "feed")
+    for batch in range(40):
+        day = {"claim_date": f"2024-{1 + batch // 20:02}-{1 + batch % 20:02}"}
+        numbers = range(50 * batch + 1, 50 * batch + 51)
+        rows = [
+            {"submission_id": n, "claim_id": f"N{n}", "customer_id": f"C{n % 2 or n}", **day}
+            for n in numbers
+        ]
+        rows[0]["claim_id"] = f"N{50 * batch - 1}"
+        feed.deliver(build_table("new_claims", rows))
+
+    with recorded_work(session, tmp_path / "log") as work:
+        running = {
+            name: start(feed.stream, ledger, OutputFolder(session, str(tmp_path / name)), None)
+            for name, (table, start) in STREAMS.items()
+            if table == "new_claims"
+        }
+        for query in running.values():
+            query.awaitTermination()
+    for name, query in running.items():
+        moved = Counter()
+        for stage in work.stages:
+            if stage.properties.get("sql.streaming.queryId") == query.id:
+                batch = int(stage.properties["streaming.sql.batchId"])
+                moved[batch] += stage.rows_shuffled + stage.rows_written
+        early, late = (median(moved[batch] for batch in range(n, n + 7)) for n in (3, 33))
+        assert 0 < late <= 1.1 * early < 2000, name
