@@ -1,7 +1,7 @@
 """The two end-to-end jobs: the full batch from raw claims, and the refresh from uploaded sheets.
 
 Every stage reads what earlier stages stored and replaces its own outputs, so a stopped run can
-always be started again. Given the same ``run_id``, it also skips the stages that had finished.
+always be started again. Given the same ``run_id`` and input, it skips the stages that had finished.
 """
 
 from collections.abc import Sequence
@@ -44,7 +44,7 @@ def full_batch_run(
         [star_schema, features_and_segments, products, cohorts, backtest, forecast],
         [fraud_scores, charts, star_analytics],
     ]
-    run_stages(plan, output, run_id)
+    run_stages(plan, output, run_id, inputs=[raw, as_of])
 
     fact = star.read_star(output.warehouse(star.STAR)).fact
     keys = fact.select("claim_id", "claim_key", "customer_key")
@@ -88,7 +88,7 @@ def upload_refresh(
         [features_and_segments, products, cohorts, forecast],
         [fraud_scores, star_schema],
     ]
-    run_stages(plan, output, run_id)
+    run_stages(plan, output, run_id, inputs=[uploads, upload_rows, as_of])
 
     refused = output.read(intake.REFUSED_UPLOADS).agg(F.count("*")).scalar()
     accepted = uploads.agg(F.count("*")).scalar() - refused

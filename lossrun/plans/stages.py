@@ -5,8 +5,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from lossrun.scale.concurrency import side_by_side
-from lossrun.sources.filesystem import SharedPath
+from lossrun.sources.filesystem import SharedPath, last_number
 from lossrun.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -24,17 +27,30 @@ class StageFailed(RuntimeError):
 
 
 def run_stages(
-    plan: Sequence[Sequence[Stage]], output: OutputFolder, run_id: str | None = None
+    plan: Sequence[Sequence[Stage]],
+    output: OutputFolder,
+    run_id: str | None = None,
+    inputs: Sequence[object] = (),
 ) -> None:
     """Run groups of independent stages in turn, then verify that all their tables exist.
 
-    After a failure no further stage is started. Each finished stage leaves a marker, and a run
-    with the same ``run_id`` skips it; any other run does everything afresh.
+    After a failure no further stage is started. Each finished stage leaves a marker. Those stages are
+    skipped only by the folder's very next run, and only if it has the same ``run_id`` and the same
+    ``inputs``: tables, compared by content, and settings. Any other run does everything afresh.
     """
     run_id = run_id or uuid.uuid4().hex
+    identity = {"run_id": run_id, "inputs": [_fingerprint(each) for each in inputs]}
+
+    def record(number: int, name: str = "_started") -> SharedPath:
+        return SharedPath(output.spark, output.path(f"_runs/{number}/{name}.json"))
+
+    number = last_number(record)
+    if not number or record(number, "_finished").exists() or record(number).read_json() != identity:
+        number += 1
+        record(number).create_json(identity)
 
     def run(stage: Stage) -> Sequence[str]:
-        marker = SharedPath(output.spark, output.path(f"_runs/{run_id}/{stage.__name__}.json"))
+        marker = record(number, stage.__name__)
         if marker.exists():
             log.info("run %s: %s had finished already", run_id, stage.__name__)
             return marker.read_json()
@@ -50,3 +66,11 @@ def run_stages(
     for group in plan:
         written |= side_by_side(output.spark, {stage: partial(run, stage) for stage in group})
     output.require(table for tables in written.values() for table in tables)
+    record(number, "_finished").create_json(identity)
+
+
+def _fingerprint(source: object) -> str:
+    if not isinstance(source, DataFrame):
+        return repr(source)
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    return "{} rows, checksum {}".format(*source.agg(F.count("*"), F.sum(row_hash)).first())

@@ -1,10 +1,12 @@
+from contextlib import suppress
+
 import pytest
 
 from lossrun import cli
 from lossrun.plans import batch, intake, reports
 from lossrun.plans.stages import StageFailed, run_stages
 from lossrun.queries import batch_sql, portfolio_sql
-from lossrun.sources.tables import read_raw_claims
+from lossrun.sources.tables import read_raw_claims, read_table
 from tests.support import assert_same_table, build, column, run_sql
 
 
@@ -30,6 +32,39 @@ def test_a_stopped_run_resumes_and_completes(spark, output, awkward_tables, monk
     assert len(output.read(reports.SCORED_CLAIMS).columns) == 45
 
 
+def test_a_stopped_refresh_resumes_and_completes(spark, output, awkward_tables, monkeypatch):
+    tables = [read_table(spark, awkward_tables, name) for name in ("uploads", "upload_rows")]
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="clean"):
+        patch.setattr(intake, "publish_clean_claims", lambda *_: 1 / 0)
+        batch.upload_refresh(*tables, output, run_id="nightly")
+    monkeypatch.setattr(intake, "publish_uploads", lambda *_: pytest.fail("conformed twice"))
+    result = batch.upload_refresh(*tables, output, run_id="nightly")
+    assert_same_table(result, run_sql(batch_sql.UPLOAD_REFRESH, awkward_tables))
+
+
+def test_only_an_unfinished_run_with_the_same_input_is_resumed(spark, output):
+    copies = []
+
+    def run(first_id, as_of="today", run_id="nightly", fails=True):
+        rows, before = spark.range(first_id, first_id + 2), len(copies)
+
+        def copy(output):
+            copies.append(output.write("copy", rows))
+            return ["copy"]
+
+        def last(_output):
+            return [1 / 0] if fails else []
+
+        with suppress(StageFailed):
+            run_stages([[copy], [last]], output, run_id, inputs=[rows, as_of])
+        assert column(output.read("copy"), "id") == [first_id, first_id + 1]
+        return "resumed" if len(copies) == before else "afresh"
+
+    assert [run(0), run(0), run(5), run(0)] == ["afresh", "resumed", "afresh", "afresh"]
+    assert [run(0, as_of="tomorrow"), run(5, run_id="other"), run(0)] == ["afresh"] * 3
+    assert [run(0, fails=False), run(0)] == ["resumed", "afresh"]
+
+
 def test_a_stage_that_leaves_out_a_table_is_noticed(output):
     def idle(_output):
         return ["promised"]
