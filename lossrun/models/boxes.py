@@ -37,13 +37,23 @@ class BoxTree:
         for leaf, centre in zip(leaves, centres):
             closest = np.argsort(np.square(centres - centre).sum(axis=1))[:leaves_searched]
             nearby = np.concatenate([leaves[index].points for index in closest])
-            if len(nearby) > k:
-                own = (leaf.points - centre).T
-                squared = _squared_distances(own, (nearby - centre).T, _squared_lengths(own))
-                squared.partition(k, axis=1)
-                estimate = squared[:, k].clip(min=0)
-                slack = _SLACK * (estimate + _squared_lengths(own))
-                radii[leaf.members] = np.sqrt(estimate + slack)
+            radii[leaf.members] = _radii_holding(k + 1, leaf.points - centre, nearby - centre)
+        return radii
+
+    def radii_around(self, queries: np.ndarray, k: int, leaves_searched: int = 6) -> np.ndarray:
+        """For each of some other points, a radius that holds at least ``k`` of the tree's."""
+        leaves = list(self._leaves())
+        centres = np.array([leaf.points.mean(axis=0) for leaf in leaves])
+        passes = np.array_split(queries, len(queries) // QUERIES_PER_PASS + 1)
+        nearness = (2 * some @ centres.T - _squared_lengths(centres.T) for some in passes)
+        homes = np.concatenate([each.argmax(axis=1) for each in nearness])
+        radii = np.full(len(queries), np.inf)
+        for home, centre in enumerate(centres):
+            closest = np.argsort(np.square(centres - centre).sum(axis=1))[:leaves_searched]
+            nearby = np.concatenate([leaves[index].points for index in closest])
+            asking = np.flatnonzero(homes == home)
+            for some in np.array_split(asking, len(asking) // LEAF_POINTS + 1):
+                radii[some] = _radii_holding(k, queries[some] - centre, nearby - centre)
         return radii
 
     def candidates(
@@ -80,6 +90,16 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
 
+def _radii_holding(count: int, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    if len(points) < count:
+        return np.full(len(queries), np.inf)
+    lengths = _squared_lengths(queries.T)
+    squared = _squared_distances(queries.T, points.T, lengths)
+    squared.partition(count - 1, axis=1)
+    estimate = squared[:, count - 1].clip(min=0)
+    return np.sqrt(estimate + _SLACK * (estimate + lengths))
+
+
 def _squared_lengths(columns: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->j", columns, columns)
 

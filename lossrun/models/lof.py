@@ -16,7 +16,7 @@ MAX_BROADCAST_POINTS = 2_000_000
 
 
 def outlier_factors(neighbours: DataFrame, point_count: int) -> DataFrame:
-    """``(id, k_distance, lof)`` for a neighbour table, which is read several times."""
+    """``(id, k_distance, lof, density)`` for a neighbour table, which is read several times."""
     strategy = "broadcast" if point_count <= MAX_BROADCAST_POINTS else "shuffle_hash"
     farthest = F.expr("coalesce(try_element_at(neighbours, -1).distance, 0)")
     points = neighbours.withColumn("k_distance", farthest)
@@ -32,9 +32,15 @@ def outlier_factors(neighbours: DataFrame, point_count: int) -> DataFrame:
     )
     # An extra edge from each point to itself fetches its own density in the same join.
     edges = points.withColumn("other", F.explode(F.concat("neighbours.id", F.array("id"))))
-    factor = "avg(theirs) FILTER (WHERE other != id) / max(theirs) FILTER (WHERE other = id)"
+    density = F.expr("max(theirs) FILTER (WHERE other = id)")
+    factor = F.coalesce(F.expr("avg(theirs) FILTER (WHERE other != id)") / density, F.lit(1))
+    alone = F.lit(1 / DENSITY_GUARD)
     return (
         with_theirs(edges, densities)
         .groupBy("id")
-        .agg(F.max("k_distance").alias("k_distance"), F.expr(f"coalesce({factor}, 1) AS lof"))
+        .agg(
+            F.max("k_distance").alias("k_distance"),
+            factor.alias("lof"),
+            F.coalesce(density, alone).alias("density"),
+        )
     )

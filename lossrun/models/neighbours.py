@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lossrun.models.boxes import QUERIES_PER_PASS, BoxTree, distances
-from lossrun.models.cells import Cells
+from lossrun.models.cells import MAX_CELL_POINTS, Cells
 from lossrun.models.points import as_matrix
 from lossrun.scale.joins import lookup_small
+from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import materialize
 
 # A task prunes its candidate pairs whenever it holds this many.
@@ -70,21 +71,48 @@ class PointIndex:
             visits = residents.take(rows).rename_columns({"cell": "home"})
             return visits.append_column("cell", [visited]).append_column("radius", [radii[rows]])
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _answer_visits(pa.Table.from_batches(batches), k)
-
         # The cast makes the axes nullable, as they are in the schema that the tasks return.
         point_type = self.points.schema["point"].dataType.simpleString()
         homes = cells.with_home(self.points.select("id", F.col("point").cast(point_type)))
         visits = cells.group(homes).applyInArrow(
             plan_visits, f"id long, point {point_type}, home int, cell int, radius double"
         )
-        answers = cells.group(visits).applyInArrow(
-            answer, "id long, neighbours array<struct<distance: double, id: long>>"
+        return _gather_answers(cells.group(visits), k)
+
+    def nearest_to(self, newcomers: DataFrame, k: int) -> DataFrame:
+        """``nearest`` for stored ``(id, point)`` rows that are not in the index themselves."""
+        cells = self.cells
+
+        def plan_visits(met: pa.Table) -> pa.Table:
+            points, is_resident = as_matrix(met["point"]), met["radius"].to_numpy() < 0
+            asking = np.flatnonzero(~is_resident)
+            radii = np.full(len(asking), math.inf)
+            if is_resident.any():
+                radii = BoxTree(points[is_resident]).radii_around(points[asking], k)
+            rows, visited = cells.within(points[asking], radii)
+            visits = met.select(["id", "point", "home"]).take(asking[rows])
+            return visits.append_column("cell", [visited]).append_column("radius", [radii[rows]])
+
+        def meet(visitors: DataFrame) -> GroupedData:
+            """A cell that very many visit receives them in several turns."""
+            turns = visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_CELL_POINTS).alias("n"))
+            hosts = residents.join(turns, "cell").withColumn("turn", F.expr("explode(sequence(1, n))"))
+            guests = lookup_small(visitors, "cell", turns, spread_by="id")
+            met = hosts.unionByName(guests.withColumn("turn", F.expr("pmod(xxhash64(id), n) + 1")))
+            tasks = shuffle_partitions(met.sparkSession)
+            return met.repartition(tasks, "cell", "turn").groupBy("cell", "turn")
+
+        point_type = self.points.schema["point"].dataType.simpleString()
+        residents, arrivals = (
+            cells.with_home(rows.select("id", F.col("point").cast(point_type)))
+            for rows in (self.points, newcomers)
+        )
+        residents = materialize(residents.selectExpr("*", "cell AS home", "-1D AS radius"))
+        arrivals = materialize(arrivals.selectExpr("*", "-1 AS home", "0D AS radius"))
+        visits = meet(arrivals).applyInArrow(
+            plan_visits, f"id long, point {point_type}, home int, cell int, radius double"
         )
-        merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
-        by_point = answers.repartition("id").groupBy("id")
-        return by_point.agg(F.slice(merged, 1, k).alias("neighbours"))
+        return _gather_answers(meet(materialize(visits)), k)
 
     def spread(self, results: DataFrame, claims: DataFrame, **scores: Column) -> DataFrame:
         """Store ``results``, which are keyed by ``id``, under the ``claim_id`` of all the claims.
@@ -119,6 +147,16 @@ def search_cell(
         yield queries, *_closest(np.hstack(found), queries, points, ids, k)
 
 
+def _gather_answers(visits: GroupedData, k: int) -> DataFrame:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _answer_visits(pa.Table.from_batches(batches), k)
+
+    layout = "id long, neighbours array<struct<distance: double, id: long>>"
+    merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
+    by_point = visits.applyInArrow(answer, layout).repartition("id").groupBy("id")
+    return by_point.agg(F.slice(merged, 1, k).alias("neighbours"))
+
+
 def _answer_visits(visits: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """For each point that asks this cell, its closest residents within the point's radius."""
     ids, radii = visits["id"].to_numpy(), visits["radius"].to_numpy()

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from lossrun.models import cell_lof, dbscan, lof
 from lossrun.models.clusters import cluster_points
+from lossrun.models.ensemble import Ensemble
 from lossrun.models.forest import IsolationForest, grow_trees
 from lossrun.models.neighbours import PointIndex
 from lossrun.models.points import CONTAMINATION, Scaler, anomaly_thresholds
 from lossrun.models.svm import LANDMARKS, POOL_SIZE, OneClassSvm
-from lossrun.scale.concurrency import side_by_side
 from lossrun.scale.joins import lookup_small
 from lossrun.sources.scratch import cached, materialize
 
@@ -54,7 +54,7 @@ def local_outlier_factor(
     _, points = _as_points(claims)
     index = PointIndex.build(points, neighbours, cell_points)
     with cached(index.nearest(neighbours)) as nearest:
-        scored = index.spread(lof.outlier_factors(nearest, index.count), points)
+        scored = index.spread(lof.outlier_factors(nearest, index.count).drop("density"), points)
     return _with_flags(scored, contamination, ml_lof="lof")
 
 
@@ -102,25 +102,8 @@ def dbscan_clusters(
 
 
 def with_model_flags(claims: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
-    """Add the flags of all four models. One scaling and one neighbour search serve them all."""
-    scaler, points = _as_points(claims)
-    points = materialize(points)
-
-    def search_neighbours() -> tuple[PointIndex, DataFrame]:
-        index = PointIndex.build(points, lof.NEIGHBOURS)
-        with cached(index.nearest(lof.NEIGHBOURS)) as nearest:
-            kinds = dbscan.point_kinds(dbscan.sparse_points(nearest))
-            verdicts = lof.outlier_factors(nearest, index.count).join(kinds, "id", "left")
-            return index, materialize(verdicts.select("id", "lof", _is_noise().alias("ml_dbscan")))
-
-    fits = {
-        "neighbours": search_neighbours,
-        "forest": lambda: IsolationForest.from_trees(grow_trees(points, scaler.claim_count)),
-        "svm": lambda: OneClassSvm.fit(points, scaler, contamination),
-    }
-    (index, verdicts), forest, svm = side_by_side(claims.sparkSession, fits).values()
-    scored = index.spread(verdicts, points, forest=forest.anomaly_score(), svm=svm.anomaly_score())
-    flags = _with_flags(scored, contamination, ml_isoforest="forest", ml_lof="lof", ml_ocsvm="svm")
+    """Add the flags of all four models, fitted on these claims."""
+    _, flags = Ensemble.fit(claims, contamination)
     flagged = claims.join(flags, "claim_id")
     return flagged.select(*claims.columns, "ml_isoforest", "ml_lof", "ml_dbscan", "ml_ocsvm")
 

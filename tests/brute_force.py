@@ -89,3 +89,15 @@ def arima(series: np.ndarray, horizon: int) -> np.ndarray:
 
     best = covariance(*min(product(np.linspace(-0.99, 0.99, 100), repeat=2), key=deviance))
     return series[-1] + np.cumsum(best[n:, :n] @ np.linalg.solve(best[:n, :n], changes))
+
+
+def judge_newcomers(ledger: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each new point's outlier factor against the ledger, and whether no core point is near it."""
+    k_distance, _ = local_outlier_factor(ledger)
+    distances = pairwise_distances(np.vstack([ledger, new]))[:, : len(ledger)]
+    distances[np.diag_indices(len(ledger))] = np.inf
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :20]
+    reach = np.maximum(np.take_along_axis(distances, nearest, axis=1), k_distance[nearest])
+    density = 1 / (reach.mean(axis=1) + 1e-10)
+    is_noise = ~((distances <= 1.8) & dbscan(ledger)[0]).any(axis=1)
+    return (density[nearest].mean(axis=1) / density)[len(ledger) :], is_noise[len(ledger) :]
