@@ -1,6 +1,7 @@
-"""The star's constraints. Parquet enforces none, so they are counted as ``(rule, violations)``."""
+"""The star's constraints. Parquet enforces none, so their violations are counted."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from lossrun.functions.aggregates import total_count
 from lossrun.functions.reshape import union_all, union_labelled
 from lossrun.operators.star import CLAIM_TYPE, CUSTOMER, POLICY, Dimension, Star
+from lossrun.scale.bloom import KeyFilter
+from lossrun.scale.joins import lookup
+from lossrun.sources.scratch import materialize
 
 # The longest texts, in characters, that the star's columns are declared to hold.
 MAX_LENGTHS = {
@@ -40,6 +44,14 @@ REQUIRED_COLUMNS = (
 )
 
 
+class Rule(NamedTuple):
+    """One declared constraint."""
+
+    table_name: str
+    column_name: str
+    rule_kind: str
+
+
 def check_star(star: Star) -> DataFrame:
     """Violations of every declared key, reference, not-null and length rule of a loaded star."""
     fact = star.fact
@@ -55,9 +67,9 @@ def check_star(star: Star) -> DataFrame:
         **_dimension_rules(star.dimensions, star.dates),
     }
     column_rules = [
-        _column_rules(fact, prefix="fact_"),
-        *map(_column_rules, star.dimensions.values()),
-        _column_rules(star.dates, all_required=True),
+        _column_rules("fact", fact, prefix="fact_"),
+        *(_column_rules(dimension.name, rows) for dimension, rows in star.dimensions.items()),
+        _column_rules("date", star.dates),
     ]
     return union_all([union_labelled("rule_name", key_rules), *column_rules])
 
@@ -83,14 +95,79 @@ def audit_unchecked_load(star: Star, submissions: DataFrame) -> DataFrame:
     return union_labelled("rule_name", rules)
 
 
-def _column_rules(table: DataFrame, prefix: str = "", all_required: bool = False) -> DataFrame:
+def offending_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per broken rule and row: the ``Rule``, the ``row_key`` and a faulty key's ``value``.
+
+    ``tables`` are named ``fact``, ``date`` and after the dimensions, and are taken as they are stored,
+    each with its key first. All rows that share a value which should be unique are listed.
+    """
+
+    def cells(kinds: Mapping[str, Callable[[str], Column]], with_values: bool) -> DataFrame:
+        def of_table(name: str, table: DataFrame) -> DataFrame:
+            checks = (
+                F.when(
+                    kinds[rule.rule_kind](rule.column_name),
+                    F.struct(
+                        *map(Column.alias, map(F.lit, rule), Rule._fields),
+                        F.when(F.lit(with_values), table[rule.column_name].cast("string")).alias("value"),
+                    ),
+                )
+                for rule in _rules_of(name, table)
+                if rule.rule_kind in kinds
+            )
+            cell = F.explode(F.array_compact(F.array(*checks))).alias("cell")
+            return table.select(cell, table[0].cast("long").alias("row_key"))
+
+        return union_all(map(of_table, tables, tables.values()))
+
+    keys = cells(dict.fromkeys(("primary_key", "unique", "foreign_key"), F.isnotnull), True)
+    faulty = materialize(_faulty_keys(keys))
+    suspects = materialize(KeyFilter(faulty).possible(keys))
+    marked = lookup(suspects, {"cell": faulty.withColumn("is_faulty", F.lit(True))}, "row_key")
+    misfits = cells({"not_null": F.isnull, "length": _too_long}, with_values=False)
+    return misfits.union(marked.where("is_faulty").drop("is_faulty")).select("cell.*", "row_key")
+
+
+def count_violations(tables: Mapping[str, DataFrame], offenders: DataFrame) -> DataFrame:
+    """The ``violations`` of every rule, 0 included. Of rows that share a key, one is in the right."""
+    rules = [rule for name, table in tables.items() for rule in _rules_of(name, table)]
+    declared = offenders.sparkSession.createDataFrame(rules, Rule._fields)
+    rightful = F.count_distinct(F.expr("if(rule_kind = 'foreign_key', NULL, value)"))
+    counts = offenders.groupBy(*Rule._fields).agg((F.count("*") - rightful).alias("violations"))
+    return declared.join(counts, list(Rule._fields), "left").fillna({"violations": 0})
+
+
+def _rules_of(name: str, table: DataFrame) -> Iterator[Rule]:
+    key, *others = table.columns
+    yield Rule(name, key, "primary_key")
+    for column in others:
+        applies = {
+            "unique": column == "customer_id",
+            "foreign_key": column.endswith("_key"),
+            "not_null": name == "date" or column in REQUIRED_COLUMNS or column.endswith("_key"),
+            "length": column in MAX_LENGTHS,
+        }
+        yield from (Rule(name, column, kind) for kind, holds in applies.items() if holds)
+
+
+def _faulty_keys(keys: DataFrame) -> DataFrame:
+    """The repeated and the dangling values. Rows shrink to distinct values before any join."""
+    tally = materialize(keys.groupBy("cell").count())
+    is_foreign = F.col("cell.rule_kind") == "foreign_key"
+    target = F.struct(F.regexp_replace("cell.column_name", "^claim_date", "date"), "cell.value")
+    known = tally.where("cell.rule_kind = 'primary_key'").select(target.alias("target"))
+    dangling = tally.where(is_foreign).withColumn("target", target).join(known, "target", "left_anti")
+    return dangling.select("cell").union(tally.where(~is_foreign).where("count > 1").select("cell"))
+
+
+def _column_rules(name: str, table: DataFrame, prefix: str = "") -> DataFrame:
     """All not-null and length rules of one table, in one pass over it."""
     faults = {}
-    for name in table.columns:
-        if all_required or name in REQUIRED_COLUMNS or name.endswith("_key"):
-            faults[f"{prefix}{name}_not_null"] = F.isnull(name)
-        if name in MAX_LENGTHS:
-            faults[f"{prefix}{name}_length"] = _too_long(name)
+    for _, column, kind in _rules_of(name, table):
+        if kind in ("primary_key", "not_null"):
+            faults[f"{prefix}{column}_not_null"] = F.isnull(column)
+        elif kind == "length":
+            faults[f"{prefix}{column}_length"] = _too_long(column)
     counts = table.agg(*(F.count_if(fault).alias(rule) for rule, fault in faults.items()))
     return counts.unpivot([], None, "rule_name", "violations")
 

@@ -1,6 +1,6 @@
 """Jobs that load the stored star, add to it and report on it. Each commits all or nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.aggregates import total_money
 from lossrun.functions.reshape import union_labelled
-from lossrun.operators import registration, star_reports
+from lossrun.operators import registration, star_audit, star_reports
 from lossrun.operators.star import (
     CHANGING_DIMENSIONS,
     CLAIM_TYPE,
@@ -31,6 +31,7 @@ from lossrun.sources.warehouse import Warehouse
 
 STAR = "star"
 REJECTED_SUBMISSIONS = "rejected_submissions"
+OFFENDING_ROWS = "offending_rows"
 ANALYTICS_STATUS = "star_analytics/status"
 
 # Each view and report, with the column whose sum serves as its control total.
@@ -154,6 +155,12 @@ def upsert_dimensions(batch: DataFrame, output: OutputFolder) -> DataFrame:
     return union_labelled("dimension", members)
 
 
+def audit_stored_star(tables: Mapping[str, DataFrame], output: OutputFolder) -> DataFrame:
+    """Store every row of any warehouse's star that breaks a rule, and count them per rule."""
+    offenders = output.write(OFFENDING_ROWS, star_audit.offending_rows(tables))
+    return star_audit.count_violations(tables, offenders)
+
+
 def register_views(output: OutputFolder) -> None:
     """Make the stored star's views queryable by name in this session, without running reports."""
     star = read_star(output.warehouse(STAR))

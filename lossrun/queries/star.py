@@ -7,7 +7,7 @@ from lossrun.plans import star as jobs
 from lossrun.plans.intake import publish_clean_claims
 from lossrun.scale.concurrency import side_by_side
 from lossrun.sources.outputs import OutputFolder
-from lossrun.sources.tables import read_claims, read_raw_claims, read_table
+from lossrun.sources.tables import read_claims, read_legacy_star, read_raw_claims, read_table
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,18 @@ def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and length constraints of the stored star, after the new claims are registered."""
+    """The declared constraints of the stored star, after the new claims are registered."""
     output = _with_stored_star(spark, data_dir)
     jobs.register_claims(read_table(spark, data_dir, "new_claims"), output)
     return star_audit.check_star(jobs.read_star(output.warehouse(jobs.STAR)))
 
 
+def audit_legacy_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every declared rule in an older warehouse's star; its bad rows are stored."""
+    tables = read_legacy_star(spark, data_dir) | {"date": dim_date(spark, data_dir)}
+    return jobs.audit_stored_star(tables, OutputFolder.fresh(spark, "audit"))
+
+
 def publish_star_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all views and reports over the stored star; return their sizes and control totals."""
     status = jobs.publish_star_analytics(_with_stored_star(spark, data_dir))

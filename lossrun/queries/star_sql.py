@@ -1,5 +1,7 @@
 """The star, its maintenance and its reports in DuckDB SQL."""
 
+from collections.abc import Iterator
+
 from lossrun.queries.cleaning_sql import CLEAN_CLAIMS
 from lossrun.queries.common_sql import FRAUD, PAID, last_claim_per
 
@@ -218,3 +220,43 @@ PUBLISH_STAR_ANALYTICS = " UNION ALL ".join(
         ("claims_before_policy", CLAIMS_BEFORE_POLICY, "claim_amount"),
     ]
 )
+
+
+def _legacy_rules() -> Iterator[tuple[str, str, str, str]]:
+    keyed = ("customer", "policy", "location", "agent", "claim_type", "date")
+    yield "fact", "claim_key", "primary_key", "count(claim_key) - count(DISTINCT claim_key)"
+    yield "customer", "customer_id", "unique", "count(customer_id) - count(DISTINCT customer_id)"
+    for table in keyed:
+        key, used = f"{table}_key", "claim_date_key" if table == "date" else f"{table}_key"
+        yield table, key, "primary_key", f"count({key}) - count(DISTINCT {key})"
+        dangles = f"{used} NOT IN (SELECT {key} FROM legacy_{table})"
+        yield "fact", used, "foreign_key", f"count({used}) FILTER ({dangles})"
+        yield "fact", used, "not_null", f"count(*) - count({used})"
+    required = {
+        "fact": "claim_id",
+        "customer": "customer_id customer_name",
+        "policy": "policy_number policy_type",
+        "agent": "agent_id agent_name",
+        "date": "full_date year quarter month month_name day day_of_week day_name is_weekend",
+    }
+    for table, columns in required.items():
+        yield from ((table, c, "not_null", f"count(*) - count({c})") for c in columns.split())
+    lengths = {
+        "fact": {"claim_id": 50, "claim_status": 50},
+        "customer": {"customer_id": 50, "customer_name": 100, "customer_gender": 20},
+        "policy": {"policy_number": 50, "policy_type": 50},
+        "location": {"city": 100, "state": 10, "zipcode": 20},
+        "agent": {"agent_id": 50, "agent_name": 100},
+        "claim_type": {"claim_reason": 255, "accident_type": 100},
+        "date": {"month_name": 20, "day_name": 20},
+    }
+    for table, limits in lengths.items():
+        for column, limit in limits.items():
+            yield table, column, "length", f"count(*) FILTER (length({column}) > {limit})"
+
+
+AUDIT_LEGACY_STAR = f"WITH legacy_date AS ({DIM_DATE})" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS rule_kind,
+    {count} AS violations FROM legacy_{table}"""
+    for table, column, kind, count in _legacy_rules()
+)

@@ -75,6 +75,20 @@ UPLOAD_SCHEMA = _layout(
 
 UPLOAD_ROW_SCHEMA = _layout(row_id=LongType(), upload_id=LongType(), cells=ArrayType(StringType()))
 
+# The tables of an older warehouse's star, stored as ``legacy_<name>``. Each has its key first.
+LEGACY_LAYOUTS = {
+    "fact": """claim_key long, claim_id string, customer_key long, policy_key long,
+        location_key long, agent_key long, claim_type_key long, claim_date_key int,
+        claim_amount decimal(12,2), claim_status string, fraud_flag int""",
+    "customer": """customer_key long, customer_id string, customer_name string, customer_age int,
+        customer_gender string, customer_income decimal(12,2)""",
+    "policy": """policy_key long, policy_number string, policy_type string,
+        policy_premium decimal(10,2), policy_start_date date, policy_end_date date""",
+    "location": "location_key long, city string, state string, zipcode string",
+    "agent": "agent_key long, agent_id string, agent_name string",
+    "claim_type": "claim_type_key long, claim_reason string, accident_type string",
+}
+
 NUMBER_COLUMNS = (
     "customer_age",
     "customer_income",

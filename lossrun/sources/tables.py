@@ -1,4 +1,4 @@
-"""The five input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
+"""The input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,14 @@ def read_raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_text(spark, table_path(data_dir, "raw_claims"))
 
 
+def read_legacy_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The fact and the five dimensions of an older warehouse, by name. It has no calendar."""
+    return {
+        name: spark.read.schema(layout).parquet(table_path(data_dir, f"legacy_{name}"))
+        for name, layout in schema.LEGACY_LAYOUTS.items()
+    }
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 import os
 import random
+import re
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from lossrun.schema import DATE_COLUMNS, NUMBER_COLUMNS
+from lossrun.schema import DATE_COLUMNS, LEGACY_LAYOUTS, NUMBER_COLUMNS
 from lossrun.session import build_session
 from lossrun.sources.outputs import OutputFolder
 from tests.support import write_tables
@@ -140,8 +143,21 @@ def awkward_tables(tmp_path_factory):
         }
         for n in range(200)
     ]
+    folder = tmp_path_factory.mktemp("awkward")
+    legacy_cells = {
+        "long": (pa.int64(), [None, 7, 7, 7, *range(40)]),
+        "int": (pa.int32(), [None, 0, 20230229, 20230301, 20240229, 19990101]),
+        "string": (pa.string(), [None, "", "x", "x ", *("😀" * n for n in (10, 11, 50, 51, 256))]),
+    }
+    for name, layout in LEGACY_LAYOUTS.items():
+        (key, _), *fields = re.findall(r"(\w+) (long|int|string)", layout)
+        table = {key: [pick([7, number, number]) for number in range(30)]}
+        for field, kind in fields:
+            arrow_type, values = legacy_cells[kind]
+            table[field] = pa.array([pick(values) for _ in range(30)], arrow_type)
+        pq.write_table(pa.table(table), folder / f"legacy_{name}.parquet")
     return write_tables(
-        tmp_path_factory.mktemp("awkward"),
+        folder,
         claims=claims,
         raw_claims=raw + raw[:30],
         new_claims=submissions + submissions[:20],

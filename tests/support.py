@@ -104,8 +104,8 @@ def column(rows: DataFrame, name: str, order_by: str | None = None) -> list:
 def run_sql(sql: str, data_dir: str, **more: pa.Table) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder, and any ``more``, as views."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         for name, table in more.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

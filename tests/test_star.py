@@ -162,3 +162,22 @@ def test_a_failed_report_is_recorded_beside_the_others(spark, output, loaded, mo
     assert status.count() == 8
     assert column(status.where("NOT succeeded"), "result_name") == ["star_kpis"]
     assert spark.sql("SELECT count(*) FROM claims_summary").first()[0] == 3
+
+
+def test_an_audit_lists_each_offending_row(spark, output):
+    facts = [(1, "A", 5), (1, "A", 5), (2, None, 6), (3, "", None)]
+    tables = {
+        "fact": spark.createDataFrame(facts, "claim_key long, claim_id string, agent_key long"),
+        "agent": spark.createDataFrame([(5, "x" * 51)], "agent_key long, agent_id string"),
+    }
+    counts = {row[:3]: row[3] for row in star.audit_stored_star(tables, output).collect()}
+    offenders = [
+        ("agent", "agent_id", "length", None, 5),
+        ("fact", "agent_key", "foreign_key", "6", 2),
+        ("fact", "agent_key", "not_null", None, 3),
+        ("fact", "claim_id", "not_null", None, 2),
+        *[("fact", "claim_key", "primary_key", "1", 1)] * 2,
+    ]
+    assert sorted(output.read(star.OFFENDING_ROWS).collect()) == offenders
+    assert len(counts) == 8
+    assert {rule: n for rule, n in counts.items() if n} == {row[:3]: 1 for row in offenders}
