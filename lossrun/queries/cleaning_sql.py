@@ -48,7 +48,8 @@ def repaired_with_medians_of(source: str) -> str:
     """The parsed raw claims, repaired with the medians of table ``source``."""
 
     def median(value: str, default: int, condition: str = "true") -> str:
-        exact = f"median(m.{value}::DECIMAL(19,5))::DECIMAL(18,4)"
+        kind = "DOUBLE" if value == "customer_age" else "DECIMAL(18,4)"
+        exact = f"median(m.{value}::DECIMAL(19,5))::{kind}"
         rows = f"FROM {source} m WHERE m.{value} > 0 AND {condition}"
         return f"coalesce((SELECT {exact} {rows}), {default})"
 
