@@ -15,9 +15,9 @@ from lossrun import queries
 from lossrun.functions.dates import DEFAULT_AS_OF
 from lossrun.operators import measures
 from lossrun.operators.star import FACT_TABLE
-from lossrun.plans import batch, reports, star
+from lossrun.plans import batch, lists, star, triage
 from lossrun.session import build_session
-from lossrun.sources.files import FORMATS
+from lossrun.sources.files import FORMATS, read_raw_text
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.tables import read_claims, read_table, stream_table
 from lossrun.streaming import registration, screening, totals
@@ -71,16 +71,25 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_lists(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    lists = reports.claim_lists(OutputFolder(spark, options.output), options.search)
-    wanted = lists.where("startswith(list_name, 'search')") if options.search else lists
-    return wanted.orderBy("list_rank", "list_name")
+    output = OutputFolder(spark, options.output)
+    if options.search is None:
+        return lists.claim_list(output, options.list).orderBy("list_rank")
+    return lists.search(output, options.search).orderBy("list_rank")
+
+
+def _run_triage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    output = OutputFolder(spark, options.output)
+    if options.fit_on:
+        triage.store_models(read_claims(spark, options.fit_on), output)
+    triage.triage_intake(read_raw_text(spark, options.raw, options.format), output)
+    return output.read(triage.HELD_CLAIMS)
 
 
 def _run_drill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     ids = [(kind, each) for kind in ("customer", "agent") for each in getattr(options, kind)]
     chosen = spark.createDataFrame(ids, "entity_kind string, entity_id string")
-    scored = OutputFolder(spark, options.output).read(reports.SCORED_CLAIMS)
-    return measures.drill_through(scored, chosen).orderBy("entity_kind", "entity_id", "period")
+    scored = lists.stored_scores(OutputFolder(spark, options.output))
+    return measures.drill_through(scored, chosen).orderBy("entity_kind", "entity_id", "claim_date")
 
 
 def _register_in_star(
@@ -141,18 +150,27 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--format", choices=FORMATS, default="parquet", help="format of the answer")
     query.set_defaults(run=_run_query)
 
-    lists = commands.add_parser("claims", help="list or search the claims that a batch has scored")
-    lists.add_argument("--search", nargs="+", default=[], help="parts of names or claim ids")
-    lists.set_defaults(run=_run_lists)
+    intake = commands.add_parser("triage", help="hold the suspicious claims of a new batch")
+    intake.add_argument("raw", help="folder of raw claims")
+    intake.add_argument("output", help="folder for the models and the results")
+    intake.add_argument("--format", choices=FORMATS, default="parquet", help="format of the claims")
+    intake.add_argument("--fit-on", metavar="DATA", help="first fit the models on this ledger")
+    intake.set_defaults(run=_run_triage)
+
+    claims = commands.add_parser("claims", help="list or search the claims that a batch has scored")
+    request = claims.add_mutually_exclusive_group()
+    request.add_argument("--list", choices=lists.LISTS, default="grid", help="a ready-made list")
+    request.add_argument("--search", help="part of a name or claim id")
+    claims.set_defaults(run=_run_lists)
 
     drill = commands.add_parser("drill", help="measure chosen customers and agents month by month")
     drill.add_argument("--customer", nargs="+", default=[], help="customer ids")
     drill.add_argument("--agent", nargs="+", default=[], help="agent ids")
     drill.set_defaults(run=_run_drill)
 
-    for reader in (lists, drill):
+    for reader in (claims, drill):
         reader.add_argument("output", help="folder with the results of a batch or refresh")
 
-    for command in (full, refresh, query, lists, drill):
+    for command in (full, refresh, query, intake, claims, drill):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser

@@ -20,9 +20,9 @@ from lossrun.functions.aggregates import (
 )
 from lossrun.functions.arithmetic import ratio, ratio_or_zero
 from lossrun.functions.dates import month_label, month_number
-from lossrun.functions.reshape import and_all, melt
+from lossrun.functions.reshape import and_all, melt, union_labelled
 from lossrun.operators.features import with_risk_score
-from lossrun.operators.members import current_policies
+from lossrun.operators.members import current_policies, on_last_claim
 from lossrun.scale.bloom import KeyFilter
 from lossrun.scale.joins import lookup
 from lossrun.schema import ALL
@@ -30,14 +30,13 @@ from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import materialize
 
 CUBE_SLICERS = ("policy_type", "location_state", "period")
-# The slicers of the claims page and of the customer page; the last needs segmented claims.
-PAGE_SLICERS = (
-    "claim_status",
-    "claim_reason",
-    "accident_type",
-    "customer_gender",
-    "customer_segment",
-)
+# The pages of the dashboard, each with its slicers.
+PAGES = {
+    "executive": ("policy_type", "location_state", "claim_year"),
+    "claims": ("claim_status", "claim_reason", "accident_type"),
+    "customers": ("customer_gender", "customer_segment"),
+}
+PAGE_SLICERS = tuple(slicer for slicers in PAGES.values() for slicer in slicers)
 _MEASURED_COLUMNS = (
     "customer_id",
     "policy_number",
@@ -47,6 +46,15 @@ _MEASURED_COLUMNS = (
     "fraud_flag",
     "fraud_risk_score",
 )
+_HISTORY_COLUMNS = (
+    "claim_id",
+    "policy_number",
+    "claim_date",
+    "claim_amount",
+    "claim_status",
+    "fraud_flag",
+    "risk_score",
+)
 # The periods that contain a month, narrowest first.
 _PERIODS = f"array(period, substring_index(period, '-', 1), '{ALL}')"
 
@@ -66,29 +74,73 @@ def business_measures(
     Fraud-scored claims also give ``high_risk_customers`` and ``average_fraud_risk_score``.
     """
     selected = with_current_policy_terms(claims)
-    return _measure(selected if where is None else selected.where(where), by)
+    stored = _store_measured_columns(selected if where is None else selected.where(where), by)
+    members = (rows.distinct().groupBy(*by).agg(*sums) for rows, sums in _member_counts(stored, by))
+    return _combine([_loss_totals(stored, by), *members], by)
 
 
-def slicer_measures(claims: DataFrame, slicers: Sequence[str] = PAGE_SLICERS) -> DataFrame:
-    """All measures for each ``slice``, that is each value, of each ``slicer`` on its own."""
-    slices = melt("slicer", "slice", {name: F.col(name).cast("string") for name in slicers})
-    return _measure(with_current_policy_terms(claims).select("*", slices), ["slicer", "slice"])
+def sliceable_claims(scored: DataFrame, segments: DataFrame) -> DataFrame:
+    """What ``page_measures`` reads of scored claims; type, premium and gender are the current ones."""
+    genders = scored.groupBy("customer_id").agg(*on_last_claim(["customer_gender"]))
+    customers = genders.join(segments.select("customer_id", "customer_segment"), "customer_id")
+    policies = current_policies(scored, ["policy_type", "policy_premium"])
+    own = scored.drop("customer_gender", "customer_segment", "policy_type", "policy_premium")
+    labels = {
+        "claim_year": F.date_format("claim_date", "yyyy"),
+        "accident_type": F.coalesce("accident_type", F.lit("N/A")),
+    }
+    described = lookup(own, {"customer_id": customers, "policy_number": policies}, "claim_id")
+    return described.withColumns(labels).select(*dict.fromkeys(PAGE_SLICERS + _MEASURED_COLUMNS))
+
+
+def page_measures(sliceable: DataFrame) -> DataFrame:
+    """All measures for every choice of each page's slicers, from stored ``sliceable_claims``.
+
+    Claims are reduced to a page's finest slices before they are copied into the wider ones.
+    """
+
+    def page(slicers: Sequence[str]) -> DataFrame:
+        def widen(rows: DataFrame) -> DataFrame:
+            return reduce(lambda wider, name: wider.withColumn(name, and_all(name)), slicers, rows)
+
+        members = (
+            widen(rows.distinct()).distinct().groupBy(*slicers).agg(*sums)
+            for rows, sums in _member_counts(sliceable, slicers)
+        )
+        measured = _combine([widen(_loss_totals(sliceable, slicers)), *members], slicers)
+        unsliced = {name: F.lit(ALL) for name in PAGE_SLICERS if name not in slicers}
+        return measured.withColumns(unsliced).select(*PAGE_SLICERS, *measured.drop(*slicers).columns)
+
+    return union_labelled("page", {name: page(slicers) for name, slicers in PAGES.items()})
 
 
 def drill_through(claims: DataFrame, chosen: DataFrame) -> DataFrame:
-    """All measures of the ``chosen`` customers and agents, for each ``period``: month and overall.
+    """Every claim of the ``chosen`` customers and agents, each with its entity's totals.
 
-    ``chosen`` has the columns of ``entities``. An id without claims gives no rows.
+    ``claims`` have a ``risk_score``, and ``chosen`` has the columns of ``entities``. An id without
+    claims gives no rows.
     """
     entity = F.struct("entity_kind", "entity_id").alias("entity")
-    wanted, terms = materialize(chosen.select(entity).distinct()), ["policy_premium"]
-    likely = KeyFilter(wanted).possible(claims.select("*", entities()).select("*", entity))
+    wanted = materialize(chosen.select(entity).distinct())
+    by_entity = claims.select(entities(), *_HISTORY_COLUMNS).select(entity, *_HISTORY_COLUMNS)
     marks = {"entity": wanted.withColumn("is_chosen", F.lit(True))}
-    theirs = materialize(lookup(likely, marks, spread_by="claim_id").where("is_chosen"))
-    policies = current_policies(KeyFilter(theirs.select("policy_number")).possible(claims), terms)
-    priced = lookup(theirs.drop(*terms), {"policy_number": policies}, spread_by="claim_id")
-    dated = priced.withColumn("period", and_all(F.date_format("claim_date", "yyyy-MM")))
-    return _measure(dated, ["entity_kind", "entity_id", "period"])
+    marked = lookup(materialize(KeyFilter(wanted).possible(by_entity)), marks, spread_by="claim_id")
+    history = materialize(marked.where("is_chosen"))
+
+    on_their_policies = KeyFilter(history.select("policy_number")).possible(claims)
+    premiums = {"policy_number": current_policies(on_their_policies, ["policy_premium"])}
+    per_policy = lookup(_loss_totals(history, ["entity", "policy_number"]), premiums, "entity")
+    count, premium, paid = total_count("claims"), total_money("policy_premium"), total_money("paid")
+    totals = per_policy.groupBy("entity").agg(
+        count.alias("total_claims"),
+        F.count("*").alias("total_policies"),
+        premium.alias("total_premium"),
+        paid.alias("total_paid"),
+        ratio_or_zero(paid, premium).alias("loss_ratio"),
+        ratio_or_zero(F.sum("fraud"), count).alias("fraud_rate"),
+    )
+    opened = lookup(history, {"entity": totals}, spread_by="claim_id")
+    return opened.select("entity.*", *_HISTORY_COLUMNS, *totals.columns[1:])
 
 
 def entities() -> Column:
@@ -182,12 +234,6 @@ def risk_profile(claims: DataFrame) -> DataFrame:
     )
 
 
-def _measure(claims: DataFrame, by: Sequence[str]) -> DataFrame:
-    stored = _store_measured_columns(claims, by)
-    members = (rows.distinct().groupBy(*by).agg(*sums) for rows, sums in _member_counts(stored, by))
-    return _combine([_loss_totals(stored, by), *members], by)
-
-
 def _store_measured_columns(claims: DataFrame, by: Sequence[str]) -> DataFrame:
     needed = {*by, *_MEASURED_COLUMNS}
     return materialize(claims.select(*(name for name in claims.columns if name in needed)))

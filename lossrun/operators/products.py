@@ -11,8 +11,9 @@ from lossrun.functions.aggregates import (
     total_money,
     total_paid,
 )
-from lossrun.functions.arithmetic import decimal_ratio, ratio
-from lossrun.operators.members import policies_as_sold
+from lossrun.functions.arithmetic import decimal_ratio, ratio, ratio_or_zero
+from lossrun.operators.members import on_last_claim, policies_as_sold
+from lossrun.schema import MONEY_TOTAL
 
 CENTS = DecimalType(28, 2)
 
@@ -24,6 +25,23 @@ def policy_mix(claims: DataFrame) -> DataFrame:
     return by_type.agg(F.count("*").alias("policy_count"), premium.alias("total_premium"))
 
 
+def policy_break_even(claims: DataFrame) -> DataFrame:
+    """Each policy's payouts against the premium on its last claim, and the ``outcome``."""
+    policies = claims.groupBy("policy_number").agg(
+        *on_last_claim(["policy_type", "policy_premium"]),
+        F.count("*").alias("total_claims"),
+        total_paid().alias("total_paid"),
+    )
+    profit = F.col("policy_premium") - F.col("total_paid")
+    return policies.withColumns(
+        {
+            "net_profit": profit.cast(MONEY_TOTAL),
+            "loss_ratio": ratio_or_zero("total_paid", "policy_premium"),
+            "outcome": F.when(profit < 0, "loss").when(profit > 0, "profit").otherwise("break_even"),
+        }
+    )
+
+
 def product_performance(claims: DataFrame) -> DataFrame:
     """Premium, payouts, loss ratio, profit and fraud rate per type, rounded half to even."""
     losses = claims.groupBy("policy_type").agg(

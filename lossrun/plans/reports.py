@@ -1,25 +1,23 @@
 """Jobs that derive and store the analytical tables from clean claims."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.functions.reshape import union_all, union_labelled
+from lossrun.functions.reshape import union_labelled
 from lossrun.models import classifier
 from lossrun.operators import (
     charts,
     cohorts,
-    dashboard,
     features,
     forecasting,
     fraud,
+    measures,
     products,
     segments,
 )
 from lossrun.scale.concurrency import side_by_side
-from lossrun.schema import CLAIM_COLUMNS
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.scratch import materialize
 
@@ -29,6 +27,8 @@ SEGMENTED_CLAIMS = "segmented_claims"
 PRODUCTS = "product_performance"
 COHORT_MATRIX = "cohort_matrix"
 SCORED_CLAIMS = "scored_claims"
+SLICEABLE_CLAIMS = "sliceable_claims"
+SLICER_MEASURES = "slicer_measures"
 DETECTOR_METRICS = "detector_metrics"
 TOP_SUSPICIOUS = "top_suspicious_claims"
 FRAUD_SCATTER = "fraud_score_scatter"
@@ -124,22 +124,15 @@ def publish_fraud_scores(claims: DataFrame, output: OutputFolder) -> DataFrame:
     return scored
 
 
-def claim_lists(output: OutputFolder, search_texts: Sequence[str] = ()) -> DataFrame:
-    """The riskiest claims, the review queue and the hits of each search, from the stored scores.
-
-    No model is fitted again. Gives ``list_name``, ``list_rank`` and each claim's main columns.
-    """
-    scored = output.read(SCORED_CLAIMS)
-    shown = ["claim_id", "customer_name", "claim_amount", "fraud_risk_score"]
-    lists = [
-        ("'top risk'", "risk_rank", dashboard.top_risk_claims(scored.select(*CLAIM_COLUMNS), scored)),
-        ("'review queue'", "queue_rank", fraud.pending_review_queue(scored)),
-        ("'search: ' || search_text", "hit_rank", dashboard.search_claims(scored, search_texts)),
-    ]
-    return union_all(
-        rows.selectExpr(f"{name} AS list_name", f"bigint({rank}) AS list_rank", *shown)
-        for name, rank, rows in lists
-    )
+def publish_slicer_measures(claims: DataFrame, output: OutputFolder) -> DataFrame:
+    """Score and segment the claims once, and store the measures behind every page's slicers."""
+    steps = {
+        "scores": partial(fraud.score_fraud, claims),
+        "segments": partial(segments.segment_customers, claims, details=()),
+    }
+    sliceable = measures.sliceable_claims(*side_by_side(output.spark, steps).values())
+    stored = output.write(SLICEABLE_CLAIMS, sliceable)
+    return output.write(SLICER_MEASURES, measures.page_measures(stored))
 
 
 def publish_fraud_overview(scored: DataFrame, output: OutputFolder) -> DataFrame:

@@ -1,19 +1,23 @@
 """The anomaly models one by one, the ensemble score and what is built on it.
 
-Each function here scores the ledger afresh. To score once and ask several questions, store the
-scored claims with ``publish_fraud_scores`` and pass them to the operators or ``claim_lists``.
+Each function here scores the ledger afresh. To score once and ask several questions, use
+``lossrun.plans.lists``, or pass its ``stored_scores`` to the operators.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossrun.functions.reshape import union_all
 from lossrun.operators import anomalies, dashboard, fraud, measures
-from lossrun.plans import reports
+from lossrun.plans import lists, reports, triage
+from lossrun.scale.concurrency import side_by_side
 from lossrun.sources.outputs import OutputFolder
-from lossrun.sources.tables import read_claims
+from lossrun.sources.tables import read_claims, read_raw_claims
 
 DEFAULT_SEARCHES = ("vel", "ÖR", "m995")
+GRID_SEARCHES = ("AÑ", "R.", "clm1000")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +100,34 @@ def search_claims(
     return dashboard.search_claims(_scored(spark, data_dir), search_texts)
 
 
-def stored_claim_lists(
-    spark: SparkSession, data_dir: str, search_texts: Sequence[str] = DEFAULT_SEARCHES
+def serve_claim_lists(
+    spark: SparkSession, data_dir: str, search_texts: Sequence[str] = GRID_SEARCHES
 ) -> DataFrame:
-    """Score the claims once, then read the top risks, the review queue and searches from the store."""
-    output = OutputFolder.fresh(spark, "fraud")
-    reports.publish_fraud_scores(read_claims(spark, data_dir), output)
-    return reports.claim_lists(output, search_texts)
+    """Score the claims once, then answer the grid, review lists and searches from the store."""
+    output = OutputFolder.fresh(spark, "lists")
+    lists.store_scores(read_claims(spark, data_dir), output)
+    requests = [partial(lists.claim_list, output, name) for name in lists.LISTS]
+    requests += [partial(lists.search, output, text) for text in search_texts]
+    return union_all(side_by_side(spark, dict(enumerate(requests))).values())
+
+
+def fraud_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many claims each score threshold would hold for review, and what paid fraud it misses."""
+    return fraud.fraud_leakage(_scored(spark, data_dir))
+
+
+def publish_slicer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all business measures for every choice of the slicers on the dashboard's pages."""
+    output = OutputFolder.fresh(spark, "slicers")
+    return reports.publish_slicer_measures(read_claims(spark, data_dir), output)
+
+
+def triage_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean a new batch, judge it by the models of the ledger and hold its suspicious claims."""
+    output = OutputFolder.fresh(spark, "triage")
+    triage.store_models(read_claims(spark, data_dir), output)
+    scored = triage.triage_intake(read_raw_claims(spark, data_dir), output)
+    return scored.select("claim_id", *triage.VERDICT_COLUMNS)
 
 
 def state_risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:

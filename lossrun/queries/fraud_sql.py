@@ -14,7 +14,7 @@ from lossrun.queries.common_sql import (
     half_even,
     last_claim_per,
 )
-from lossrun.queries.customers_sql import ENGINEER_FEATURES
+from lossrun.queries.customers_sql import ENGINEER_FEATURES, SEGMENT_CUSTOMERS
 
 
 def _z_score(value: str) -> str:
@@ -124,3 +124,94 @@ FROM (
 )
 GROUP BY location_state
 """
+
+FRAUD_LEAKAGE_FROM_SCORES = """
+WITH judged AS (
+    SELECT *, fraud_risk_score >= threshold AS held,
+        if(fraud_flag = 1 AND claim_status = 'Approved', claim_amount, 0) AS paid
+    FROM claims JOIN scores USING (claim_id), range(0, 101, 5) thresholds (threshold)
+)
+SELECT threshold, count(*) AS claims_assessed, count(*) FILTER (fraud_flag = 1) AS fraud_cases,
+    sum(paid) AS fraud_paid, count(*) FILTER (held) AS held_claims,
+    count(*) FILTER (held AND fraud_flag = 1) AS held_fraud_cases,
+    sum(if(held, 0, paid)) AS leaked_amount,
+    coalesce(held_fraud_cases / nullif(held_claims, 0), 0) AS precision,
+    coalesce(held_fraud_cases / nullif(fraud_cases, 0), 0) AS recall
+FROM judged GROUP BY threshold
+"""
+
+SERVE_CLAIM_LISTS_FROM_SCORES = f"""
+WITH lists (list_name, length) AS (
+    VALUES ('top_risk', 150), ('suspicious', NULL), ('pending', 50), ('grid', NULL),
+        ('search:AÑ', NULL), ('search:R.', NULL), ('search:clm1000', NULL)
+)
+SELECT list_name, claim_id,
+    row_number() OVER (
+        PARTITION BY list_name
+        ORDER BY if(list_name = 'top_risk', risk_score, fraud_risk_score) DESC, claim_id
+    ) AS list_rank,
+    customer_name, policy_type, claim_amount, claim_status, location_state, claim_date, risk_score,
+    fraud_risk_score
+FROM ({CLAIMS_WITH_RISK_SCORE}) JOIN scores USING (claim_id), lists
+WHERE CASE
+    WHEN list_name = 'suspicious' THEN fraud_risk_score >= 50
+    WHEN list_name = 'pending' THEN claim_status = 'Pending'
+    WHEN list_name LIKE 'search:%' THEN contains(lower(customer_name), lower(list_name[8:]))
+        OR contains(lower(claim_id), lower(list_name[8:]))
+    ELSE true
+END
+QUALIFY length IS NULL OR list_rank <= length
+"""
+
+# The pages of the dashboard, each with its slicers.
+_PAGES = {
+    "executive": ("policy_type", "location_state", "claim_year"),
+    "claims": ("claim_status", "claim_reason", "accident_type"),
+    "customers": ("customer_gender", "customer_segment"),
+}
+
+
+def _page_measures(page: str) -> str:
+    own, slicers = _PAGES[page], [name for names in _PAGES.values() for name in names]
+    choice = ", ".join(
+        f"{name} := if((choice >> {own.index(name)}) & 1, {name}, '(all)')"
+        if name in own
+        else f"{name} := '(all)'"
+        for name in slicers
+    )
+    return f"""
+    SELECT '{page}' AS page, {", ".join(f"slice.{name}" for name in slicers)},
+        count(DISTINCT customer_id) AS total_customers,
+        count(DISTINCT policy_number) AS total_policies,
+        sum(policy_premium) FILTER (nth = 1) AS total_premium,
+        total_premium / total_policies AS average_policy_premium, count(*) AS total_claims,
+        avg(claim_amount) AS average_claim, {PAID} AS total_paid, {FRAUD} AS fraud_cases,
+        fraud_cases / total_claims AS fraud_rate,
+        coalesce(total_paid / nullif(total_premium, 0), 0) AS loss_ratio,
+        {APPROVED} / total_claims AS claim_approval_rate,
+        {REJECTED} / total_claims AS claim_rejection_rate,
+        count(DISTINCT customer_id) FILTER (fraud_risk_score >= 50) AS high_risk_customers,
+        avg(fraud_risk_score) AS average_fraud_risk_score
+    FROM (
+        SELECT *, struct_pack({choice}) AS slice,
+            row_number() OVER (PARTITION BY slice, policy_number) AS nth
+        FROM described, range({2 ** len(own)}) choices (choice)
+    )
+    GROUP BY slice
+    """
+
+
+PUBLISH_SLICER_MEASURES_FROM_SCORES = f"""
+WITH described AS (
+    SELECT c.* REPLACE (
+            p.policy_type AS policy_type, p.policy_premium AS policy_premium,
+            u.customer_gender AS customer_gender, coalesce(c.accident_type, 'N/A') AS accident_type
+        ),
+        strftime(c.claim_date, '%Y') AS claim_year, customer_segment, fraud_risk_score
+    FROM claims c JOIN scores USING (claim_id)
+    JOIN {last_claim_per("policy_number")} p ON p.policy_number = c.policy_number
+    JOIN {last_claim_per("customer_id")} u ON u.customer_id = c.customer_id
+    JOIN ({SEGMENT_CUSTOMERS}) s ON s.customer_id = c.customer_id
+)
+{" UNION ALL ".join(map(_page_measures, _PAGES))}
+"""

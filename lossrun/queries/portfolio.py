@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrun.functions.risk import HIGH_RISK_SCORE
-from lossrun.operators import dashboard, features, measures, products, segments
+from lossrun.operators import dashboard, features, measures, products
 from lossrun.plans import reports
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.tables import read_claims
@@ -72,15 +71,12 @@ def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.risk_profile(read_claims(spark, data_dir))
 
 
-def slicer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All business measures by status, reason, accident type, gender and customer segment."""
-    claims = read_claims(spark, data_dir)
-    customers = segments.segment_customers(claims, details=())
-    return measures.slicer_measures(segments.attach_segments(claims, customers))
+def policy_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy's payouts against its premium, and on which side of break-even it lies."""
+    return products.policy_break_even(read_claims(spark, data_dir))
 
 
-def high_risk_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims, premium and loss ratio, month by month, of everyone behind a high-risk claim."""
-    claims = read_claims(spark, data_dir)
-    risky = features.with_risk_score(claims).where(f"risk_score >= {HIGH_RISK_SCORE}")
-    return measures.drill_through(claims, risky.select(measures.entities()))
+def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim history, premium and loss ratio of everyone behind the riskiest claims."""
+    claims = features.with_risk_score(read_claims(spark, data_dir))
+    return measures.drill_through(claims, dashboard.riskiest(claims).select(measures.entities()))

@@ -163,3 +163,39 @@ FROM (
 )
 GROUP BY ALL
 """
+
+POLICY_BREAK_EVEN = f"""
+WITH paid AS (SELECT policy_number, count(*) total_claims, {PAID} total_paid FROM claims GROUP BY 1)
+SELECT policy_number, policy_type, policy_premium, total_claims, total_paid,
+    policy_premium - total_paid AS net_profit,
+    coalesce(total_paid / nullif(policy_premium, 0), 0) AS loss_ratio,
+    ['loss', 'break_even', 'profit'][2 + sign(net_profit)] AS outcome
+FROM {last_claim_per("policy_number")} JOIN paid USING (policy_number)
+"""
+
+DRILL_THROUGH = f"""
+WITH scored AS ({CLAIMS_WITH_RISK_SCORE}),
+both_kinds AS (
+    SELECT 'customer' AS entity_kind, customer_id AS entity_id, * FROM scored
+    UNION ALL SELECT 'agent', agent_id, * FROM scored
+),
+chosen AS (
+    SELECT entity_kind, entity_id FROM both_kinds
+    SEMI JOIN (FROM scored ORDER BY risk_score DESC, claim_id LIMIT 150) USING (claim_id)
+),
+history AS (FROM both_kinds SEMI JOIN chosen USING (entity_kind, entity_id)),
+losses AS (
+    SELECT entity_kind, entity_id, count(*) AS total_claims, {PAID} AS total_paid, {FRAUD} AS fraud
+    FROM history GROUP BY ALL
+),
+premiums AS (
+    SELECT entity_kind, entity_id, count(*) AS total_policies, sum(policy_premium) AS total_premium
+    FROM (SELECT DISTINCT entity_kind, entity_id, policy_number FROM history)
+    JOIN {last_claim_per("policy_number")} USING (policy_number) GROUP BY ALL
+)
+SELECT entity_kind, entity_id, claim_id, policy_number, claim_date, claim_amount, claim_status,
+    fraud_flag, risk_score, total_claims, total_policies, total_premium, total_paid,
+    coalesce(total_paid / nullif(total_premium, 0), 0) AS loss_ratio,
+    fraud / total_claims AS fraud_rate
+FROM history JOIN losses USING (entity_kind, entity_id) JOIN premiums USING (entity_kind, entity_id)
+"""

@@ -12,7 +12,7 @@ from lossrun import cli
 from lossrun.cli import available_queries
 from lossrun.models import classifier
 from lossrun.operators import dashboard, fraud, measures
-from lossrun.plans import reports
+from lossrun.plans import lists, reports
 from lossrun.queries import fraud_sql
 from lossrun.scale.concurrency import side_by_side
 from lossrun.sources.tables import read_claims
@@ -126,7 +126,7 @@ def test_every_report_agrees_with_a_separate_scoring_run(spark, awkward_tables):
     names = ["fraud_scoring", *statements]
     results = side_by_side(spark, {n: partial(queries[n], spark, awkward_tables) for n in names})
     scores = results["fraud_scoring"].toArrow()
-    assert len(statements) == 8
+    assert len(statements) == 11
     for name, statement in statements.items():
         assert_same_table(results[name], run_sql(statement, awkward_tables, scores=scores))
 
@@ -165,20 +165,33 @@ def test_classifier_without_both_classes_to_learn_from(spark, output, history, e
 
 
 def test_lists_are_read_from_stored_scores_without_a_model(output, scored, monkeypatch, capsys):
+    with pytest.raises(FileNotFoundError, match=reports.SCORED_CLAIMS):
+        lists.claim_list(output, "grid")
     output.write(reports.SCORED_CLAIMS, scored)
     monkeypatch.delattr(fraud, "with_model_flags")
-    lists = reports.claim_lists(output, ["ör", "nobody"]).orderBy("list_rank").collect()
 
-    def listed(name):
-        return [row.claim_id for row in lists if row.list_name == name]
+    def ids(listed):
+        return column(listed, "claim_id", "list_rank")
 
     votes = dict(zip(IDS, VOTES))
-    assert listed("top risk") == IDS[16:] + IDS[:16]
-    assert listed("review queue") == [claim for claim in BY_SCORE if votes[claim][2]]
-    assert listed("search: ör") == [claim for claim in BY_SCORE if votes[claim][3]]
-    assert listed("search: nobody") == []
+    assert ids(lists.claim_list(output, "grid")) == BY_SCORE
+    assert ids(lists.claim_list(output, "top_risk")) == IDS[16:] + IDS[:16]
+    assert ids(lists.claim_list(output, "pending")) == [c for c in BY_SCORE if votes[c][2]]
+    assert ids(lists.search(output, "ör")) == [claim for claim in BY_SCORE if votes[claim][3]]
+    assert ids(lists.search(output, "j.rg")) == []
 
     cli.main(["claims", output.root, "--search", "clm0007"])
     assert capsys.readouterr().out.count("CLM00") == 1
-    cli.main(["drill", output.root, "--customer", "C01"])
-    assert capsys.readouterr().out.count("C01") == 3
+    cli.main(["drill", output.root, "--customer", "C01", "nobody"])
+    assert capsys.readouterr().out.count("CLM00") == 8
+
+
+def test_leakage_at_each_threshold(scored):
+    # Eight claims are fraud. The four of them that were paid, 400 each, score 60, 70, 75 and 85.
+    rows = {row[0]: row[1:] for row in fraud.fraud_leakage(scored).collect()}
+    assert sorted(rows) == list(range(0, 101, 5))
+    assert rows[0] == (32, 8, 1600, 32, 8, 0, 0.25, 1)
+    assert rows[75] == (32, 8, 1600, 7, 6, 800, 6 / 7, 0.75)
+    assert rows[100] == (32, 8, 1600, 1, 1, 1600, 1, 0.125)
+    nothing = fraud.fraud_leakage(scored.limit(0)).collect()
+    assert [row[1:] for row in nothing] == [(0,) * 8] * 21

@@ -6,8 +6,7 @@ from math import sqrt
 import pytest
 
 from lossrun.cli import available_queries
-from lossrun.operators import measures
-from tests.support import build, write_tables
+from tests.support import write_tables
 
 QUERIES = available_queries()
 
@@ -257,7 +256,7 @@ def test_box_stats(ask):
     assert found["age_by_segment", "High Fraud Risk"] == (4, *[40] * 5, 0)
 
 
-# Policy P costs 200 by its last claim. The first claim scores 35 + 15 + 10, which is high risk.
+# Policy P costs 200 by its last claim. The first claim scores 35 + 15 + 10.
 SLICED = table(
     "customer_id agent_id policy_number policy_premium claim_date claim_amount claim_status accident_type",
     ("A", "X", "P", 1, "2022-12-01", 100, "Approved", None),
@@ -266,22 +265,33 @@ SLICED = table(
 )
 
 
-def test_slicer_measures(ask):
-    found = ask("slicer_measures", keys=2, claims=SLICED)
-    assert {slicer for slicer, _ in found} == set(measures.PAGE_SLICERS)
-    assert found["claim_status", "Approved"] == (2, 1, 200, 200, 2, 60, 120, 0, 0, 0.6, 1, 0)
-    assert found["accident_type", None] == (1, 2, 250, 125, 2, 65, 100, 0, 0, 0.4, 0.5, 0.5)
-    assert found["customer_gender", "Female"][:7] == (2, 2, 250, 125, 3, 50, 120)
+def test_publish_slicer_measures(ask):
+    rows = ask("publish_slicer_measures", keys=9, claims=SLICED)
+    found = {tuple(part for part in key if part != "(all)"): row[:12] for key, row in rows.items()}
+    assert found["claims", "Approved"] == (2, 1, 200, 200, 2, 60, 120, 0, 0, 0.6, 1, 0)
+    assert found["claims", "Collision", "N/A"] == (1, 2, 250, 125, 2, 65, 100, 0, 0, 0.4, 0.5, 0.5)
+    assert found["executive", "NY", "2022"] == (1, 1, 200, 200, 1, 100, 100, 0, 0, 0.5, 1, 0)
+    assert found["customers", "Female"][:7] == (2, 2, 250, 125, 3, 50, 120)
+    assert found["customers",] == found["claims",] == found["executive",]
+
+
+def test_drill_through(ask):
+    found = ask("drill_through", keys=3, claims=SLICED)
+    assert {key: row[5:] for key, row in found.items()} == {
+        ("customer", "A", "CLM0001"): (60, 2, 2, 250, 100, 0.4, 0),
+        ("customer", "A", "CLM0002"): (10, 2, 2, 250, 100, 0.4, 0),
+        ("customer", "B", "CLM0003"): (0, 1, 1, 200, 20, 0.1, 0),
+        ("agent", "X", "CLM0001"): (60, 1, 1, 200, 100, 0.5, 0),
+        ("agent", "Y", "CLM0002"): (10, 2, 2, 250, 20, 0.08, 0),
+        ("agent", "Y", "CLM0003"): (0, 2, 2, 250, 20, 0.08, 0),
+    }
 
 
-def test_drill_through(spark, ask):
-    first_claim = (1, 1, 200, 200, 1, 100, 100, 0, 0, 0.5, 1, 0)
-    assert ask("high_risk_drill_through", keys=3, claims=SLICED) == {
-        ("customer", "A", "2022-12"): first_claim,
-        ("customer", "A", "2023-06"): (1, 1, 50, 50, 1, 30, 0, 0, 0, 0, 0, 1),
-        ("customer", "A", "(all)"): (1, 2, 250, 125, 2, 65, 100, 0, 0, 0.4, 0.5, 0.5),
-        ("agent", "X", "2022-12"): first_claim,
-        ("agent", "X", "(all)"): first_claim,
+def test_policy_break_even(ask):
+    claims = SLICED + table("policy_number policy_premium", ("even", 400), ("free", 0))
+    assert ask("policy_break_even", claims=claims) == {
+        "P": ("Auto", 200, 2, 120, 80, 0.6, "profit"),
+        "Q": ("Auto", 50, 1, 0, 50, 0, "profit"),
+        "even": ("Auto", 400, 1, 400, 0, 1, "break_even"),
+        "free": ("Auto", 0, 1, 400, -400, 0, "loss"),
     }
-    strangers = spark.createDataFrame([("agent", "A"), ("customer", None)], ["entity_kind", "entity_id"])
-    assert measures.drill_through(build(spark, "claims", SLICED), strangers).isEmpty()
