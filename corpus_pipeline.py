@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
-of corpus tables. Its result is stored as Parquet and read again, so a lost executor never costs more
-than part of one stage. All stages but the last return the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
+folder of corpus tables. Its result is stored as Parquet and read again, so a lost executor never
+costs more than part of one stage. All stages but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession

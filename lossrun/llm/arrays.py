@@ -52,7 +52,9 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of ``values`` between consecutive offsets, without a copy."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
+    )
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

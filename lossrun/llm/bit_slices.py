@@ -28,7 +28,7 @@ class BitSlicedIndex(NamedTuple):
     def top(
         self, queries: np.ndarray, eligible: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(query, row, inner product)`` of each query's best ``k`` rows of its ``eligible`` bitmap.
+        """``(query, row, inner product)`` of each query's best ``k`` ``eligible`` rows.
 
         Rows that tie for the last places are taken in their order in the block.
         """

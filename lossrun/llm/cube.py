@@ -1,9 +1,9 @@
 """The cube method of balanced sampling (Deville and Tillé, 2004), on one bounded group of units.
 
 In the *flight*, the vector of inclusion probabilities takes random steps within the null space of
-the balancing constraints: the expected number of words and of documents. Each step has mean zero, so
-every unit keeps its probability, and ends where one more unit reaches 0 or 1. In the *landing* the
-constraints are given up one by one to settle the last units.
+the balancing constraints: the expected number of words and of documents. Each step has mean zero,
+so every unit keeps its probability, and ends where one more unit reaches 0 or 1. In the *landing*
+the constraints are given up one by one to settle the last units.
 
 Units come largest first and are settled in that order, which leaves the landing only small ones.
 """
@@ -43,8 +43,9 @@ def land(
 ) -> np.ndarray:
     """Settle every unit, missing the expected words by as little of ``target`` as possible.
 
-    One very long document can outweigh all the others of a small source. A draw that misses for that
-    reason is repeated, later without the constraint on the number of documents; the closest is kept.
+    One very long document can outweigh all the others of a small source. A draw that misses for
+    that reason is repeated, later without the constraint on the number of documents; the closest is
+    kept.
     """
     best, least_miss = chances, np.inf
     for attempt in range(LANDING_ATTEMPTS):

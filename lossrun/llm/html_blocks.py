@@ -10,21 +10,25 @@ CONTENT, FURNITURE = "content", "furniture"
 
 # Tags by their part in HTML, and the words by which class, id and role attributes name those parts.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html label legend li main menu nav "
-    "ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body button caption center dd details dialog div dl "
+    "dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html label "
+    "legend li main menu nav ol option p pre section select summary table tbody td tfoot "
+    "th thead tr ul".split()
+)
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = "script|style|title|textarea|noscript|template|iframe|svg"
 CONTENT_TAGS = frozenset(["article", "main"])
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion disqus foot footer gdpr header hidden login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply search share "
-    "sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner "
+    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog discussion disqus foot footer gdpr header hidden login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply search share sharing side sidebar signup skip "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # An open element of one of these kinds ends where the key's tag begins.
 IMPLIED_ENDS = {
@@ -56,7 +60,7 @@ class Element:
 
     def __init__(self, tag: str, names: tuple[str, ...], parent: "Element | None"):
         self.tag, self.names, self.parent = tag, names, parent
-        # The characters outside links within the element, and the telling things among its descendants.
+        # Its characters outside links, and the telling tags and roles among its descendants.
         self.chars, self.holds = 0, frozenset()
         self.role = self.landmark = None
         if tag in ("html", "body"):
@@ -83,11 +87,13 @@ class Page(NamedTuple):
 
 
 def parse_page(html: str | None) -> Page:
-    """Split a whole page. Unclosed and stray tags are borne, and the time is linear in its length."""
+    """Split a whole page, in linear time, however many of its tags are unclosed or stray."""
     builder = _PageBuilder()
     pieces = _MARKUP.split(html or "")
     builder.add_text(pieces[0])
-    for closes, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
+    for closes, tag, attributes, text in zip(
+        pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]
+    ):
         if tag and closes:
             builder.close(tag.lower())
         elif tag:
@@ -150,11 +156,13 @@ class _PageBuilder:
 
 def _decode(raw: str) -> str:
     """Python refuses to read a number of thousands of digits, which names no character anyway."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", raw) if "&#" in raw else raw)
+    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", raw) if "&#" in raw else raw)
 
 
 def _names(attributes: str) -> tuple[str, ...]:
-    words = [word.lower() for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value)]
+    words = [
+        word.lower() for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value)
+    ]
     return (*words, "hidden") if _HIDING.search(attributes) else tuple(words)
 
 

@@ -37,7 +37,7 @@ def fit_labeller(
 
 
 def train_labeller(htmls: Sequence[str], steps: int = TRAINING_STEPS) -> BlockLabeller:
-    """The labeller for a sample of pages, which may be empty. The same sample gives the same one."""
+    """The labeller for a sample of pages, which may be empty. Training is repeatable."""
     sample = [parse_page(html) for html in htmls]
     words = [word for page in sample for block in page.blocks for word in block.text.split()]
     words += [f"w{number}" for number in range(len(words), 5000)]
@@ -53,8 +53,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
     Character references are decoded, white space is collapsed, and the blocks that the labeller
     keeps are joined by single spaces. A block at even odds is dropped. Null or empty html, and a
-    page without main text, give empty text. Rows are treated one by one, also if they are repeated or
-    hold nulls. Other columns are ignored, and an empty table gives no rows.
+    page without main text, give empty text. Rows are treated one by one, also if they are repeated
+    or hold nulls. Other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,9 +54,13 @@ def describe(pages: Sequence[Page], disguised: Sequence[bool] | None = None) ->
         paths += _paths(page, disguise)
         measures += _measures(page, disguise)
     tokens = pa.array(chain.from_iterable(paths), pa.string()).dictionary_encode()
-    path_buckets = np.array([zlib.crc32(token.as_buffer()) for token in tokens.dictionary], np.int64)
+    path_buckets = np.array(
+        [zlib.crc32(token.as_buffer()) for token in tokens.dictionary], np.int64
+    )
 
-    words = split_words(pa.array([block.text for page in pages for block in page.blocks], pa.string()))
+    words = split_words(
+        pa.array([block.text for page in pages for block in page.blocks], pa.string())
+    )
     plain = pc.ascii_trim(pc.utf8_lower(words.distinct), ".,:;!?")
     word_buckets = (hash_words(plain) % WORD_BUCKETS).astype(np.int64)
     return Features(

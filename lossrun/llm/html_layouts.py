@@ -15,7 +15,9 @@ from lossrun.llm.html_blocks import Page, parse_page
 # Phrases that are typical of each part of a page.
 PHRASES = {
     "menu": ("Home", "About us", "Contact", "News", "Log in", "Privacy policy", "Terms", "Next"),
-    "notice": ("We use cookies to improve your experience.", "Accept all cookies", "Skip to content"),
+    "notice": (
+        "We use cookies to improve your experience.", "Accept all cookies", "Skip to content"
+    ),
     "advert": ("Advertisement", "Sponsored", "Buy now and save", "Special offer, click here"),
     "signup": ("Subscribe to our newsletter", "Your email address", "Search", "Leave a comment"),
     "sidebar": ("Related articles", "Most popular", "Read more", "Share this", "Follow us"),
@@ -32,7 +34,7 @@ PART_TAGS = {
     "article": "article",
 }
 # Marks the article's blocks until the page has been parsed; Unicode reserves it for such use.
-_MARK = "﷐"
+_MARK = "\ufdd0"
 
 
 def compose_page(words: Sequence[str], seed: int) -> tuple[Page, np.ndarray]:
@@ -55,7 +57,7 @@ class _Composer:
         if self._chance(0.4):
             middle[0] = self._wrap("main" if self._style == "tags" else "div", middle[0])
         self._random.shuffle(middle)
-        body = top + "".join(middle) + self._some(self._menu, self._notice) + self._some(self._footer)
+        body = top + "".join(middle) + self._some(self._menu, self._notice, self._footer)
         return self._wrap("body", self._wrap("div", body) if self._chance(0.4) else body)
 
     def _article(self) -> str:
@@ -66,10 +68,14 @@ class _Composer:
             lambda: self._main(self._random.choice(["h2", "h3"]), 1, 8): 2,
             lambda: self._main(self._random.choice(["blockquote", "pre"]), 5, 50): 1,
             lambda: self._wrap("ul", self._repeat(lambda: self._main("li", 2, 20), 2, 5)): 1,
-            lambda: "<table><tr>" + self._repeat(lambda: self._main("td", 1, 5), 2, 6) + "</table>": 0.5,
+            lambda: "<table><tr>" + self._repeat(
+                lambda: self._main("td", 1, 5), 2, 6
+            ) + "</table>": 0.5,
             lambda: self._random.choice([self._advert, self._sidebar, self._signup])(): 1,
         }
-        chosen = self._random.choices(list(kinds), list(kinds.values()), k=self._random.randint(1, 12))
+        chosen = self._random.choices(
+            list(kinds), list(kinds.values()), k=self._random.randint(1, 12)
+        )
         title = self._main("h1", 1, 12) if self._chance(0.8) else ""
         return self._part("article", title + "".join(kind() for kind in chosen))
 
@@ -90,7 +96,9 @@ class _Composer:
         return self._part("advert", self._line("advert", 25) + self._some(self._link))
 
     def _signup(self) -> str:
-        return self._part("signup", self._line("signup", 20) + self._wrap("button", self._text(1, 2)))
+        return self._part(
+            "signup", self._line("signup", 20) + self._wrap("button", self._text(1, 2))
+        )
 
     def _sidebar(self) -> str:
         teasers = self._repeat(lambda: self._link() + self._line("sidebar", 50), 0, 3)
@@ -116,7 +124,9 @@ class _Composer:
 
     def _line(self, part: str, most: int) -> str:
         phrase = self._random.choice(PHRASES[part]) if self._chance(0.6) else ""
-        return self._wrap(self._random.choice(["p", "div", "span", "h3"]), f"{phrase} {self._text(1, most)}")
+        return self._wrap(
+            self._random.choice(["p", "div", "span", "h3"]), f"{phrase} {self._text(1, most)}"
+        )
 
     def _text(self, least: int, most: int) -> str:
         start, count = self._random.randrange(len(self._words)), self._random.randint(least, most)
@@ -125,7 +135,8 @@ class _Composer:
     def _part(self, part: str, inner: str) -> str:
         if self._style == "tags" and part in PART_TAGS:
             return self._wrap(PART_TAGS[part], inner)
-        return self._wrap("div", inner) if self._style == "bare" else f'<div class="{part}">{inner}</div>'
+        name = "" if self._style == "bare" else f' class="{part}"'
+        return f"<div{name}>{inner}</div>"
 
     def _some(self, *parts) -> str:
         return "".join(part() for part in parts if self._chance(0.5))

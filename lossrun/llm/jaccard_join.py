@@ -125,7 +125,9 @@ class _Join:
     def thin_rows(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Each document's size and, if it can still link, its prefix and its shared columns."""
         matrix = incidence_matrix(block["text"].combine_chunks(), self.width)
-        levels = np.frombuffer(b"".join(replies.sort_by("column_block")["levels"].to_pylist()), "u1")
+        levels = np.frombuffer(
+            b"".join(replies.sort_by("column_block")["levels"].to_pylist()), "u1"
+        )
         is_shared = levels[matrix.columns] > 0
         sizes = np.bincount(matrix.rows, minlength=len(block))
         shared = np.bincount(matrix.rows[is_shared], minlength=len(block))

@@ -11,7 +11,10 @@ _GRANT = (
     r"|^license "
 )
 _UNDER = f"(?:{_GRANT})"
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = (
+    r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
+    r" ?(?:version |v ?)?"
+)
 _CREATIVE = r"(?:cc|creative commons) (?:by|attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 
@@ -91,7 +94,7 @@ RULES = (
 # What a document has if it reserves all rights and matches no rule.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# Only sentences with one of these words are looked up. The look-ahead lets most places fail at once.
+# Only sentences with one of these words are looked up. The look-ahead is for speed.
 LEGAL_WORDS = (
     r"(?=[lLcCrRpPsS©AGMEBI])(?:©"
     r"|(?i:licen[sc]|copyright|rights\W+reserved|permission|redistribut|software|public\W+domain"

@@ -1,7 +1,7 @@
 """Licence scans by sentence rules (after German, Manabe and Inoue, 2010), without a shuffle.
 
-A text is cut into sentences. Those with a legal word are normalised and mapped to the identifiers of
-known licence sentences, and the sequence of identifiers is matched against ordered rules. Order
+A text is cut into sentences. Those with a legal word are normalised and mapped to the identifiers
+of known licence sentences, and the sequence of identifiers is matched against ordered rules. Order
 matters: a BSD licence with an unknown clause in its middle is not reported as the standard one.
 """
 
@@ -18,7 +18,10 @@ UNKNOWN = "Unknown"
 # empty line or a word with which notices begin, and after an SPDX tag.
 _MARGIN = r"[ \t\r/*#;%-]*+"
 _OPENERS = "Copyright|Licen[sc]ed|Licen[sc]e:|Released|Distributed|This|All rights|SPDX-|©"
-_SENTENCE_END = rf"[.!?](?<!\b[vV]\.)\s|:(?<=conditions are met:|restrictions:)|\n(?={_MARGIN}(?:\n|{_OPENERS}))"
+_SENTENCE_END = (
+    r"[.!?](?<!\b[vV]\.)\s|:(?<=conditions are met:|restrictions:)"
+    rf"|\n(?={_MARGIN}(?:\n|{_OPENERS}))"
+)
 _SPDX_TAG = (
     r"SPDX-License-Identifier:[ \t]*"
     r"(\(?[\w.+-]*[\w+](?: (?:AND|OR|WITH) \(?[\w.+-]*[\w+]\)?){0,16})"
@@ -28,10 +31,10 @@ _SPDX_TAG = (
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """``(doc_id, licenses, sentence_ids, unknown_sentences)`` for every row of ``documents``.
 
-    ``licenses`` holds the SPDX names found in the whole ``text``, sorted, each once. ``sentence_ids``
-    is the evidence, in the order of the text. ``unknown_sentences`` counts the sentences that use a
-    legal word but are not known, and so may deserve a look. A sentence that denies a licence grants
-    none.
+    ``licenses`` holds the SPDX names found in the whole ``text``, sorted, each once.
+    ``sentence_ids`` is the evidence, in the order of the text. ``unknown_sentences`` counts the
+    sentences that use a legal word but are not known, and so may deserve a look. A sentence that
+    denies a licence grants none.
 
     A null or empty text has empty lists. Rows are scanned one by one, also if they are repeated or
     their id is null. Other columns are ignored, and an empty table gives no rows.
@@ -40,7 +43,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     sentences = F.split(F.regexp_replace(text, _SPDX_TAG, "$0. "), _SENTENCE_END)
     legal = F.filter(F.when(_is_legal(text), sentences).otherwise(F.array()), _is_legal)
     both_forms = F.transform(legal, lambda s: F.struct(s.alias("raw"), normalise(s).alias("plain")))
-    identified = documents.select("doc_id", F.transform(both_forms, _identify).alias("sentence_ids"))
+    identified = documents.select(
+        "doc_id", F.transform(both_forms, _identify).alias("sentence_ids")
+    )
     matched = identified.withColumn("granted", match_rules(F.col("sentence_ids")))
     only_reserved = (F.size("granted") == 0) & F.array_contains("sentence_ids", "RightsReserved")
     return matched.select(
@@ -53,7 +58,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
 def normalise(sentence: Column) -> Column:
     """Lower case and single spaces; of the punctuation only the dots in version numbers stay."""
-    spelt = F.regexp_replace(F.regexp_replace(F.lower(sentence), "licenc", "licens"), "©", " copyright ")
+    spelt = F.regexp_replace(
+        F.regexp_replace(F.lower(sentence), "licenc", "licens"), "©", " copyright "
+    )
     bare = F.regexp_replace(spelt, r"(?<!\d)\.|\.(?!\d)", " ")
     return F.trim(F.regexp_replace(bare, r"[^\p{L}\d.]+", " "))
 

@@ -43,8 +43,8 @@ def link_classes(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     """``(fingerprint, n_links, component, component_id)`` for each node.
 
     ``nodes`` has ``fingerprint``, ``node``, ``copies`` and ``first_id``, the copies' smallest id.
-    Copies link with each other. ``component`` tells classes apart even where ids are null or repeat;
-    ``component_id`` is the smallest id in the class.
+    Copies link with each other. ``component`` tells classes apart even where ids are null or
+    repeat; ``component_id`` is the smallest id in the class.
     """
     summaries = materialize(summaries)
     edges = summaries.where("node != root").selectExpr("node AS a", "root AS b").distinct()

@@ -1,7 +1,8 @@
 """A bidirectional LSTM that labels every block of a page (after Leonhardt, Anand and Khosla, 2020).
 
 Pages are read side by side, longest first, so step ``t`` is one matrix product over all pages that
-have a ``t``-th block. Nothing is padded or cut off. Axis 0 of the recurrent weights is the direction.
+have a ``t``-th block. Nothing is padded or cut off. Axis 0 of the recurrent weights is the
+direction.
 """
 
 from collections.abc import Iterator
@@ -32,7 +33,8 @@ class BlockLabeller:
             "output": (2 * HIDDEN + inputs,),
         }
         self.weights = {
-            name: self._random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()
+            name: self._random.normal(0, 0.1, shape).astype(np.float32)
+            for name, shape in shapes.items()
         }
         # A tag or word that training never meets then has no say.
         self.weights["paths"][:] = self.weights["words"][:] = 0
@@ -47,7 +49,9 @@ class BlockLabeller:
         means = {name: np.zeros_like(weight) for name, weight in self.weights.items()}
         squares = {name: np.zeros_like(weight) for name, weight in self.weights.items()}
         for step in range(1, steps + 1):
-            batch, blocks = features.take(self._random.choice(len(features.lengths), PAGES_PER_STEP))
+            batch, blocks = features.take(
+                self._random.choice(len(features.lengths), PAGES_PER_STEP)
+            )
             rate = LEARNING_RATE * (1 - step / (steps + 1))
             for name, gradient in self.gradients(batch, labels[blocks]).items():
                 means[name] += 0.1 * (gradient - means[name])
@@ -61,7 +65,9 @@ class BlockLabeller:
         """Of the mean cross-entropy, by backpropagation through time."""
         inputs, trace = self._inputs(features), []
         seen = np.hstack([*self._read(inputs, features.lengths, trace), inputs])
-        errors = np.nan_to_num(_sigmoid(seen @ self.weights["output"]) - labels) / max(len(labels), 1)
+        errors = np.nan_to_num(
+            _sigmoid(seen @ self.weights["output"]) - labels
+        ) / max(len(labels), 1)
         d_seen = np.outer(errors, self.weights["output"]).astype(inputs.dtype)
         d_states = np.stack([d_seen[:, :HIDDEN], d_seen[:, HIDDEN : 2 * HIDDEN]])
 
@@ -93,9 +99,13 @@ class BlockLabeller:
         paths = _mean_embedding(self.weights["paths"], features.paths)
         words = _mean_embedding(self.weights["words"], features.words)
         constant = np.ones((len(paths), 1))
-        return np.hstack([paths, words, features.measures, constant], dtype=self.weights["input"].dtype)
+        return np.hstack(
+            [paths, words, features.measures, constant], dtype=self.weights["input"].dtype
+        )
 
-    def _read(self, inputs: np.ndarray, lengths: np.ndarray, trace: list | None = None) -> np.ndarray:
+    def _read(
+        self, inputs: np.ndarray, lengths: np.ndarray, trace: list | None = None
+    ) -> np.ndarray:
         """The hidden state of both directions at every block."""
         states = np.zeros((2, len(inputs), HIDDEN), inputs.dtype)
         hidden, cell = np.zeros((2, 2, len(lengths), HIDDEN), inputs.dtype)
@@ -123,7 +133,9 @@ def _steps(lengths: np.ndarray) -> Iterator[np.ndarray]:
 
 def _mean_embedding(table: np.ndarray, bags: Bags) -> np.ndarray:
     starts = offsets_of(bags.sizes)[:-1]
-    return np.column_stack([np.add.reduceat(row[bags.buckets], starts) / bags.sizes for row in table])
+    return np.column_stack(
+        [np.add.reduceat(row[bags.buckets], starts) / bags.sizes for row in table]
+    )
 
 
 def _scatter(d_means: np.ndarray, bags: Bags, buckets: int) -> np.ndarray:

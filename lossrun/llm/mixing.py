@@ -1,10 +1,10 @@
 """Mixing sources to target weights with whole documents, by cube-method balanced sampling.
 
 A source that must supply 1.3 times its words gives every document once, and each a second time with
-probability 0.3. Those draws are balanced, so that the words and the documents drawn both come out at
-their expected totals. A source is dealt into groups of bounded size that fly side by side; the few
-documents each leaves open form the next level's groups, until one group per source remains to land
-(Chauvet, 2009).
+probability 0.3. Those draws are balanced, so that the words and the documents drawn both come out
+at their expected totals. A source is dealt into groups of bounded size that fly side by side; the
+few documents each leaves open form the next level's groups, until one group per source remains to
+land (Chauvet, 2009).
 """
 
 from collections.abc import Sequence
@@ -44,12 +44,12 @@ def plan_mix(
 
     Sources in code point order, null last, get the ``weights`` in turn. A ``target`` stops at
     ``max_repeats`` times the ``source_size``, and the excess is shared among the others by weight.
-    ``taken`` is ``copies`` times the document's ``size`` in words. These five columns follow those in
-    ``keep`` and replace any of the same name.
+    ``taken`` is ``copies`` times the document's ``size`` in words. These five columns follow those
+    in ``keep`` and replace any of the same name.
 
     A null text has size 0, and a source of size 0 has target 0 and no copies. Every row is drawn on
-    its own, also if it is repeated or its id is null. Ties in size are broken by a hash, so the draw
-    depends on the rows and ``seed`` alone. An empty table gives no rows.
+    its own, also if it is repeated or its id is null. Ties in size are broken by a hash, so the
+    draw depends on the rows and ``seed`` alone. An empty table gives no rows.
     """
     if not weights or min(weights) <= 0 or max_repeats < 1 or group_size < 4:
         raise ValueError("weights must be positive, max_repeats at least 1 and group_size 4")
@@ -109,7 +109,9 @@ def _draw(units: DataFrame, group_size: int) -> DataFrame:
     leave = max(group_size // LEVEL_FACTOR, 2)
 
     def settle(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("size", "descending"), ("ticket", "ascending"), ("chance", "ascending")])
+        group = group.sort_by(
+            [("size", "descending"), ("ticket", "ascending"), ("chance", "ascending")]
+        )
         chances, sizes = group["chance"].to_numpy(), group["size"].to_numpy()
         random = np.random.default_rng(group["ticket"][0].as_py() % 2**64)
         if group["open_units"][0].as_py() > group_size:

@@ -24,7 +24,7 @@ class Verdicts(NamedTuple):
 
 
 def tfidf_vectors(counts: TermCounts, idf: np.ndarray) -> np.ndarray:
-    """Unit vectors of the square root of each count times ``idf``; zero for a text without words."""
+    """Unit vectors of each count's square root times ``idf``; zero for a text without words."""
     vectors = np.zeros((len(counts.words), len(idf) + 1))
     vectors[counts.texts, counts.terms] = np.sqrt(counts.counts) * idf[counts.terms]
     vectors[:, -1] = np.sqrt(counts.words) * COMMON_TERM_WEIGHT
@@ -38,7 +38,9 @@ class NeighbourVote:
     ``prior`` is the share of label 1 among all texts, which the examples need not reflect.
     """
 
-    def __init__(self, vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray, prior: float, k: int):
+    def __init__(
+        self, vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray, prior: float, k: int
+    ):
         distinct, firsts, groups = np.unique(vectors, True, True, axis=0)
         self.ids, self._sizes = ids[firsts], np.bincount(groups)
         self.shares = np.bincount(groups, labels) / self._sizes

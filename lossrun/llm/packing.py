@@ -68,9 +68,9 @@ def cut_documents(
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces of 1 to ``capacity`` ids.
 
-    Pieces of equal ``length`` take their places in order of ``doc_id`` and ``start``, and a repeated
-    piece gets a place of its own. All columns are kept, except any that have the two new names.
-    No pieces give no rows.
+    Pieces of equal ``length`` take their places in order of ``doc_id`` and ``start``, and a
+    repeated piece gets a place of its own. All columns are kept, except any that have the two new
+    names. No pieces give no rows.
     """
     order = ["length", "doc_id", "start", "content", "serial"]
     wrapped = pieces.select("length", "doc_id", "start", F.struct("*").alias("piece"))
@@ -88,7 +88,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """One row per sequence: its padded ``ids``, its ``length`` and the ``offsets`` of its pieces."""
+    """One row per sequence: its padded ``ids``, its ``length`` and its pieces' ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("length"), in_order.alias("pieces")

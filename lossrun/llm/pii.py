@@ -1,9 +1,9 @@
 """Format-preserving pseudonyms for personal data, in Spark's own functions and without a shuffle.
 
-Card, account, phone and social security numbers, IP addresses, dates, mailboxes and secrets are found
-by one pattern, validated, and replaced by their image under a keyed permutation of their own format.
-Equal values get equal pseudonyms in every document and run, different values get different ones, and
-the key restores them.
+Card, account, phone and social security numbers, IP addresses, dates, mailboxes and secrets are
+found by one pattern, validated, and replaced by their image under a keyed permutation of their own
+format. Equal values get equal pseudonyms in every document and run, different values get different
+ones, and the key restores them.
 """
 
 from collections.abc import Callable
@@ -25,10 +25,11 @@ _CLUE = rf"""[\d@="']|{KEY_PREFIXES}"""
 def pseudonymise(documents: DataFrame, key: str, report: bool = True) -> DataFrame:
     """Replace the personal data in ``text`` and, if ``report``, list what was replaced in ``pii``.
 
-    Each entry of ``pii`` has a ``kind`` and its ``pseudonym``, in the order of the text. Anything that
-    fails its check, such as a card number with a wrong check digit or 30 February, stays as it is.
-    A null or empty text stays so and has an empty list. Rows are treated one by one, repeated or
-    not; all other columns are kept, unless ``pii`` takes the place of one. An empty table gives no rows.
+    Each entry of ``pii`` has a ``kind`` and its ``pseudonym``, in the order of the text. Anything
+    that fails its check, such as a card number with a wrong check digit or 30 February, stays as it
+    is. A null or empty text stays so and has an empty list. Rows are treated one by one, repeated
+    or not; all other columns are kept, unless ``pii`` takes the place of one. An empty table gives
+    no rows.
 
     A digest of ``key`` is a constant of the plan, so guard plans and event logs like the key.
     """
@@ -45,7 +46,9 @@ def _replace(documents: DataFrame, key: str, report: bool, inverse: bool) -> Dat
         def parts(each: Format) -> Column:
             symbols, radices = each.encode(found["value"])
             tweak = each.tweak(found["value"])
-            return F.struct(symbols.alias("symbols"), radices.alias("radices"), tweak.alias("tweak"))
+            return F.struct(
+                symbols.alias("symbols"), radices.alias("radices"), tweak.alias("tweak")
+            )
 
         return found.withField("code", _by_format(found, parts))
 

@@ -1,8 +1,9 @@
 """The kinds of personal data: how each is found, validated, taken apart and put together again.
 
-A format turns a value into symbols, each below its own radix, and writes other such symbols back into
-the value's layout. Whatever the symbols, the result is again a valid value of the same layout. The
-symbols do not depend on separators, so ``4111 1111 1111 1111`` and ``4111111111111111`` stay linked.
+A format turns a value into symbols, each below its own radix, and writes other such symbols back
+into the value's layout. Whatever the symbols, the result is again a valid value of the same layout.
+The symbols do not depend on separators, so ``4111 1111 1111 1111`` and ``4111111111111111`` stay
+linked.
 """
 
 import string

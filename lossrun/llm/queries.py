@@ -1,6 +1,7 @@
 """Each corpus operator, with production parameters, over a folder of Parquet tables.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as ``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as
+``<name>.parquet``.
 """
 
 import os
@@ -82,7 +83,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archives")
     captured_at = datetime.combine(DEFAULT_AS_OF, time(tzinfo=UTC))
     warc.write_archives(read_corpus(spark, data_dir, "pages"), folder, captured_at)
-    body = F.struct(F.length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("sha1"))
+    body = F.struct(
+        F.length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("sha1")
+    )
     records = warc.read_archives(spark, folder).select(
         "page_id", "record_id", "record_type", "refers_to", body.alias("body")
     )

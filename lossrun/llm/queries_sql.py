@@ -1,6 +1,6 @@
 """DuckDB statements of the corpus queries that have one right answer, by brute force."""
 
-_COMPLETE = "embedding IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)"
+_COMPLETE = "len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)"
 
 # From ``links (a, b)``, which holds each link both ways, and ``items (id)``.
 _CLASSES = """
@@ -37,7 +37,8 @@ WITH RECURSIVE words AS (
 ),
 numbered AS (SELECT id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM words),
 shingles AS (
-    SELECT DISTINCT id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    SELECT DISTINCT id,
+        concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
     FROM numbered WINDOW text AS (PARTITION BY id ORDER BY i) QUALIFY i <= greatest(n - 2, 1)
 ),
 items AS (SELECT id, count(shingle) AS size FROM words LEFT JOIN shingles USING (id) GROUP BY id),
@@ -77,7 +78,8 @@ scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
     FROM quantised q JOIN quantised c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """

@@ -25,7 +25,7 @@ LEAST_NEW_EVIDENCE = 0.5
 
 
 class TermCounts(NamedTuple):
-    """Text ``texts[i]`` has term ``terms[i]`` ``counts[i]`` times, among ``words[texts[i]]`` words."""
+    """Text ``texts[i]`` has term ``terms[i]`` ``counts[i]`` times. ``words`` is per text."""
 
     texts: np.ndarray
     terms: np.ndarray
@@ -41,7 +41,9 @@ class TermCounts(NamedTuple):
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[TermCounts, pa.Array]:
     """Count the terms of ``vocabulary`` in whole texts; without one, all terms and their list."""
     words = split_words(texts)
-    parts = pc.split_pattern_regex(pc.ascii_trim(pc.utf8_lower(words.distinct), ".,"), r"[^\pL\pM\pN]+")
+    parts = pc.split_pattern_regex(
+        pc.ascii_trim(pc.utf8_lower(words.distinct), ".,"), r"[^\pL\pM\pN]+"
+    )
     spelt, sources = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
     lengths = pc.utf8_length(spelt).to_numpy()
     forms, origins = [spelt.filter(lengths > 0)], [sources[lengths > 0]]
@@ -81,8 +83,8 @@ def choose_markers(
 ) -> list[int]:
     """Up to ``limit`` candidates that mark the class, by their positions.
 
-    Each choice halves the weight of the texts that fully feature it. The next one thus explains other
-    texts, of a rarer language for example, and not the same ones by their incidental words.
+    Each choice halves the weight of the texts that fully feature it. The next one thus explains
+    other texts, of a rarer language for example, and not the same ones by their incidental words.
     """
     featured, inside = counts.featured(), in_class[counts.texts]
     others = np.bincount(counts.terms, featured * ~inside, len(candidates))
@@ -98,5 +100,7 @@ def choose_markers(
     while len(chosen) < limit and (gain := gains() * is_open).max(initial=0) >= LEAST_NEW_EVIDENCE:
         chosen.append(best := int(gain.argmax()))
         weights[texts[terms == best]] /= 1 + featured[terms == best]
-        is_open &= ~(np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems))
+        is_open &= ~(
+            np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems)
+        )
     return chosen

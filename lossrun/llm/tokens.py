@@ -57,7 +57,9 @@ class TextEncoder:
         """``Word,`` and ``word`` share one encoding; a word that is not plain is all "rest"."""
         words = split_words(texts)
         stems = pc.ascii_rtrim(words.distinct, CLOSING_MARKS)
-        is_plain = pc.match_substring_regex(words.distinct, f"^[{PLAIN_LETTERS}]+[{CLOSING_MARKS}]?$")
+        is_plain = pc.match_substring_regex(
+            words.distinct, f"^[{PLAIN_LETTERS}]+[{CLOSING_MARKS}]?$"
+        )
         last_characters = pc.utf8_slice_codeunits(words.distinct, -1)
         marks = pc.if_else(pc.equal(stems, words.distinct), "", last_characters)
         plain = pc.if_else(is_plain, pc.utf8_lower(stems), "").dictionary_encode()

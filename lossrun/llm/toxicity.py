@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Over all words, a document's nearest neighbours share its topic and not its tone. The vocabulary is
-therefore learnt: the words and stems that mark the toxic examples, and one common term for all words.
-Examples are a bounded sample of the labelled documents. Document frequencies are counted over the
-whole corpus, every text is read to its end, and scoring needs no shuffle.
+therefore learnt: the words and stems that mark the toxic examples, and one common term for all
+words. Examples are a bounded sample of the labelled documents. Document frequencies are counted
+over the whole corpus, every text is read to its end, and scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -67,9 +67,9 @@ def fit_toxicity(
     """Learn from ``(doc_id, toxic)`` labels of some ``(doc_id, text)`` documents.
 
     At most ``max_examples`` labelled documents are drawn, up to half of them toxic, and near copies
-    among them count once. With ``max_terms`` this bounds the model's size. A null label or id, and a
-    label without a document, are ignored; of conflicting labels the toxic one holds. Without examples
-    of both kinds, every text gets the labels' smoothed toxic share.
+    among them count once. With ``max_terms`` this bounds the model's size. A null label or id, and
+    a label without a document, are ignored; of conflicting labels the toxic one holds. Without
+    examples of both kinds, every text gets the labels' smoothed toxic share.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     examples, prior = _draw_examples(texts, labels, max_examples)
@@ -87,10 +87,10 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score, terms, neighbours)`` for every row; the score depends on ``text`` alone.
 
-    ``score`` is the probability of the toxic label. The evidence is the vocabulary's ``terms`` in the
-    text, and the nearest examples with their ``cosine`` and the ``toxic`` share of those equal to
-    them. A null or blank text has no neighbours and the score of a text that no example votes against.
-    Repeated rows score alike. Other columns are ignored, and an empty table gives no rows.
+    ``score`` is the probability of the toxic label. The evidence is the vocabulary's ``terms`` in
+    the text, and the nearest examples with their ``cosine`` and the ``toxic`` share of those equal
+    to them. A null or blank text has no neighbours and the score of a text that no example votes
+    against. Repeated rows score alike. Other columns are ignored, and an empty table gives no rows.
     """
     return _judged(documents, model, "doc_id").select("row.doc_id", "verdict.*")
 

@@ -1,8 +1,8 @@
 """Exact top-k search by integer inner product, on a bit-sliced index.
 
 The index is a table with one row per block of vectors, so it can be stored and searched again. Each
-task holds one index block and one block of queries, both of bounded size, and returns ``k`` rows per
-query. Neither side is broadcast.
+task holds one index block and one block of queries, both of bounded size, and returns ``k`` rows
+per query. Neither side is broadcast.
 """
 
 import math
@@ -30,7 +30,8 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, vector)``, where each component ``x`` of ``embedding`` is ``floor(scale * x)``.
 
     Rows are left out if their id or vector is null, a component is null or not finite, or the
-    quantised norm is 2**31 or more, so that a score might not fit a long. Other columns are ignored.
+    quantised norm is 2**31 or more, so that a score might not fit a long. Other columns are
+    ignored.
     """
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
@@ -50,15 +51,17 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK
     """``(query_id, rank, vec_id, score)`` of each quantised query's ``k`` highest inner products.
 
     Candidates are all indexed vectors of the query's length, except those with its own ``vec_id``.
-    Ties go to the smaller id, and with fewer candidates all are given. A repeated candidate is ranked
-    each time; a repeated query is answered once. No queries or no candidates give no rows.
+    Ties go to the smaller id, and with fewer candidates all are given. A repeated candidate is
+    ranked each time; a repeated query is answered once. No queries or no candidates give no rows.
     """
     index = materialize(index.withColumn("block", F.monotonically_increasing_id()))
     tasks = shuffle_partitions(index.sparkSession)
     # A small index is searched by more and smaller blocks of queries, to use the whole cluster.
     least_turns = index.sparkSession.sparkContext.defaultParallelism // max(index.count(), 1)
     asked, turns = _deal(queries.select("vec_id", "vector").distinct(), block_rows, least_turns)
-    per_turn = index.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1))))
+    per_turn = index.withColumn(
+        "turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1)))
+    )
     meetings = per_turn.select("length", "turn", (F.col("block") + 0).alias("block"))
     per_block = asked.withColumnRenamed("block", "turn").join(meetings, ["length", "turn"])
     left, right = (
@@ -111,4 +114,6 @@ def _search_block(stored: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         hits.append(np.stack([query + start, ids[row], score]))
     query, vec_ids, scores = np.concatenate(hits, axis=1)
     asked = queries.select(["vec_id", "row_hash"]).take(query)
-    return pa.table([*asked.columns, vec_ids, scores], ["query_id", "query_hash", "vec_id", "score"])
+    return pa.table(
+        [*asked.columns, vec_ids, scores], ["query_id", "query_hash", "vec_id", "score"]
+    )

@@ -25,8 +25,13 @@ BATCH_BYTES = 8 * 2**20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
 
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_RECORD_SCHEMA = "archive string, offset long, headers map<string,string>, payload binary, error string"
+_RECORD_SCHEMA = (
+    "archive string, offset long, headers map<string,string>, payload binary, error string"
+)
 _RECORD_TYPES = (pa.int64(), pa.map_(pa.string(), pa.string()), pa.binary(), pa.string())
 
 
@@ -142,8 +147,8 @@ def _page_record(page: dict, date: str) -> bytes:
             "WARC-Refers-To-Target-URI": _as_uri(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return warc_format.format_record(headers, http % len(payload) + (b"" if original else payload))
+    block = _HTTP_HEAD % len(payload) + (b"" if original else payload)
+    return warc_format.format_record(headers, block)
 
 
 def _record_id(page: dict, content: bytes, date: str) -> str:

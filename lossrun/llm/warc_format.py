@@ -1,7 +1,7 @@
-"""WARC 1.1 records in Zstandard archives, as the IIPC's "Zstandard Compression for WARC Files" has them.
+"""WARC 1.1 records in archives as in the IIPC's "Zstandard Compression for WARC Files".
 
-An archive may begin with a skippable frame that holds a dictionary, itself possibly compressed. Each
-record is then one frame, so it can be decoded from its offset alone.
+An archive may begin with a skippable frame that holds a dictionary, itself possibly compressed.
+Each record is then one frame, so it can be decoded from its offset alone.
 """
 
 import base64

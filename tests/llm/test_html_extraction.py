@@ -16,13 +16,15 @@ from tests.llm.support import in_order, prose, tuples, with_clashing_columns
 FIRST, SECOND = f"{prose(1, 60)}.", f"{prose(2, 45)}."
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/c'>Contact</a></ul>"
 NAMED = f"""<html><head><title>Site</title><style>p {{}}</style></head><body class="nav-open">
-<div id="cookieNotice">We use cookies. <button>OK</button></div><header><h1>Site</h1>{LINKS}</header>
+<div id="cookieNotice">We use cookies. <button>OK</button></div>
+<header><h1>Site</h1>{LINKS}</header>
 <div class="page has-sidebar"><main><article><header><h1>Title</h1></header><p>{FIRST}
 <div class="ad-slot">{prose(3, 30)}</div><p hidden>Unseen</p><p>{SECOND}</p></article>
 <section id="comments"><article><p>{prose(4, 80)}.</p></article><form><label>Name</label></form>
 </section></main><aside><p>{prose(5, 50)}.</p></aside></div><footer>&copy; Site</footer>"""
 NAMELESS = f"""<div><div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>
-<div><h3>Related articles</h3>{LINKS}</div><div><p>Copyright Site. All rights reserved.</p></div></div>"""
+<div><h3>Related articles</h3>{LINKS}</div>
+<div><p>Copyright Site. All rights reserved.</p></div></div>"""
 
 
 @pytest.mark.parametrize(
@@ -72,12 +74,16 @@ def test_the_article_is_found_with_and_without_telling_markup(labeller):
 
 
 def test_blocks_of_held_out_pages_are_labelled_right(labeller):
-    pages, labels = zip(*(compose_page(prose(99, 3000).split(), seed) for seed in range(9000, 9200)))
+    pages, labels = zip(
+        *(compose_page(prose(99, 3000).split(), seed) for seed in range(9000, 9200))
+    )
     assert ((labeller.logits(describe(pages)) > 0) == np.concatenate(labels)).mean() > 0.98
 
 
 def test_a_block_is_judged_by_its_own_page_in_both_directions(labeller):
-    alone, among = (describe([*map(parse_page, htmls)]) for htmls in ([NAMELESS], [NAMELESS, NAMED]))
+    alone, among = (
+        describe([*map(parse_page, htmls)]) for htmls in ([NAMELESS], [NAMELESS, NAMED])
+    )
     logits = labeller.logits(alone)
     assert np.allclose(labeller.logits(among)[: len(logits)], logits, atol=1e-4)
     alone.measures[4] += 1

@@ -32,7 +32,9 @@ def edited(text, seed, edits):
 @pytest.fixture(scope="module")
 def corpus():
     counted = [f"n{i}" for i in range(400)]
-    texts = [None, None, "", " \t", "one", " ONE\n", "one two", "two one", "É x", "é x", "a\xa0b", "a b"]
+    texts = [
+        None, None, "", " \t", "one", " ONE\n", "one two", "two one", "É x", "é x", "a\xa0b", "a b"
+    ]
     texts += ["x x x", "x " * 50, "x x", " ".join(counted[:12]), " ".join(counted[:11])]
     texts += [" ".join(counted[100 + 3 * n :][:80]) for n in range(25)]
     texts += [edited(prose(1, 150), n, n % 5) for n in range(70)]
@@ -56,7 +58,9 @@ def expected_classes(texts, ids, width, threshold):
     return [(i, len(s), first, links) for i, s, (links, first) in zip(ids, sets, classes)]
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile_rows"), [(3, 0.9, 8), (5, 0.8, 2048), (1, 0.5, 16)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "tile_rows"), [(3, 0.9, 8), (5, 0.8, 2048), (1, 0.5, 16)]
+)
 def test_classes_match_brute_force(spark, corpus, width, threshold, tile_rows):
     rows = with_clashing_columns(documents(spark, *corpus))
     found = jaccard_join.jaccard_classes(rows, width, threshold, tile_rows)
@@ -87,5 +91,7 @@ def test_overlaps_add_up_over_dense_and_sparse_columns():
 
 def test_a_dense_group_is_summarised_in_one_row_per_member():
     members = np.arange(1000)
-    summary = summarise_links(members[:, None] > members, members, members, members, np.full(1000, 2))
+    summary = summarise_links(
+        members[:, None] > members, members, members, members, np.full(1000, 2)
+    )
     assert summary.to_pylist() == [{"node": n, "links": 2 * 999, "root": 0} for n in members]

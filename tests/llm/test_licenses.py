@@ -74,5 +74,7 @@ def test_the_corpus_is_scanned_without_a_shuffle(spark, medium_tables):
         RESERVED: "All rights reserved",
     }
     texts = tuples(queries.read_corpus(spark, medium_tables, "documents"), "doc_id", "text")
-    expected = [(i, [name for name, words in notices.items() if words in text]) for i, text in texts]
+    expected = [
+        (i, [name for name, words in notices.items() if words in text]) for i, text in texts
+    ]
     assert tuples(result, "doc_id", "licenses") == expected

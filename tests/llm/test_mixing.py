@@ -51,8 +51,8 @@ def test_targets_are_capped_reshared_and_met(corpus, group_size):
     assert len(plan) == 423 and all(row.taken == row.copies * row.size for row in plan)
     assert {row.copies for row in plan if row.source == "b"} == {0, 1}
     for source, target in targets.items():
-        assert sum(row.taken for row in plan if row.source == source) == pytest.approx(target, abs=50)
-    assert sum(row.copies for row in plan if row.source == "b") == pytest.approx(200 * 63 / 101, abs=2)
+        assert abs(sum(row.taken for row in plan if row.source == source) - target) <= 50
+    assert abs(sum(row.copies for row in plan if row.source == "b") - 200 * 63 / 101) <= 2
 
 
 def test_the_mix_repeats_whole_rows_and_does_not_depend_on_the_partitioning(corpus):

@@ -81,7 +81,9 @@ def test_sequences_give_back_every_document(spark, tokenizer):
     ids = [None, 7, 7, *range(3, len(texts))]
     rows = with_clashing_columns(documents(spark, texts * 2, ids * 2))
     pieces = packing.pack_documents(rows, queries.vocabulary_file(), end_id=1, capacity=64).cache()
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(pieces, 0, 64).collect()}
+    sequences = {
+        row.sequence_id: row for row in packing.assemble_sequences(pieces, 0, 64).collect()
+    }
 
     expected = Counter()
     for doc_id, text in zip(ids * 2, texts * 2):

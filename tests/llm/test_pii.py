@@ -130,7 +130,9 @@ def test_the_corpus_loses_its_personal_data_without_python_or_a_shuffle(spark, s
     result = queries.pseudonymised_texts(spark, small_tables)
     assert not re.search("Python|Arrow|Pandas|Exchange", executed_plan(result))
     before = dict(tuples(queries.read_corpus(spark, small_tables, "documents"), "doc_id", "text"))
-    private = re.compile(r"\S+@\S+|\d{16}|\(\d{3}\) 555-\d{4}|(?:\d+\.){3}\d+|AKIA\w{16}|[0-9a-f]{18,}")
+    private = re.compile(
+        r"\S+@\S+|\d{16}|\(\d{3}\) 555-\d{4}|(?:\d+\.){3}\d+|AKIA\w{16}|[0-9a-f]{18,}"
+    )
     assert any(map(private.search, before.values()))
     for doc_id, text in tuples(result, "doc_id", "text"):
         values = [x for x in private.findall(before[doc_id]) if not x.isdigit() or passes_luhn(x)]

@@ -17,7 +17,9 @@ LABEL_SCHEMA = "doc_id long, toxic int"
 
 def insults(seed, count):
     draw = random.Random(seed)
-    return " ".join(draw.choice(["Grumb", "snarv"]) + draw.choice("abcdefgh") + "!" for _ in range(count))
+    return " ".join(
+        draw.choice(["Grumb", "snarv"]) + draw.choice("abcdefgh") + "!" for _ in range(count)
+    )
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 64])
@@ -59,7 +61,9 @@ def model(spark):
     labels = [(n, int(n % 5 == 0 or 300 <= n < 450)) for n in range(450)]
     labels += [(450, 0), (451, None), (None, 1), (9999, 1), (5, 0), (1, 0)]
     rows = with_clashing_columns(documents(spark, texts, ids))
-    return toxicity.fit_toxicity(rows, spark.createDataFrame(labels, LABEL_SCHEMA), max_examples=400)
+    return toxicity.fit_toxicity(
+        rows, spark.createDataFrame(labels, LABEL_SCHEMA), max_examples=400
+    )
 
 
 def test_a_large_group_of_copies_adds_no_incidental_words(model):
@@ -68,8 +72,12 @@ def test_a_large_group_of_copies_adds_no_incidental_words(model):
 
 def test_unseen_texts_are_scored_whole_and_with_evidence(spark, model):
     clean = [None, "", "?!", prose(1000, 80), prose(1001, 50_000)]
-    toxic = [insults(1, 3), f"{prose(1002, 50_000)} {insults(2, 600)}", f"{prose(7, 90)} snarvz grumbz"]
-    rows = with_clashing_columns(documents(spark, [*clean, *toxic, toxic[2]], [*range(7), None, None]))
+    toxic = [
+        insults(1, 3), f"{prose(1002, 50_000)} {insults(2, 600)}", f"{prose(7, 90)} snarvz grumbz"
+    ]
+    rows = with_clashing_columns(
+        documents(spark, [*clean, *toxic, toxic[2]], [*range(7), None, None])
+    )
     scored = toxicity.score_toxicity(rows, model).collect()
     assert [row.score >= 0.5 for row in scored] == [False] * 5 + [True] * 4
     assert all(0 < row.score < 1 for row in scored)
@@ -85,9 +93,8 @@ def test_unseen_texts_are_scored_whole_and_with_evidence(spark, model):
 def test_without_labels_or_documents_nothing_is_toxic(spark):
     no_labels, rows = spark.createDataFrame([], LABEL_SCHEMA), documents(spark, ["grumba", None])
     untaught = toxicity.fit_toxicity(documents(spark, []), no_labels)
-    assert [row.score for row in toxicity.score_toxicity(rows, untaught).collect()] == pytest.approx(
-        [0.1, 0.1]
-    )
+    scores = [row.score for row in toxicity.score_toxicity(rows, untaught).collect()]
+    assert scores == pytest.approx([0.1, 0.1])
     assert toxicity.score_toxicity(documents(spark, []), untaught).isEmpty()
 
 

@@ -34,7 +34,9 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     tricky = "é😀\x00\r\n\r\nWARC/1.1\r\n"
     rows = [(n, f"https://example.org/{n}", f"<p>{prose(n, 300)}</p>") for n in range(100)]
     rows += [(100 + n, "https://example.org/same", tricky) for n in range(50)]
-    rows += [(200, None, None), (201, "a b\r\nc", ""), (None, "", ""), (202, "x:", prose(0, 300_000))]
+    rows += [
+        (200, None, None), (201, "a b\r\nc", ""), (None, "", ""), (202, "x:", prose(0, 300_000))
+    ]
     rows += [rows[0], rows[100]]
     pages = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     warc.write_archives(pages, str(tmp_path / "crawl"), CAPTURED, archive_bytes=100_000)
@@ -100,7 +102,9 @@ def test_the_dictionary_is_loaded_whether_compressed_or_not(records, pack):
     ids=range(10),
 )
 def test_a_bad_record_is_reported_and_the_next_one_read(raw, complaint):
-    bad, good = warc_format.read_archive(warc_format.compress_archive([raw, record(3, Note="a\r\n b")]))
+    bad, good = warc_format.read_archive(
+        warc_format.compress_archive([raw, record(3, Note="a\r\n b")])
+    )
     assert complaint in bad.error and bad.payload is None
     assert good.error is None and good.headers["note"] == "a b"
 
