@@ -1,8 +1,8 @@
 """Approximate local outlier factors, worked out within overlapping cells.
 
-A cell is joined by the points whose neighbourhood reaches into it, and then treated as if it were the
-whole ledger. No neighbour list ever leaves a task, which spares the exact method's two joins. Only
-points near a border can be misjudged, and the borders depend on the claims alone.
+A cell is joined by the points whose neighbourhood reaches into it, and then treated as if it were
+the whole ledger. No neighbour list ever leaves a task, which spares the exact method's two joins.
+Only points near a border can be misjudged, and the borders depend on the claims alone.
 """
 
 import numpy as np
@@ -43,14 +43,19 @@ def cell_outlier_factors(claims: DataFrame, k: int, cell_points: int = CELL_POIN
         members = members.sort_by("claim_id")
         copies = members["copies"].to_numpy()
         factors = _factors(np.repeat(as_matrix(members["point"]), copies, axis=0), k)
-        judged = members.drop_columns(["home", "cell"]).append_column("lof", [factors[copies.cumsum() - 1]])
+        judged = members.drop_columns(["home", "cell"]).append_column(
+            "lof", [factors[copies.cumsum() - 1]]
+        )
         return judged.filter(members["home"].to_numpy() == members["cell"].to_numpy())
 
     layout = f"point {point_type}, claim_id string, copies long"
-    members = cells.group(cells.with_home(distinct)).applyInArrow(overlap, f"{layout}, home int, cell int")
+    members = cells.group(cells.with_home(distinct)).applyInArrow(
+        overlap, f"{layout}, home int, cell int"
+    )
     judged = materialize(cells.group(members).applyInArrow(judge, f"{layout}, lof double"))
     repeated = judged.where("copies > 1").withColumnRenamed("claim_id", "first_id")
-    others = lookup_small(claims, "point", repeated, spread_by="claim_id").where("claim_id > first_id")
+    copies = lookup_small(claims, "point", repeated, spread_by="claim_id")
+    others = copies.where("claim_id > first_id")
     return judged.select("claim_id", "lof").union(materialize(others.select("claim_id", "lof")))
 
 

@@ -96,7 +96,9 @@ class PointIndex:
         def meet(visitors: DataFrame) -> GroupedData:
             """A cell that very many visit receives them in several turns."""
             turns = visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_CELL_POINTS).alias("n"))
-            hosts = residents.join(turns, "cell").withColumn("turn", F.expr("explode(sequence(1, n))"))
+            hosts = residents.join(turns, "cell").withColumn(
+                "turn", F.expr("explode(sequence(1, n))")
+            )
             guests = lookup_small(visitors, "cell", turns, spread_by="id")
             met = hosts.unionByName(guests.withColumn("turn", F.expr("pmod(xxhash64(id), n) + 1")))
             tasks = shuffle_partitions(met.sparkSession)
@@ -131,7 +133,7 @@ class PointIndex:
 def search_cell(
     tree: BoxTree, points: np.ndarray, ids: np.ndarray, radii: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Up to ``k`` closest points of ``tree`` for each of the ``points`` whose radius is not negative.
+    """Up to ``k`` closest points of ``tree`` for all ``points`` with a radius of 0 or more.
 
     Yields some askers at a time, ``(position among them, neighbour)`` pairs and their distances.
     """

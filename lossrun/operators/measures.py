@@ -80,7 +80,7 @@ def business_measures(
 
 
 def sliceable_claims(scored: DataFrame, segments: DataFrame) -> DataFrame:
-    """What ``page_measures`` reads of scored claims; type, premium and gender are the current ones."""
+    """What ``page_measures`` reads of scored claims, with current type, premium and gender."""
     genders = scored.groupBy("customer_id").agg(*on_last_claim(["customer_gender"]))
     customers = genders.join(segments.select("customer_id", "customer_segment"), "customer_id")
     policies = current_policies(scored, ["policy_type", "policy_premium"])
@@ -109,7 +109,9 @@ def page_measures(sliceable: DataFrame) -> DataFrame:
         )
         measured = _combine([widen(_loss_totals(sliceable, slicers)), *members], slicers)
         unsliced = {name: F.lit(ALL) for name in PAGE_SLICERS if name not in slicers}
-        return measured.withColumns(unsliced).select(*PAGE_SLICERS, *measured.drop(*slicers).columns)
+        return measured.withColumns(unsliced).select(
+            *PAGE_SLICERS, *measured.drop(*slicers).columns
+        )
 
     return union_labelled("page", {name: page(slicers) for name, slicers in PAGES.items()})
 

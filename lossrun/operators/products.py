@@ -33,11 +33,12 @@ def policy_break_even(claims: DataFrame) -> DataFrame:
         total_paid().alias("total_paid"),
     )
     profit = F.col("policy_premium") - F.col("total_paid")
+    outcome = F.when(profit < 0, "loss").when(profit > 0, "profit").otherwise("break_even")
     return policies.withColumns(
         {
             "net_profit": profit.cast(MONEY_TOTAL),
             "loss_ratio": ratio_or_zero("total_paid", "policy_premium"),
-            "outcome": F.when(profit < 0, "loss").when(profit > 0, "profit").otherwise("break_even"),
+            "outcome": outcome,
         }
     )
 

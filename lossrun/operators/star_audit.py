@@ -42,6 +42,7 @@ REQUIRED_COLUMNS = (
     "agent_name",
     "claim_id",
 )
+_KEY_KINDS = ("primary_key", "unique", "foreign_key")
 
 
 class Rule(NamedTuple):
@@ -98,38 +99,19 @@ def audit_unchecked_load(star: Star, submissions: DataFrame) -> DataFrame:
 def offending_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per broken rule and row: the ``Rule``, the ``row_key`` and a faulty key's ``value``.
 
-    ``tables`` are named ``fact``, ``date`` and after the dimensions, and are taken as they are stored,
-    each with its key first. All rows that share a value which should be unique are listed.
+    ``tables`` are named ``fact``, ``date`` and after the dimensions, and are taken as they are
+    stored, each with its key first. All rows that share a value which should be unique are listed.
     """
-
-    def cells(kinds: Mapping[str, Callable[[str], Column]], with_values: bool) -> DataFrame:
-        def of_table(name: str, table: DataFrame) -> DataFrame:
-            checks = (
-                F.when(
-                    kinds[rule.rule_kind](rule.column_name),
-                    F.struct(
-                        *map(Column.alias, map(F.lit, rule), Rule._fields),
-                        F.when(F.lit(with_values), table[rule.column_name].cast("string")).alias("value"),
-                    ),
-                )
-                for rule in _rules_of(name, table)
-                if rule.rule_kind in kinds
-            )
-            cell = F.explode(F.array_compact(F.array(*checks))).alias("cell")
-            return table.select(cell, table[0].cast("long").alias("row_key"))
-
-        return union_all(map(of_table, tables, tables.values()))
-
-    keys = cells(dict.fromkeys(("primary_key", "unique", "foreign_key"), F.isnotnull), True)
+    keys = _cells(tables, dict.fromkeys(_KEY_KINDS, F.isnotnull))
     faulty = materialize(_faulty_keys(keys))
     suspects = materialize(KeyFilter(faulty).possible(keys))
     marked = lookup(suspects, {"cell": faulty.withColumn("is_faulty", F.lit(True))}, "row_key")
-    misfits = cells({"not_null": F.isnull, "length": _too_long}, with_values=False)
+    misfits = _cells(tables, {"not_null": F.isnull, "length": _too_long})
     return misfits.union(marked.where("is_faulty").drop("is_faulty")).select("cell.*", "row_key")
 
 
 def count_violations(tables: Mapping[str, DataFrame], offenders: DataFrame) -> DataFrame:
-    """The ``violations`` of every rule, 0 included. Of rows that share a key, one is in the right."""
+    """The ``violations`` of every rule, 0 included. Of rows that share a key, one is allowed."""
     rules = [rule for name, table in tables.items() for rule in _rules_of(name, table)]
     declared = offenders.sparkSession.createDataFrame(rules, Rule._fields)
     rightful = F.count_distinct(F.expr("if(rule_kind = 'foreign_key', NULL, value)"))
@@ -150,13 +132,31 @@ def _rules_of(name: str, table: DataFrame) -> Iterator[Rule]:
         yield from (Rule(name, column, kind) for kind, holds in applies.items() if holds)
 
 
+def _cells(tables: Mapping[str, DataFrame], tests: Mapping[str, Callable]) -> DataFrame:
+    """``(cell, row_key)`` for each rule and row where the test for that kind of rule holds."""
+
+    def cell(rule: Rule) -> Column:
+        value = F.col(rule.column_name) if rule.rule_kind in _KEY_KINDS else F.lit(None)
+        names = (F.lit(part).alias(field) for field, part in rule._asdict().items())
+        described = F.struct(*names, value.cast("string").alias("value"))
+        return F.when(tests[rule.rule_kind](rule.column_name), described)
+
+    def of_table(name: str, table: DataFrame) -> DataFrame:
+        cells = [cell(rule) for rule in _rules_of(name, table) if rule.rule_kind in tests]
+        found = F.explode(F.array_compact(F.array(cells))).alias("cell")
+        return table.select(found, table[0].cast("long").alias("row_key"))
+
+    return union_all(map(of_table, tables, tables.values()))
+
+
 def _faulty_keys(keys: DataFrame) -> DataFrame:
     """The repeated and the dangling values. Rows shrink to distinct values before any join."""
     tally = materialize(keys.groupBy("cell").count())
     is_foreign = F.col("cell.rule_kind") == "foreign_key"
     target = F.struct(F.regexp_replace("cell.column_name", "^claim_date", "date"), "cell.value")
     known = tally.where("cell.rule_kind = 'primary_key'").select(target.alias("target"))
-    dangling = tally.where(is_foreign).withColumn("target", target).join(known, "target", "left_anti")
+    used = tally.where(is_foreign).withColumn("target", target)
+    dangling = used.join(known, "target", "left_anti")
     return dangling.select("cell").union(tally.where(~is_foreign).where("count > 1").select("cell"))
 
 

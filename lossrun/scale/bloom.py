@@ -1,8 +1,8 @@
 """A Bloom filter of join keys, which keeps the rows that cannot match out of a shuffle.
 
 The filter is a table of 64-bit words. A key sets a few bits of one word, so testing a row is one
-broadcast lookup. Only words with a bit set are kept, and there are at most ``WORDS`` of them however
-many keys there are. A fuller filter lets more strangers through; it never loses a match.
+broadcast lookup. Only words with a bit set are kept, and there are at most ``WORDS`` of them
+however many keys there are. A fuller filter lets more strangers through; it never loses a match.
 """
 
 from collections.abc import Sequence

@@ -81,7 +81,7 @@ class Warehouse:
         return self.read(name, lambda stored: matching(stored, rows.select(*key)))
 
     def highest(self, name: str, key: str) -> int:
-        """The last surrogate key in use, or 0. It is looked up once and then kept in the commits."""
+        """The last surrogate key in use, or 0. It is looked up once, then kept in the commits."""
         table = self._tables[name]
         if key not in table.highest:
             table.highest[key] = self.read(name).agg(F.max(key)).first()[0] or 0
@@ -98,7 +98,9 @@ class Warehouse:
             self.replace(name, rows)
             return
         table = self._tables[name]
-        self._add(name, _in_layout(rows, table), table.appended, self._added_rows, table.partition_by)
+        self._add(
+            name, _in_layout(rows, table), table.appended, self._added_rows, table.partition_by
+        )
 
     def append_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Append those of ``rows`` whose ``key`` is new, so that a replay adds nothing."""
@@ -126,7 +128,8 @@ class Warehouse:
             changes = first_per_key(changes, key, ["_removed"])
         stamped = changes.withColumn("_upsert", F.lit(table.upserts).cast("long"))
         self._add(name, stamped, table.upserted, self._latest_changes, partition_by=())
-        if self._size(table.upserted) > MAX_CHANGE_SHARE * self._size([table.loaded, *table.appended]):
+        allowance = MAX_CHANGE_SHARE * self._size([table.loaded, *table.appended])
+        if self._size(table.upserted) > allowance:
             self.compact(name)
 
     def clear(self) -> None:

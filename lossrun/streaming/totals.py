@@ -1,8 +1,9 @@
 """Stored aggregates that follow the claim feed: daily series, same-day alerts, customer totals.
 
-Each claim counts with its earliest submission. When that is delivered late it can move the claim
-to another day or customer, so a batch is turned into *moves*: a claim enters a group with the sign 1
-and leaves one with -1. Totals are the stored ones plus the moves, and only touched groups are written.
+Each claim counts with its earliest submission. When that is delivered late it can move the claim to
+another day or customer, so a batch is turned into *moves*: a claim enters a group with the sign 1
+and leaves one with -1. Totals are the stored ones plus the moves, and only touched groups are
+written.
 """
 
 from collections.abc import Callable, Sequence
@@ -112,9 +113,13 @@ def track_customer_totals(
             streamed = _counted_in(bereft, warehouse).select(*key, "claim_date")
             earlier = warehouse.read_matching("ledger_totals", bereft, key)
             dates = streamed.union(earlier.select(*key, "latest_claim_date"))
-            latest = bereft.join(dates.groupBy(*key).agg(F.max("claim_date").alias("day")), key, "left")
+            latest = bereft.join(
+                dates.groupBy(*key).agg(F.max("claim_date").alias("day")), key, "left"
+            )
             before = before.join(latest.withColumn("is_bereft", F.lit(True)), key, "left")
-            before = before.withColumn("latest_claim_date", F.expr("if(is_bereft, day, latest_claim_date)"))
+            before = before.withColumn(
+                "latest_claim_date", F.expr("if(is_bereft, day, latest_claim_date)")
+            )
         after = changes.union(before.select(changes.columns)).groupBy(*key).agg(
             total_count("frequency").alias("frequency"),
             total_count("streamed_claims").alias("streamed_claims"),
@@ -160,8 +165,8 @@ def _maintain(
     """Run the job that keeps one aggregate current.
 
     ``admit`` reduces a batch to one countable submission per claim. ``summarise`` is given the
-    batch's moves and returns the new rows of their groups; a group without one is removed. If it needs
-    earlier moves too, ``logged`` names the columns to keep of them, besides the key.
+    batch's moves and returns the new rows of their groups; a group without one is removed. If it
+    needs earlier moves too, ``logged`` names the columns to keep of them, besides the key.
     """
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:

@@ -101,7 +101,9 @@ def test_approximate_factors_stay_close_to_the_exact_ones(spark, medium_tables,
         exact = by_id(anomalies.local_outlier_factor(claims, cell_points=2000))
     with recorded_work(spark, tmp_path / "rough") as rough_work:
         rough = by_id(anomalies.approximate_outlier_factor(claims, cell_points=2000))
-    costs = [sum(stage.bytes_shuffled for stage in work.stages) for work in (rough_work, exact_work)]
+    costs = [
+        sum(stage.bytes_shuffled for stage in work.stages) for work in (rough_work, exact_work)
+    ]
     assert costs[0] < costs[1] / 2
     assert np.isclose(rough.lof, exact.lof, rtol=0.05).mean() >= 0.97
     assert rough.ml_lof[exact.ml_lof == 1].mean() >= 0.92
@@ -231,7 +233,9 @@ def test_cells_stay_balanced_when_a_third_of_the_claims_are_equal(clumps):
 def test_the_svm_measures_its_landmarks_and_refuses_an_unfinished_fit(ledger):
     scaler = Scaler.fit(ledger)
     points = scaler.with_point(ledger)
-    few, many = (OneClassSvm.fit(points, scaler, landmark_count=n, pool_size=5 * n) for n in (8, 192))
+    few, many = (
+        OneClassSvm.fit(points, scaler, landmark_count=n, pool_size=5 * n) for n in (8, 192)
+    )
     assert 0 < many.unexplained_share < 0.05 < few.unexplained_share < 1
     with pytest.raises(FitFailed, match="did not converge"):
         OneClassSvm.fit(points, scaler, max_steps=1)

@@ -58,7 +58,9 @@ def test_profile_dates(ask):
 
 
 def test_profile_number_text(ask):
-    raw = cells("claim_amount", "NULL", "-7", "+8", "1e3", "-.5", "-0", " 9", "-$1,200", "(3)", "a,b")
+    raw = cells(
+        "claim_amount", "NULL", "-7", "+8", "1e3", "-.5", "-0", " 9", "-$1,200", "(3)", "a,b"
+    )
     found = ask("profile_number_text", raw_claims=raw)
     assert len(found) == 6
     assert found["claim_amount"] == (1, 3, 2, 4, False, 2, 3)
@@ -176,10 +178,11 @@ def test_premium_growth(ask):
 
 def test_risk_profile(ask):
     # The risk scores are 35 + 10, 20 + 15 + 10 and 10 + 10.
+    old_and_frequent = {"previous_claims": 3, "customer_age": 76}
     claims = [
         {"customer_id": "A", "claim_date": "2022-12-31", "fraud_flag": 1},
         {"customer_id": "A", "claim_date": "2023-01-31", "claim_amount": 10_001},
-        {"claim_date": "2023-01-02", "claim_status": "Rejected", "previous_claims": 3, "customer_age": 76},
+        {"claim_date": "2023-01-02", "claim_status": "Rejected", **old_and_frequent},
     ]
     assert ask("risk_profile", keys=3, claims=claims) == {
         ("customer", "A", "2022-12"): (1, 1, 1, 400, 400, 1, 0, 45, 45),
@@ -206,7 +209,8 @@ def test_zip_hotspots(ask):
 
 # "lapsed" claimed twice, long ago and little, and so is at risk. The other four have a fraud label.
 SEGMENTED = table(
-    "customer_id policy_number policy_type policy_premium claim_date policy_end_date claim_amount fraud_flag",
+    "customer_id policy_number policy_type policy_premium claim_date policy_end_date "
+    "claim_amount fraud_flag",
     ("lapsed", "own", "Auto", 100, "2023-01-01", "2024-03-01", 1, 0),
     ("F1", "shared", "Life", 999, "2023-12-31", "2020-01-01", 400, 1),
     ("lapsed", "shared", "Home", 70, "2023-01-02", "2024-03-02", 1, 0),
@@ -258,7 +262,8 @@ def test_box_stats(ask):
 
 # Policy P costs 200 by its last claim. The first claim scores 35 + 15 + 10.
 SLICED = table(
-    "customer_id agent_id policy_number policy_premium claim_date claim_amount claim_status accident_type",
+    "customer_id agent_id policy_number policy_premium claim_date claim_amount "
+    "claim_status accident_type",
     ("A", "X", "P", 1, "2022-12-01", 100, "Approved", None),
     ("A", "Y", "Q", 50, "2023-06-01", 30, "Rejected", None),
     ("B", "Y", "P", 200, "2023-06-01", 20, "Approved", "Fire"),

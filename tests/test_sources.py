@@ -124,7 +124,9 @@ def test_rows_written_grow_in_step_with_the_rows_added(spark, output, monkeypatc
         rows = spark.range(1000 * batch, 1000 * (batch + 1), numPartitions=1)
         getattr(store, method)("table", rows.selectExpr("id", "xxhash64(id) AS value"), ["id"])
         files = Path(store.root).glob("table/*/*.parquet")
-        written.append(sum(pq.read_metadata(file).num_rows for file in files) / (1000 * (batch + 1)))
+        written.append(
+            sum(pq.read_metadata(file).num_rows for file in files) / (1000 * (batch + 1))
+        )
         assert len(store.folders()) <= 7
     assert store.read("table").count() == 48_000
     assert max(written) < 5

@@ -145,7 +145,9 @@ def test_each_submission_is_scored_once(spark, output, awkward_tables, run_with_
 def test_totals_are_taken_back_when_a_claim_moves(spark, output, feed):
     ledger = build(spark, "claims", [{}])
     earlier = [{"claim_id": name, "customer_id": "C2", "claim_date": "2023-02-02"} for name in "NM"]
-    later = [{"claim_id": "N", "claim_date": "2025-05-05"}, {"claim_id": "M", "customer_id": "gone"}]
+    later = [
+        {"claim_id": "N", "claim_date": "2025-05-05"}, {"claim_id": "M", "customer_id": "gone"}
+    ]
     rows = build_table("new_claims", [*earlier, *later, {"claim_date": "2024-04-04"}])
     for delivery in (rows[2:], rows[:2]):
         feed.deliver(delivery)
@@ -156,14 +158,17 @@ def test_totals_are_taken_back_when_a_claim_moves(spark, output, feed):
 
 
 def test_screening_survives_extreme_exponents(spark, output, tmp_path):
-    feed, cells = Feed(spark, tmp_path / "feed", "raw_claims"), ["1e2147483647", "1e-999999999", "0e50"]
+    feed = Feed(spark, tmp_path / "feed", "raw_claims")
+    cells = ["1e2147483647", "1e-999999999", "0e50"]
     feed.deliver(build_table("raw_claims", [{"claim_amount": cell} for cell in cells]))
-    screening.screen_submissions(feed.stream, build(spark, "claims", [{}]), output).awaitTermination()
+    screening.screen_submissions(
+        feed.stream, build(spark, "claims", [{}]), output
+    ).awaitTermination()
     assert column(screening.screened_submissions(output), "claim_amount") == [400, 0, 0]
 
 
 def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path):
-    """Each of 40 batches is half one customer's, and one of its claims corrects the batch before."""
+    """Each of 40 batches is half one customer's, and corrects a claim of the batch before."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 1)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
