@@ -5,17 +5,17 @@ punctuation but the dots of version numbers. ``{}`` in an identifier stands for
 of its pattern captured.
 """
 
-_GRANT = (
-    r"(?:licensed|released|distributed|published|available|provided|covered|governed|shared"
+# What leads up to a licence's name: a grant, a field such as "License: MIT", or a title.
+_UNDER = (
+    r"(?:(?:licensed|released|distributed|published|available|provided|covered|governed|shared"
     r"|modify it) (?:\w+ ){0,4}?(?:under|by) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
-    r"|^license "
+    r"|^license |^(?:the )?(?=(?:\S+ ){1,5}license(?:$| v| \d| mit| bsd)|cc by|creative commons))"
 )
-_UNDER = f"(?:{_GRANT})"
 _VERSION = (
     r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
     r" ?(?:version |v ?)?"
 )
-_CREATIVE = r"(?:cc|creative commons) (?:by|attribution)"
+_CREATIVE = rf"(?:{_UNDER}(?:cc|creative commons)|creativecommons org licenses) (?:by|attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 
 # A sentence gets the identifier of the first pattern that it holds.
@@ -25,28 +25,31 @@ SENTENCES = (
     ("Lgpl-{}", rf"{_UNDER}(?:gnu )?(?:lesser general public license|lgpl){_VERSION}(2\.1)"),
     ("Lgpl-{}.0", rf"{_UNDER}(?:gnu )?(?:l\w+ general public license|lgpl){_VERSION}(\d)"),
     ("Gpl-{}.0", rf"{_UNDER}(?:gnu )?(?:general public license|gpl){_VERSION}(\d)"),
-    ("Gpl", rf"{_UNDER}(?:gnu )?(?:general public license|gpl)\b"),
+    ("Gpl", rf"^(?:this .*?)?{_UNDER}(?:gnu )?(?:general public license|gpl)\b"),
     ("Apache-{}", rf"{_UNDER}apache(?: software)?{_VERSION}(\d\.\d)"),
     ("Apache-{}.0", rf"{_UNDER}apache(?: software)?{_VERSION}(\d)"),
     ("Mozilla-{}", rf"(?:{_UNDER}|terms of the )(?:mozilla public|mpl){_VERSION}(\d\.\d)"),
     ("Eclipse-{}", rf"{_UNDER}(?:eclipse public|epl){_VERSION}(\d\.\d)"),
-    ("Commons-BY-NC-SA-{}", rf"{_UNDER}{_CREATIVE}{_NC}{_SA}{_VERSION}(\d\.\d)"),
-    ("Commons-BY-NC-ND-{}", rf"{_UNDER}{_CREATIVE}{_NC}{_ND}{_VERSION}(\d\.\d)"),
-    ("Commons-BY-NC-{}", rf"{_UNDER}{_CREATIVE}{_NC}{_VERSION}(\d\.\d)"),
-    ("Commons-BY-SA-{}", rf"{_UNDER}{_CREATIVE}{_SA}{_VERSION}(\d\.\d)"),
-    ("Commons-BY-ND-{}", rf"{_UNDER}{_CREATIVE}{_ND}{_VERSION}(\d\.\d)"),
-    ("Commons-BY-{}", rf"{_UNDER}{_CREATIVE}{_VERSION}(\d\.\d)"),
-    ("CommonsZero", rf"{_UNDER}(?:cc ?0|creative commons (?:zero|cc0))\b"),
+    ("Commons-BY-NC-SA-{}", rf"{_CREATIVE}{_NC}{_SA}{_VERSION}(\d\.\d)"),
+    ("Commons-BY-NC-ND-{}", rf"{_CREATIVE}{_NC}{_ND}{_VERSION}(\d\.\d)"),
+    ("Commons-BY-NC-{}", rf"{_CREATIVE}{_NC}{_VERSION}(\d\.\d)"),
+    ("Commons-BY-SA-{}", rf"{_CREATIVE}{_SA}{_VERSION}(\d\.\d)"),
+    ("Commons-BY-ND-{}", rf"{_CREATIVE}{_ND}{_VERSION}(\d\.\d)"),
+    ("Commons-BY-{}", rf"{_CREATIVE}{_VERSION}(\d\.\d)"),
+    ("CommonsZero", rf"{_UNDER}(?:cc ?0|creative commons (?:zero|cc0))\b|^cc0 1.0 universal"),
     ("BsdNamed-{}", rf"{_UNDER}(?:bsd )?([234]) clause(?: bsd| license|$)"),
     ("MitNamed", rf"{_UNDER}mit(?: license| style license|$)"),
     ("IscNamed", rf"{_UNDER}isc(?: license|$)"),
     ("BoostNamed", rf"{_UNDER}boost software license"),
     ("MitGrant", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("MitNotice", "copyright notice and this permission notice .*shall be included in all copies"),
-    ("IscGrant", "permission to use copy modify and (?:or )?distribute .* with or without fee"),
+    ("MitNotice", "copyright notice and this permission notice .{0,40}shall be included in all"),
+    ("IscGrant", "permission to use copy modify and .{1,80} without fee .{1,40} provided that"),
+    ("FreeGrant", "permission to use copy modify and .{1,80} without fee is hereby granted$"),
+    ("PythonParties", "this license agreement is between the python software foundation"),
+    ("PythonGrant", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
     ("BsdGrant", "redistribution and use in source and binary forms with or without modification"),
-    ("BsdSource", "redistributions of source code must retain the (?:above )?copyright notice"),
-    ("BsdBinary", "redistributions in binary form must reproduce the (?:above )?copyright notice"),
+    ("BsdSource", "redistributions? of source code must retain (?:the )?(?:above )?copyright"),
+    ("BsdBinary", "redistributions? in binary form must reproduce (?:the )?(?:above )?copyright"),
     ("BsdAdvertising", "all advertising materials mentioning features or use of this software"),
     ("BsdEndorsement", "be used to endorse or promote products derived from this software"),
     ("ZlibGrant", "permission is granted to anyone to use this software for any purpose"),
@@ -74,6 +77,8 @@ RULES = (
     ("MIT", ["MitNamed"]),
     ("ISC", ["IscGrant", "AsIs"]),
     ("ISC", ["IscNamed"]),
+    ("0BSD", ["FreeGrant", "AsIs"]),
+    ("PSF-2.0", ["PythonParties", "PythonGrant"]),
     ("Zlib", ["ZlibGrant", "ZlibOrigin"]),
     ("AGPL-$1-or-later", [rf"Agpl-{_ANY}\+"]),
     ("AGPL-$1-only", [f"Agpl-{_ANY}"]),

@@ -39,8 +39,12 @@ CASES = [
     ("available under a Creative Commons Attribution-ShareAlike 3.0 license", ["CC-BY-SA-3.0"]),
     ("This file is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["MIT OR Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["GPL-3.0-only"]),
+    ("See https://creativecommons.org/licenses/by-nd/4.0/", ["CC-BY-ND-4.0"]),
+    ("Apache 2.4 is a web server. The MIT license is short.", []),
     ("ALL RIGHTS\nRESERVED", [RESERVED]),
     ("This is not licensed under the MIT License.", []),
+    ("You may combine it with software that is released under the GPL.", []),
     ("She studied at MIT and lost her driving licence.", []),
     (f"{prose(0, 200_000)}. Released under the MIT License.", ["MIT"]),
     ("", []),
@@ -65,7 +69,7 @@ def test_every_row_is_scanned_even_without_an_id_of_its_own(spark):
 
 def test_the_corpus_is_scanned_without_a_shuffle(spark, medium_tables):
     result = queries.license_scan(spark, medium_tables)
-    assert not re.search("Python|Arrow|Exchange", executed_plan(result))
+    assert not re.search("EvalPython|InArrow|InPandas|Exchange", executed_plan(result))
     notices = {
         "Apache-2.0": "Apache License, Version 2.0",
         "CC-BY-NC-4.0": "under CC BY-NC 4.0",
