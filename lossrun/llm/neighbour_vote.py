@@ -9,7 +9,7 @@ from lossrun.llm.terms import TermCounts
 
 # All words of a text also count as one common term with this weight. It gives every text with words
 # a direction, and makes the angle tell how dense the vocabulary's terms are in it.
-COMMON_TERM_WEIGHT = 0.3
+COMMON_TERM_WEIGHT = 0.7
 # A vote weighs 1 / (NEAREST_DISTANCE + 1 - cosine).
 NEAREST_DISTANCE = 0.01
 QUERIES_AT_ONCE = 2048
@@ -24,10 +24,13 @@ class Verdicts(NamedTuple):
 
 
 def tfidf_vectors(counts: TermCounts, idf: np.ndarray) -> np.ndarray:
-    """Unit vectors of each count's square root times ``idf``; zero for a text without words."""
+    """Unit vectors of ``log(1 + count) * idf``; zero for a text without words.
+
+    The logarithm keeps a long text from drowning a short passage of the vocabulary's terms.
+    """
     vectors = np.zeros((len(counts.words), len(idf) + 1))
-    vectors[counts.texts, counts.terms] = np.sqrt(counts.counts) * idf[counts.terms]
-    vectors[:, -1] = np.sqrt(counts.words) * COMMON_TERM_WEIGHT
+    vectors[counts.texts, counts.terms] = np.log1p(counts.counts) * idf[counts.terms]
+    vectors[:, -1] = np.log1p(counts.words) * COMMON_TERM_WEIGHT
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-300)
 
 

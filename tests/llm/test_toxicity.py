@@ -73,7 +73,7 @@ def test_a_large_group_of_copies_adds_no_incidental_words(model):
 def test_unseen_texts_are_scored_whole_and_with_evidence(spark, model):
     clean = [None, "", "?!", prose(1000, 80), prose(1001, 50_000)]
     toxic = [
-        insults(1, 3), f"{prose(1002, 50_000)} {insults(2, 600)}", f"{prose(7, 90)} snarvz grumbz"
+        insults(1, 3), f"{prose(1002, 50_000)} {insults(2, 6)}", f"{prose(7, 90)} snarvz grumbz"
     ]
     rows = with_clashing_columns(
         documents(spark, [*clean, *toxic, toxic[2]], [*range(7), None, None])
