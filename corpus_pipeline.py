@@ -24,9 +24,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms, and bring ``n_chars`` up to date."""
-    changed = pii.pseudonymise(docs, queries.pseudonym_key(spark), report=False)
-    return changed.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace personal data by pseudonyms. ``n_chars`` follows where a text's length changes."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    uncounted = docs.withColumn("n_chars", F.col("n_chars") - length)
+    changed = pii.pseudonymise(uncounted, queries.pseudonym_key(spark), report=False)
+    return changed.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
