@@ -5,9 +5,9 @@ possible into the leading coordinates. Products are summed from those on. What t
 coordinates can add is at most the product of the two suffix norms, so a pair, or a whole tile, is
 given up as soon as its cosine cannot reach the threshold.
 
-The vectors of a label are sorted along the first axis and cut into blocks of bounded size. A block
-meets only the following blocks that lie within the threshold's distance along that axis. Equal
-vectors are compared once, and the links themselves never leave a task.
+The leading coordinates also share out the work. Each halves a label's vectors at their mean, until
+a cell holds about one block. A vector then visits only the cells within the threshold's distance of
+it. Equal vectors are compared once, and the links themselves never leave a task.
 """
 
 import math
@@ -17,14 +17,13 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.llm.arrays import list_lengths
+from lossrun.llm.arrays import as_lists, list_lengths
 from lossrun.llm.links import SUMMARY_SCHEMA, link_classes, summarise_links
 from lossrun.llm.vectors import as_matrix, is_complete
-from lossrun.scale.joins import lookup
-from lossrun.scale.ordering import with_running_totals
+from lossrun.scale.joins import lookup, lookup_small
 from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import materialize
 
@@ -32,6 +31,7 @@ from lossrun.sources.scratch import materialize
 BLOCK_ROWS = 4096
 TILE_ROWS = 256
 FIRST_COORDINATES = 8
+MAX_CELL_BITS = 20
 # A tile in which fewer than this share of the pairs is still open goes on pair by pair.
 SPARSE_SHARE = 1 / 64
 # Bounds are relaxed by this much for rounding, and cosines this near the threshold are recomputed.
@@ -44,8 +44,8 @@ def embedding_classes(
     """``(vec_id, n_links, component_id, kept)`` for every row of ``embeddings``.
 
     Rows link when their ``label`` is equal and the cosine of their ``embedding``, in double
-    precision, is at least ``threshold``. ``component_id`` is the smallest id reachable by links, and
-    ``kept`` marks the rows that have it.
+    precision, is at least ``threshold``. ``component_id`` is the smallest id reachable by links,
+    and ``kept`` marks the rows that have it.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
     or non-finite number. Vectors of different lengths never link. Repeated rows link with each
@@ -54,32 +54,24 @@ def embedding_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     usable = is_complete(vector) & F.exists(vector, lambda x: x != 0) & F.isnotnull("label")
-    group = F.to_json(F.struct(F.col("label"), F.size(vector).alias("length")))
-    content = F.concat(group, F.to_json(vector))
-    rows = materialize(
-        embeddings.select(
-            F.col("vec_id").cast("long"),
-            F.monotonically_increasing_id().alias("node"),
-            F.when(usable, F.unhex(F.md5(content))).alias("fingerprint"),
-            group.alias("group"),
-            vector.alias("vector"),
-        )
-    )
-    linkable = rows.where("fingerprint IS NOT NULL")
+    group = F.to_json(F.struct(F.col("label"), F.size(vector).alias("length"))).alias("group")
+    halves = (F.xxhash64(F.lit(half), group, vector).alias(half) for half in ("upper", "lower"))
+    fingerprint = F.struct(*halves).alias("fingerprint")
+    vec_id = F.col("vec_id").cast("long")
+    linkable = embeddings.where(usable).select(vec_id, fingerprint, group, vector.alias("vector"))
     nodes = materialize(
-        linkable.groupBy("fingerprint", "group", "vector").agg(
-            F.min("node").alias("node"),
-            F.min("vec_id").alias("first_id"),
-            F.count("*").alias("copies"),
-        )
+        linkable.groupBy("fingerprint", "group", "vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    summaries = _compare_blocks(nodes, Comparison(principal_axes(nodes), threshold), block_rows)
+    comparison = Comparison(principal_axes(nodes), threshold)
+    summaries = _compare_blocks(_visit_cells(nodes, comparison, block_rows), comparison, block_rows)
     classes = {"fingerprint": link_classes(nodes, summaries)}
-    linked = lookup(linkable.select("vec_id", "node", "fingerprint"), classes, spread_by="node")
-    alone = rows.where("fingerprint IS NULL").selectExpr(
-        "vec_id", "0L AS n_links", "vec_id AS component_id"
+    linked = lookup(materialize(linkable.select("vec_id", "fingerprint")), classes, "vec_id")
+    alone = embeddings.where(~usable).select(
+        vec_id, F.expr("0L AS n_links"), vec_id.alias("component_id")
     )
     result = alone.union(linked.select(alone.columns))
     return result.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
@@ -121,6 +113,14 @@ class Comparison:
         units = _unit_rows(vectors)
         return units @ self.axes if units.shape[1] == len(self.axes) else units
 
+    def leading(self, vectors: pa.Array) -> np.ndarray:
+        """The first ``MAX_CELL_BITS`` rotated coordinates of any vectors; 0 past their ends."""
+        lengths, leading = list_lengths(vectors), np.zeros((len(vectors), MAX_CELL_BITS))
+        for length in np.unique(lengths):
+            rotated = self.rotate(as_matrix(vectors.filter(lengths == length)))
+            leading[lengths == length, :length] = rotated[:, :MAX_CELL_BITS]
+        return leading
+
     def links(self, left: np.ndarray, right: np.ndarray | None = None) -> np.ndarray:
         """The matrix of links; without ``right``, those within ``left``, above the diagonal."""
         within, right = right is None, left if right is None else right
@@ -160,14 +160,59 @@ class Comparison:
         return i, j, sums
 
 
-def _compare_blocks(nodes: DataFrame, comparison: Comparison, block_rows: int) -> DataFrame:
-    @F.arrow_udf("double")
-    def first_coordinate(vectors: pa.Array) -> pa.Array:
-        lengths, firsts = list_lengths(vectors), np.zeros(len(vectors))
-        for length in np.unique(lengths):
-            alike = lengths == length
-            firsts[alike] = comparison.rotate(as_matrix(vectors.filter(alike)))[:, 0]
-        return pa.array(firsts)
+def cells_within(offsets: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, cell)`` for each point's own cell, first, and for all higher ones within ``reach``.
+
+    Bit ``i`` of a cell says on which side of 0 coordinate ``i`` lies. Two near points each reach
+    the other's cell, so it is enough that the one in the lower cell goes.
+    """
+    rows, squared_gaps = np.arange(len(offsets)), np.zeros(len(offsets))
+    cells = homes = (offsets > 0) @ (1 << np.arange(offsets.shape[1]))
+    for axis, coordinates in enumerate(offsets.T):
+        further = squared_gaps + coordinates[rows] ** 2
+        crosses = further <= reach**2
+        rows, cells = np.append(rows, rows[crosses]), np.append(cells, cells[crosses] ^ 1 << axis)
+        squared_gaps = np.append(squared_gaps, further[crosses])
+    goes = cells >= homes[rows]
+    return rows[goes], cells[goes]
+
+
+def _visit_cells(nodes: DataFrame, comparison: Comparison, block_rows: int) -> DataFrame:
+    """The nodes, once for their own ``cell`` and once for each cell that they visit."""
+    reach = math.sqrt(2 - 2 * comparison.threshold + MARGIN)
+
+    @F.arrow_udf("array<double>")
+    def leading_coordinates(vectors: pa.Array) -> pa.Array:
+        return as_lists(comparison.leading(vectors).ravel(), np.full(len(vectors), MAX_CELL_BITS))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            depths = list_lengths(batch["centre"])
+            is_cut = np.arange(depths.max()) < depths[:, None]
+            # Beyond its label's depth a vector lies too far from every cut to cross it.
+            offsets = np.where(
+                is_cut, comparison.leading(batch["vector"])[:, : depths.max()], -np.inf
+            )
+            offsets[is_cut] -= batch["centre"].flatten().to_numpy()
+            step = 2 ** (MAX_CELL_BITS - int(depths.max()))
+            for first in range(0, len(batch), step):
+                rows, cells = cells_within(offsets[first : first + step], reach)
+                for part in np.array_split(np.arange(len(rows)), len(rows) // BLOCK_ROWS + 1):
+                    visits = batch.drop_columns("centre").take(first + rows[part])
+                    visits = visits.append_column("cell", pa.array(cells[part]))
+                    yield visits.append_column("is_resident", pa.array(part == rows[part]))
+
+    means = F.array(*(F.avg(F.col("leading")[axis]) for axis in range(MAX_CELL_BITS)))
+    depth = F.expr(f"int(least(ceil(log2(ceil(count(*) / {block_rows}))), min(size(vector))))")
+    by_group = nodes.withColumn("leading", leading_coordinates("vector")).groupBy("group")
+    centres = materialize(by_group.agg(F.slice(means, 1, depth).alias("centre")))
+    carried = nodes.select("group", "node", "copies", "vector")
+    layout = f"{carried.schema.toNullable().toDDL()}, cell long, is_resident boolean"
+    return lookup_small(carried, "group", centres, spread_by="node").mapInArrow(route, layout)
+
+
+def _compare_blocks(visits: DataFrame, comparison: Comparison, block_rows: int) -> DataFrame:
+    """A crowded cell is dealt into blocks; each one of residents meets all of the cell's blocks."""
 
     def compare(pair: tuple, rows: pa.Table) -> pa.Table:
         vectors, blocks = as_matrix(rows["vector"]), rows["block"].to_numpy()
@@ -176,45 +221,28 @@ def _compare_blocks(nodes: DataFrame, comparison: Comparison, block_rows: int) -
         ids, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         return pa.table(summarise_links(linked, low, high, ids, copies))
 
-    along = first_coordinate("vector").alias("along")
-    placed = materialize(nodes.select("group", "node", "copies", "vector", along))
-    ranked = with_running_totals(placed, "group", ["along", "node"], rank=F.lit(1))
-    blocked = materialize(ranked.withColumn("block", F.expr(f"(rank - 1) div {block_rows}")))
-    pairs = _block_pairs(blocked, math.sqrt(2 - 2 * comparison.threshold + MARGIN))
-    return (
-        blocked.join(pairs, ["group", "block"])
-        .repartition(shuffle_partitions(nodes.sparkSession), "group", "low", "high")
-        .groupBy("group", "low", "high")
-        .applyInArrow(lambda pair, rows: compare(pair, rows), SUMMARY_SCHEMA)
+    visits = visits.withColumn("cell", F.concat_ws(" ", "group", "cell"))
+    block_counts = visits.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(is_resident) / {block_rows}) AS hosts"),
+        F.expr(f"ceil(count_if(NOT is_resident) / {block_rows}) AS guests"),
     )
-
-
-def _block_pairs(blocked: DataFrame, reach: float) -> DataFrame:
-    """``(group, block, low, high)``: the pairs of blocks in which each block takes part.
-
-    Blocks are in order along the first axis, so a block's partners end with the last one that begins
-    within ``reach`` of its own end.
-    """
-    events = blocked.groupBy("group", "block").agg(
-        F.array(
-            F.struct(F.min("along").alias("at"), F.lit(False).alias("closes")),
-            F.struct((F.max("along") + reach).alias("at"), F.lit(True).alias("closes")),
-        ).alias("events")
-    )
-    last_begun = F.max("block").over(Window.partitionBy("group").orderBy("at", "closes"))
+    block = "if(is_resident, pmod(xxhash64(node), hosts), hosts + pmod(xxhash64(node), guests))"
     return (
-        events.select("group", "block", F.inline("events"))
-        .withColumn("last", last_begun)
-        .where("closes")
-        .repartition("group", "block")
-        .selectExpr("group", "block AS low", "explode(sequence(block, last)) AS high")
-        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+        lookup_small(visits, "cell", materialize(block_counts), spread_by="node")
+        .where("hosts > 0")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr("explode(sequence(0, hosts + if(is_resident, guests, 0) - 1))"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("cell", "low", "high", "block", "node", "copies", "vector")
+        .repartition(shuffle_partitions(visits.sparkSession), "cell", "low", "high")
+        .groupBy("cell", "low", "high")
+        .applyInArrow(lambda pair, rows: compare(pair, rows), SUMMARY_SCHEMA)
     )
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Scaled by a power of two, which is exact, so that no square overflows or vanishes."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return np.ldexp(vectors.astype(float), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -10,7 +10,9 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 
 
 def cosine(a, b):
-    if not a or not b or len(a) != len(b) or not all(x is not None and math.isfinite(x) for x in a + b):
+    if not a or not b or len(a) != len(b) or not all(
+        x is not None and math.isfinite(x) for x in a + b
+    ):
         return -1
     if not any(a) or not any(b):
         return -1
@@ -71,3 +73,13 @@ def test_the_first_axis_is_the_strongest(spark):
     vectors = [([n % 3 / 10, 0.0, (-1.0) ** n],) for n in range(30)]
     axes = embedding_dedup.principal_axes(spark.createDataFrame(vectors, "vector array<double>"))
     assert np.abs(axes).argmax(axis=0).tolist() == [2, 0, 1]
+
+
+def test_near_vectors_meet_in_one_cell_although_each_visits_few():
+    draw = np.random.default_rng(3)
+    points, steps = draw.normal(0, 0.125, (300, 16)), draw.normal(size=(300, 16))
+    near = points + 0.199 * steps / np.linalg.norm(steps, axis=1, keepdims=True)
+    rows, cells = embedding_dedup.cells_within(np.vstack([points, near]), reach=0.2)
+    visits = set(zip(rows, cells))
+    assert all((n, cells[n + 300]) in visits or (n + 300, cells[n]) in visits for n in range(300))
+    assert len(visits) == len(rows) < 0.04 * 600 * 2**16
