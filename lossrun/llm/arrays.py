@@ -1,6 +1,7 @@
 """Lists of lists held as flat arrays, so that a task handles a batch of texts without a loop."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +33,15 @@ def expand_words(words: Words, per_word: pa.Array) -> tuple[np.ndarray, np.ndarr
     return taken.flatten().to_numpy(), offsets_of(list_lengths(taken))[words.offsets]
 
 
-def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts, each of ``max_bytes`` at most plus its last text."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // max_bytes)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+def bounded_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` has at most ``max_bytes``, besides the last one's."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+        starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // max_bytes))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch[start:end]
+        # A Python worker outlives its task, and Arrow would keep all the memory that it ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.llm.arrays import offsets_of, text_slices
+from lossrun.llm.arrays import bounded_batches, offsets_of
 from lossrun.llm.html_blocks import CONTENT, FURNITURE, Block, Page, parse_page
 from lossrun.llm.html_features import describe
 from lossrun.llm.html_layouts import compose_page
@@ -58,10 +58,9 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], BATCH_BYTES):
-                texts = main_texts(batch["text"][rows].to_pylist(), labeller)
-                yield batch[rows].set_column(2, "text", pa.array(texts, batch["text"].type))
+        for batch in bounded_batches(batches, BATCH_BYTES):
+            texts = main_texts(batch["text"].to_pylist(), labeller)
+            yield batch.set_column(2, "text", pa.array(texts, batch["text"].type))
 
     htmls = pages.select("page_id", "url", F.col("html").cast("string").alias("text"))
     return htmls.mapInArrow(extract, htmls.schema)

@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.llm.arrays import as_binaries, offsets_of, owners, ranges, text_slices
+from lossrun.llm.arrays import as_binaries, bounded_batches, offsets_of, owners, ranges
 from lossrun.llm.tokens import TextEncoder
 from lossrun.scale.ordering import with_row_number
 from lossrun.sources.scratch import materialize
 
 CAPACITY = 2048
-# The more text is encoded at once, the more often its words repeat.
-ENCODED_BYTES = 32 * 2**20
+BATCH_BYTES = 4 * 2**20
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -54,12 +53,11 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in bounded_batches(batches, BATCH_BYTES):
             encoder = encoder or TextEncoder(definition.value)
-            for rows in text_slices(batch["text"], ENCODED_BYTES):
-                ids, offsets = encoder.encode(batch["text"][rows])
-                ended = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
-                yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
+            ids, offsets = encoder.encode(batch["text"])
+            ended = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
+            yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)

@@ -41,9 +41,12 @@ class TermCounts(NamedTuple):
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[TermCounts, pa.Array]:
     """Count the terms of ``vocabulary`` in whole texts; without one, all terms and their list."""
     words = split_words(texts)
-    parts = pc.split_pattern_regex(
-        pc.ascii_trim(pc.utf8_lower(words.distinct), ".,"), r"[^\pL\pM\pN]+"
-    )
+    lowered = pc.ascii_trim(pc.utf8_lower(words.distinct), ".,")
+    if vocabulary is not None:
+        # Few words even contain the beginning of a term, and only those are taken apart.
+        beginnings = {term.rstrip("*")[: STEM_LENGTHS[0]] for term in vocabulary.to_pylist()}
+        lowered = pc.if_else(pc.match_substring_regex(lowered, "|".join(beginnings)), lowered, None)
+    parts = pc.split_pattern_regex(lowered, r"[^\pL\pM\pN]+")
     spelt, sources = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
     lengths = pc.utf8_length(spelt).to_numpy()
     forms, origins = [spelt.filter(lengths > 0)], [sources[lengths > 0]]

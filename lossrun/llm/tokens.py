@@ -1,10 +1,11 @@
 """Token ids of whole texts, by a ``tokenizers`` vocabulary file.
 
 A vocabulary with word-end tokens encodes each word on its own, and a corpus repeats its words. Each
-distinct word of a batch is therefore encoded once, which gives the same ids several times faster.
+distinct word is therefore encoded once per task, which gives the same ids several times faster.
 Any other vocabulary gets the texts as they are.
 """
 
+import string
 from collections.abc import Sequence
 from itertools import chain
 
@@ -16,9 +17,9 @@ from tokenizers import Tokenizer
 from lossrun.llm.arrays import as_lists, expand_words, list_lengths, offsets_of, split_words
 
 # Latin letters that normalisation changes in nothing but their case.
-PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-CLOSING_MARKS = ".,;:!?"
+PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 WORDS_PER_CALL = 200
+REMEMBERED_WORDS = 500_000
 
 # A vocabulary is used word by word only if that gives its own ids for this text.
 PROBE = " The CAFÉ's  naïve,\towner paid 1,250.50 (twice)...\nStraße? Ok; é 中文 end. "
@@ -28,15 +29,19 @@ class TextEncoder:
     """Encodes batches of texts with the tokenizer that ``definition``, its JSON, describes."""
 
     def __init__(self, definition: str):
-        self._tokenizer = _load(definition)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self.by_word = False
         if suffix:
-            self._plain_tokenizer = _load(definition)
-            self._plain_tokenizer.normalizer = None
+            self._plain_tokenizer = Tokenizer(self._tokenizer.model)
+            self._plain_tokenizer.pre_tokenizer = self._tokenizer.pre_tokenizer
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self._known_words = pa.array([], pa.string())
+            self._known_ids = pa.array([], pa.list_(pa.int32()))
             self.by_word = self._splits_at_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,22 +61,30 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``Word,`` and ``word`` share one encoding; a word that is not plain is all "rest"."""
         words = split_words(texts)
-        stems = pc.ascii_rtrim(words.distinct, CLOSING_MARKS)
-        is_plain = pc.match_substring_regex(
-            words.distinct, f"^[{PLAIN_LETTERS}]+[{CLOSING_MARKS}]?$"
-        )
-        last_characters = pc.utf8_slice_codeunits(words.distinct, -1)
-        marks = pc.if_else(pc.equal(stems, words.distinct), "", last_characters)
+        stems = pc.ascii_rtrim(words.distinct, string.punctuation)
+        marks = pc.utf8_ltrim(words.distinct, PLAIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(marks, string.punctuation), "")
         plain = pc.if_else(is_plain, pc.utf8_lower(stems), "").dictionary_encode()
         rest = pc.if_else(is_plain, marks, words.distinct).dictionary_encode()
 
-        plain_ids = self._encode_plain(plain.dictionary)
+        plain_ids = self._recall(plain.dictionary)
         rest_ids = _encode_each(self._tokenizer, rest.dictionary.to_pylist())
         in_turn = np.column_stack([plain.indices, rest.indices.to_numpy() + len(plain_ids)])
         parts = pa.concat_arrays([plain_ids, rest_ids]).take(in_turn.ravel())
         per_word = as_lists(parts.flatten(), list_lengths(parts).reshape(-1, 2).sum(axis=1))
         return expand_words(words, per_word)
 
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of plain words. The first ones met, and so all common ones, are remembered."""
+        places = pc.fill_null(pc.index_in(words, self._known_words), -1).to_numpy().copy()
+        new_words = words.filter(places < 0).cast(pa.string())
+        places[places < 0] = len(self._known_ids) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode_plain(new_words)])
+        if len(ids) <= REMEMBERED_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places)
+
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         """Many words go into one call; their word-end tokens tell them apart again."""
         listed = words.to_numpy(zero_copy_only=False)
@@ -83,13 +96,6 @@ class TextEncoder:
         return as_lists(ids, lengths)
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
     # One text per call keeps the tokenizer on the one core that Spark gave the task.
     ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossrun.llm.arrays import as_lists, list_lengths, owners, text_slices
+from lossrun.llm.arrays import as_lists, bounded_batches, list_lengths, owners
 from lossrun.llm.neighbour_vote import NeighbourVote, tfidf_vectors
 from lossrun.llm.shingles import hash_shingles
 from lossrun.llm.terms import TermCounts, choose_markers, count_terms, evidence
@@ -28,7 +28,7 @@ MAX_TERMS = 256
 CANDIDATES_PER_TERM = 16
 NEIGHBOURS = 9
 EVIDENCE_SHOWN = 3
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _VERDICT = (
     "struct<score: double, terms: array<string>, "
@@ -102,7 +102,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -
 
 def _judged(documents: DataFrame, model: ToxicityModel, kept: str) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches):
+        for batch in bounded_batches(batches, BATCH_BYTES):
             yield batch.select(["row"]).append_column("verdict", model.judge(batch["text"]))
 
     rows = documents.select(F.struct(kept).alias("row"), F.col("text").cast("string"))
@@ -122,7 +122,7 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, limit: int) -> tuple[Dat
     )
 
     def add_min_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches):
+        for batch in bounded_batches(batches, BATCH_BYTES):
             hashes, counts = hash_shingles(batch["text"], width=5)
             least = np.full(len(batch), np.iinfo(np.int64).max)
             np.minimum.at(least, owners(counts), hashes.view(np.int64))
@@ -140,7 +140,7 @@ def _candidate_terms(examples: DataFrame, limit: int) -> pa.Array:
     [(toxic, clean)] = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").collect()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches):
+        for batch in bounded_batches(batches, BATCH_BYTES):
             counts, vocabulary = count_terms(batch["text"])
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[counts.texts]
             hits, others = (
@@ -172,7 +172,7 @@ def _collect_counts(
     """The examples' term counts, labels and ids, in order of id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches):
+        for batch in bounded_batches(batches, BATCH_BYTES):
             found, _ = count_terms(batch["text"], vocabulary)
             lengths = np.bincount(found.texts, minlength=len(batch))
             columns = [as_lists(found.terms, lengths), as_lists(found.counts, lengths), found.words]
@@ -192,7 +192,7 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in _bounded(batches):
+        for batch in bounded_batches(batches, BATCH_BYTES):
             counts, _ = count_terms(batch["text"], vocabulary)
             totals += np.append(np.bincount(counts.terms, minlength=len(vocabulary)), len(batch))
         yield pa.record_batch({"term": np.arange(len(totals)), "documents": totals})
@@ -201,7 +201,3 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     found = dict(tallies.groupBy("term").sum("documents").collect())
     totals = np.array([found.get(term, 0) for term in range(len(vocabulary) + 1)])
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
-
-
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], BATCH_BYTES))

@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.llm import warc_format
+from lossrun.scale.bloom import KeyFilter
 from lossrun.scale.joins import lookup
 from lossrun.scale.ordering import first_per_key
+from lossrun.scale.sampling import balancing_sample
 from lossrun.sources.filesystem import SharedPath
+from lossrun.sources.scratch import materialize
 
 SUFFIX = ".warc.zst"
 # The records of one archive before compression, and those handed to Spark at once.
@@ -57,13 +60,17 @@ def write_archives(
         # Forged payloads can share a SHA-1 digest, so equality is judged by a stronger one.
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
-    originals = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+    capture = F.struct("page_id", "url")
+    captures = materialize(rows.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
+    originals = materialize(
+        captures.groupBy("content")
+        .agg(F.max(capture).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    linked = lookup(rows, {"content": originals}, spread_by=F.struct("page_id", "url"))
+    # Only pages whose payload may be repeated are shuffled to meet their original.
+    repeated, sample = KeyFilter(originals.select("content")), balancing_sample(captures, capture)
+    copies = lookup(repeated.possible(rows), {"content": originals}, capture, sample)
+    linked = copies.unionByName(repeated.impossible(rows), allowMissingColumns=True)
     original = F.when(~F.col("original.page_id").eqNullSafe(F.col("page_id")), F.col("original"))
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

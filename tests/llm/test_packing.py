@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lossrun.llm import packing, queries
+from lossrun.llm import packing, queries, tokens
 from lossrun.llm.tokens import TextEncoder
 from tests.llm.support import documents, prose, tuples, with_clashing_columns
 
@@ -34,7 +34,7 @@ def ids_of(tokenizer, text):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text("aBé'sÿß.,!? \t\n\x1c\x85\xa0́1Σİ中") | st.text() | st.none(), min_size=1))
+@given(st.lists(st.text("aBé'sÿß×.,#_ \t\n\x1c\x85\xa0́1Σİ中") | st.text() | st.none(), min_size=1))
 def test_encoding_by_word_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert encoder.by_word
@@ -43,6 +43,12 @@ def test_encoding_by_word_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     ]
 
 
+def test_words_beyond_those_remembered_are_encoded_too(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 0)
+    for text in ["the unheardof Wordings", "wordings, the"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)
+
+
 def test_a_vocabulary_that_keeps_spaces_gets_whole_texts():
     definition = Path(queries.vocabulary_file()).with_name("byte_bpe_50k.json").read_text()
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
@@ -87,9 +93,9 @@ def test_sequences_give_back_every_document(spark, tokenizer):
 
     expected = Counter()
     for doc_id, text in zip(ids * 2, texts * 2):
-        tokens = [*ids_of(tokenizer, text), 1]
-        for start in range(0, len(tokens), 64):
-            expected[doc_id, start, len(tokens), *tokens[start : start + 64]] += 1
+        whole = [*ids_of(tokenizer, text), 1]
+        for start in range(0, len(whole), 64):
+            expected[doc_id, start, len(whole), *whole[start : start + 64]] += 1
     found = Counter()
     for piece in pieces.collect():
         stored = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :]
@@ -115,12 +121,12 @@ def test_no_documents_give_no_pieces(spark):
 
 def test_the_corpus_is_packed_without_gaps_and_with_little_padding(spark, small_tables, tokenizer):
     table = pq.read_table(f"{small_tables}/documents.parquet").to_pylist()
-    tokens = {row["doc_id"]: np.array([*ids_of(tokenizer, row["text"]), 1], "<u4") for row in table}
+    ids = {row["doc_id"]: np.array([*ids_of(tokenizer, row["text"]), 1], "<u4") for row in table}
     filled = defaultdict(int)
     for piece in queries.packed_sequences(spark, small_tables).orderBy("offset").collect():
-        assert piece.ids_crc32 == zlib.crc32(tokens[piece.doc_id][piece.start :][: piece.length])
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
-    total = sum(map(len, tokens.values()))
+    total = sum(map(len, ids.values()))
     assert sum(filled.values()) == total and max(filled.values()) == 2048
     assert len(filled) <= -(-total // 2048) + 1
