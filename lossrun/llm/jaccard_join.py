@@ -3,51 +3,28 @@
 With ``A`` the incidence matrix of documents by shingles, ``A @ A.T`` holds all overlaps. Almost all
 of it is zero or too small to matter, so only a few blocks are ever computed:
 
-1. The columns of ``A`` are summed over all row blocks. A column with one entry adds to no overlap
-   and is dropped; so is a row whose other columns cannot reach the overlap that its size demands.
-2. Two rows that reach it share one of their rarest columns, their *prefix* (Bayardo, Ma and
-   Srikant, 2007). Rows are gathered by such a column into tiles of bounded size.
-3. Tiles that share a prefix column and have compatible sizes are multiplied. Overlaps are summed
-   over blocks of columns, and pairs below the bound that their two sizes set are discarded.
+1. Rows and columns that cannot add to a link are dropped (``jaccard_rows``).
+2. The other rows are gathered into tiles of bounded size, and the pairs of tiles that may hold a
+   link are brought together (``jaccard_tiles``).
+3. Their overlaps are summed over blocks of columns (``sparse_product``), and pairs below the bound
+   that their two sizes set are discarded.
 
-Equal sets are multiplied once. Shingles are compared by 64-bit hashes.
+Copies are multiplied once. Shingles are compared by 64-bit hashes.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.llm.arrays import as_binaries, as_lists, offsets_of, owners, ranges, run_starts
-from lossrun.llm.links import SUMMARY_SCHEMA, link_classes, summarise_links
-from lossrun.llm.shingles import Incidence, incidence_matrix
+from lossrun.llm.jaccard_rows import Similarity, thinned_rows
+from lossrun.llm.jaccard_tiles import TILE_ROWS, TiledProduct
+from lossrun.llm.links import link_classes
 from lossrun.scale.bloom import KeyFilter
-from lossrun.scale.joins import lookup
+from lossrun.scale.joins import lookup, matching
 from lossrun.scale.ordering import first_per_key
-from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import materialize
 
-# These sizes bound a task's memory; results do not depend on them.
-ROW_BLOCK_BYTES = 8 * 2**20
-TILE_ROWS = 2048
-ENTRIES_PER_TILE_ROW = 1024
-COLUMN_BLOCK = 1024
-# A column that touches more than this share of a product's cells is multiplied as a dense one.
-DENSE_SHARE = 1 / 1024
-
-_ROW_SCHEMA = (
-    "doc_id long, text_hash long, size long, node long, fingerprint binary, "
-    "prefix array<long>, shared binary"
-)
-
 
 def jaccard_classes(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS
@@ -60,9 +37,9 @@ def jaccard_classes(
 
     A null or blank text has no shingles and links with nothing. Repeated rows are copies of each
     other. A row with a null id links like any other but never names a class that has another id.
-    Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are read whole. Other columns are ignored, and an empty table gives no rows.
     """
-    classes = _classify(documents, _Join(width, threshold, tile_rows))
+    classes = _classify(documents, Similarity(width, threshold), tile_rows, TiledProduct.all_links)
     return classes.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
 
 
@@ -71,157 +48,34 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each class of ``jaccard_classes``, one row with the smallest id, with all its columns.
 
-    Rows without words all stay. Only the texts that may belong to a class are shuffled.
+    Rows without words all stay. Links are not counted here, so pairs that are known to be in one
+    class already are not multiplied.
     """
+    similarity = Similarity(width, threshold)
+    classes = _classify(documents, similarity, tile_rows, TiledProduct.connecting_links)
     identity = F.struct("doc_id", "text_hash").alias("identity")
-    classes = _classify(documents, _Join(width, threshold, tile_rows))
-    members = materialize(classes.where("n_links > 0").select("component", identity).distinct())
-    first = F.min_by("identity", F.struct(F.isnull("identity.doc_id"), "identity"))
-    winners = members.groupBy("component").agg(first.alias("identity")).select("identity")
+    members = materialize(classes.where("n_links > 0").groupBy("component", identity).count())
+    smallest = F.struct(F.isnull("identity.doc_id"), "identity", "count")
+    winners = members.groupBy("component").agg(F.min(smallest).alias("first")).select("first.*")
+    others = members.join(winners.where("count = 1"), "identity", "left_anti").select("identity")
+    leaving, repeated = materialize(others), winners.where("count > 1").select("identity")
 
     hashed = documents.select(_doc_id(), _text_hash(), F.struct("*").alias("row"))
-    rows, in_a_class = hashed.select(identity, "row"), KeyFilter(members.select("identity"))
-    verdicts = members.join(winners.withColumn("wins", F.lit(True)), "identity", "left")
-    judged = in_a_class.possible(rows).join(verdicts, "identity", "left")
-    staying = materialize(judged.where("wins OR component IS NULL"))
-    once = first_per_key(staying.where("wins"), ["component"], [F.to_json("row")])
-    alone = in_a_class.impossible(rows).union(staying.where("wins IS NULL").select(rows.columns))
-    return alone.union(once.select(rows.columns)).select("row.*")
-
-
-@dataclass(frozen=True)
-class _Join:
-    """The join's parameters, and the steps that tasks run with them."""
-
-    width: int
-    threshold: float
-    tile_rows: int
-
-    def __post_init__(self):
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("width must be positive, and threshold above 0 and at most 1")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def column_sums(self, block: pa.Table, column_blocks: int) -> pa.Table:
-        """A row block's count of each shingle, cut into column blocks by the hash's upper half."""
-        matrix = incidence_matrix(block["text"].combine_chunks(), self.width)
-        counts = np.bincount(matrix.columns).clip(max=2**16 - 1).astype(np.uint16)
-        targets = ((matrix.hashes >> 32) * column_blocks >> 32).astype(np.int64)
-        starts = np.flatnonzero(run_starts(targets))
-        bounds = np.append(starts, len(targets))
-        return pa.table(
-            {
-                "row_block": pa.repeat(block["row_block"][0], len(starts)),
-                "column_block": targets[starts],
-                # Shingles that agree in the lower half too merely seem more common than they are.
-                "keys": as_binaries(matrix.hashes.astype(np.uint32), bounds),
-                "counts": as_binaries(counts, bounds),
-            }
-        )
-
-    def thin_rows(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        """Each document's size and, if it can still link, its prefix and its shared columns."""
-        matrix = incidence_matrix(block["text"].combine_chunks(), self.width)
-        levels = np.frombuffer(
-            b"".join(replies.sort_by("column_block")["levels"].to_pylist()), "u1"
-        )
-        is_shared = levels[matrix.columns] > 0
-        sizes = np.bincount(matrix.rows, minlength=len(block))
-        shared = np.bincount(matrix.rows[is_shared], minlength=len(block))
-        least_overlap = -(-sizes * self.ratio[0] // self.ratio[1])
-        shared[shared < least_overlap] = 0
-
-        stays = is_shared & (shared > 0)[matrix.rows]
-        thinned = Incidence(matrix.hashes, matrix.rows[stays], matrix.columns[stays])
-        prefix_sizes = np.where(shared > 0, shared - least_overlap + 1, 0)
-        whole_sets = np.split(matrix.columns, offsets_of(sizes)[1:-1])
-        fingerprints = [
-            xxhash.xxh3_128_digest(matrix.hashes[columns]) if count else None
-            for columns, count in zip(whole_sets, shared)
-        ]
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "text_hash": block["text_hash"],
-                "size": sizes,
-                "node": block["row_block"].to_numpy() << 32 | np.arange(len(block)),
-                "fingerprint": pa.array(fingerprints, pa.binary()),
-                "prefix": as_lists(_prefixes(thinned, levels, shared, prefix_sizes), prefix_sizes),
-                "shared": as_binaries(matrix.hashes[thinned.columns], offsets_of(shared)),
-            }
-        )
-
-    def multiply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Summarise the links of each product, whose rows arrive one after the other."""
-        rows = (row for batch in batches for row in batch.to_pylist())
-        products = groupby(rows, itemgetter("host", "turn"))
-        summaries = (self._product(list(members)) for _, members in products)
-        while some := list(islice(summaries, 256)):
-            yield pa.concat_batches(some)
-
-    def _product(self, rows: list[dict]) -> pa.RecordBatch:
-        nodes, sizes, copies, is_guest, is_host = (
-            np.array([row[name] for row in rows])
-            for name in ("node", "size", "copies", "is_guest", "is_host")
-        )
-        sets = [np.frombuffer(row["shared"], np.uint64) for row in rows]
-        guests, hosts = np.flatnonzero(is_guest), np.flatnonzero(is_host)
-        overlaps = overlap_counts([sets[i] for i in guests], [sets[i] for i in hosts])
-        # overlap / (a + b - overlap) >= p / q, solved for the overlap.
-        p, q = self.ratio
-        overlaps *= p + q
-        overlaps -= p * sizes[hosts]
-        linked = overlaps >= p * sizes[guests, None]
-        linked &= ~is_host[guests, None] | (guests[:, None] > hosts)
-        return summarise_links(linked, guests, hosts, nodes, copies)
-
-
-def overlap_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """``L @ R.T`` for two incidence matrices, each given as one array of columns per row."""
-    sizes = np.array([len(columns) for columns in left + right])
-    distinct, columns = np.unique(np.concatenate(left + right), return_inverse=True)
-    rows, split = owners(sizes), sizes[: len(left)].sum()
-    a = _Columns(rows[:split], columns[:split], len(left), len(distinct))
-    b = _Columns(rows[split:] - len(left), columns[split:], len(right), len(distinct))
-
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    cells = a.counts * b.counts
-    dense = np.flatnonzero(cells > DENSE_SHARE * overlaps.size)
-    for start in range(0, len(dense), COLUMN_BLOCK):
-        block = dense[start : start + COLUMN_BLOCK]
-        overlaps += (a.dense(block) @ b.dense(block).T).astype(np.int32)
-    cells[dense] = 0
-    sparse = np.flatnonzero(cells)
-    for start in range(0, len(sparse), COLUMN_BLOCK):
-        block = sparse[start : start + COLUMN_BLOCK]
-        per_entry = np.repeat(block, a.counts[block])
-        firsts = np.repeat(a.rows_of(block), b.counts[per_entry])
-        np.add.at(overlaps.ravel(), firsts * len(right) + b.rows_of(per_entry), 1)
-    return overlaps
-
-
-class _Columns:
-    """A sparse matrix of zeros and ones, stored column by column."""
-
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, height: int, width: int):
-        self._rows, self._height = np.sort(columns << 32 | rows) & 0xFFFFFFFF, height
-        self.counts = np.bincount(columns, minlength=width)
-        self._starts = offsets_of(self.counts)
-
-    def rows_of(self, columns: np.ndarray) -> np.ndarray:
-        return self._rows[ranges(self._starts[columns], self.counts[columns])]
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((self._height, len(columns)), np.float32)
-        matrix[self.rows_of(columns), owners(self.counts[columns])] = 1
-        return matrix
-
-
-def _classify(documents: DataFrame, join: _Join) -> DataFrame:
-    rows = materialize(_thinned_matrix(documents, join))
+    rows, may_leave = hashed.select(identity, "row"), KeyFilter(leaving)
+    # Only rows that may have to leave are shuffled. A winner that is repeated comes back once.
+    spared = may_leave.possible(rows).join(leaving, "identity", "left_anti")
+    once = first_per_key(matching(rows, repeated), ["identity"], [F.to_json("row")])
+    return may_leave.impossible(rows).union(spared).union(once).select("row.*")
+
+
+def _classify(
+    documents: DataFrame,
+    similarity: Similarity,
+    tile_rows: int,
+    find_links: Callable[[TiledProduct, DataFrame], DataFrame],
+) -> DataFrame:
+    texts = documents.select(_doc_id(), _text_hash(), F.col("text").cast("string"))
+    rows = materialize(thinned_rows(texts, similarity))
     linkable = rows.where("fingerprint IS NOT NULL")
     nodes = materialize(
         linkable.groupBy("fingerprint", "size", F.col("prefix")[0].alias("home")).agg(
@@ -230,16 +84,9 @@ def _classify(documents: DataFrame, join: _Join) -> DataFrame:
             F.count("*").alias("copies"),
         )
     )
-    tiled = materialize(_assign_tiles(nodes, join))
-    products = _plan_products(tiled, linkable.select("node", "prefix"), join)
-    summaries = (
-        tiled.join(products, "tile")
-        .join(linkable.select("node", "shared"), "node")
-        .select("host", "turn", "is_host", "is_guest", "node", "size", "copies", "shared")
-        .repartition(shuffle_partitions(rows.sparkSession), "host", "turn")
-        .sortWithinPartitions("host", "turn")
-        .mapInArrow(lambda batches: join.multiply(batches), SUMMARY_SCHEMA)
-    )
+    product = TiledProduct(linkable, similarity, tile_rows)
+    summaries = find_links(product, nodes.select("node", "home", "size", "copies"))
+
     columns = ["doc_id", "text_hash", "size"]
     classes = {"fingerprint": link_classes(nodes, summaries)}
     linked = lookup(linkable.select(*columns, "node", "fingerprint"), classes, spread_by="node")
@@ -249,89 +96,6 @@ def _classify(documents: DataFrame, join: _Join) -> DataFrame:
     return alone.unionByName(linked.drop("node", "fingerprint"))
 
 
-def _thinned_matrix(documents: DataFrame, join: _Join) -> DataFrame:
-    """Sum the columns and tell each row block how common its own shingles are.
-
-    A row block sends a shingle once however often it holds it, so a passage that many documents
-    share overloads no task. Texts are smaller than their hashes and are shingled again instead.
-    """
-    texts = documents.select(_doc_id(), _text_hash(), F.col("text").cast("string"))
-    [(total_bytes,)] = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 32)").collect()
-    tasks = shuffle_partitions(documents.sparkSession)
-    count = max(math.ceil((total_bytes or 0) / ROW_BLOCK_BYTES), tasks)
-    blocks = texts.withColumn("row_block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)))
-    blocks = blocks.repartition(tasks, "row_block").groupBy("row_block")
-    sums = blocks.applyInArrow(
-        lambda block: join.column_sums(block, count),
-        "row_block long, column_block long, keys binary, counts binary",
-    )
-    replies = sums.groupBy("column_block").applyInArrow(
-        _frequency_levels, "row_block long, column_block long, levels binary"
-    )
-    answered = blocks.cogroup(replies.groupBy("row_block"))
-    return answered.applyInArrow(lambda block, levels: join.thin_rows(block, levels), _ROW_SCHEMA)
-
-
-def _frequency_levels(sums: pa.Table) -> pa.Table:
-    """Answer each count with the rounded-up binary logarithm of the column's total."""
-    keys, counts = sums["keys"].to_pylist(), sums["counts"].to_pylist()
-    _, columns = np.unique(np.frombuffer(b"".join(keys), np.uint32), return_inverse=True)
-    totals = np.bincount(columns, np.frombuffer(b"".join(counts), np.uint16))
-    levels = np.ceil(np.log2(totals)).astype(np.uint8)[columns]
-    answers = as_binaries(levels, offsets_of([len(each) // 4 for each in keys]))
-    return sums.select(["row_block", "column_block"]).append_column("levels", answers)
-
-
-def _prefixes(
-    matrix: Incidence, levels: np.ndarray, row_sizes: np.ndarray, prefix_sizes: np.ndarray
-) -> np.ndarray:
-    """The hashes of each row's rarest columns, beginning with its *home*, the commonest of them."""
-    level = levels.astype(np.int64)[matrix.columns]
-    rarest_first = np.sort(matrix.rows << 40 | level << 32 | matrix.columns)
-    chosen = rarest_first[ranges(offsets_of(row_sizes)[:-1], prefix_sizes)]
-    commonest_first = np.sort(chosen ^ (0xFF << 32))
-    return matrix.hashes[commonest_first & 0xFFFFFFFF].view(np.int64)
-
-
-def _assign_tiles(nodes: DataFrame, join: _Join) -> DataFrame:
-    """Near copies mostly have the same home. A crowded home is dealt into several tiles."""
-    loaded = nodes.withColumn("load", F.ceil(F.col("size") / ENTRIES_PER_TILE_ROW))
-    homes = loaded.groupBy("home").agg(F.ceil(F.sum("load") / join.tile_rows).alias("tiles"))
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("fingerprint"), "tiles")).alias("tile")
-    return lookup(loaded, {"home": homes}, "node").select("node", "size", "copies", "load", tile)
-
-
-def _plan_products(tiled: DataFrame, prefixes: DataFrame, join: _Join) -> DataFrame:
-    """``(tile, host, turn, is_host, is_guest)``: the products in which each tile takes part.
-
-    Of two tiles the smaller visits the larger, which receives about a tile's worth in each turn.
-    """
-    tiles = tiled.groupBy("tile").agg(
-        F.count("*").alias("nodes"),
-        F.sum("load").alias("load"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-    )
-    postings = tiled.join(prefixes, "node").select("tile", F.explode("prefix").alias("column"))
-    pattern = materialize(postings.distinct().join(tiles, "tile"))
-    p, q = join.ratio
-    visits = materialize(
-        pattern.alias("g")
-        .join(pattern.alias("h"), "column")
-        .where("(g.load, g.tile) < (h.load, h.tile) OR g.tile = h.tile AND g.nodes > 1")
-        .where(f"g.largest * {q} >= h.smallest * {p} AND h.largest * {q} >= g.smallest * {p}")
-        .selectExpr("g.tile AS guest", "h.tile AS host", "g.load")
-        .distinct()
-    )
-    load_before = F.sum("load").over(Window.partitionBy("host").orderBy("guest")) - F.col("load")
-    return (
-        visits.withColumn("turn", F.floor(load_before / join.tile_rows))
-        .withColumn("tile", F.explode(F.array("guest", "host")))
-        .groupBy("tile", "host", "turn")
-        .agg(F.expr("tile = host AS is_host"), F.expr("bool_or(tile = guest) AS is_guest"))
-    )
-
-
 def _doc_id() -> Column:
     return F.col("doc_id").cast("long")
 

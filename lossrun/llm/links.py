@@ -39,6 +39,12 @@ def summarise_links(
     return pa.record_batch(summary)
 
 
+def linked_components(summaries: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes that have a link."""
+    edges = summaries.where("node != root").selectExpr("node AS a", "root AS b").distinct()
+    return connected_components(edges)
+
+
 def link_classes(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     """``(fingerprint, n_links, component, component_id)`` for each node.
 
@@ -47,11 +53,10 @@ def link_classes(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     repeat; ``component_id`` is the smallest id in the class.
     """
     summaries = materialize(summaries)
-    edges = summaries.where("node != root").selectExpr("node AS a", "root AS b").distinct()
     degrees = summaries.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = materialize(
         nodes.join(degrees, "node", "left")
-        .join(connected_components(edges), "node", "left")
+        .join(linked_components(summaries), "node", "left")
         .selectExpr(
             "fingerprint",
             "first_id",

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from lossrun.llm import jaccard_join
+from lossrun.llm.jaccard_rows import Similarity, thinned_rows
 from lossrun.llm.links import summarise_links
+from lossrun.llm.sparse_product import overlap_counts
 from tests.llm.support import (
     brute_force_classes,
     documents,
@@ -15,6 +17,7 @@ from tests.llm.support import (
     tuples,
     with_clashing_columns,
 )
+from tests.work import recorded_work
 
 
 def shingles(text, width):
@@ -29,22 +32,26 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def filled_in(template, number, own_words):
+    return " ".join([template, *(f"own{number}-{n}" for n in range(own_words))])
+
+
 @pytest.fixture(scope="module")
 def corpus():
     counted = [f"n{i}" for i in range(400)]
-    texts = [
-        None, None, "", " \t", "one", " ONE\n", "one two", "two one", "É x", "é x", "a\xa0b", "a b"
-    ]
+    texts = [None, None, "", " \t", "one", " ONE\n", "one two", "two one"]
+    texts += ["É x", "é x", "a\xa0b", "a b"]
     texts += ["x x x", "x " * 50, "x x", " ".join(counted[:12]), " ".join(counted[:11])]
     texts += [" ".join(counted[100 + 3 * n :][:80]) for n in range(25)]
     texts += [edited(prose(1, 150), n, n % 5) for n in range(70)]
     texts += [f"{prose(2, 100)} {prose(n, n % 25)}" for n in range(100, 150)]
     texts += [prose(n, 40, vocabulary=4) for n in range(40)]
     texts += [prose(3, 60_000), prose(3, 59_000), f"{prose(3, 30_000)} {prose(4, 30_000)}"]
+    texts += [filled_in(prose(6, 44), n, own_words=n // 3) for n in range(2, 40)]
+    texts += [filled_in(prose(7, 44), n, own_words=4 + n % 2 * 4) for n in range(40, 46)]
     ids = random.Random(0).sample(range(-50, 1000), len(texts))
-    return [*texts, texts[20], texts[21], "alone", prose(5, 9), prose(5, 9)], [
-        *ids, ids[20], None, None, 5000, 5000,
-    ]
+    texts += [texts[20], texts[21], "alone", prose(5, 9), prose(5, 9)]
+    return texts, [*ids, ids[20], None, None, 5000, 5000]
 
 
 def expected_classes(texts, ids, width, threshold):
@@ -67,15 +74,32 @@ def test_classes_match_brute_force(spark, corpus, width, threshold, tile_rows):
     assert tuples(found) == in_order(expected_classes(*corpus, width, threshold))
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark, corpus):
+@pytest.mark.parametrize("tile_rows", [4, 2048])
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, corpus, tile_rows):
     rows = with_clashing_columns(documents(spark, *corpus))
-    kept = jaccard_join.drop_near_copies(rows)
+    kept = jaccard_join.drop_near_copies(rows, tile_rows=tile_rows)
     classes = expected_classes(*corpus, 5, 0.8)
     expected = {(i, text) for text, (i, _, first, _) in zip(corpus[0], classes) if i == first}
     assert kept.dtypes == rows.dtypes
     assert tuples(kept, "doc_id", "text") == in_order(expected)
 
 
+def test_the_pages_of_one_template_are_multiplied_as_one_row(spark):
+    rows = documents(spark, [filled_in(prose(0, 100), n, own_words=2) for n in range(500)])
+    thinned = thinned_rows(rows.selectExpr("*", "doc_id AS text_hash"), Similarity(5, 0.8))
+    assert tuples(thinned.dropna().groupBy("fingerprint").count(), "count") == [(500,)]
+
+
+def test_dropping_a_group_of_near_copies_takes_work_in_proportion_to_its_size(spark, tmp_path):
+    def rows_shuffled(size):
+        group = documents(spark, [edited(prose(0, 200), n // 2, edits=2) for n in range(size)])
+        with recorded_work(spark, tmp_path / str(size)) as work:
+            assert tuples(jaccard_join.drop_near_copies(group, tile_rows=16), "doc_id") == [(0,)]
+        return sum(stage.rows_shuffled for stage in work.stages)
+
+    assert rows_shuffled(8000) < 5 * rows_shuffled(2000)
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join.jaccard_classes(documents(spark, [])).isEmpty()
     assert jaccard_join.drop_near_copies(documents(spark, [])).isEmpty()
@@ -86,7 +110,7 @@ def test_overlaps_add_up_over_dense_and_sparse_columns():
     matrix = draw.random((500, 5000)) < np.where(np.arange(5000) < 1500, 0.5, 0.01)
     sets = [np.flatnonzero(row) for row in matrix]
     expected = matrix[:200].astype(float) @ matrix[200:].T
-    assert (jaccard_join.overlap_counts(sets[:200], sets[200:]) == expected).all()
+    assert (overlap_counts(sets[:200], sets[200:]) == expected).all()
 
 
 def test_a_dense_group_is_summarised_in_one_row_per_member():
