@@ -26,8 +26,8 @@ FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner "
     "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies copyright dialog discussion disqus foot footer gdpr header hidden login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply search share sharing side sidebar signup skip "
+    "masthead menu modal nav navbar navigation nested newsletter notice pager pagination "
+    "popup promo recommended related replies reply search share sharing side sidebar signup skip "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # An open element of one of these kinds ends where the key's tag begins.
@@ -50,6 +50,8 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _HIDING = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|aria-hidden=.?true|display:\s*none""", re.I)
+# Classes such as "has-sidebar" and "tag-social" describe an element; they do not name its part.
+_DESCRIBING = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -122,6 +124,9 @@ class _PageBuilder:
             return
         self._in_link |= tag == "a"
         names = _names(attributes) if attributes else ()
+        if tag == "article" and self._open_tags[tag]:
+            # HTML's way to mark a comment on the enclosing article.
+            names += ("nested",)
         if tag in BLOCK_TAGS:
             self.end_block()
             while self._current.tag == "p" or self._current.tag in IMPLIED_ENDS.get(tag, ()):
@@ -160,14 +165,13 @@ def _decode(raw: str) -> str:
 
 
 def _names(attributes: str) -> tuple[str, ...]:
-    words = [
-        word.lower() for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value)
-    ]
+    naming = _DESCRIBING.sub("", " ".join(_NAMING.findall(attributes)))
+    words = [word.lower() for word in _NAME_WORD.findall(naming)]
     return (*words, "hidden") if _HIDING.search(attributes) else tuple(words)
 
 
 def _settle_landmarks(elements: list[Element]) -> None:
-    """Furniture holds only furniture, unless it wraps the article, as ``has-sidebar`` may."""
+    """Furniture holds only furniture, unless it wraps the article, as a page-wide form does."""
     root, *descendants = elements
     for element in reversed(descendants):
         if element.tag in ("main", "h1") or element.role == CONTENT:
@@ -177,7 +181,7 @@ def _settle_landmarks(elements: list[Element]) -> None:
             element.parent.holds |= element.holds
     for element in descendants:
         parent, role = element.parent, element.role
-        if role == FURNITURE and element.holds:
+        if role == FURNITURE and (element.holds or element.tag in CONTENT_TAGS):
             share = 0 if "main" in element.holds else 0.5 if "h1" in element.holds else 0.95
             if element.chars > share * root.chars:
                 role = CONTENT if element.tag in CONTENT_TAGS else None

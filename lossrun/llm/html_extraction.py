@@ -22,8 +22,8 @@ from lossrun.scale.sampling import bounded_sample
 
 SAMPLE_PAGES = 256
 SAMPLE_PAGE_BYTES = 256 * 2**10
-COMPOSED_PAGES = 600
-TRAINING_STEPS = 300
+COMPOSED_PAGES = 1200
+TRAINING_STEPS = 400
 BATCH_BYTES = 4 * 2**20
 
 

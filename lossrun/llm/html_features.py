@@ -1,6 +1,5 @@
 """What the labeller reads of each block: its tag path, its hashed words and a few proportions."""
 
-import zlib
 from collections.abc import Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -13,9 +12,11 @@ from lossrun.llm.arrays import offsets_of, ranges, split_words
 from lossrun.llm.html_blocks import CONTENT, CONTENT_TAGS, FURNITURE, FURNITURE_TAGS, Page
 from lossrun.llm.shingles import hash_words
 
-PATH_BUCKETS = 1024
+PATH_BUCKETS = 4096
 WORD_BUCKETS = 8192
-MEASURES = 10
+MEASURES = 12
+# The two measures that say whether the markup calls a block content or furniture.
+LANDMARKS = slice(1, 3)
 # A path is made of this many of the innermost tags and names.
 PATH_TOKENS = 12
 
@@ -54,17 +55,14 @@ def describe(pages: Sequence[Page], disguised: Sequence[bool] | None = None) ->
         paths += _paths(page, disguise)
         measures += _measures(page, disguise)
     tokens = pa.array(chain.from_iterable(paths), pa.string()).dictionary_encode()
-    path_buckets = np.array(
-        [zlib.crc32(token.as_buffer()) for token in tokens.dictionary], np.int64
-    )
+    path_buckets = (hash_words(tokens.dictionary) % PATH_BUCKETS).astype(np.int64)
 
-    words = split_words(
-        pa.array([block.text for page in pages for block in page.blocks], pa.string())
-    )
+    texts = [block.text for page in pages for block in page.blocks]
+    words = split_words(pa.array(texts, pa.string()))
     plain = pc.ascii_trim(pc.utf8_lower(words.distinct), ".,:;!?")
     word_buckets = (hash_words(plain) % WORD_BUCKETS).astype(np.int64)
     return Features(
-        Bags(path_buckets[tokens.indices] % PATH_BUCKETS, np.fromiter(map(len, paths), np.int64)),
+        Bags(path_buckets[tokens.indices], np.fromiter(map(len, paths), np.int64)),
         Bags(word_buckets[words.codes], np.diff(words.offsets)),
         _rescaled(np.array(measures, np.float32).reshape(-1, MEASURES)),
         np.array([len(page.blocks) for page in pages], np.int64),
@@ -84,6 +82,11 @@ def _paths(page: Page, disguise: bool) -> list[tuple[str, ...]]:
 
 def _measures(page: Page, disguise: bool) -> list[tuple[float, ...]]:
     total, rows, previous = page.elements[0].chars or 1, [], None
+    titled = {element.parent for element in page.elements if element.tag == "h1"}
+    beside_title = titled.copy()
+    for element in page.elements:
+        if element.parent in beside_title:
+            beside_title.add(element)
     for position, (text, link_chars, element) in enumerate(page.blocks):
         parent = element.parent or element
         landmark = None if disguise else element.landmark
@@ -97,6 +100,8 @@ def _measures(page: Page, disguise: bool) -> list[tuple[float, ...]]:
                 parent.chars / total,
                 (parent.parent or parent).chars / total,
                 parent is previous,
+                element in titled or parent in titled,
+                bool(titled) and element not in beside_title,
                 text[-1] in ".!?",
                 position / len(page.blocks),
             )
@@ -108,5 +113,5 @@ def _measures(page: Page, disguise: bool) -> list[tuple[float, ...]]:
 def _rescaled(measures: np.ndarray) -> np.ndarray:
     """Lengths count by their logarithm, and landmarks, the surest sign, start out the loudest."""
     measures[:, 0] = np.log(measures[:, 0]) / 2 - 2
-    measures[:, 1:3] *= 4
+    measures[:, LANDMARKS] *= 4
     return measures

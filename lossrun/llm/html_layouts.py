@@ -5,7 +5,7 @@ others, and what to do with parts that its sample happens to lack.
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 
 import numpy as np
@@ -15,14 +15,12 @@ from lossrun.llm.html_blocks import Page, parse_page
 # Phrases that are typical of each part of a page.
 PHRASES = {
     "menu": ("Home", "About us", "Contact", "News", "Log in", "Privacy policy", "Terms", "Next"),
-    "notice": (
-        "We use cookies to improve your experience.", "Accept all cookies", "Skip to content"
-    ),
+    "notice": ("We use cookies to improve your experience.", "Accept cookies", "Skip to content"),
     "advert": ("Advertisement", "Sponsored", "Buy now and save", "Special offer, click here"),
     "signup": ("Subscribe to our newsletter", "Your email address", "Search", "Leave a comment"),
     "sidebar": ("Related articles", "Most popular", "Read more", "Share this", "Follow us"),
     "comments": ("Comments", "Reply", "wrote:", "says:", "Posted 2 days ago by"),
-    "footer": ("© 2024", "All rights reserved.", "Copyright", "Powered by"),
+    "footer": ("©", "© 2024", "All rights reserved.", "Copyright", "Powered by"),
 }
 # The element that HTML has for a part, if any.
 PART_TAGS = {
@@ -33,6 +31,9 @@ PART_TAGS = {
     "footer": "footer",
     "article": "article",
 }
+# A page tells its parts by their tags, by class names, by meaningless names or not at all.
+TELLING_STYLES = ("tags", "tags", "names")
+STYLES = (*TELLING_STYLES, "codes", "bare", "table")
 # Marks the article's blocks until the page has been parsed; Unicode reserves it for such use.
 _MARK = "\ufdd0"
 
@@ -48,40 +49,53 @@ def compose_page(words: Sequence[str], seed: int) -> tuple[Page, np.ndarray]:
 class _Composer:
     def __init__(self, words: Sequence[str], seed: int):
         self._words, self._random = words, random.Random(seed)
-        self._style = self._random.choice(["tags", "tags", "names", "bare"])
+        self._style, self._clutter = self._any(*STYLES), self._any(0.2, 0.4, 0.6)
 
     def page(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
         below = self._some(self._comments, self._sidebar, self._signup, self._advert)
-        middle = [self._article() + below, self._some(self._sidebar)]
-        if self._chance(0.4):
-            middle[0] = self._wrap("main" if self._style == "tags" else "div", middle[0])
+        middle = [self._article() + below, self._some(self._menu, self._sidebar)]
+        if self._chance(0.4) and self._style != "table":
+            middle[0] = _wrap("main" if self._style == "tags" else "div", middle[0])
         self._random.shuffle(middle)
-        body = top + "".join(middle) + self._some(self._menu, self._notice, self._footer)
-        return self._wrap("body", self._wrap("div", body) if self._chance(0.4) else body)
+        bottom = self._some(self._menu, self._notice) + self._footer() * self._chance(0.8)
+        if self._style == "table":
+            return _wrap("body", _table([top], middle, [bottom]))
+        body = top + "".join(middle) + bottom
+        return _wrap("body", _wrap("div", body) if self._chance(0.4) else body)
 
     def _article(self) -> str:
-        kinds = {
-            lambda: self._main("p", 1, 12): 3,
-            lambda: self._main("p", 15, 120): 12,
-            lambda: self._main("div", 15, 90): 1,
-            lambda: self._main(self._random.choice(["h2", "h3"]), 1, 8): 2,
-            lambda: self._main(self._random.choice(["blockquote", "pre"]), 5, 50): 1,
-            lambda: self._wrap("ul", self._repeat(lambda: self._main("li", 2, 20), 2, 5)): 1,
-            lambda: "<table><tr>" + self._repeat(
-                lambda: self._main("td", 1, 5), 2, 6
-            ) + "</table>": 0.5,
-            lambda: self._random.choice([self._advert, self._sidebar, self._signup])(): 1,
+        title = _wrap("h1", self._main(1, 12)) if self._chance(0.8) else ""
+        if self._chance(0.2):
+            title = _wrap("header" if self._style == "tags" else "div", title)
+        if self._chance(0.15):
+            lines = self._repeat(lambda: f"<br>{self._text(10, 80)}", 0, 6)
+            return self._part("article", title + self._main(15, 90) + lines)
+        weights = {
+            lambda: _wrap("p", self._main(1, 12)): 3,
+            lambda: _wrap("p", self._main(15, 120)): 12,
+            lambda: _wrap("div", self._main(15, 90)): 1,
+            lambda: _wrap(self._any("h2", "h3"), self._main(1, 8)): 2,
+            lambda: _wrap(self._any("blockquote", "pre"), self._main(5, 50)): 1,
+            lambda: _wrap("ul", self._repeat(lambda: _wrap("li", self._main(2, 20)), 2, 5)): 1,
+            lambda: _table([self._main(1, 5) for _ in range(self._any(2, 3, 6))]): 0.5,
+            lambda: self._any(self._advert, self._sidebar, self._signup)(): 1,
+            self._section: 1,
         }
-        chosen = self._random.choices(
-            list(kinds), list(kinds.values()), k=self._random.randint(1, 12)
-        )
-        title = self._main("h1", 1, 12) if self._chance(0.8) else ""
-        return self._part("article", title + "".join(kind() for kind in chosen))
+        count = self._random.randint(1, 12)
+        kinds = self._random.choices(list(weights), list(weights.values()), k=count)
+        ending = _wrap("p", self._main(1, 2)) if self._chance(0.3) else ""
+        if self._chance(0.4):
+            ending += _wrap("div", self._some(self._footer, self._comments))
+        return self._part("article", title + "".join(kind() for kind in kinds) + ending)
+
+    def _section(self) -> str:
+        paragraphs = self._repeat(lambda: _wrap("p", self._main(15, 120)), 1, 3)
+        return _wrap(self._any("section", "div"), _wrap("h2", self._main(1, 8)) + paragraphs)
 
-    def _main(self, tag: str, least: int, most: int) -> str:
+    def _main(self, least: int, most: int) -> str:
         link = f" {self._link()} {self._text(2, 10)}" if least > 10 and self._chance(0.3) else ""
-        return self._wrap(tag, _MARK + self._text(least, most) + link)
+        return _MARK + self._text(least, most) + link
 
     def _header(self) -> str:
         return self._part("header", self._line("menu", 6) + self._some(self._menu))
@@ -90,63 +104,84 @@ class _Composer:
         return self._part("menu", self._links())
 
     def _notice(self) -> str:
-        return self._part("notice", self._line("notice", 40) + self._some(self._link))
+        return self._one_liner("notice", 40)
 
     def _advert(self) -> str:
-        return self._part("advert", self._line("advert", 25) + self._some(self._link))
+        return self._one_liner("advert", 25)
+
+    def _one_liner(self, part: str, most: int) -> str:
+        if self._style in TELLING_STYLES and self._chance(0.3):
+            return f'<p class="{part}">{self._text(3, most)}</p>'
+        return self._part(part, self._line(part, most) + self._some(self._link))
 
     def _signup(self) -> str:
-        return self._part(
-            "signup", self._line("signup", 20) + self._wrap("button", self._text(1, 2))
-        )
+        return self._part("signup", self._line("signup", 20) + _wrap("button", self._text(1, 2)))
 
     def _sidebar(self) -> str:
         teasers = self._repeat(lambda: self._link() + self._line("sidebar", 50), 0, 3)
-        return self._part("sidebar", self._line("sidebar", 3) + self._links() + teasers)
+        return self._part("sidebar", self._heading("sidebar") + self._links() + teasers)
 
     def _footer(self) -> str:
         return self._part("footer", self._some(self._links) + self._line("footer", 30))
 
     def _comments(self) -> str:
+        are_articles = self._style == "tags" and self._chance(0.5)
+
         def comment() -> str:
-            return self._wrap("div", self._line("comments", 3) + self._wrap("p", self._text(4, 70)))
+            author = self._line("comments", 3) if self._chance(0.8) else ""
+            tag = "article" if are_articles else "div"
+            return _wrap(tag, author + _wrap("p", self._text(4, 70)))
 
-        return self._part("comments", self._line("comments", 2) + self._repeat(comment, 1, 5))
+        thread = self._heading("comments") + self._repeat(comment, 1, 5)
+        return _wrap("section", thread) if are_articles else self._part("comments", thread)
 
     def _links(self) -> str:
         if self._chance(0.3):
             return self._repeat(lambda: f"{self._link()} | ", 2, 7)
-        return self._wrap("ul", self._repeat(lambda: self._wrap("li", self._link()), 2, 6))
+        return _wrap("ul", self._repeat(lambda: _wrap("li", self._link()), 2, 6))
 
     def _link(self) -> str:
-        label = self._random.choice(PHRASES["menu"]) if self._chance(0.4) else self._text(1, 4)
-        return self._wrap("a", label)
+        return _wrap("a", self._any(*PHRASES["menu"]) if self._chance(0.4) else self._text(1, 4))
+
+    def _heading(self, part: str) -> str:
+        label = self._any(*PHRASES[part]) if self._chance(0.6) else self._text(1, 3).strip(".")
+        return _wrap(self._any("h2", "h3", "h4", "div"), label)
 
     def _line(self, part: str, most: int) -> str:
-        phrase = self._random.choice(PHRASES[part]) if self._chance(0.6) else ""
-        return self._wrap(
-            self._random.choice(["p", "div", "span", "h3"]), f"{phrase} {self._text(1, most)}"
-        )
+        phrase = self._any(*PHRASES[part]) if self._chance(0.6) else ""
+        return _wrap(self._any("p", "div", "span", "span", "h3"), f"{phrase} {self._text(1, most)}")
 
     def _text(self, least: int, most: int) -> str:
         start, count = self._random.randrange(len(self._words)), self._random.randint(least, most)
         return escape(" ".join(self._words[(start + i) % len(self._words)] for i in range(count)))
 
     def _part(self, part: str, inner: str) -> str:
+        if part == "article" and self._style in TELLING_STYLES and self._chance(0.25):
+            return f"<div></div>{inner}<div></div>"
         if self._style == "tags" and part in PART_TAGS:
-            return self._wrap(PART_TAGS[part], inner)
-        name = "" if self._style == "bare" else f' class="{part}"'
-        return f"<div{name}>{inner}</div>"
+            return _wrap(PART_TAGS[part], inner)
+        if self._style == "table":
+            return inner if part in ("header", "article", "footer") else _table([inner])
+        name = {"codes": "".join(self._random.choices("bcdfgxz", k=3)), "bare": ""}
+        return f'<div class="{name.get(self._style, part)}">{inner}</div>'
 
-    def _some(self, *parts) -> str:
-        return "".join(part() for part in parts if self._chance(0.5))
+    def _some(self, *parts: Callable[[], str]) -> str:
+        return "".join(part() for part in parts if self._chance(self._clutter))
 
-    def _repeat(self, part, least: int, most: int) -> str:
+    def _repeat(self, part: Callable[[], str], least: int, most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(least, most)))
 
+    def _any[T](self, *options: T) -> T:
+        return self._random.choice(options)
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
-    @staticmethod
-    def _wrap(tag: str, inner: str) -> str:
-        return f"<{tag}>{inner}</{tag}>"
+
+def _wrap(tag: str, inner: str) -> str:
+    return f"<{tag}>{inner}</{tag}>"
+
+
+def _table(*rows: Sequence[str]) -> str:
+    cells = ("".join(_wrap("td", cell) for cell in row) for row in rows)
+    return _wrap("table", "".join(_wrap("tr", row) for row in cells))

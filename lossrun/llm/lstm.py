@@ -10,13 +10,22 @@ from collections.abc import Iterator
 import numpy as np
 
 from lossrun.llm.arrays import offsets_of
-from lossrun.llm.html_features import MEASURES, PATH_BUCKETS, WORD_BUCKETS, Bags, Features
+from lossrun.llm.html_features import (
+    LANDMARKS,
+    MEASURES,
+    PATH_BUCKETS,
+    WORD_BUCKETS,
+    Bags,
+    Features,
+)
 
 EMBEDDING = 12
 HIDDEN = 24
 PAGES_PER_STEP = 24
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 0.02
+# Words fade much faster, so that one that training meets only now and then has little say.
+WORD_DECAY = 1.0
 
 
 class BlockLabeller:
@@ -38,6 +47,8 @@ class BlockLabeller:
         }
         # A tag or word that training never meets then has no say.
         self.weights["paths"][:] = self.weights["words"][:] = 0
+        # Training starts from trusting what the markup says about a block.
+        self.weights["output"][2 * HIDDEN + 2 * EMBEDDING :][LANDMARKS] = 1, -1
 
     def logits(self, features: Features) -> np.ndarray:
         """For each block, the log-odds that it belongs to the main text."""
@@ -49,15 +60,15 @@ class BlockLabeller:
         means = {name: np.zeros_like(weight) for name, weight in self.weights.items()}
         squares = {name: np.zeros_like(weight) for name, weight in self.weights.items()}
         for step in range(1, steps + 1):
-            batch, blocks = features.take(
-                self._random.choice(len(features.lengths), PAGES_PER_STEP)
-            )
+            pages = self._random.choice(len(features.lengths), PAGES_PER_STEP)
+            batch, blocks = features.take(pages)
             rate = LEARNING_RATE * (1 - step / (steps + 1))
             for name, gradient in self.gradients(batch, labels[blocks]).items():
                 means[name] += 0.1 * (gradient - means[name])
                 squares[name] += 0.01 * (gradient**2 - squares[name])
                 spread = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-5
-                change = means[name] / (1 - 0.9**step) / spread + WEIGHT_DECAY * self.weights[name]
+                decay = WORD_DECAY if name == "words" else WEIGHT_DECAY
+                change = means[name] / (1 - 0.9**step) / spread + decay * self.weights[name]
                 self.weights[name] -= rate * change
         return self
 
@@ -65,9 +76,8 @@ class BlockLabeller:
         """Of the mean cross-entropy, by backpropagation through time."""
         inputs, trace = self._inputs(features), []
         seen = np.hstack([*self._read(inputs, features.lengths, trace), inputs])
-        errors = np.nan_to_num(
-            _sigmoid(seen @ self.weights["output"]) - labels
-        ) / max(len(labels), 1)
+        predicted = _sigmoid(seen @ self.weights["output"])
+        errors = np.nan_to_num(predicted - labels) / max(len(labels), 1)
         d_seen = np.outer(errors, self.weights["output"]).astype(inputs.dtype)
         d_states = np.stack([d_seen[:, :HIDDEN], d_seen[:, HIDDEN : 2 * HIDDEN]])
 
@@ -98,10 +108,8 @@ class BlockLabeller:
     def _inputs(self, features: Features) -> np.ndarray:
         paths = _mean_embedding(self.weights["paths"], features.paths)
         words = _mean_embedding(self.weights["words"], features.words)
-        constant = np.ones((len(paths), 1))
-        return np.hstack(
-            [paths, words, features.measures, constant], dtype=self.weights["input"].dtype
-        )
+        parts = [paths, words, features.measures, np.ones((len(paths), 1))]
+        return np.hstack(parts, dtype=self.weights["input"].dtype)
 
     def _read(
         self, inputs: np.ndarray, lengths: np.ndarray, trace: list | None = None
@@ -133,9 +141,8 @@ def _steps(lengths: np.ndarray) -> Iterator[np.ndarray]:
 
 def _mean_embedding(table: np.ndarray, bags: Bags) -> np.ndarray:
     starts = offsets_of(bags.sizes)[:-1]
-    return np.column_stack(
-        [np.add.reduceat(row[bags.buckets], starts) / bags.sizes for row in table]
-    )
+    sums = [np.add.reduceat(row[bags.buckets], starts) for row in table]
+    return np.column_stack(sums) / bags.sizes[:, None]
 
 
 def _scatter(d_means: np.ndarray, bags: Bags, buckets: int) -> np.ndarray:

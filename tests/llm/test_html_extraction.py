@@ -25,6 +25,21 @@ NAMED = f"""<html><head><title>Site</title><style>p {{}}</style></head><body cla
 NAMELESS = f"""<div><div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>
 <div><h3>Related articles</h3>{LINKS}</div>
 <div><p>Copyright Site. All rights reserved.</p></div></div>"""
+LAYOUTS = {
+    "nothing but the article": "{title}{paragraphs}",
+    "no container": "<nav>{links}</nav><p class=ad>{other}</p>{title}{paragraphs}<footer>{other}",
+    "ids": """<div id=menu>{links}</div><div id=content>{title}{paragraphs}</div>
+        <div id=sidebar><p>{other}</div><div id=comments><p>{other}</div><p id=footer>{other}""",
+    "meaningless names": """<div class=x1>{links}</div><div class=z3>{title}{paragraphs}</div>
+        <div class=k2><h3>Comments</h3><div><b>Ann</b><p>{other}</div></div><div>© {other}</div>""",
+    "line breaks": "<div>{links}</div><div>{title}{lines}</div><div class=bottom>© {other}</div>",
+    "table": "<table><tr><td>{links}<td>{title}{paragraphs}<tr><td>© {other}</table>",
+    "page-wide form": "<form><nav>{links}</nav><div class=story>{title}{paragraphs}</div></form>",
+    "blog": """<main><article class="post tag-social category-search"><header>{title}</header>
+        <div class=entry-content>{paragraphs}</div><footer>{other}</footer></article></main>""",
+    "parts within the article": """<article>{title}{paragraphs}<aside>{other}</aside>
+        <section><h2>Comments</h2><article><p>{other}</article></section></article>""",
+}
 
 
 @pytest.mark.parametrize(
@@ -73,17 +88,28 @@ def test_the_article_is_found_with_and_without_telling_markup(labeller):
     assert found == [f"Title {FIRST} {SECOND}"] * 2
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_in_common_layouts(labeller, layout):
+    htmls, expected = [], []
+    for seed in range(0, 200, 10):
+        texts = [f"{prose(seed + n, 20 + 9 * n)}." for n in range(2 + seed % 7)]
+        parts = {"title": "<h1>Title</h1>", "links": LINKS, "other": f"{prose(seed + 9, 15)}."}
+        parts |= {"paragraphs": f"<p>{'<p>'.join(texts)}</p>", "lines": "<br><br>".join(texts)}
+        htmls.append(f"<body>{LAYOUTS[layout].format(**parts)}")
+        expected.append(" ".join(["Title", *texts]))
+    found = html_extraction.main_texts(htmls, labeller)
+    assert np.mean(np.array(found) == expected) >= 0.9
+
+
 def test_blocks_of_held_out_pages_are_labelled_right(labeller):
-    pages, labels = zip(
-        *(compose_page(prose(99, 3000).split(), seed) for seed in range(9000, 9200))
-    )
+    words = prose(99, 3000).split()
+    pages, labels = zip(*(compose_page(words, seed) for seed in range(9000, 9200)))
     assert ((labeller.logits(describe(pages)) > 0) == np.concatenate(labels)).mean() > 0.98
 
 
 def test_a_block_is_judged_by_its_own_page_in_both_directions(labeller):
-    alone, among = (
-        describe([*map(parse_page, htmls)]) for htmls in ([NAMELESS], [NAMELESS, NAMED])
-    )
+    pages = [parse_page(NAMELESS), parse_page(NAMED)]
+    alone, among = describe(pages[:1]), describe(pages)
     logits = labeller.logits(alone)
     assert np.allclose(labeller.logits(among)[: len(logits)], logits, atol=1e-4)
     alone.measures[4] += 1
