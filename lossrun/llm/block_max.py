@@ -1,39 +1,34 @@
 """Exact nearest neighbours by cosine on a block-max inverted index (Ding and Suel, 2011).
 
-All posting lists are cut at the same example numbers, and each cut keeps its largest weight. Those
-maxima bound the cosine of every example in a block, so a query reads only the blocks whose bound
-reaches its current ``k``-th best. A whole batch of queries walks the blocks together.
+Each term has a posting list of the examples that hold it. All lists are cut at the same example
+numbers, and each cut keeps its largest weight. Those maxima bound the cosine of every example in a
+block. A query reads its own terms' postings block by block, from the highest bound down, until a
+bound falls short of its ``k``-th best cosine. A whole batch of queries takes each step together.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 
+from lossrun.llm.arrays import offsets_of, ranges
+
 BLOCK_SIZE = 64
 # Cosines are compared to this many places, so that ties do not depend on the order of summing.
 PLACES = 12
 
 
-class _Postings(NamedTuple):
-    """One block of the posting lists of those ``terms`` that occur in it."""
-
-    examples: np.ndarray
-    terms: np.ndarray
-    weights: np.ndarray
-
-
 class BlockMaxIndex:
     """An index of unit vectors without negative weights. Put similar ones next to each other."""
 
     def __init__(self, vectors: np.ndarray, block_size: int = BLOCK_SIZE):
-        starts = range(0, len(vectors), block_size)
-        self._maxima = np.zeros((vectors.shape[1], len(starts)))
-        self._blocks = []
-        for number, start in enumerate(starts):
-            block = vectors[start : start + block_size]
-            self._maxima[:, number] = block.max(axis=0)
-            terms = np.flatnonzero(self._maxima[:, number])
-            self._blocks.append(_Postings(start + np.arange(len(block)), terms, block[:, terms].T))
+        self._block_size = block_size
+        terms, self._examples = np.nonzero(vectors.T)
+        self._weights = vectors[self._examples, terms]
+
+        cuts = terms, self._examples // block_size
+        self._maxima = np.zeros((vectors.shape[1], -(-len(vectors) // block_size)))
+        np.maximum.at(self._maxima, cuts, self._weights)
+        self._lengths = np.zeros(self._maxima.shape, np.int64)
+        np.add.at(self._lengths, cuts, 1)
+        self._starts = offsets_of(self._lengths.ravel())[:-1].reshape(self._lengths.shape)
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` nearest examples and their cosines; ties go to the earlier example.
@@ -41,16 +36,27 @@ class BlockMaxIndex:
         Where fewer than ``k`` share a term with the query, the example is -1 and the cosine 0.
         """
         examples, cosines = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        bounds = queries @ self._maxima
-        is_most_promising = bounds == bounds.max(axis=1, keepdims=True, initial=0)
-        for is_due in (is_most_promising, ~is_most_promising):
-            for number, block in enumerate(self._blocks):
-                within_reach = bounds[:, number] > np.maximum(cosines[:, -1] - 0.1**PLACES, 0)
-                asking = np.flatnonzero(is_due[:, number] & within_reach)
-                exact = (queries[np.ix_(asking, block.terms)] @ block.weights).round(PLACES)
-                merged = np.hstack([cosines[asking], exact])
-                whose = np.hstack([examples[asking], np.broadcast_to(block.examples, exact.shape)])
-                best = np.lexsort((whose, -merged))[:, :k]
-                cosines[asking] = np.take_along_axis(merged, best, axis=1)
-                examples[asking] = np.take_along_axis(whose, best, axis=1)
+        bounds, asking = queries @ self._maxima, np.arange(len(queries))
+        for blocks in np.argsort(-bounds, axis=1).T:
+            to_beat = np.maximum(cosines[asking, -1] - 0.1**PLACES, 0)
+            asking = asking[bounds[asking, blocks[asking]] > to_beat]
+            if not len(asking):
+                break
+            in_block = blocks[asking, None] * self._block_size + np.arange(self._block_size)
+            known = np.hstack([examples[asking], in_block])
+            exact = np.hstack([cosines[asking], self._cosines(queries[asking], blocks[asking])])
+            best = np.lexsort((known, -exact))[:, :k]
+            examples[asking] = np.take_along_axis(known, best, axis=1)
+            cosines[asking] = np.take_along_axis(exact, best, axis=1)
         return examples, cosines
+
+    def _cosines(self, queries: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Of each query with the examples of one block."""
+        query, term = np.nonzero(queries)
+        lengths = self._lengths[term, blocks[query]]
+        postings = ranges(self._starts[term, blocks[query]], lengths)
+        products = np.repeat(queries[query, term], lengths) * self._weights[postings]
+        pairs = np.repeat(query, lengths), self._examples[postings] % self._block_size
+        sums = np.zeros((len(queries), self._block_size))
+        np.add.at(sums, pairs, products)
+        return sums.round(PLACES)
