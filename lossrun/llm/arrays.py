@@ -1,6 +1,6 @@
 """Lists of lists held as flat arrays, so that a task handles a batch of texts without a loop."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -33,7 +33,7 @@ def expand_words(words: Words, per_word: pa.Array) -> tuple[np.ndarray, np.ndarr
     return taken.flatten().to_numpy(), offsets_of(list_lengths(taken))[words.offsets]
 
 
-def bounded_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` has at most ``max_bytes``, besides the last one's."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()

@@ -11,9 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lossrun.llm.arrays import as_lists, bounded_batches, list_lengths, owners
 from lossrun.llm.neighbour_vote import NeighbourVote, tfidf_vectors
@@ -44,8 +43,17 @@ class ToxicityModel:
     idf: np.ndarray
     vote: NeighbourVote
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's score, with the terms and the nearest examples that led to it."""
+    def verdict(self, text: Column) -> Column:
+        """The text's score, with the terms and the nearest examples that led to it."""
+
+        @F.arrow_udf(_VERDICT)
+        def toxicity(texts: pa.Array) -> pa.Array:
+            batches = bounded_batches([pa.record_batch({"text": texts})], BATCH_BYTES)
+            return pa.concat_arrays([self._judge(batch["text"]) for batch in batches])
+
+        return toxicity(text.cast("string"))
+
+    def _judge(self, texts: pa.Array) -> pa.StructArray:
         counts, _ = count_terms(texts, self.vocabulary)
         scores, examples, cosines = self.vote.judge(tfidf_vectors(counts, self.idf))
         shown = (examples >= 0) & (np.arange(examples.shape[1]) < EVIDENCE_SHOWN)
@@ -90,24 +98,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     ``score`` is the probability of the toxic label. The evidence is the vocabulary's ``terms`` in
     the text, and the nearest examples with their ``cosine`` and the ``toxic`` share of those equal
     to them. A null or blank text has no neighbours and the score of a text that no example votes
-    against. Repeated rows score alike. Other columns are ignored, and an empty table gives no rows.
+    against. Long texts are read whole, repeated rows score alike, and equally near examples vote
+    in a fixed order. Other columns are ignored, and an empty table gives no rows.
     """
-    return _judged(documents, model, "doc_id").select("row.doc_id", "verdict.*")
+    judged = documents.select("doc_id", model.verdict(F.col("text")).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """The rows that ``score_toxicity`` puts below ``limit``, with all their columns."""
-    return _judged(documents, model, "*").where(F.col("verdict.score") < limit).select("row.*")
-
-
-def _judged(documents: DataFrame, model: ToxicityModel, kept: str) -> DataFrame:
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, BATCH_BYTES):
-            yield batch.select(["row"]).append_column("verdict", model.judge(batch["text"]))
-
-    rows = documents.select(F.struct(kept).alias("row"), F.col("text").cast("string"))
-    schema = StructType([rows.schema["row"]]).add("verdict", StructType.fromDDL(_VERDICT))
-    return rows.mapInArrow(judge, schema)
+    return documents.where(model.verdict(F.col("text"))["score"] < limit)
 
 
 def _draw_examples(texts: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame, float]:
