@@ -1,9 +1,9 @@
 """Format-preserving pseudonyms for personal data, in Spark's own functions and without a shuffle.
 
-Card, account, phone and social security numbers, IP addresses, dates, mailboxes and secrets are
-found by one pattern, validated, and replaced by their image under a keyed permutation of their own
-format. Equal values get equal pseudonyms in every document and run, different values get different
-ones, and the key restores them.
+Card, account, phone and social security numbers, network addresses, dates, mailboxes and secrets
+are found by one pattern, validated, and replaced by their image under a keyed permutation of their
+own format. Equal values get equal pseudonyms in every document and run, different values get
+different ones, and the key restores them.
 """
 
 from collections.abc import Callable
@@ -19,7 +19,7 @@ _BEFORE = r"(?<![\p{L}\d])(?!(?<=\d[./-])\d)"
 _AFTER = r"(?:(?![\p{L}\d])(?!(?<=\d)[./-]\d)|(?=T\d\d:))"
 CANDIDATE = f"{_BEFORE}(?:{'|'.join(each.pattern for each in FORMATS)}){_AFTER}"
 # Every candidate holds one of these, which are far cheaper to look for.
-_CLUE = rf"""[\d@="']|{KEY_PREFIXES}"""
+_CLUE = rf"""[\d@=:"']|{KEY_PREFIXES}"""
 
 
 def pseudonymise(documents: DataFrame, key: str, report: bool = True) -> DataFrame:

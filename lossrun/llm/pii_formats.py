@@ -56,7 +56,7 @@ class Card(Format):
     """A payment card number that passes the Luhn check. The network's digit stays."""
 
     kind = "card"
-    pattern = r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    pattern = r"[2-9]\d{12,18}|[2-9]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
     kept = r"\d"
 
     def is_valid(self, value):
@@ -230,6 +230,23 @@ class Email(_Alphanumeric):
         return F.lower(F.regexp_extract(value, "@.*", 0))
 
 
+class Ipv6Address(_Alphanumeric):
+    """Eight groups of hexadecimal digits, or fewer around ``::`` in a public address."""
+
+    kind = "ip"
+    pattern = (
+        r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}"
+        r"|\d\p{XDigit}{3}(?::\p{XDigit}{1,4}){0,5}:(?::\p{XDigit}{1,4}){1,6}"
+    )
+
+
+class MacAddress(_Alphanumeric):
+    """Six pairs of hexadecimal digits, with colons between them."""
+
+    kind = "mac"
+    pattern = r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"
+
+
 class AccessKey(_Alphanumeric):
     """A key with a well-known prefix, which stays."""
 
@@ -257,6 +274,8 @@ FORMATS = (
     InternationalPhone(),
     SocialSecurityNumber(),
     IpAddress(),
+    Ipv6Address(),
+    MacAddress(),
     Date(),
 )
 

@@ -17,6 +17,7 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "9792000000000003": "card",
     "DE89370400440532013000": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "+1 (664) 555-0178": "phone",
@@ -25,6 +26,9 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "219-09-9999": "ssn",
     "192.0.2.44": "ip",
+    "2001:db8:0:1:1:8a2e:370:7334": "ip",
+    "2001:db8::ff00:42:8329": "ip",
+    "00:00:5E:00:53:AF": "mac",
     "1984-12-25": "date",
     "12/25/1984": "date",
     "25.12.1984": "date",
@@ -42,6 +46,7 @@ HARMLESS = [
     "4111111111111112 has a wrong check digit, and so has DE88370400440532013000",
     "2023-02-30, 13/13/2020 and 1776-07-04 are no birthdays",
     "version 1.2.3.4.5, 999.1.1.1, 000-12-3456, v2.0, 12345 and 3.4111111111111111",
+    "at 12:30:45, std::vector, face::add and 1:2:3 are no addresses",
     "the secret: kindness. me@home, x4111111111111111",
     "1" * 100_000 + " " + "a." * 50_000 + "@",
 ]
@@ -85,7 +90,7 @@ def test_pseudonyms_are_valid_values(pseudonyms):
     assert all(passes_luhn(pseudonyms[value]) for value in VALUES if VALUES[value] == "card")
     for iban in (pseudonyms[value].replace(" ", "") for value in VALUES if VALUES[value] == "iban"):
         assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
-    assert ipaddress.IPv4Address(pseudonyms["192.0.2.44"])
+    assert all(ipaddress.ip_address(pseudonyms[value]) for value in VALUES if VALUES[value] == "ip")
     assert re.fullmatch("password=[0-9a-f]+", pseudonyms["password=0123456789abcdef"])
 
 
