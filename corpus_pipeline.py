@@ -2,29 +2,45 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder of corpus tables. Its result is stored as Parquet and read again, so a lost executor never
-costs more than part of one stage. All stages but the last return the columns that they were given.
+costs more than part of one stage.
+
+All stages but the last return the columns that they were given, extra ones of any name included.
+Every stage reads texts of any length whole, and makes no rows of no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.llm import jaccard_join, mixing, packing, pii, queries, toxicity
+from lossrun.session import build_session
 from lossrun.sources.outputs import OutputFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that are more likely toxic than not."""
+    """Leave out the documents that are at least as likely toxic as not.
+
+    Only the text decides, so repeated rows stay or go together. A null text counts as an empty one.
+    """
     model = toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share four fifths of their five-word shingles."""
+    """Keep one of each group of documents that share four fifths of their five-word shingles.
+
+    The smallest id stays, once even if its row is repeated; a null id counts as the largest. Null
+    and blank texts are nobody's copies.
+    """
     return jaccard_join.drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. ``n_chars`` follows where a text's length changes."""
+    """Replace personal data by pseudonyms. ``n_chars`` follows where a text's length changes.
+
+    Every row stays, equal rows stay equal, and nulls and empty texts are left as they are.
+    """
     length = F.coalesce(F.length("text"), F.lit(0))
     uncounted = docs.withColumn("n_chars", F.col("n_chars") - length)
     changed = pii.pseudonymise(uncounted, queries.pseudonym_key(spark), report=False)
@@ -32,12 +48,19 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until each source has its share of the words."""
+    """Repeat or leave out whole documents until each source has its share of the words.
+
+    Null is a source of its own, a null text has no words, and repeated rows are drawn one by one.
+    """
     return mixing.mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece, with its place in a sequence of 2,048."""
+    """The token ids of every piece, with its place in a sequence of 2,048.
+
+    Every row is a document, also if it is repeated. A null or empty text is its end mark alone, and
+    pieces of equal length take their places in order of id.
+    """
     return packing.pack_documents(docs, queries.vocabulary_file(), queries.END_OF_DOCUMENT)
 
 
@@ -50,10 +73,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Their results go to a new folder in the shared store."""
-    output = OutputFolder.fresh(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and store each result in a subfolder of its name.
+
+    Without an ``output_dir``, they go to a new folder under ``spark.checkpoint.dir``.
+    """
+    output = OutputFolder(spark, output_dir) if output_dir else OutputFolder.fresh(spark, "corpus")
     docs = queries.read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = output.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data, options.output)
