@@ -4,6 +4,7 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each a
 ``<name>.parquet``.
 """
 
+import logging
 import os
 import string
 from datetime import UTC, datetime, time
@@ -27,6 +28,8 @@ from lossrun.llm import (
 from lossrun.sources.scratch import materialize, scratch_folder
 from lossrun.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -132,7 +135,10 @@ def vocabulary_file(folder: str | None = None) -> str:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's key for pseudonyms."""
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("%s is not set, so anybody can reverse these pseudonyms", KEY_SETTING)
+    return key
 
 
 def _is_held_out() -> Column:

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from lossrun.llm import queries, queries_sql
+from lossrun.llm import licenses, pii, queries, queries_sql, toxicity
+from lossrun.llm.__main__ import main
 from tests.llm.support import prose, tuples, with_clashing_columns
 from tests.support import assert_same_table
 
@@ -78,4 +79,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_tables, outpu
 def test_the_pipeline_runs_on_empty_tables(spark, small_tables, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{small_tables}/{name}")[:0], tmp_path / name)
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    assert {path.name for path in tmp_path.glob("out/*")} == set(dict(corpus_pipeline.STAGES))
+
+
+def test_the_command_line_stores_a_result(spark, small_tables, tmp_path):
+    main(["license_scan", small_tables, "--output", str(tmp_path / "licenses")])
+    stored = spark.read.parquet(str(tmp_path / "licenses"))
+    assert tuples(stored) == tuples(queries.license_scan(spark, small_tables))
+
+
+def test_the_operators_without_a_shuffle_also_take_a_stream(spark, small_tables, output):
+    docs = output.write("arrivals", queries.read_corpus(spark, small_tables, "documents"))
+    model = toxicity.fit_toxicity(docs, queries.training_labels(spark, small_tables))
+
+    def screen(rows):
+        return licenses.scan_licenses(pii.pseudonymise(toxicity.drop_toxic(rows, model), "key"))
+
+    arriving = spark.readStream.schema(docs.schema).parquet(output.path("arrivals"))
+    writer = screen(arriving).writeStream.option("checkpointLocation", output.path("progress"))
+    writer.trigger(availableNow=True).start(output.path("screened")).awaitTermination()
+    assert tuples(output.read("screened")) == tuples(screen(docs))
