@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrun.operators import dashboard, features, measures, products
+from lossrun.operators import dashboard, features, measures, products, refilings, reserves
 from lossrun.plans import reports
 from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.tables import read_claims
@@ -80,3 +80,13 @@ def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim history, premium and loss ratio of everyone behind the riskiest claims."""
     claims = features.with_risk_score(read_claims(spark, data_dir))
     return measures.drill_through(claims, dashboard.riskiest(claims).select(measures.entities()))
+
+
+def projected_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's policies have paid out so far, and will have in the end."""
+    return reserves.projected_payouts(reserves.development_triangle(read_claims(spark, data_dir)))
+
+
+def refiled_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The losses that were filed again under new claim ids, and what was paid twice for them."""
+    return refilings.refiled_losses(read_claims(spark, data_dir))

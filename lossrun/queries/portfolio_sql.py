@@ -199,3 +199,49 @@ SELECT entity_kind, entity_id, claim_id, policy_number, claim_date, claim_amount
     fraud / total_claims AS fraud_rate
 FROM history JOIN losses USING (entity_kind, entity_id) JOIN premiums USING (entity_kind, entity_id)
 """
+
+PROJECTED_PAYOUTS = """
+WITH aged AS (
+    SELECT policy_type, strftime(policy_start_date, '%Y-%m') AS start_month,
+        greatest(datediff('month', policy_start_date, claim_date), 0) AS filed_at,
+        greatest(datediff('month', policy_start_date, max(claim_date) OVER ()), 0) AS age,
+        if(claim_status = 'Approved', claim_amount, 0) AS paid
+    FROM claims
+),
+growth AS (
+    SELECT policy_type, month, sum(paid) FILTER (filed_at <= month) AS before,
+        sum(paid) FILTER (filed_at <= month + 1) AS later
+    FROM (SELECT *, unnest(range(age)) AS month FROM aged) GROUP BY ALL
+),
+cohorts AS (SELECT policy_type, start_month, age, sum(paid) AS paid_to_date FROM aged GROUP BY ALL),
+developed AS (
+    SELECT cohorts.*,
+        product(if(month >= age AND before > 0, later / before, 1)) AS development_factor
+    FROM cohorts LEFT JOIN growth USING (policy_type) GROUP BY ALL
+)
+SELECT *, paid_to_date * development_factor AS ultimate_paid FROM developed
+"""
+
+REFILED_LOSSES = """
+WITH gaps AS (
+    SELECT *, [customer_id, policy_number, claim_reason, claim_amount::VARCHAR] AS details,
+        claim_date - lag(claim_date) OVER (PARTITION BY details ORDER BY claim_date) AS gap
+    FROM claims WHERE claim_amount > 0
+),
+dated AS (
+    SELECT *, max(if(gap <= 7, NULL, claim_date)) OVER (PARTITION BY details ORDER BY claim_date)
+        AS first_date
+    FROM gaps
+),
+losses AS (
+    SELECT customer_id, policy_number, claim_reason, claim_amount,
+        first(claim_id ORDER BY claim_date, claim_id) AS first_claim_id,
+        first_date, max(claim_date) AS last_date, count(*) AS times_filed,
+        count(*) FILTER (claim_status = 'Approved') AS times_paid,
+        count(*) FILTER (claim_status = 'Pending') AS times_pending
+    FROM dated GROUP BY ALL
+)
+SELECT *, claim_amount * greatest(times_paid - 1, 0) AS overpaid,
+    claim_amount * if(times_paid > 0, times_pending, greatest(times_pending - 1, 0)) AS avoidable
+FROM losses WHERE times_filed > 1
+"""

@@ -300,3 +300,41 @@ def test_policy_break_even(ask):
         "even": ("Auto", 400, 1, 400, 0, 1, "break_even"),
         "free": ("Auto", 0, 1, 400, -400, 0, "loss"),
     }
+
+
+def test_projected_payouts(ask):
+    # Payouts grow by (150 + 210) / (100 + 200) in the first month, and by 165 / 150 in the second.
+    claims = table(
+        "policy_start_date claim_date claim_amount claim_status",
+        ("2023-01-10", "2022-12-31", 100, "Approved"),
+        ("2023-01-31", "2023-02-01", 50, "Approved"),
+        ("2023-01-01", "2023-03-31", 15, "Approved"),
+        ("2023-02-01", "2023-02-01", 200, "Approved"),
+        ("2023-02-01", "2023-03-01", 10, "Approved"),
+        ("2023-03-01", "2023-03-02", 50, "Approved"),
+        ("2023-03-01", "2023-03-02", 999, "Rejected"),
+    )
+    assert ask("projected_payouts", keys=2, claims=claims) == {
+        ("Auto", "2023-01"): (2, 165, 1, 165),
+        ("Auto", "2023-02"): (1, 210, pytest.approx(1.1), pytest.approx(231)),
+        ("Auto", "2023-03"): (0, 50, pytest.approx(1.32), pytest.approx(66)),
+    }
+
+
+def test_refiled_losses(ask):
+    filings = table(
+        "claim_date claim_amount claim_status",
+        ("2023-06-08", 400, "Approved"),
+        ("2023-06-01", 400, "Approved"),
+        ("2023-06-15", 400, "Pending"),
+        ("2023-06-23", 400, "Pending"),
+        ("2023-06-23", 400, "Rejected"),
+        ("2023-06-01", 401, "Approved"),
+        *[("2023-06-01", 0, "Approved")] * 2,
+    )
+    claims = [row | {"customer_id": "C", "policy_number": "P"} for row in filings]
+    found = {key[4]: row for key, row in ask("refiled_losses", keys=5, claims=claims).items()}
+    assert found == {
+        "CLM0002": (date(2023, 6, 1), date(2023, 6, 15), 3, 2, 1, 400, 400),
+        "CLM0004": (date(2023, 6, 23), date(2023, 6, 23), 2, 0, 1, 0, 0),
+    }
