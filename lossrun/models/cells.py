@@ -30,7 +30,7 @@ class Cells:
 
     @classmethod
     def fit(cls, points: DataFrame, point_count: int, cell_points: int | None = None) -> "Cells":
-        """Cut at the medians of a sample of ``(claim_id, point)`` rows.
+        """Cut at the medians of a sample of the rows, which have a ``point``.
 
         Given ``cell_points``, the cells depend on the rows alone and not on the cluster. Each pass
         lets one task per existing cell cut that cell further, so a task never holds more than some
@@ -44,7 +44,7 @@ class Cells:
         while cells.depth < depth:
             levels = min(LEVELS_PER_PASS, depth - cells.depth)
             share = SAMPLES_PER_CELL * 2 ** (cells.depth + levels) / point_count
-            cells = cells._deepen(points.where(lottery_ticket("claim_id") <= share), levels)
+            cells = cells._deepen(points.where(lottery_ticket("point") <= share), levels)
         return cells
 
     @property
