@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--search", help="part of a name or claim id")
     claims.set_defaults(run=_run_lists)
 
-    drill = commands.add_parser("drill", help="measure chosen customers and agents month by month")
+    drill = commands.add_parser("drill", help="list the claims of chosen customers and agents")
     drill.add_argument("--customer", nargs="+", default=[], help="customer ids")
     drill.add_argument("--agent", nargs="+", default=[], help="agent ids")
     drill.set_defaults(run=_run_drill)

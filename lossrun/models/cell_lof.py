@@ -19,8 +19,6 @@ from lossrun.scale.joins import lookup_small
 from lossrun.sources.scratch import materialize
 
 CELL_POINTS = 16_384
-# A point joins the cells within this many times the radius of its neighbourhood.
-OVERLAP = 1.0
 
 
 def cell_outlier_factors(claims: DataFrame, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -36,22 +34,20 @@ def cell_outlier_factors(claims: DataFrame, k: int, cell_points: int = CELL_POIN
     def overlap(residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("claim_id")
         points = as_matrix(residents["point"])
-        rows, joined = cells.within(points, OVERLAP * BoxTree(points).neighbour_radii(k))
+        rows, joined = cells.within(points, BoxTree(points).neighbour_radii(k))
         return residents.take(rows).rename_columns({"cell": "home"}).append_column("cell", [joined])
 
     def judge(members: pa.Table) -> pa.Table:
         members = members.sort_by("claim_id")
         copies = members["copies"].to_numpy()
         factors = _factors(np.repeat(as_matrix(members["point"]), copies, axis=0), k)
-        judged = members.drop_columns(["home", "cell"]).append_column(
-            "lof", [factors[copies.cumsum() - 1]]
-        )
-        return judged.filter(members["home"].to_numpy() == members["cell"].to_numpy())
+        judged = members.append_column("lof", [factors[copies.cumsum() - 1]])
+        is_resident = members["home"].to_numpy() == members["cell"].to_numpy()
+        return judged.filter(is_resident).drop_columns(["home", "cell"])
 
     layout = f"point {point_type}, claim_id string, copies long"
-    members = cells.group(cells.with_home(distinct)).applyInArrow(
-        overlap, f"{layout}, home int, cell int"
-    )
+    homes = cells.group(cells.with_home(distinct))
+    members = homes.applyInArrow(overlap, f"{layout}, home int, cell int")
     judged = materialize(cells.group(members).applyInArrow(judge, f"{layout}, lof double"))
     repeated = judged.where("copies > 1").withColumnRenamed("claim_id", "first_id")
     copies = lookup_small(claims, "point", repeated, spread_by="claim_id")

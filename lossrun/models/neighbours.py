@@ -93,17 +93,6 @@ class PointIndex:
             visits = met.select(["id", "point", "home"]).take(asking[rows])
             return visits.append_column("cell", [visited]).append_column("radius", [radii[rows]])
 
-        def meet(visitors: DataFrame) -> GroupedData:
-            """A cell that very many visit receives them in several turns."""
-            turns = visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_CELL_POINTS).alias("n"))
-            hosts = residents.join(turns, "cell").withColumn(
-                "turn", F.expr("explode(sequence(1, n))")
-            )
-            guests = lookup_small(visitors, "cell", turns, spread_by="id")
-            met = hosts.unionByName(guests.withColumn("turn", F.expr("pmod(xxhash64(id), n) + 1")))
-            tasks = shuffle_partitions(met.sparkSession)
-            return met.repartition(tasks, "cell", "turn").groupBy("cell", "turn")
-
         point_type = self.points.schema["point"].dataType.simpleString()
         residents, arrivals = (
             cells.with_home(rows.select("id", F.col("point").cast(point_type)))
@@ -111,10 +100,10 @@ class PointIndex:
         )
         residents = materialize(residents.selectExpr("*", "cell AS home", "-1D AS radius"))
         arrivals = materialize(arrivals.selectExpr("*", "-1 AS home", "0D AS radius"))
-        visits = meet(arrivals).applyInArrow(
+        visits = _meet(residents, arrivals).applyInArrow(
             plan_visits, f"id long, point {point_type}, home int, cell int, radius double"
         )
-        return _gather_answers(meet(materialize(visits)), k)
+        return _gather_answers(_meet(residents, materialize(visits)), k)
 
     def spread(self, results: DataFrame, claims: DataFrame, **scores: Column) -> DataFrame:
         """Store ``results``, which are keyed by ``id``, under the ``claim_id`` of all the claims.
@@ -149,6 +138,16 @@ def search_cell(
         yield queries, *_closest(np.hstack(found), queries, points, ids, k)
 
 
+def _meet(residents: DataFrame, visitors: DataFrame) -> GroupedData:
+    """Each cell's residents with its visitors. Very many of those come in several turns."""
+    turns = visitors.groupBy("cell").agg(F.ceil(F.count("*") / MAX_CELL_POINTS).alias("turns"))
+    hosts = residents.join(turns, "cell").withColumn("turn", F.expr("explode(sequence(1, turns))"))
+    guests = lookup_small(visitors, "cell", turns, spread_by="id")
+    met = hosts.unionByName(guests.withColumn("turn", F.expr("pmod(xxhash64(id), turns) + 1")))
+    tasks = shuffle_partitions(met.sparkSession)
+    return met.repartition(tasks, "cell", "turn").groupBy("cell", "turn")
+
+
 def _gather_answers(visits: GroupedData, k: int) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _answer_visits(pa.Table.from_batches(batches), k)

@@ -109,9 +109,8 @@ def page_measures(sliceable: DataFrame) -> DataFrame:
         )
         measured = _combine([widen(_loss_totals(sliceable, slicers)), *members], slicers)
         unsliced = {name: F.lit(ALL) for name in PAGE_SLICERS if name not in slicers}
-        return measured.withColumns(unsliced).select(
-            *PAGE_SLICERS, *measured.drop(*slicers).columns
-        )
+        measures = measured.drop(*slicers).columns
+        return measured.withColumns(unsliced).select(*PAGE_SLICERS, *measures)
 
     return union_labelled("page", {name: page(slicers) for name, slicers in PAGES.items()})
 

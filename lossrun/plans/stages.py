@@ -36,8 +36,7 @@ def run_stages(
 
     After a failure no further stage is started. Each finished stage leaves a marker. Those stages
     are skipped only by the folder's very next run, and only if it has the same ``run_id`` and the
-    same ``inputs``: tables, compared by content, and settings. Any other run does everything
-    afresh.
+    same ``inputs``: tables, compared by content, and settings. Any other run starts afresh.
     """
     run_id = run_id or uuid.uuid4().hex
     identity = {"run_id": run_id, "inputs": [_fingerprint(each) for each in inputs]}

@@ -98,9 +98,8 @@ class Warehouse:
             self.replace(name, rows)
             return
         table = self._tables[name]
-        self._add(
-            name, _in_layout(rows, table), table.appended, self._added_rows, table.partition_by
-        )
+        added = _in_layout(rows, table)
+        self._add(name, added, table.appended, self._added_rows, table.partition_by)
 
     def append_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Append those of ``rows`` whose ``key`` is new, so that a replay adds nothing."""

@@ -110,16 +110,7 @@ def track_customer_totals(
         # A latest date cannot be taken back. Where a claim left, it is looked up again.
         bereft = moves.where("sign < 0").select(*key).distinct()
         if not bereft.isEmpty():
-            streamed = _counted_in(bereft, warehouse).select(*key, "claim_date")
-            earlier = warehouse.read_matching("ledger_totals", bereft, key)
-            dates = streamed.union(earlier.select(*key, "latest_claim_date"))
-            latest = bereft.join(
-                dates.groupBy(*key).agg(F.max("claim_date").alias("day")), key, "left"
-            )
-            before = before.join(latest.withColumn("is_bereft", F.lit(True)), key, "left")
-            before = before.withColumn(
-                "latest_claim_date", F.expr("if(is_bereft, day, latest_claim_date)")
-            )
+            before = _renew_latest_date(before, bereft, warehouse)
         after = changes.union(before.select(changes.columns)).groupBy(*key).agg(
             total_count("frequency").alias("frequency"),
             total_count("streamed_claims").alias("streamed_claims"),
@@ -145,6 +136,18 @@ def _new_to(ledger: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return admit
 
 
+def _renew_latest_date(totals: DataFrame, customers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``totals``, with the latest date of some ``customers`` taken from their remaining claims."""
+    key = ["customer_id"]
+    streamed = _counted_in(customers, warehouse).select(*key, "claim_date")
+    in_ledger = warehouse.read_matching("ledger_totals", customers, key)
+    dates = streamed.union(in_ledger.select(*key, "latest_claim_date"))
+    latest = dates.groupBy(*key).agg(F.max("claim_date").alias("day"))
+    renewed = customers.join(latest, key, "left").withColumn("is_renewed", F.lit(True))
+    day = F.expr("if(is_renewed, day, latest_claim_date)")
+    return totals.join(renewed, key, "left").withColumn("latest_claim_date", day)
+
+
 def _counted_in(groups: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The counted claims of some groups: the sum of all moves into and out of them."""
     moves = matching(warehouse.read(MOVES), groups)
