@@ -57,9 +57,14 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of ``values`` between consecutive offsets, without a copy."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(
-        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
-    )
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_binaries(binaries: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values that ``as_binaries`` stored, all in a row again."""
+    together = as_lists(binaries.combine_chunks().cast(pa.binary()), [len(binaries)])
+    return np.frombuffer(pc.binary_join(together, b"")[0].as_buffer(), dtype)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

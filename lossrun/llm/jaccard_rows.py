@@ -11,11 +11,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lossrun.llm.arrays import as_binaries, as_lists, offsets_of, ranges, run_starts
+from lossrun.llm.arrays import as_binaries, as_lists, from_binaries, offsets_of, ranges, run_starts
 from lossrun.llm.shingles import Incidence, incidence_matrix
 from lossrun.session import shuffle_partitions
 
@@ -69,17 +70,22 @@ def thinned_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     [(total_bytes,)] = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 32)").collect()
     tasks = shuffle_partitions(texts.sparkSession)
-    count = max(math.ceil((total_bytes or 0) / ROW_BLOCK_BYTES), tasks)
-    dealt = texts.withColumn("row_block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)))
-    blocks = dealt.repartition(tasks, "row_block").groupBy("row_block")
+    count = tasks * math.ceil((total_bytes or 1) / (tasks * ROW_BLOCK_BYTES))
+
+    def by_row_block(rows: DataFrame) -> GroupedData:
+        """Every task gets as many blocks; hashing so few would be uneven."""
+        return rows.repartitionById(tasks, "row_block").groupBy("row_block")
+
+    row_block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)).cast("int")
+    blocks = by_row_block(texts.withColumn("row_block", row_block))
     sums = blocks.applyInArrow(
         lambda block: _column_sums(block, similarity.width, count),
-        "row_block long, column_block long, keys binary, counts binary",
+        "row_block int, column_block long, keys binary, counts binary",
     )
     replies = sums.groupBy("column_block").applyInArrow(
-        _frequency_levels, "row_block long, column_block long, levels binary"
+        _frequency_levels, "row_block int, column_block long, levels binary"
     )
-    answered = blocks.cogroup(replies.groupBy("row_block"))
+    answered = blocks.cogroup(by_row_block(replies))
     return answered.applyInArrow(lambda block, reply: _thin(block, reply, similarity), _ROW_SCHEMA)
 
 
@@ -103,18 +109,16 @@ def _column_sums(block: pa.Table, width: int, column_blocks: int) -> pa.Table:
 
 def _frequency_levels(sums: pa.Table) -> pa.Table:
     """Answer each count with the rounded-up binary logarithm of the column's total."""
-    keys, counts = sums["keys"].to_pylist(), sums["counts"].to_pylist()
-    _, columns = np.unique(np.frombuffer(b"".join(keys), np.uint32), return_inverse=True)
-    totals = np.bincount(columns, np.frombuffer(b"".join(counts), np.uint16))
+    _, columns = np.unique(from_binaries(sums["keys"], np.uint32), return_inverse=True)
+    totals = np.bincount(columns, from_binaries(sums["counts"], np.uint16))
     levels = np.ceil(np.log2(totals)).astype(np.uint8)[columns]
-    answers = as_binaries(levels, offsets_of([len(each) // 4 for each in keys]))
+    answers = as_binaries(levels, offsets_of(pc.binary_length(sums["keys"]).to_numpy() // 4))
     return sums.select(["row_block", "column_block"]).append_column("levels", answers)
 
 
 def _thin(block: pa.Table, replies: pa.Table, similarity: Similarity) -> pa.Table:
     matrix = incidence_matrix(block["text"].combine_chunks(), similarity.width)
-    in_order = replies.sort_by("column_block")["levels"]
-    levels = np.frombuffer(b"".join(in_order.to_pylist()), np.uint8)
+    levels = from_binaries(replies.sort_by("column_block")["levels"], np.uint8)
     is_shared = levels[matrix.columns] > 0
     sizes = np.bincount(matrix.rows, minlength=len(block))
     shared = np.bincount(matrix.rows[is_shared], minlength=len(block))
@@ -128,7 +132,7 @@ def _thin(block: pa.Table, replies: pa.Table, similarity: Similarity) -> pa.Tabl
 
     # Rows of one size that differ only in dropped columns overlap alike with every other row, as
     # the pages of one template do. They are copies for all purposes if they link with each other.
-    nodes = block["row_block"].to_numpy() << 32 | np.arange(len(block))
+    nodes = block["row_block"].to_numpy().astype(np.int64) << 32 | np.arange(len(block))
     seeds = np.where(similarity.links(shared, sizes, sizes), sizes, ~nodes).view(np.uint64)
     fingerprints = [
         xxhash.xxh3_128_digest(columns, seed) if columns else None
