@@ -81,10 +81,11 @@ class _Composer:
             lambda: _table([self._main(1, 5) for _ in range(self._any(2, 3, 6))]): 0.5,
             lambda: self._any(self._advert, self._sidebar, self._signup)(): 1,
             self._section: 1,
+            self._stock_phrase: 0.5,
         }
         count = self._random.randint(1, 12)
         kinds = self._random.choices(list(weights), list(weights.values()), k=count)
-        ending = _wrap("p", self._main(1, 2)) if self._chance(0.3) else ""
+        ending = self._any("", "", _wrap("p", self._main(1, 2)), self._stock_phrase())
         if self._chance(0.4):
             ending += _wrap("div", self._some(self._footer, self._comments))
         return self._part("article", title + "".join(kind() for kind in kinds) + ending)
@@ -93,6 +94,10 @@ class _Composer:
         paragraphs = self._repeat(lambda: _wrap("p", self._main(15, 120)), 1, 3)
         return _wrap(self._any("section", "div"), _wrap("h2", self._main(1, 8)) + paragraphs)
 
+    def _stock_phrase(self) -> str:
+        """A paragraph of the article is main text even if it reads like a footer or notice."""
+        return _wrap("p", _MARK + self._any(*PHRASES[self._any("footer", "footer", *PHRASES)]))
+
     def _main(self, least: int, most: int) -> str:
         link = f" {self._link()} {self._text(2, 10)}" if least > 10 and self._chance(0.3) else ""
         return _MARK + self._text(least, most) + link
