@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.llm.cube import fly, land
-from lossrun.scale.joins import lookup_small
-from lossrun.scale.ordering import number_and_store
+from lossrun.scale.joins import lookup, lookup_small
+from lossrun.scale.ordering import first_per_key, number_and_store, with_row_number
 from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import materialize
 
@@ -49,7 +49,8 @@ def plan_mix(
 
     A null text has size 0, and a source of size 0 has target 0 and no copies. Every row is drawn on
     its own, also if it is repeated or its id is null. Ties in size are broken by a hash, so the
-    draw depends on the rows and ``seed`` alone. An empty table gives no rows.
+    draw depends on the rows and ``seed`` alone. A document of any length is taken whole or not at
+    all, and an empty table gives no rows.
     """
     if not weights or min(weights) <= 0 or max_repeats < 1 or group_size < 4:
         raise ValueError("weights must be positive, max_repeats at least 1 and group_size 4")
@@ -57,11 +58,14 @@ def plan_mix(
         documents.select(
             F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1")).alias("source"),
             word_count("text").alias("size"),
-            F.xxhash64("doc_id", "text", F.lit(seed)).alias("ticket"),
+            F.xxhash64("doc_id", "text", F.lit(seed)).alias("content"),
+            F.monotonically_increasing_id().alias("serial"),
             F.struct(*keep).alias("row"),
         )
     )
     targets = _source_targets(units, weights, max_repeats)
+    # Consecutive tickets deal a source evenly into groups, even if most of its rows are equal.
+    units = with_row_number(units, ["source", "content", "serial"], "ticket").drop("serial")
     rate = F.least(F.expr("coalesce(try_divide(target, source_size), 0)"), F.lit(max_repeats))
     expected = lookup_small(units, "source", targets, "ticket").withColumns(
         {"copies": F.floor(rate), "chance": rate - F.floor(rate)}
@@ -75,10 +79,20 @@ def plan_mix(
 def mix_sources(
     documents: DataFrame, weights: Sequence[float], max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The mix itself: each row of ``documents``, unchanged, as often as ``plan_mix`` takes it."""
-    wrapped = documents.select("doc_id", "source", "text", F.struct("*").alias("document"))
-    plan = plan_mix(wrapped, weights, max_repeats, seed, keep=["document"])
-    return plan.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
+    """The mix itself: each row of ``documents``, unchanged, as often as ``plan_mix`` takes it.
+
+    The draw is made on sizes alone. The texts are shuffled once, to meet its result.
+    """
+    other_columns = F.to_json(F.struct("*").dropFields("text"))
+    identity = F.struct("doc_id", F.xxhash64("text", F.isnull("text"), other_columns).alias("hash"))
+    whole = F.struct("*").alias("document")
+    rows = documents.select("doc_id", "source", "text", identity.alias("identity"), whole)
+    plan = plan_mix(rows, weights, max_repeats, seed, keep=["identity"]).where("copies > 0")
+    serial = F.monotonically_increasing_id().alias("serial")
+    taken = materialize(plan.select("identity", "copies", serial))
+    distinct = first_per_key(rows.select("identity", "document"), ["identity"], ["identity"])
+    mixed = lookup(taken, {"identity": distinct}, spread_by="serial")
+    return mixed.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
 
 
 def _source_targets(units: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
@@ -109,15 +123,14 @@ def _draw(units: DataFrame, group_size: int) -> DataFrame:
     leave = max(group_size // LEVEL_FACTOR, 2)
 
     def settle(group: pa.Table) -> pa.Table:
-        group = group.sort_by(
-            [("size", "descending"), ("ticket", "ascending"), ("chance", "ascending")]
-        )
+        group = group.sort_by([("size", "descending"), ("ticket", "ascending")])
         chances, sizes = group["chance"].to_numpy(), group["size"].to_numpy()
-        random = np.random.default_rng(group["ticket"][0].as_py() % 2**64)
-        if group["open_units"][0].as_py() > group_size:
+        [first] = group.select(["content", "ticket", "open_units", "target"])[:1].to_pylist()
+        random = np.random.default_rng([first["content"] % 2**64, first["ticket"] % 2**64])
+        if first["open_units"] > group_size:
             chances = fly(chances, sizes, random, leave)
         else:
-            chances = land(chances, sizes, random, group["target"][0].as_py())
+            chances = land(chances, sizes, random, first["target"])
         return group.set_column(group.schema.get_field_index("chance"), "chance", [chances])
 
     settled, tasks = [], shuffle_partitions(units.sparkSession)

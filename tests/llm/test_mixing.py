@@ -65,6 +65,15 @@ def test_the_mix_repeats_whole_rows_and_does_not_depend_on_the_partitioning(corp
     assert Counter(tuples(mix, "doc_id", "source", "text", "size")) == expected
 
 
+def test_one_row_that_makes_up_most_of_the_corpus_is_thinned_like_any_source(spark):
+    rows = [(1, "a", "one two", {"tag": 1})] * 6000
+    rows += [(n, "b", "one two", {"tag": n}) for n in range(2000)]
+    corpus = spark.createDataFrame(rows, f"{SCHEMA}, tags map<string,int>")
+    mix = mixing.mix_sources(corpus, [1, 1])
+    assert tuples(mix.groupBy("source").count()) == [("a", 4000), ("b", 4000)]
+    assert mix.where("tags['tag'] != doc_id").isEmpty()
+
+
 def test_no_documents_give_no_rows(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA), [1]).isEmpty()
 
