@@ -74,15 +74,17 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     wrapped = pieces.select("length", "doc_id", "start", F.struct("*").alias("piece"))
     tie_breaks = {"content": F.xxhash64("piece"), "serial": F.monotonically_increasing_id()}
     stored = materialize(wrapped.withColumns(tie_breaks))
+    # Planning and ranking take several passes, none of which should have to read the ids.
+    keys = materialize(stored.select(*order))
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(checked).count().collect())
+    histogram = dict(keys.groupBy(checked).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have 1 to {capacity} ids")
 
     place = _place_of_rank(F.col("rank") - 1, plan_sequences(histogram, capacity))
-    placed = with_row_number(stored, order, "rank").select("piece", place.alias("place"))
+    places = with_row_number(keys, order, "rank").select("serial", place.alias("place"))
     kept = F.col("piece").dropFields("sequence_id", "offset")
-    return placed.withColumn("piece", kept).select("piece.*", "place.*")
+    return stored.withColumn("piece", kept).join(places, "serial").select("piece.*", "place.*")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
