@@ -21,7 +21,7 @@ from lossrun.sources.filesystem import SharedPath, last_number
 
 # A stream adds a folder per batch. Past this many, the latest ones of similar size are merged.
 MAX_CHANGE_FOLDERS = 16
-# A table is rewritten once its upserts take up this share of the rest, in bytes.
+# A table is rewritten once its upserts take up this share of the rest, in bytes and in rows.
 MAX_CHANGE_SHARE = 0.5
 
 Filter = Callable[[DataFrame], DataFrame]
@@ -127,8 +127,7 @@ class Warehouse:
             changes = first_per_key(changes, key, ["_removed"])
         stamped = changes.withColumn("_upsert", F.lit(table.upserts).cast("long"))
         self._add(name, stamped, table.upserted, self._latest_changes, partition_by=())
-        allowance = MAX_CHANGE_SHARE * self._size([table.loaded, *table.appended])
-        if self._size(table.upserted) > allowance:
+        if self._is_outdated(table):
             self.compact(name)
 
     def clear(self) -> None:
@@ -178,6 +177,14 @@ class Warehouse:
             merged = read(table, folders[first:]).hint("rebalance")
             folders[first:] = [self._write(name, merged, partition_by)]
 
+    def _is_outdated(self, table: _Table) -> bool:
+        """Bytes are known without a job, but small files are mostly footer. Rows then decide."""
+        rest = [table.loaded, *table.appended]
+        if self._size(table.upserted) <= MAX_CHANGE_SHARE * self._size(rest):
+            return False
+        changes = self._scan(table.upserted, StructType.fromJson(table.schema))
+        return changes.count() > MAX_CHANGE_SHARE * self._added_rows(table, rest).count()
+
     def _size(self, folders: Sequence[str]) -> int:
         return sum(SharedPath(self.spark, f"{self.root}/{folder}").size() for folder in folders)
 

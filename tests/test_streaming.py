@@ -146,7 +146,8 @@ def test_totals_are_taken_back_when_a_claim_moves(spark, output, feed):
     ledger = build(spark, "claims", [{}])
     earlier = [{"claim_id": name, "customer_id": "C2", "claim_date": "2023-02-02"} for name in "NM"]
     later = [
-        {"claim_id": "N", "claim_date": "2025-05-05"}, {"claim_id": "M", "customer_id": "gone"}
+        {"claim_id": "N", "claim_date": "2025-05-05"},
+        {"claim_id": "M", "customer_id": "gone"},
     ]
     rows = build_table("new_claims", [*earlier, *later, {"claim_date": "2024-04-04"}])
     for delivery in (rows[2:], rows[:2]):
@@ -161,9 +162,8 @@ def test_screening_survives_extreme_exponents(spark, output, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "raw_claims")
     cells = ["1e2147483647", "1e-999999999", "0e50"]
     feed.deliver(build_table("raw_claims", [{"claim_amount": cell} for cell in cells]))
-    screening.screen_submissions(
-        feed.stream, build(spark, "claims", [{}]), output
-    ).awaitTermination()
+    ledger = build(spark, "claims", [{}])
+    screening.screen_submissions(feed.stream, ledger, output).awaitTermination()
     assert column(screening.screened_submissions(output), "claim_amount") == [400, 0, 0]
 
 
@@ -172,6 +172,9 @@ def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 1)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Each revision of each plan would be logged in full, which takes longer than the batches do.
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.ui.explainMode", "simple")
     ledger, feed = build(session, "claims", [{}] * 2000), Feed(session, tmp_path / "feed")
     for batch in range(40):
         day = {"claim_date": f"2024-{1 + batch // 20:02}-{1 + batch % 20:02}"}
