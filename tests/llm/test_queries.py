@@ -1,6 +1,7 @@
 """The corpus queries against their DuckDB statements, and the pipeline from end to end."""
 
 from collections import Counter
+from itertools import cycle
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +43,13 @@ def test_query_matches_sql(spark, tables, name):
     assert_same_table(getattr(queries, name)(spark, str(tables)), expected)
 
 
+def words_by_source(docs):
+    words = Counter()
+    for source, text in tuples(docs, "source", "text"):
+        words[source] += len((text or "").encode().split())
+    return words
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_tables, output):
     # Made-up documents: an insulting one, a near copy, a repeated row, personal data and nulls.
     planted = {
@@ -70,7 +78,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_tables, outpu
     assert planted_ids("near_duplicates") == planted_ids("pii") == [5001, 5003, 5004, 5005, None]
     assert len({text for _, text in kept["near_duplicates"]}) == len(kept["pii"])
     assert "ann.lee" not in dict(kept["pii"])[5003] and dict(kept["pii"])[5001] == planted[5001]
-    assert set(kept["mixing"]) < set(kept["pii"]) and max(Counter(kept["mixing"]).values()) == 3
+    assert set(kept["mixing"]) < set(kept["pii"]) and len(set(kept["mixing"])) < len(kept["mixing"])
+
+    before, after = (words_by_source(output.read(stage)) for stage in ("pii", "mixing"))
+    weights = dict(zip(before, cycle(queries.SOURCE_WEIGHTS)))
+    per_weight = before.total() / sum(weights.values())
+    # The null source is little more than one document, which is far longer than its target.
+    for source in filter(None, weights):
+        assert after[source] == pytest.approx(weights[source] * per_weight, rel=0.01)
 
     first_pieces = corpus_pipeline.pack(spark, docs, medium_tables).where("start = 0")
     assert tuples(first_pieces, "doc_id") == [(i,) for i, _ in kept["mixing"]]
