@@ -20,6 +20,7 @@ from lossrun.sources.scratch import materialize
 # These sizes bound a task's memory and suit its cache; results do not depend on them.
 BLOCK_ROWS = 16_384
 WORDS_AT_ONCE = 1024
+MEETINGS_PER_CORE = 2
 # Two vectors with squared norms below this have an inner product that fits a long.
 MAX_SQUARED_NORM = 2.0**62
 
@@ -30,8 +31,7 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, vector)``, where each component ``x`` of ``embedding`` is ``floor(scale * x)``.
 
     Rows are left out if their id or vector is null, a component is null or not finite, or the
-    quantised norm is 2**31 or more, so that a score might not fit a long. Other columns are
-    ignored.
+    quantised norm is 2**31 or more, so that a score might overflow. Other columns are ignored.
     """
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
@@ -57,17 +57,15 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK
     index = materialize(index.withColumn("block", F.monotonically_increasing_id()))
     tasks = shuffle_partitions(index.sparkSession)
     # A small index is searched by more and smaller blocks of queries, to use the whole cluster.
-    least_turns = index.sparkSession.sparkContext.defaultParallelism // max(index.count(), 1)
+    least_meetings = MEETINGS_PER_CORE * index.sparkSession.sparkContext.defaultParallelism
+    least_turns = math.ceil(least_meetings / max(index.count(), 1))
     asked, turns = _deal(queries.select("vec_id", "vector").distinct(), block_rows, least_turns)
-    per_turn = index.withColumn(
-        "turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1)))
-    )
-    meetings = per_turn.select("length", "turn", (F.col("block") + 0).alias("block"))
+
+    per_turn = index.withColumn("turn", F.expr(f"explode(sequence(0L, {turns - 1}))"))
+    meetings = per_turn.selectExpr("length", "turn", "block AS index_block")
     per_block = asked.withColumnRenamed("block", "turn").join(meetings, ["length", "turn"])
-    left, right = (
-        side.repartition(tasks, "block", "turn").groupBy("block", "turn")
-        for side in (per_turn, per_block)
-    )
+    left = per_turn.repartition(tasks, "block", "turn").groupBy("block", "turn")
+    right = per_block.repartition(tasks, "index_block", "turn").groupBy("index_block", "turn")
     hits = left.cogroup(right).applyInArrow(lambda a, b: _search_block(a, b, k), _HIT_SCHEMA)
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
@@ -114,6 +112,5 @@ def _search_block(stored: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         hits.append(np.stack([query + start, ids[row], score]))
     query, vec_ids, scores = np.concatenate(hits, axis=1)
     asked = queries.select(["vec_id", "row_hash"]).take(query)
-    return pa.table(
-        [*asked.columns, vec_ids, scores], ["query_id", "query_hash", "vec_id", "score"]
-    )
+    names = ["query_id", "query_hash", "vec_id", "score"]
+    return pa.table([*asked.columns, vec_ids, scores], names)
