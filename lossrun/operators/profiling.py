@@ -5,8 +5,9 @@ cells collapse before the shuffle, and each spelling is parsed once however ofte
 the checks broadcast has one or two rows per column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ ALLOWED_LABELS = {
 NUMBER_TEXT_COLUMNS = (*NUMBER_COLUMNS, "location_zipcode")
 ID_COLUMNS = ("claim_id", "customer_id")
 OUTLIER_COLUMNS = ("customer_age", "customer_income")
+_STATISTICS_KEY = ("column_name", "signs_kept")
 
 # Distinct values above which a column has high cardinality, and above which it gets statistics.
 HIGH_CARDINALITY = 100
@@ -167,17 +169,20 @@ def profile_claims(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     cells = materialize(count_cells(raw))
     rows = _rows_where(F.col("column_name") == "claim_id")
     shape = cells.agg(rows.alias("rows"), F.lit(len(CLAIM_COLUMNS)).alias("columns"))
+
+    def stored(check: Callable[[], DataFrame], *key: str) -> Callable[[], DataFrame]:
+        """The simple checks then run while the others wait for their quantiles."""
+        return lambda: materialize(_long_form(check(), *key))
+
     checks = {
-        "shape": lambda: _long_form(shape),
-        "profile_columns": lambda: _long_form(profile_columns(cells), "column_name"),
-        "profile_duplicates": lambda: _long_form(profile_duplicates(raw, cells)),
-        "profile_dates": lambda: _long_form(profile_dates(raw, as_of)),
-        "profile_number_text": lambda: _long_form(profile_number_text(cells), "column_name"),
-        "profile_categories": lambda: _long_form(profile_categories(cells), "column_name", "label"),
-        "profile_outliers": lambda: _long_form(profile_outliers(cells), "column_name"),
-        "profile_statistics": lambda: _long_form(
-            profile_statistics(cells), "column_name", "signs_kept"
-        ),
+        "shape": stored(lambda: shape),
+        "profile_columns": stored(partial(profile_columns, cells), "column_name"),
+        "profile_duplicates": stored(partial(profile_duplicates, raw, cells)),
+        "profile_dates": stored(partial(profile_dates, raw, as_of)),
+        "profile_number_text": stored(partial(profile_number_text, cells), "column_name"),
+        "profile_categories": stored(partial(profile_categories, cells), "column_name", "label"),
+        "profile_outliers": stored(partial(profile_outliers, cells), "column_name"),
+        "profile_statistics": stored(partial(profile_statistics, cells), *_STATISTICS_KEY),
     }
     return union_labelled("check_name", side_by_side(raw.sparkSession, checks))
 
@@ -220,7 +225,7 @@ def _rows_where(condition: Column) -> Column:
 
 def _describe(counts: DataFrame) -> DataFrame:
     """Quartiles and bias-adjusted moments; there are at most two groups per claim column."""
-    group = ["column_name", "signs_kept"]
+    group = list(_STATISTICS_KEY)
     value, weight = F.col("value"), F.col("weight")
     centres = counts.groupBy(*group).agg(
         (F.sum(value * weight) / F.sum(weight)).alias("mean"),
