@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lossrun.models import FitFailed, cells, clusters, lof, neighbours
+from lossrun.models import FitFailed, boxes, cells, clusters, lof, neighbours
 from lossrun.models.boxes import BoxTree
 from lossrun.models.points import Scaler
 from lossrun.models.svm import OneClassSvm
@@ -70,6 +70,24 @@ def test_local_outlier_factor_is_the_same_on_the_paths_for_large_tables(ledger,
     np.testing.assert_allclose(result.lof, brute_force.local_outlier_factor(points_of(ledger))[1])
 
 
+@pytest.mark.parametrize("model", [anomalies.local_outlier_factor, anomalies.with_model_flags])
+def test_pairs_of_neighbours_are_never_shuffled(spark, medium_tables, tmp_path, monkeypatch, model):
+    monkeypatch.setattr(lof, "MAX_BROADCAST_POINTS", 0)
+    claims = read_claims(spark, medium_tables)
+    with recorded_work(spark, tmp_path / "log") as work:
+        count = len(model(claims).select("ml_lof").collect())
+    assert max(stage.rows_shuffled for stage in work.stages) < 4 * count
+
+
+@pytest.mark.parametrize("spread", [1, 1e-9])
+def test_tightened_radii_only_just_hold_the_neighbours(monkeypatch, spread):
+    monkeypatch.setattr(boxes, "MAX_CANDIDATES", 5000)
+    points = 5 + np.random.default_rng(8).normal(size=(2500, 4)) * spread
+    radii = BoxTree(points).tightened(points, np.full(len(points), 6.0 * spread), 21)
+    needed = np.sort(brute_force.pairwise_distances(points), axis=1)[:, 20]
+    assert (needed <= radii).all() and (radii <= needed * 1.00001).all()
+
+
 def test_equally_distant_neighbours_go_to_the_lower_claim_id(spark):
     lattice = np.random.default_rng(5).integers(0, 5, (400, 3)).astype(float)
     rows = [(f"CLM{n:03}", tuple(map(float, point))) for n, point in enumerate(lattice)]
