@@ -30,6 +30,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session that joins small tables the way it would join large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))
