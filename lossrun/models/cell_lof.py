@@ -1,7 +1,8 @@
 """Approximate local outlier factors, worked out within overlapping cells.
 
 A cell is joined by the points whose neighbourhood reaches into it, and then treated as if it were
-the whole ledger. No neighbour list ever leaves a task, which spares the exact method's two joins.
+the whole ledger. Nothing is sent back or fetched, as it is by the exact method. A guest costs a
+search only if it is some resident's neighbour, so outliers that reach into many cells cost little.
 Only points near a border can be misjudged, and the borders depend on the claims alone.
 """
 
@@ -10,59 +11,86 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.models import parcels
 from lossrun.models.boxes import BoxTree
-from lossrun.models.cells import Cells
+from lossrun.models.cells import MAX_CELL_POINTS, Cells
 from lossrun.models.lof import DENSITY_GUARD
-from lossrun.models.neighbours import search_cell
+from lossrun.models.neighbours import search_cell, send_visits
 from lossrun.models.points import as_matrix
 from lossrun.scale.joins import lookup_small
+from lossrun.scale.repeats import split_repeated
 from lossrun.sources.scratch import materialize
 
-CELL_POINTS = 16_384
+# The larger a cell, the smaller the share of its points that lie near a border.
+CELL_POINTS = MAX_CELL_POINTS
 
 
 def cell_outlier_factors(claims: DataFrame, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
     """``(claim_id, lof)`` for claims that have a ``point``. Equal points travel as one."""
-    point_type = claims.schema["point"].dataType.simpleString()
-    distinct = materialize(
-        claims.groupBy(F.col("point").cast(point_type).alias("point")).agg(
-            F.min("claim_id").alias("claim_id"), F.least(F.count("*"), F.lit(k + 1)).alias("copies")
-        )
+    crowded, single = split_repeated(claims.select("claim_id", "point"), ["point"])
+    crowded = materialize(crowded)
+    merged = crowded.groupBy("point").agg(
+        F.min("claim_id").alias("claim_id"), F.least(F.count("*"), F.lit(k + 1)).alias("copies")
     )
+    distinct = materialize(merged.unionByName(single.withColumn("copies", F.lit(1))))
     cells = Cells.fit(distinct, distinct.count(), cell_points)
 
-    def overlap(residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("claim_id")
-        points = as_matrix(residents["point"])
-        rows, joined = cells.within(points, BoxTree(points).neighbour_radii(k))
-        return residents.take(rows).rename_columns({"cell": "home"}).append_column("cell", [joined])
+    def overlap(arrived: pa.Table) -> pa.Table:
+        residents = parcels.contents(arrived).sort_by("claim_id")
+        return send_visits(residents, arrived["cell"][0].as_py(), cells, k)
 
-    def judge(members: pa.Table) -> pa.Table:
+    def judge(arrived: pa.Table) -> pa.Table:
+        lives_here = parcels.askers(arrived) == arrived["cell"][0].as_py()
+        members = parcels.contents(arrived).append_column("is_resident", [lives_here])
         members = members.sort_by("claim_id")
         copies = members["copies"].to_numpy()
-        factors = _factors(np.repeat(as_matrix(members["point"]), copies, axis=0), k)
+        factors = _factors(members.take(np.repeat(np.arange(len(members)), copies)), k)
         judged = members.append_column("lof", [factors[copies.cumsum() - 1]])
-        is_resident = members["home"].to_numpy() == members["cell"].to_numpy()
-        return judged.filter(is_resident).drop_columns(["home", "cell"])
+        return judged.filter(members["is_resident"]).drop_columns(["radius", "is_resident"])
 
-    layout = f"point {point_type}, claim_id string, copies long"
-    homes = cells.group(cells.with_home(distinct))
-    members = homes.applyInArrow(overlap, f"{layout}, home int, cell int")
-    judged = materialize(cells.group(members).applyInArrow(judge, f"{layout}, lof double"))
+    point_type = claims.schema["point"].dataType.simpleString()
+    layout = f"point {point_type}, claim_id string, copies long, lof double"
+    members = cells.group(cells.send_home(distinct)).applyInArrow(overlap, parcels.LAYOUT)
+    judged = cells.group(members).applyInArrow(judge, layout)
+    judged = materialize(judged.withColumn("point", F.expr("if(copies > 1, point, NULL)")))
     repeated = judged.where("copies > 1").withColumnRenamed("claim_id", "first_id")
-    copies = lookup_small(claims, "point", repeated, spread_by="claim_id")
+    copies = lookup_small(crowded, "point", repeated, spread_by="claim_id")
     others = copies.where("claim_id > first_id")
     return judged.select("claim_id", "lof").union(materialize(others.select("claim_id", "lof")))
 
 
-def _factors(points: np.ndarray, k: int) -> np.ndarray:
-    """The exact factors of some points among themselves."""
-    k = min(k, len(points) - 1)
+def _factors(members: pa.Table, k: int) -> np.ndarray:
+    """A factor for each member of a cell; only those of the residents mean anything.
+
+    A guest has ``k`` neighbours within its ``radius``. Those that stayed at home count as lying at
+    that distance, which is also the k-distance of a guest that is not searched for.
+    """
+    k = min(k, len(members) - 1)
     if not k:
         return np.ones(1)
-    tree = BoxTree(points)
-    found = list(search_cell(tree, points, np.arange(len(points)), tree.neighbour_radii(k), k))
-    neighbours = np.concatenate([pairs[1] for _, pairs, _ in found]).reshape(-1, k)
-    distances = np.concatenate([lengths for _, _, lengths in found]).reshape(-1, k)
-    densities = 1 / (np.maximum(distances, distances[neighbours, -1]).mean(axis=1) + DENSITY_GUARD)
-    return densities[neighbours].mean(axis=1) / densities
+    points, radii = as_matrix(members["point"]), members["radius"].to_numpy()
+    tree, ranks = BoxTree(points), np.arange(len(points), dtype=np.int32)
+
+    def search(asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        neighbours = np.repeat(asking[:, None], k, axis=1)
+        distances = np.repeat(radii[asking, None], k, axis=1)
+        limits = np.where(np.isin(ranks, asking), radii, -1)
+        for queries, (query, neighbour), distance in search_cell(tree, points, ranks, limits, k):
+            first = np.searchsorted(query, np.arange(len(queries)))
+            places = np.searchsorted(asking, queries)[query], np.arange(len(query)) - first[query]
+            neighbours[places], distances[places] = neighbour, distance
+        return neighbours, distances
+
+    residents = ranks[members["is_resident"].to_numpy()]
+    own = search(residents)
+    is_needed = np.isin(ranks, own[0]) | np.isinf(radii)
+    guests = ranks[is_needed & ~members["is_resident"].to_numpy()]
+    searches = [(residents, *own), (guests, *search(guests))]
+    k_distances, (densities, factors) = radii.copy(), np.ones((2, len(points)))
+    for rows, _, distances in searches:
+        k_distances[rows] = distances[:, -1]
+    for rows, neighbours, distances in searches:
+        reach = np.maximum(distances, k_distances[neighbours]).mean(axis=1)
+        densities[rows] = 1 / (reach + DENSITY_GUARD)
+    factors[residents] = densities[own[0]].mean(axis=1) / densities[residents]
+    return factors

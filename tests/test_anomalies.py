@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lossrun.models import FitFailed, boxes, cells, clusters, lof, neighbours
+from lossrun.models import FitFailed, boxes, cell_lof, cells, clusters, lof, neighbours
 from lossrun.models.boxes import BoxTree
 from lossrun.models.points import Scaler
 from lossrun.models.svm import OneClassSvm
@@ -128,6 +129,37 @@ def test_approximate_factors_stay_close_to_the_exact_ones(spark, medium_tables,
     assert abs(rough.ml_lof.sum() - exact.ml_lof.sum()) <= 1
 
 
+def test_a_cell_searches_only_for_guests_that_are_a_residents_neighbour(monkeypatch):
+    points = np.random.default_rng(9).normal(size=(600, 3))
+    points[100:] += 50
+    members = pa.table(
+        {
+            "point": pa.StructArray.from_arrays(list(points.T), ["x", "y", "z"]),
+            "radius": np.full(600, 10.0),
+            "is_resident": np.arange(600) < 100,
+        }
+    )
+    asked = []
+
+    def search_cell(tree, points, ids, radii, k):
+        asked.extend(np.flatnonzero(radii >= 0))
+        return neighbours.search_cell(tree, points, ids, radii, k)
+
+    monkeypatch.setattr(cell_lof, "search_cell", search_cell)
+    factors = cell_lof._factors(members, 20)
+    np.testing.assert_allclose(factors[:100], brute_force.local_outlier_factor(points[:100])[1])
+    assert asked == list(range(100))
+
+
+def test_approximate_factors_stay_close_where_claims_lie_dense(spark):
+    points = np.random.default_rng(10).normal(size=(2000, 3)) / 100
+    rows = [(f"CLM{n:04}", tuple(map(float, point))) for n, point in enumerate(points)]
+    layout = "claim_id string, point struct<x: double, y: double, z: double>"
+    rough = by_id(cell_lof.cell_outlier_factors(spark.createDataFrame(rows, layout), 20, 250))
+    _, exact = brute_force.local_outlier_factor(points)
+    assert np.isclose(rough.lof, exact, rtol=0.05).mean() >= 0.97
+
+
 def test_approximate_factors_do_not_depend_on_the_cluster(spark, medium_tables, monkeypatch):
     def factors(cores):
         session = spark.newSession()
