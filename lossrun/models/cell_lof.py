@@ -18,6 +18,7 @@ from lossrun.models.lof import DENSITY_GUARD
 from lossrun.models.neighbours import search_cell, send_visits
 from lossrun.models.points import as_matrix
 from lossrun.scale.joins import lookup_small
+from lossrun.scale.memory import releases_memory
 from lossrun.scale.repeats import split_repeated
 from lossrun.sources.scratch import materialize
 
@@ -35,10 +36,12 @@ def cell_outlier_factors(claims: DataFrame, k: int, cell_points: int = CELL_POIN
     distinct = materialize(merged.unionByName(single.withColumn("copies", F.lit(1))))
     cells = Cells.fit(distinct, distinct.count(), cell_points)
 
+    @releases_memory
     def overlap(arrived: pa.Table) -> pa.Table:
         residents = parcels.contents(arrived).sort_by("claim_id")
         return send_visits(residents, arrived["cell"][0].as_py(), cells, k)
 
+    @releases_memory
     def judge(arrived: pa.Table) -> pa.Table:
         lives_here = parcels.askers(arrived) == arrived["cell"][0].as_py()
         members = parcels.contents(arrived).append_column("is_resident", [lives_here])

@@ -1,5 +1,6 @@
 import random
 from decimal import Decimal
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from lossrun.scale import joins
 from lossrun.scale.bloom import KeyFilter
 from lossrun.scale.components import connected_components
 from lossrun.scale.concurrency import side_by_side
+from lossrun.scale.memory import releases_memory
 from lossrun.scale.ordering import number_and_store, with_row_number, with_running_totals
 from lossrun.scale.quantiles import quantile_brackets, quantiles
 from lossrun.scale.sampling import bounded_sample
@@ -158,3 +160,17 @@ def test_a_failure_is_raised_after_the_other_jobs_end(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, jobs)
     assert done == [3]
+
+
+def test_a_worker_hands_memory_back_once_a_step_has_ended(monkeypatch):
+    events = []
+    pool = SimpleNamespace(release_unused=lambda: events.append("released"))
+    monkeypatch.setattr(pa, "system_memory_pool", lambda: pool)
+
+    def in_batches(batches):
+        yield from batches
+        events.append("batches")
+
+    releases_memory(lambda table: events.append(table))("table")
+    assert list(releases_memory(in_batches)([1, 2])) == [1, 2]
+    assert events == ["table", "released", "batches", "released"]
