@@ -123,25 +123,31 @@ def dim_date(claims: DataFrame) -> DataFrame:
     return calendar(claims, F.min(F.least(*days)), F.max(F.greatest(*days)))
 
 
-def with_claim_keys(claims: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def with_claim_keys(
+    claims: DataFrame, sample: DataFrame | None = None, counted: DataFrame | None = None
+) -> DataFrame:
     """Add ``claim_key``, the claim's position by id as text."""
-    return with_row_number(claims, ["claim_id"], "claim_key", sample)
+    return with_row_number(claims, ["claim_id"], "claim_key", sample, counted)
 
 
 def fact_claims(claims: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """One row per claim, with surrogate keys in place of its dimensions' columns."""
+    """One row per claim, with surrogate keys in place of its dimensions' columns.
+
+    The smallest dimensions are looked up first and the claims are numbered last, so that as much
+    text as possible has turned into keys before a row is shuffled.
+    """
     # Natural keys are compared as structs, in which null equals null.
     identities = {dimension.name: F.struct(*dimension.natural_key) for dimension in dimensions}
     keys = {
         dimension.name: rows.select(identities[dimension.name].alias(dimension.name), dimension.key)
-        for dimension, rows in dimensions.items()
+        for dimension, rows in sorted(dimensions.items(), key=lambda each: each[1].count())
     }
     facts = claims.withColumnsRenamed(_STAR_NAMES).withColumns(
         {**identities, "claim_date_key": date_key("claim_date")}
     )
     sample = materialize(balancing_sample(facts.select("claim_id", *keys), "claim_id"))
-    keyed = lookup(with_claim_keys(facts, sample), keys, spread_by="claim_id", sample=sample)
-    return keyed.select(*FACT_COLUMNS)
+    keyed = lookup(facts, keys, spread_by="claim_id", sample=sample)
+    return with_claim_keys(keyed, sample, counted=claims).select(*FACT_COLUMNS)
 
 
 def star_view(claims: DataFrame) -> Star:

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lossrun.cli import available_queries
+from lossrun.operators.star import fact_claims
+from lossrun.plans.star import load_star_schema
+from lossrun.sources.tables import read_claims
 from tests.support import write_tables
 from tests.work import recorded_work
 
@@ -58,6 +62,22 @@ def test_the_backtest_pushes_its_date_filter_into_the_scan(spark, small_tables,
     assert "GreaterThanOrEqual(claim_date" in plan
 
 
+def test_a_fact_sheds_the_text_of_small_dimensions_before_it_is_shuffled(
+    spark, medium_tables, output, tmp_path
+):
+    long_reason = F.concat(*(F.sha2("claim_reason", bits) for bits in (224, 256, 384, 512)))
+    claims = read_claims(spark, medium_tables)
+
+    def bytes_shuffled(rows, name):
+        fact = fact_claims(rows, load_star_schema(rows, output).dimensions)
+        with recorded_work(spark, tmp_path / name) as work:
+            count = len(fact.collect())
+        return sum(stage.bytes_shuffled for stage in work.stages if stage.rows_shuffled == count)
+
+    wordy = claims.withColumn("claim_reason", long_reason)
+    assert 0 < bytes_shuffled(wordy, "long") < 1.05 * bytes_shuffled(claims, "short")
+
+
 def test_a_refresh_without_any_upload_completes(spark, tmp_path):
     [figures] = QUERIES["upload_refresh"](spark, write_tables(tmp_path)).collect()
     assert not any(figures)
