@@ -11,7 +11,8 @@ from lossrun.functions.aggregates import fraud_count, total_count, total_money,
 from lossrun.functions.arithmetic import decimal_ratio, ratio
 from lossrun.functions.dates import date_of_key
 from lossrun.operators.star import AGENT, CLAIM_TYPE, CUSTOMER, LOCATION, POLICY, Dimension, Star
-from lossrun.scale.joins import lookup
+from lossrun.scale.bloom import KeyFilter
+from lossrun.scale.joins import lookup, lookup_for_batch
 from lossrun.scale.ordering import number_and_store, with_running_totals
 from lossrun.scale.sampling import balancing_sample
 from lossrun.schema import MONEY_TOTAL
@@ -115,15 +116,16 @@ def customer_running_claims(star: Star) -> DataFrame:
     """Each customer's claims numbered in time order, with the amount claimed so far."""
     order = ["claim_date_key", "claim_id"]
     sample = materialize(balancing_sample(star.fact.select(CUSTOMER.key, *order), "claim_id"))
+    # Unless a customer is hot, the join leaves the rows where the running totals need them.
     running = with_running_totals(
-        star.fact,
+        _describe(star, star.fact, CUSTOMER, sample=sample),
         CUSTOMER.key,
         order,
         sample,
         claimed=F.zeroifnull("claim_amount"),
         claim_sequence_number=F.lit(1),
     )
-    return _describe(star, running, CUSTOMER, sample=sample).select(
+    return running.select(
         "claim_id",
         "customer_id",
         "customer_name",
@@ -170,9 +172,10 @@ def same_day_aggregates() -> list[Column]:
 def same_day_claims(star: Star) -> DataFrame:
     """The days on which a customer filed more than one claim."""
     days = star.fact.groupBy(CUSTOMER.key, "claim_date_key").agg(*same_day_aggregates())
+    busy_days = materialize(days.where("claims_filed_on_day > 1"))
+    customers = KeyFilter(busy_days.select(CUSTOMER.key)).possible(star.dimensions[CUSTOMER])
     # No customer has more rows here than the calendar has days, so the join needs no salt.
-    busy_days = days.where("claims_filed_on_day > 1").join(star.dimensions[CUSTOMER], CUSTOMER.key)
-    return busy_days.select(
+    return busy_days.join(customers, CUSTOMER.key).select(
         "customer_id",
         date_of_key("claim_date_key").alias("claim_date"),
         "customer_name",
@@ -185,16 +188,15 @@ def same_day_claims(star: Star) -> DataFrame:
 def claims_before_policy(star: Star) -> DataFrame:
     """The claims dated before their policy's current start date."""
     gap = F.datediff("claim_date", "policy_start_date")
-    early = _describe(star, star.fact, POLICY, CUSTOMER).where(gap < 0)
-    return early.select(
-        "claim_id",
-        "customer_id",
-        "customer_name",
-        "policy_number",
-        "policy_start_date",
-        "claim_date",
-        "claim_amount",
-        gap.alias("days_difference"),
+    shown = ("policy_number", "policy_start_date", "claim_date", "claim_amount")
+    early = _describe(star, star.fact, POLICY).where(gap < 0)
+    named = lookup_for_batch(
+        early.select("claim_id", CUSTOMER.key, *shown),
+        {CUSTOMER.key: star.dimensions[CUSTOMER]},
+        spread_by="claim_id",
+    )
+    return named.select(
+        "claim_id", "customer_id", "customer_name", *shown, gap.alias("days_difference")
     )
 
 

@@ -1,6 +1,7 @@
 """Jobs that load the stored star, add to it and report on it. Each commits all or nothing."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -165,7 +166,7 @@ def register_views(output: OutputFolder) -> None:
     """Make the stored star's views queryable by name in this session, without running reports."""
     star = read_star(output.warehouse(STAR))
     for name, (build, _) in VIEWS.items():
-        build(star).createOrReplaceTempView(name)
+        build(_with_distinct_keys(star)).createOrReplaceTempView(name)
 
 
 def publish_star_analytics(output: OutputFolder) -> DataFrame:
@@ -179,11 +180,11 @@ def publish_star_analytics(output: OutputFolder) -> DataFrame:
     def publish(name: str) -> tuple:
         build, control_column = (VIEWS | REPORTS)[name]
         try:
-            result = build(star)
             if name in VIEWS:
+                result = build(_with_distinct_keys(star))
                 result.createOrReplaceTempView(name)
             else:
-                result = output.write(f"star_analytics/{name}", result)
+                result = output.write(f"star_analytics/{name}", build(star))
             return name, *result.agg(F.count("*"), total_money(control_column)).first(), None
         except Exception as error:
             failures.append(error)
@@ -197,3 +198,15 @@ def publish_star_analytics(output: OutputFolder) -> DataFrame:
     if failures:
         raise ExceptionGroup(f"some results failed; see {output.path(ANALYTICS_STATUS)}", failures)
     return stored
+
+
+def _with_distinct_keys(star: Star) -> Star:
+    """The same star, in a form that shows Spark that no surrogate key occurs twice.
+
+    A query on a view then joins only the dimensions whose columns it reads.
+    """
+    dimensions = {
+        each: rows.groupBy(each.key).agg(*(F.first(name).alias(name) for name in each.columns[1:]))
+        for each, rows in star.dimensions.items()
+    }
+    return replace(star, dimensions=dimensions)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from lossrun.operators.star import CLAIM_TYPE, CUSTOMER, POLICY, Star
 from lossrun.operators.star_audit import check_star
 from lossrun.plans import star
+from lossrun.sources.outputs import OutputFolder
 from lossrun.sources.warehouse import Warehouse
 from tests.support import assert_same_table, build, column
 from tests.work import recorded_work
@@ -181,3 +182,11 @@ def test_an_audit_lists_each_offending_row(spark, output):
     assert sorted(output.read(star.OFFENDING_ROWS).collect()) == offenders
     assert len(counts) == 8
     assert {rule: n for rule, n in counts.items() if n} == {row[:3]: 1 for row in offenders}
+
+
+def test_a_view_joins_only_the_dimensions_that_are_read(without_broadcasts, loaded, output, capsys):
+    star.register_views(OutputFolder(without_broadcasts, output.root))
+    ages = without_broadcasts.table("claims_summary").select("claim_id", "customer_age")
+    ages.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 1
+    assert column(ages, "customer_age") == [41, 40, 41]
