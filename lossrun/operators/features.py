@@ -1,6 +1,6 @@
 """Risk features and the rule-based risk score of each claim."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.functions import risk
@@ -48,10 +48,19 @@ def with_claim_frequency(claims: DataFrame) -> DataFrame:
 
 def with_risk_score(claims: DataFrame) -> DataFrame:
     """Add ``claim_frequency`` and the ``risk_score`` that depends on it."""
-    score = risk.own_risk_points() + risk.frequency_points("claim_frequency")
-    return with_claim_frequency(claims).withColumn("risk_score", score)
+    return with_claim_frequency(claims).withColumn("risk_score", _risk_score())
 
 
 def engineer_features(claims: DataFrame) -> DataFrame:
     """The claims followed by all ``FEATURE_COLUMNS``."""
-    return with_row_features(with_risk_score(claims)).select(*claims.columns, *FEATURE_COLUMNS)
+    featured = with_other_features(with_claim_frequency(claims))
+    return featured.select(*claims.columns, *FEATURE_COLUMNS)
+
+
+def with_other_features(counted: DataFrame) -> DataFrame:
+    """Add all other features to claims that have their ``claim_frequency``."""
+    return with_row_features(counted.withColumn("risk_score", _risk_score()))
+
+
+def _risk_score() -> Column:
+    return risk.own_risk_points() + risk.frequency_points("claim_frequency")

@@ -19,6 +19,7 @@ from lossrun.functions.dates import DEFAULT_AS_OF
 from lossrun.functions.reshape import union_labelled, with_expressions
 from lossrun.scale.concurrency import side_by_side
 from lossrun.scale.quantiles import QUARTILES, fences, quantiles
+from lossrun.scale.repeats import split_repeated
 from lossrun.schema import CLAIM_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS
 from lossrun.sources.scratch import materialize
 
@@ -62,7 +63,8 @@ def profile_duplicates(raw: DataFrame, cells: DataFrame | None = None) -> DataFr
     """How many rows repeat an earlier row, claim id or customer id. ``cells`` saves a pass."""
     cells = count_cells(raw, ID_COLUMNS) if cells is None else cells
     rows = with_expressions(raw, {name: parsing.missing_to_null(name) for name in CLAIM_COLUMNS})
-    identities = {"duplicate_rows": rows.groupBy(*CLAIM_COLUMNS).count().select("count")}
+    repeated, _ = split_repeated(rows, CLAIM_COLUMNS)
+    identities = {"duplicate_rows": repeated.groupBy(*CLAIM_COLUMNS).count().select("count")}
     for name in ID_COLUMNS:
         present = cells.where((F.col("column_name") == name) & (F.col("weight") > 0))
         identities[f"duplicate_{name}s"] = present.select(F.col("weight").alias("count"))
@@ -72,7 +74,7 @@ def profile_duplicates(raw: DataFrame, cells: DataFrame | None = None) -> DataFr
         return total_count(F.when(F.col("measure") == measure, count))
 
     return groups.agg(
-        total("duplicate_rows", F.col("count")).alias("total_rows"),
+        total("duplicate_claim_ids", F.col("count")).alias("total_rows"),
         *(total(name, F.col("count") - 1).alias(name) for name in identities),
     )
 

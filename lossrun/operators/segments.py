@@ -102,10 +102,11 @@ def segment_customers(claims: DataFrame, details: Sequence[str] = CUSTOMER_ATTRI
     return with_expressions(scored, {"customer_segment": f"CASE {cases} END"})
 
 
-def attach_segments(claims: DataFrame, segments: DataFrame) -> DataFrame:
-    """The claims followed by their customer's ``customer_segment``."""
-    labelled = lookup(claims, {"customer_id": _labels(segments)}, spread_by="claim_id")
-    return labelled.select(*claims.columns, "customer_segment")
+def attach_segments(claims: DataFrame, segments: DataFrame, **more: str) -> DataFrame:
+    """The claims followed by their ``customer_segment``, and by ``more`` columns, renamed."""
+    labels = _labels(segments, *(F.col(column).alias(name) for name, column in more.items()))
+    labelled = lookup(claims, {"customer_id": labels}, spread_by="claim_id")
+    return labelled.select(*claims.columns, "customer_segment", *more)
 
 
 def segment_counts(segments: DataFrame) -> DataFrame:
@@ -177,8 +178,8 @@ def renewal_outreach(
     )
 
 
-def _labels(segments: DataFrame) -> DataFrame:
-    return segments.select("customer_id", "customer_segment")
+def _labels(segments: DataFrame, *more: Column) -> DataFrame:
+    return segments.select("customer_id", "customer_segment", *more)
 
 
 def _scored_measures(customers: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def star_analytics(output: OutputFolder) -> Sequence[str]:
 
 def features_and_segments(output: OutputFolder) -> Sequence[str]:
     """The stage that adds features to the clean claims, and then their customer's segment."""
-    reports.publish_segments(reports.publish_features(output.read(CLEAN_CLAIMS), output), output)
+    reports.publish_features_and_segments(output.read(CLEAN_CLAIMS), output)
     return [reports.FEATURES, reports.SEGMENTS, reports.SEGMENTED_CLAIMS]
 
 

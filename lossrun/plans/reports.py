@@ -67,6 +67,19 @@ def publish_segments(claims: DataFrame, output: OutputFolder) -> DataFrame:
     return customers
 
 
+def publish_features_and_segments(claims: DataFrame, output: OutputFolder) -> None:
+    """Store the tables of ``publish_features``, and of ``publish_segments`` for its result.
+
+    Both look up the claim's customer, so together they shuffle the claims once instead of twice.
+    """
+    customers = output.write(SEGMENTS, segments.segment_customers(claims))
+    counted = segments.attach_segments(claims, customers, claim_frequency="frequency")
+    segmented = features.with_other_features(counted.fillna({"claim_frequency": 1})).select(
+        *claims.columns, *features.FEATURE_COLUMNS, "customer_segment"
+    )
+    output.write(FEATURES, output.write(SEGMENTED_CLAIMS, segmented).drop("customer_segment"))
+
+
 def publish_products(claims: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the performance of the product lines as CSV."""
     return output.write(PRODUCTS, products.product_performance(claims), "csv")

@@ -1,13 +1,17 @@
+import random
 from contextlib import suppress
 
 import pytest
 
 from lossrun import cli
+from lossrun.operators import cleaning, profiling
 from lossrun.plans import batch, intake, reports
 from lossrun.plans.stages import StageFailed, run_stages
 from lossrun.queries import batch_sql, portfolio_sql
-from lossrun.sources.tables import read_raw_claims, read_table
+from lossrun.sources.outputs import OutputFolder
+from lossrun.sources.tables import read_claims, read_raw_claims, read_table
 from tests.support import assert_same_table, build, column, run_sql
+from tests.work import recorded_work
 
 
 def test_a_stopped_run_resumes_and_completes(spark, output, awkward_tables, monkeypatch):
@@ -94,3 +98,26 @@ def test_command_line_lists_and_answers_questions(spark, small_tables, output, c
     assert "top_reasons" in capsys.readouterr().out
     cli.main(["query", "top_reasons", small_tables, "--output", output.root])
     assert_same_table(output.read("top_reasons"), run_sql(portfolio_sql.TOP_REASONS, small_tables))
+
+
+@pytest.mark.parametrize("step", [profiling.profile_duplicates, cleaning.clean_claims])
+def test_rows_without_a_duplicate_are_not_shuffled_whole(spark, tmp_path, step):
+    """The names are made-up noise, which does not compress."""
+    draw = random.Random(4)
+    rows = [{"claim_id": f"R{n}", "customer_name": draw.randbytes(1000).hex()} for n in range(500)]
+    raw = build(spark, "raw_claims", rows)
+    copied = raw.where("claim_id IN ('R0', 'R1', 'R2', 'R3', 'R4')")
+    raw = raw.union(copied.withColumn("row_id", copied.row_id + 1000))
+    with recorded_work(spark, tmp_path / "log") as work:
+        result = step(raw)
+        [figures] = getattr(result, "report", result).collect()
+    assert figures[:2] == (505, 5)
+    assert sum(stage.bytes_shuffled for stage in work.stages) < 250_000
+
+
+def test_features_and_segments_together_equal_those_made_in_turn(spark, output, awkward_tables):
+    claims, in_turn = read_claims(spark, awkward_tables), OutputFolder(spark, output.path("apart"))
+    reports.publish_segments(reports.publish_features(claims, in_turn), in_turn)
+    reports.publish_features_and_segments(claims, output)
+    for table in (reports.FEATURES, reports.SEGMENTS, reports.SEGMENTED_CLAIMS):
+        assert_same_table(output.read(table), in_turn.read(table))
