@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lossrun.functions import risk
 from lossrun.functions.arithmetic import ratio_or_zero
 from lossrun.scale.joins import lookup
+from lossrun.scale.sampling import balancing_sample
 
 FEATURE_COLUMNS = (
     "policy_age_days",
@@ -38,17 +39,23 @@ def with_row_features(claims: DataFrame) -> DataFrame:
     return claims.withColumns(features | indicators)
 
 
-def with_claim_frequency(claims: DataFrame) -> DataFrame:
-    """Add how many claims the customer has in the whole table, later ones included."""
-    counts = claims.groupBy("customer_id").agg(F.count("*").alias("claim_frequency"))
-    repeat_customers = counts.where("claim_frequency > 1")
-    counted = lookup(claims, {"customer_id": repeat_customers}, spread_by="claim_id")
+def with_claim_frequency(claims: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """Add how many claims the customer has in the whole table, later ones included.
+
+    If ``claims`` are costly to compute, pass the ``ledger`` that they come from to count there.
+    """
+    ledger = claims if ledger is None else ledger
+    counts = ledger.groupBy("customer_id").agg(F.count("*").alias("claim_frequency"))
+    repeat_customers = {"customer_id": counts.where("claim_frequency > 1")}
+    counted = lookup(claims, repeat_customers, "claim_id", balancing_sample(ledger, "claim_id"))
     return counted.fillna({"claim_frequency": 1})
 
 
-def with_risk_score(claims: DataFrame) -> DataFrame:
+def with_risk_score(claims: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Add ``claim_frequency`` and the ``risk_score`` that depends on it."""
-    return with_claim_frequency(claims).withColumn("risk_score", _risk_score())
+    # A claim's own points come first, so that the columns behind them need not be shuffled.
+    counted = with_claim_frequency(claims.withColumn("_own", risk.own_risk_points()), ledger)
+    return counted.withColumn("risk_score", _risk_score(F.col("_own"))).drop("_own")
 
 
 def engineer_features(claims: DataFrame) -> DataFrame:
@@ -59,8 +66,8 @@ def engineer_features(claims: DataFrame) -> DataFrame:
 
 def with_other_features(counted: DataFrame) -> DataFrame:
     """Add all other features to claims that have their ``claim_frequency``."""
-    return with_row_features(counted.withColumn("risk_score", _risk_score()))
+    return with_row_features(counted.withColumn("risk_score", _risk_score(risk.own_risk_points())))
 
 
-def _risk_score() -> Column:
-    return risk.own_risk_points() + risk.frequency_points("claim_frequency")
+def _risk_score(own_points: Column) -> Column:
+    return own_points + risk.frequency_points("claim_frequency")

@@ -24,7 +24,8 @@ from lossrun.functions.reshape import and_all, melt, union_labelled
 from lossrun.operators.features import with_risk_score
 from lossrun.operators.members import current_policies, on_last_claim
 from lossrun.scale.bloom import KeyFilter
-from lossrun.scale.joins import lookup
+from lossrun.scale.joins import hot_hashes, lookup
+from lossrun.scale.sampling import balancing_sample
 from lossrun.schema import ALL
 from lossrun.session import shuffle_partitions
 from lossrun.sources.scratch import materialize
@@ -37,6 +38,8 @@ PAGES = {
     "customers": ("customer_gender", "customer_segment"),
 }
 PAGE_SLICERS = tuple(slicer for slicers in PAGES.values() for slicer in slicers)
+# A task counts the members of about this many claims at most, whose slices it can hold in memory.
+CLAIMS_PER_TASK = 100_000
 _MEASURED_COLUMNS = (
     "customer_id",
     "policy_number",
@@ -59,52 +62,74 @@ _HISTORY_COLUMNS = (
 _PERIODS = f"array(period, substring_index(period, '-', 1), '{ALL}')"
 
 
-def with_current_policy_terms(claims: DataFrame) -> DataFrame:
-    """The claims with the type and premium on their policy's last claim in place of their own."""
+def with_current_policy_terms(claims: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """The claims with the type and premium on their policy's last claim in place of their own.
+
+    Scored claims are computed only once if the unscored ones are given as ``ledger``.
+    """
+    ledger = claims if ledger is None else ledger.dropna(subset="claim_id")
     terms = ["policy_type", "policy_premium"]
-    policies = current_policies(claims, terms)
-    return lookup(claims.drop(*terms), {"policy_number": policies}, spread_by="claim_id")
+    policies = {"policy_number": current_policies(ledger, terms)}
+    return lookup(claims.drop(*terms), policies, "claim_id", balancing_sample(ledger, "claim_id"))
 
 
 def business_measures(
-    claims: DataFrame, by: Sequence[str] = (), where: Column | None = None
+    claims: DataFrame,
+    by: Sequence[str] = (),
+    where: Column | None = None,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """All measures for each combination of ``by``, over the claims that ``where`` selects.
 
-    Fraud-scored claims also give ``high_risk_customers`` and ``average_fraud_risk_score``.
+    Fraud-scored claims also give ``high_risk_customers`` and ``average_fraud_risk_score``. They
+    are computed only once if the unscored ones are given as ``ledger``.
     """
-    selected = with_current_policy_terms(claims)
+    selected = with_current_policy_terms(claims, ledger)
     stored = _store_measured_columns(selected if where is None else selected.where(where), by)
     members = (rows.distinct().groupBy(*by).agg(*sums) for rows, sums in _member_counts(stored, by))
     return _combine([_loss_totals(stored, by), *members], by)
 
 
-def sliceable_claims(scored: DataFrame, segments: DataFrame) -> DataFrame:
-    """What ``page_measures`` reads of scored claims, with current type, premium and gender."""
-    genders = scored.groupBy("customer_id").agg(*on_last_claim(["customer_gender"]))
+def sliceable_claims(
+    scored: DataFrame, segments: DataFrame, ledger: DataFrame | None = None
+) -> DataFrame:
+    """What ``page_measures`` reads of scored claims, with current type, premium and gender.
+
+    Given the same claims without their scores as ``ledger``, ``scored`` is computed only once.
+    """
+    ledger = scored if ledger is None else ledger.dropna(subset="claim_id")
+    genders = ledger.groupBy("customer_id").agg(*on_last_claim(["customer_gender"]))
     customers = genders.join(segments.select("customer_id", "customer_segment"), "customer_id")
-    policies = current_policies(scored, ["policy_type", "policy_premium"])
+    policies = current_policies(ledger, ["policy_type", "policy_premium"])
     own = scored.drop("customer_gender", "customer_segment", "policy_type", "policy_premium")
     labels = {
         "claim_year": F.date_format("claim_date", "yyyy"),
         "accident_type": F.coalesce("accident_type", F.lit("N/A")),
     }
-    described = lookup(own, {"customer_id": customers, "policy_number": policies}, "claim_id")
+    dimensions = {"customer_id": customers, "policy_number": policies}
+    described = lookup(own, dimensions, "claim_id", balancing_sample(ledger, "claim_id"))
     return described.withColumns(labels).select(*dict.fromkeys(PAGE_SLICERS + _MEASURED_COLUMNS))
 
 
 def page_measures(sliceable: DataFrame) -> DataFrame:
     """All measures for every choice of each page's slicers, from stored ``sliceable_claims``.
 
-    Claims are reduced to a page's finest slices before they are copied into the wider ones.
+    The claims of a customer or policy meet in one task before they are copied into the wider
+    slices, so the copies are not shuffled. Only the largest accounts are spread over many tasks.
     """
+    is_hot = F.xxhash64("member").isin(hot_hashes(sliceable, ["customer_id", "policy_number"]))
+    tasks = max(shuffle_partitions(sliceable.sparkSession), sliceable.count() // CLAIMS_PER_TASK)
 
     def page(slicers: Sequence[str]) -> DataFrame:
         def widen(rows: DataFrame) -> DataFrame:
             return reduce(lambda wider, name: wider.withColumn(name, and_all(name)), slicers, rows)
 
+        def in_their_slices(rows: DataFrame) -> DataFrame:
+            usual, hot = rows.where(~is_hot).repartition(tasks, "member"), rows.where(is_hot)
+            return widen(usual).distinct().union(widen(hot.distinct()).distinct())
+
         members = (
-            widen(rows.distinct()).distinct().groupBy(*slicers).agg(*sums)
+            in_their_slices(rows).groupBy(*slicers).agg(*sums)
             for rows, sums in _member_counts(sliceable, slicers)
         )
         measured = _combine([widen(_loss_totals(sliceable, slicers)), *members], slicers)

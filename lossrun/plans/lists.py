@@ -43,8 +43,9 @@ LISTS = {"top_risk": _top_risk, "suspicious": _suspicious, "pending": _pending,
 
 def store_scores(claims: DataFrame, output: OutputFolder) -> None:
     """Store all claims with their risk score and fraud score, in place of earlier ones."""
-    scores = fraud.score_fraud(claims).select("claim_id", *fraud.FRAUD_COLUMNS)
-    output.write(SCORED_CLAIMS, with_risk_score(claims).join(scores, "claim_id"))
+    scored = with_risk_score(fraud.score_fraud(claims), ledger=claims)
+    columns = [*claims.columns, "claim_frequency", "risk_score", *fraud.FRAUD_COLUMNS]
+    output.write(SCORED_CLAIMS, scored.select(*dict.fromkeys(columns)))
 
 
 def stored_scores(output: OutputFolder) -> DataFrame:

@@ -143,15 +143,18 @@ def publish_slicer_measures(claims: DataFrame, output: OutputFolder) -> DataFram
         "scores": partial(fraud.score_fraud, claims),
         "segments": partial(segments.segment_customers, claims, details=()),
     }
-    sliceable = measures.sliceable_claims(*side_by_side(output.spark, steps).values())
+    sliceable = measures.sliceable_claims(*side_by_side(output.spark, steps).values(), claims)
     stored = output.write(SLICEABLE_CLAIMS, sliceable)
     return output.write(SLICER_MEASURES, measures.page_measures(stored))
 
 
 def publish_fraud_overview(scored: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the scatter chart of the fraud page, and return that page's overview."""
-    shown = ("customer_id", "policy_type", "claim_amount", "fraud_flag", *fraud.FRAUD_COLUMNS)
-    scored = materialize(scored.select(*shown))
+    own = ("customer_id", "policy_type", "claim_amount", "fraud_flag")
+    shown = scored.select(*own, "rule_fraud", "fraud_risk_score", "suspicious_flag")
+    # Only the customers of suspicious claims are counted, so the other ids need not be stored.
+    suspect = F.expr("if(suspicious_flag = 1, customer_id, NULL)")
+    scored = materialize(shown.withColumn("customer_id", suspect))
     output.write(FRAUD_SCATTER, fraud.fraud_score_scatter(scored))
     return fraud.fraud_overview(scored)
 
