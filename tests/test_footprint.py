@@ -207,3 +207,22 @@ def test_a_link_to_a_neighbour_takes_little_more_than_a_byte(spark):
     index = PointIndex.build(plane, lof.NEIGHBOURS, cell_points=COUNT)
     [block] = lof.store_blocks(index.nearest(lof.NEIGHBOURS)).select("links").collect()
     assert len(block.links) < 1.25 * lof.NEIGHBOURS * COUNT
+
+
+def test_visitors_travel_with_half_their_digits(spark, tmp_path):
+    cloud = as_claims(spark, np.random.default_rng(5).normal(size=(COUNT, 8)), range(COUNT))
+    index = PointIndex.build(cloud, lof.NEIGHBOURS, cell_points=2000)
+    with recorded_work(spark, tmp_path / "log") as work:
+        assert len(index.nearest(lof.NEIGHBOURS).toArrow()) == COUNT
+    _, visits, _ = (stage.bytes_shuffled for stage in work.stages if stage.bytes_shuffled)
+    assert visits < 0.7 * POINT_BYTES
+
+
+@pytest.mark.parametrize("step", [1 / 3, 1e-8])
+def test_the_last_digits_decide_among_neighbours_in_other_cells(spark, step):
+    draw = np.random.default_rng(6)
+    lattice = 7.1 + draw.integers(0, 7, (400, 3)) * step + draw.normal(size=(400, 3)) * 1e-10
+    index = PointIndex.build(as_claims(spark, lattice, range(400)), k=2, cell_points=50)
+    found = index.nearest(2).orderBy("id").select("neighbours.distance").collect()
+    expected = np.sort(np.linalg.norm(lattice[:, None] - lattice, axis=2), axis=1)[:, 1:3]
+    np.testing.assert_allclose([row.distance for row in found], expected, rtol=1e-13)
