@@ -226,3 +226,17 @@ def test_the_last_digits_decide_among_neighbours_in_other_cells(spark, step):
     found = index.nearest(2).orderBy("id").select("neighbours.distance").collect()
     expected = np.sort(np.linalg.norm(lattice[:, None] - lattice, axis=2), axis=1)[:, 1:3]
     np.testing.assert_allclose([row.distance for row in found], expected, rtol=1e-13)
+
+
+def test_only_copies_are_shuffled_to_meet_their_twins(without_broadcasts, tmp_path, monkeypatch):
+    monkeypatch.setattr("lossrun.sources.scratch.MAX_CONSTANT_ROWS", 1)
+    points = np.random.default_rng(7).normal(size=(COUNT, 8))
+    points[:10], points[10:20] = points[0], points[10]
+    claims = as_claims(without_broadcasts, points, range(COUNT))
+    index = PointIndex.build(claims, k=5, cell_points=COUNT)
+    results = index.points.where("is_last_copy").selectExpr("id", "claim_id AS source")
+    with recorded_work(without_broadcasts, tmp_path / "log") as work:
+        sources = dict(index.spread(results, claims).collect())
+    assert [sources[f"CLM{n:04}"] for n in (9, 19, 20)] == ["CLM0005", "CLM0015", None]
+    assert len(sources) == COUNT
+    assert bytes_shuffled(work) < POINT_BYTES
