@@ -240,3 +240,15 @@ def test_only_copies_are_shuffled_to_meet_their_twins(without_broadcasts, tmp_pa
     assert [sources[f"CLM{n:04}"] for n in (9, 19, 20)] == ["CLM0005", "CLM0015", None]
     assert len(sources) == COUNT
     assert bytes_shuffled(work) < POINT_BYTES
+
+
+def test_values_from_other_blocks_are_dealt_out_once(without_broadcasts, tmp_path):
+    spark = without_broadcasts
+    spark.conf.set("spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism)
+    plane = as_claims(spark, np.random.default_rng(8).random((COUNT, 2)), range(COUNT))
+    blocks = lof.store_blocks(PointIndex.build(plane, k=5, cell_points=1000).nearest(5))
+    wanted = blocks.select(F.explode("others")).count()
+    with recorded_work(spark, tmp_path / "log") as work:
+        assert len(lof.block_factors(blocks, COUNT).collect()) == COUNT
+    # One shuffle brings the k-distances and one the densities.
+    assert sum(stage.rows_shuffled == wanted for stage in work.stages) == 2
