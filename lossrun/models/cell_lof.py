@@ -44,6 +44,8 @@ def cell_outlier_factors(claims: DataFrame, k: int, cell_points: int = CELL_POIN
 
     @releases_memory
     def judge(own: pa.Table, arrived: pa.Table) -> pa.Table:
+        if not len(own):
+            return pa.table({})
         radii, visits = split_visits(arrived)
         residents = _residents(own).append_column("radius", parcels.contents(radii)["radius"])
         members = pa.concat_tables([residents, *map(parcels.unpack, visits["rows"])])

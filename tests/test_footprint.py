@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lossrun.models import dbscan, lof
+from lossrun.models import cell_lof, dbscan, lof
 from lossrun.models.ensemble import Ensemble
 from lossrun.models.neighbours import PointIndex
 from lossrun.operators import dashboard, features, fraud, measures
@@ -252,3 +252,9 @@ def test_values_from_other_blocks_are_dealt_out_once(without_broadcasts, tmp_pat
         assert len(lof.block_factors(blocks, COUNT).collect()) == COUNT
     # One shuffle brings the k-distances and one the densities.
     assert sum(stage.rows_shuffled == wanted for stage in work.stages) == 2
+
+
+def test_approximate_factors_pass_over_cells_without_residents(spark):
+    line = np.array([[0.0], [1.0], [3.0], [7.0], [16.0]])
+    rough = cell_lof.cell_outlier_factors(as_claims(spark, line, range(5)), 3, cell_points=1)
+    np.testing.assert_allclose(column(rough, "lof"), brute_force.local_outlier_factor(line, 3)[1])
