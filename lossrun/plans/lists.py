@@ -8,6 +8,7 @@ from lossrun.operators.features import with_risk_score
 from lossrun.plans.reports import SCORED_CLAIMS
 from lossrun.scale.ordering import top_ranked, with_row_number
 from lossrun.sources.outputs import OutputFolder
+from lossrun.sources.scratch import release_unused
 
 SHOWN_COLUMNS = (
     "customer_name",
@@ -45,7 +46,8 @@ def store_scores(claims: DataFrame, output: OutputFolder) -> None:
     """Store all claims with their risk score and fraud score, in place of earlier ones."""
     scored = with_risk_score(fraud.score_fraud(claims), ledger=claims)
     columns = [*claims.columns, "claim_frequency", "risk_score", *fraud.FRAUD_COLUMNS]
-    output.write(SCORED_CLAIMS, scored.select(*dict.fromkeys(columns)))
+    stored = output.write(SCORED_CLAIMS, scored.select(*dict.fromkeys(columns)))
+    release_unused(output.spark, stored.count())
 
 
 def stored_scores(output: OutputFolder) -> DataFrame:

@@ -1,6 +1,10 @@
 """How much fraud scoring, and the reports that are built on it, shuffle and store."""
 
+import os
 import random
+import time
+from contextlib import suppress
+from glob import glob
 
 import numpy as np
 import pytest
@@ -26,6 +30,28 @@ def bytes_shuffled(work):
     return sum(stage.bytes_shuffled for stage in work.stages)
 
 
+def new_bytes(patterns):
+    """A function for the size of the matching files that are not there yet."""
+    earlier = {path for pattern in patterns for path in glob(pattern)}
+
+    def measure():
+        total = 0
+        for path in {path for pattern in patterns for path in glob(pattern)} - earlier:
+            with suppress(FileNotFoundError):
+                total += os.path.getsize(path)
+        return total
+
+    return measure
+
+
+def soon(holds):
+    """Whether a condition comes true while Spark's cleaner has time to do its work."""
+    deadline = time.monotonic() + 10
+    while not holds() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return holds()
+
+
 def as_claims(spark, points, order):
     axes = ", ".join(f"x{axis}: double" for axis in range(points.shape[1]))
     rows = [(f"CLM{n:04}", tuple(map(float, points[n]))) for n in order]
@@ -82,6 +108,14 @@ def checkpoints(spark, monkeypatch):
     return written
 
 
+@pytest.fixture
+def shuffles_on_disk(spark, monkeypatch):
+    """A function for the bytes of the test's shuffle files. Every table counts as a large one."""
+    monkeypatch.setattr("lossrun.sources.scratch.MIN_RELEASED_ROWS", 0, raising=False)
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return new_bytes([f"{folder}/*/shuffle_*.data" for folder in folders])
+
+
 def test_points_that_visit_no_other_cell_are_shuffled_once(spark, two_clouds, tmp_path):
     index = PointIndex.build(two_clouds, k=5, cell_points=2000)
     with recorded_work(spark, tmp_path / "log") as work:
@@ -258,3 +292,9 @@ def test_approximate_factors_pass_over_cells_without_residents(spark):
     line = np.array([[0.0], [1.0], [3.0], [7.0], [16.0]])
     rough = cell_lof.cell_outlier_factors(as_claims(spark, line, range(5)), 3, cell_points=1)
     np.testing.assert_allclose(column(rough, "lof"), brute_force.local_outlier_factor(line, 3)[1])
+
+
+def test_stored_scores_leave_no_shuffled_claims_behind(claims, output, shuffles_on_disk):
+    lists.store_scores(claims, output)
+    assert soon(lambda: shuffles_on_disk() < COUNT)
+    assert lists.claim_list(output, "grid").count() == COUNT
