@@ -5,6 +5,7 @@ import random
 import time
 from contextlib import suppress
 from glob import glob
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from lossrun.models.neighbours import PointIndex
 from lossrun.operators import dashboard, features, fraud, measures
 from lossrun.plans import lists, reports
 from lossrun.scale.joins import join_marks
+from lossrun.sources.scratch import shared_folder
 from lossrun.sources.tables import read_claims
 from tests import brute_force
 from tests.support import assert_same_table, column, write_tables
@@ -116,6 +118,14 @@ def shuffles_on_disk(spark, monkeypatch):
     return new_bytes([f"{folder}/*/shuffle_*.data" for folder in folders])
 
 
+@pytest.fixture
+def scratch_on_disk(spark, shuffles_on_disk):
+    """The same for shuffle files and checkpoints together."""
+    shared_folder(spark)
+    stored = new_bytes([f"{urlsplit(spark.sparkContext.getCheckpointDir()).path}/rdd-*/*"])
+    return lambda: shuffles_on_disk() + stored()
+
+
 def test_points_that_visit_no_other_cell_are_shuffled_once(spark, two_clouds, tmp_path):
     index = PointIndex.build(two_clouds, k=5, cell_points=2000)
     with recorded_work(spark, tmp_path / "log") as work:
@@ -298,3 +308,9 @@ def test_stored_scores_leave_no_shuffled_claims_behind(claims, output, shuffles_
     lists.store_scores(claims, output)
     assert soon(lambda: shuffles_on_disk() < COUNT)
     assert lists.claim_list(output, "grid").count() == COUNT
+
+
+def test_scored_claims_keep_only_their_flags_on_disk(spark, wordy_tables, scratch_on_disk):
+    scored = fraud.score_fraud(read_claims(spark, wordy_tables))
+    assert soon(lambda: scratch_on_disk() < POINT_BYTES / 4)
+    assert scored.where("ml_lof = 1").count() == 0.12 * COUNT
