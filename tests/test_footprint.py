@@ -314,3 +314,16 @@ def test_scored_claims_keep_only_their_flags_on_disk(spark, wordy_tables, scratc
     scored = fraud.score_fraud(read_claims(spark, wordy_tables))
     assert soon(lambda: scratch_on_disk() < POINT_BYTES / 4)
     assert scored.where("ml_lof = 1").count() == 0.12 * COUNT
+
+
+def test_the_search_leaves_the_disk_before_densities_are_stored(
+    two_clouds, shuffles_on_disk, monkeypatch
+):
+    blocks = lof.store_blocks(PointIndex.build(two_clouds, k=5, cell_points=1000).nearest(5))
+
+    def materialize(densities):
+        assert soon(lambda: shuffles_on_disk() < COUNT)
+        return densities.checkpoint()
+
+    monkeypatch.setattr(lof, "materialize", materialize)
+    assert lof.block_factors(blocks, COUNT).count() == COUNT
