@@ -20,7 +20,7 @@ from lossrun.scale.joins import join_marks
 from lossrun.sources.scratch import shared_folder
 from lossrun.sources.tables import read_claims
 from tests import brute_force
-from tests.support import assert_same_table, column, write_tables
+from tests.support import assert_same_table, build, column, write_tables
 from tests.work import recorded_work
 
 COUNT = 3000
@@ -327,3 +327,21 @@ def test_the_search_leaves_the_disk_before_densities_are_stored(
 
     monkeypatch.setattr(lof, "materialize", materialize)
     assert lof.block_factors(blocks, COUNT).count() == COUNT
+
+
+def test_only_contenders_for_the_top_risks_meet_their_customers(spark, claims, tmp_path):
+    scored = fraud.score_fraud(claims)
+    with recorded_work(spark, tmp_path / "log") as work:
+        listed = dashboard.top_risk_claims(claims, scored, limit=40).toArrow()
+    assert max(stage.rows_shuffled for stage in work.stages) < 0.9 * COUNT
+    shown = ["claim_id", "risk_rank", "risk_score"]
+    expected = dashboard.riskiest(features.with_risk_score(claims), limit=40)
+    assert_same_table(listed.select(shown), expected.select(shown))
+
+
+def test_a_repeat_customer_can_tie_with_the_riskiest_claim(spark):
+    ages = [("A", 40), ("A", 40), ("B", 80)]
+    rows = build(spark, "claims", [{"customer_id": who, "customer_age": age} for who, age in ages])
+    scored = rows.withColumn("fraud_risk_score", F.lit(0))
+    [first] = dashboard.top_risk_claims(rows, scored, limit=1).collect()
+    assert first.claim_id == rows.where("customer_id = 'A'").agg(F.min("claim_id")).first()[0]
