@@ -345,3 +345,10 @@ def test_a_repeat_customer_can_tie_with_the_riskiest_claim(spark):
     scored = rows.withColumn("fraud_risk_score", F.lit(0))
     [first] = dashboard.top_risk_claims(rows, scored, limit=1).collect()
     assert first.claim_id == rows.where("customer_id = 'A'").agg(F.min("claim_id")).first()[0]
+
+
+def test_stored_densities_leave_no_shuffles_behind(two_clouds, shuffles_on_disk):
+    index = PointIndex.build(two_clouds, k=5, cell_points=1000)
+    factors = lof.outlier_factors(index.nearest(5), index.count)
+    assert soon(lambda: shuffles_on_disk() < COUNT)
+    assert factors.count() == COUNT
