@@ -352,3 +352,15 @@ def test_stored_densities_leave_no_shuffles_behind(two_clouds, shuffles_on_disk)
     factors = lof.outlier_factors(index.nearest(5), index.count)
     assert soon(lambda: shuffles_on_disk() < COUNT)
     assert factors.count() == COUNT
+
+
+def test_fitted_models_leave_no_shuffled_scores_behind(
+    spark, wordy_tables, shuffles_on_disk, monkeypatch
+):
+    def thresholds(scored, contamination, **scores):
+        assert soon(lambda: shuffles_on_disk() < COUNT)
+        return dict.fromkeys(scores, 0.0)
+
+    monkeypatch.setattr("lossrun.models.ensemble.anomaly_thresholds", thresholds)
+    _, flags = Ensemble.fit(read_claims(spark, wordy_tables))
+    assert flags.count() == COUNT
