@@ -364,3 +364,16 @@ def test_fitted_models_leave_no_shuffled_scores_behind(
     monkeypatch.setattr("lossrun.models.ensemble.anomaly_thresholds", thresholds)
     _, flags = Ensemble.fit(read_claims(spark, wordy_tables))
     assert flags.count() == COUNT
+
+
+@pytest.mark.parametrize("cell_points", [400, COUNT])
+def test_large_ledgers_fetch_values_without_a_row_per_point(
+    spark, tmp_path, monkeypatch, cell_points
+):
+    cloud = as_claims(spark, np.random.default_rng(9).normal(size=(COUNT, 8)), range(COUNT))
+    blocks = lof.store_blocks(PointIndex.build(cloud, k=5, cell_points=cell_points).nearest(5))
+    broadcast = lof.block_factors(blocks, COUNT).collect()
+    monkeypatch.setattr(lof, "MAX_BROADCAST_POINTS", 0)
+    with recorded_work(spark, tmp_path / "log") as work:
+        assert sorted(lof.block_factors(blocks, COUNT).collect()) == sorted(broadcast)
+    assert sum(stage.rows_shuffled for stage in work.stages) < 2 * COUNT
