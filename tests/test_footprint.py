@@ -377,3 +377,14 @@ def test_large_ledgers_fetch_values_without_a_row_per_point(
     with recorded_work(spark, tmp_path / "log") as work:
         assert sorted(lof.block_factors(blocks, COUNT).collect()) == sorted(broadcast)
     assert sum(stage.rows_shuffled for stage in work.stages) < 2 * COUNT
+
+
+def test_pages_are_measured_after_the_lookups_have_left_the_disk(
+    claims, output, shuffles_on_disk, monkeypatch
+):
+    def page_measures(stored):
+        assert soon(lambda: shuffles_on_disk() < COUNT)
+        return stored
+
+    monkeypatch.setattr(measures, "page_measures", page_measures)
+    assert reports.publish_slicer_measures(claims, output).count() == COUNT
